@@ -1,0 +1,63 @@
+"""Rewriting a target that many small loads have scattered."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadwright.functions.rows import LOAD_TIMESTAMP, column, columns
+from loadwright.operators.joins import lookup
+from loadwright.targets.base import LoadReport
+from loadwright.targets.table import Table
+from loadwright.targets.versions import retry_conflicts
+
+ROWS_PER_FILE = 2_000_000
+
+
+def compact_by_day(
+    target: Table, time_column: str, folder_column: str, rows_per_file: int = ROWS_PER_FILE
+) -> LoadReport:
+    """Rewrite `target` with one folder `<folder_column>=<date>` for each day of `time_column`.
+
+    A day gets one file, or as many as keep each near `rows_per_file`; those are written by
+    different tasks. The content does not change, and readers see the old files until the new ones
+    are complete.
+    """
+    day = column(time_column).cast("date").alias(folder_column)
+
+    def attempt() -> LoadReport:
+        base = target.version()
+        stored = target.read(base)
+        # A row's place in its file spreads even identical rows, and is the same after a retry.
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+        rows = stored.select(*columns(stored.columns), day, place)
+        # There is at most one large day for every `rows_per_file` rows, so these can be broadcast.
+        large_days = (
+            stored.groupBy(day)
+            .agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+            .where(F.col("_files") > 1)
+        )
+        file_no = F.coalesce(F.pmod("_place", "_files"), F.lit(0))
+        arranged = lookup(rows, F.broadcast(large_days), [folder_column]).repartition(
+            column(folder_column), file_no
+        )
+        return target.replace(arranged.drop("_place", "_files"), base=base, folders_by=folder_column)
+
+    return retry_conflicts(attempt)
+
+
+def day_layout(target: Table, time_column: str, day_column: str, total_of: str) -> DataFrame:
+    """For each day of `time_column`: its rows, their total of a column, its loads and its files."""
+    pieces = target.read().groupBy(
+        column(time_column).cast("date").alias(day_column),
+        LOAD_TIMESTAMP,
+        F.col("_metadata.file_path").alias("_file"),
+    )
+    return (
+        pieces.agg(F.count("*").alias("_rows"), F.sum(column(total_of)).alias("_total"))
+        .groupBy(column(day_column))
+        .agg(
+            F.sum("_rows").alias("n_rows"),
+            F.sum("_total").alias(f"total_{total_of}"),
+            F.count_distinct(LOAD_TIMESTAMP).alias("n_loads"),
+            F.count_distinct("_file").alias("n_files"),
+        )
+    )

@@ -1,0 +1,40 @@
+"""The span of a set of keys, as a filter that lets Parquet skip the row groups outside it."""
+
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZType
+
+from loadwright.functions.rows import all_of, column
+
+# The types whose values come back unchanged after being written as text.
+_BOUNDED_TYPES = (IntegralType, DateType, TimestampNTZType)
+
+
+def _bounded_fields(keys: DataFrame) -> list[StructField]:
+    return [field for field in keys.schema if isinstance(field.dataType, _BOUNDED_TYPES)]
+
+
+def span_metrics(keys: DataFrame) -> dict[str, Column]:
+    """What to measure while `keys` are written, for `in_span`."""
+    metrics = {}
+    for index, field in enumerate(_bounded_fields(keys)):
+        key = column(field.name)
+        metrics[f"low_{index}"] = F.min(key).cast("string")
+        metrics[f"high_{index}"] = F.max(key).cast("string")
+        metrics[f"nulls_{index}"] = F.count_if(key.isNull())
+    return metrics
+
+
+def in_span(keys: DataFrame, measured: Mapping[str, Any]) -> Column:
+    """A condition on literals that every row with one of `keys` meets."""
+    conditions = []
+    for index, field in enumerate(_bounded_fields(keys)):
+        key = column(field.name)
+        low = F.lit(measured[f"low_{index}"]).cast(field.dataType)
+        high = F.lit(measured[f"high_{index}"]).cast(field.dataType)
+        inside = key.between(low, high)
+        conditions.append(inside | key.isNull() if measured[f"nulls_{index}"] else inside)
+    return all_of(conditions)
