@@ -1,6 +1,6 @@
 """Keep warehouse tables up to date from their sources, on Spark."""
 
-from loadwright.database import Database
+from loadwright.database import Database, Since
 from loadwright.loads.basic import full_load, incremental_load
 from loadwright.loads.sync import SyncError, SyncJob
 from loadwright.runs.log import RunLog
@@ -21,6 +21,7 @@ __all__ = [
     "FolderWarehouse",
     "LoadReport",
     "RunLog",
+    "Since",
     "Step",
     "SyncError",
     "SyncJob",

@@ -5,10 +5,13 @@ from urllib.parse import quote
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# Stands for the empty name, which no file can have. No other name is encoded like this.
+EMPTY_NAME = "%"
+
 
 def safe_name(name: str) -> str:
-    """`name` as a single visible file or folder name; percent-decoding restores it."""
-    encoded = quote(name, safe="")
+    """`name`, percent-encoded into a single visible file or folder name."""
+    encoded = quote(name, safe="") or EMPTY_NAME
     if encoded.startswith((".", "_")):
         return f"%{ord(encoded[0]):02X}{encoded[1:]}"
     return encoded

@@ -1,7 +1,7 @@
 """Arithmetic on times without a zone.
 
-Spark's `date_trunc`, `date_format` and `unix_micros` pass through the session's time zone, which
-shifts times that fall into a daylight saving gap. These expressions never do.
+Spark's `date_trunc` and `date_format` pass such times through the session's time zone, which
+shifts those that fall into a daylight saving gap. These expressions never do.
 """
 
 from datetime import datetime, timezone
@@ -21,6 +21,18 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def instant_in_zone(time: Column, zone: str) -> Column:
+    """The instant at which the clocks of `zone` show `time`."""
+    return F.concat(time.cast("string"), F.lit(f" {zone}")).cast("timestamp_ltz")
+
+
+def wall_clock_in_zone(instant: Column, zone: str) -> Column:
+    """What the clocks of `zone` show at `instant`."""
+    epoch = time_literal(datetime(1970, 1, 1))
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def midnight(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from loadwright.functions.rows import LOAD_TIMESTAMP, column, resolve
-from loadwright.functions.times import time_literal
+from loadwright.functions.times import instant_in_zone, time_literal
 
 
 def lookback_start(clock: datetime, days: int) -> datetime:
@@ -29,7 +29,7 @@ def at_or_after(rows: DataFrame, change_column: str, moment: datetime) -> Column
     (name,) = resolve(rows, [change_column])
     bound = time_literal(moment)
     if isinstance(rows.schema[name].dataType, TimestampType):
-        bound = F.concat(bound.cast("string"), F.lit("Z")).cast("timestamp")
+        bound = instant_in_zone(bound, "UTC")
     return column(name) >= bound
 
 
