@@ -3,12 +3,12 @@
 from loadwright.database import Database, Since
 from loadwright.loads.basic import full_load, incremental_load
 from loadwright.loads.sync import SyncError, SyncJob
-from loadwright.runs.log import RunLog
+from loadwright.runs.log import Run, RunLog
 from loadwright.session import build_session
 from loadwright.sources.tables import DatabaseSource, FolderSource
 from loadwright.targets.base import LoadReport
 from loadwright.targets.database import DatabaseTable
-from loadwright.targets.table import Table
+from loadwright.targets.table import RefusedError, Table
 from loadwright.targets.versions import Step
 from loadwright.targets.warehouse import DatabaseWarehouse, FolderWarehouse
 
@@ -20,6 +20,8 @@ __all__ = [
     "FolderSource",
     "FolderWarehouse",
     "LoadReport",
+    "RefusedError",
+    "Run",
     "RunLog",
     "Since",
     "Step",

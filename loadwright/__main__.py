@@ -10,9 +10,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from loadwright.audits.dry_run import preview_run
 from loadwright.database import Database
+from loadwright.functions.times import utc_now
 from loadwright.loads.sync import SyncError, SyncJob
-from loadwright.runs.log import RunLog
+from loadwright.runs.log import Run, RunLog
 from loadwright.session import build_session
 from loadwright.sources.manifest_files import read_manifest_files
 from loadwright.sources.tables import DatabaseSource, FolderSource, Source
@@ -36,6 +38,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--full-load-flag", default="N", choices=["N", "Y"], help="Y loads every table in full")
     add("--incremental-date", default="N", help="a begin time as 'yyyy-MM-dd HH:mm:ss', or N")
     add("--clock", type=datetime.fromisoformat, help="the run's start in UTC; default: now")
+    add("--dry-run", action="store_true", help="only count the rows that would come and go")
+    add(
+        "--task",
+        nargs=3,
+        default=(),
+        metavar=("DAG", "DAG_RUN", "TASK"),
+        help="the ids of the scheduler task that starts this run, for its alert card",
+    )
     add("--source-options", type=Path, help="JSON file of JDBC options, such as the password")
     add("--warehouse-options", type=Path, help="the same for the warehouse")
     add(
@@ -65,19 +75,19 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return DatabaseWarehouse(_database(spark, args.warehouse, args.warehouse_options))
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Print one line for each manifest entry. The exit code is 1 if a table failed."""
-    args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(args.job_name)
-    files = read_manifest_files(spark, args.manifests)
-    for (name,) in files.unreadable.select("file_name").toLocalIterator():
-        log.warning("cannot read manifest file %s", name)
+def _preview(job: SyncJob, args: argparse.Namespace) -> int:
+    arguments = (args.full_load_flag, args.incremental_date, args.environment)
+    preview = preview_run(job, Run(args.job_name, args.clock or utc_now(), *arguments))
+    for entry in sorted(preview.collect()):
+        outcome = f"{entry.rows_to_load} to load, {entry.rows_to_delete} to delete"
+        print(f"{entry.entry_no}. {entry.target} ({entry.mode}): {outcome}")
+    return 0
 
-    run_log = RunLog(Table(spark, args.run_log))
-    job = SyncJob(files.manifests, _source(spark, args), _warehouse(spark, args), run_log)
-    arguments = (args.job_name, args.full_load_flag, args.incremental_date, args.environment)
+
+def _run(job: SyncJob, args: argparse.Namespace) -> int:
+    arguments = (args.full_load_flag, args.incremental_date, args.environment)
     try:
-        results, code = job.run(*arguments, clock=args.clock), 0
+        results, code = job.run(args.job_name, *arguments, args.clock, args.task), 0
     except SyncError as error:
         log.error("%s", error)
         results, code = error.results, 1
@@ -88,7 +98,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     return code
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> int:
+    """Print one line for each manifest entry. The exit code is 1 if a table failed."""
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.job_name)
+    files = read_manifest_files(spark, args.manifests)
+    for (name,) in files.unreadable.select("file_name").toLocalIterator():
+        log.warning("cannot read manifest file %s", name)
+
+    run_log = RunLog(Table(spark, args.run_log))
+    job = SyncJob(files.manifests, _source(spark, args), _warehouse(spark, args), run_log)
+    return _preview(job, args) if args.dry_run else _run(job, args)
+
+
+if __name__ == "__main__":
     sys.exit(main())

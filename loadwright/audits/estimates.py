@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,14 +93,41 @@ def hot_values(rows: DataFrame, names: Sequence[str], share: float) -> DataFrame
         top = F.call_function("approx_top_k", column(name), most, F.lit(TRACKED_VALUES))
         return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
 
-    sketched = rows.agg(F.array(*map(frequent, names)).alias("all"), F.count("*").alias("table_rows"))
     return (
-        sketched.select(F.inline("all"), "table_rows")
+        rows.agg(F.array(*map(frequent, names)).alias("all"), F.count("*").alias("table_rows"))
+        .select(F.inline("all"), "table_rows")
         .select("column_name", F.inline("top").alias("key_value", "est_rows"), "table_rows")
         .where(F.col("est_rows") >= F.col("table_rows") * share)
     )
 
 
+def likely_keys(
+    rows: DataFrame, names: Sequence[str], max_columns: int = 3, min_share: float = 0.9
+) -> DataFrame:
+    """The smallest sets of the named columns that come close to identifying the rows.
+
+    A set qualifies if it has at least `min_share` distinct complete values per row, and none of
+    its subsets does. Dirty tables have no exact key, so `audits.keys.audit_key` should look into
+    the rest. All sets are estimated in one scan. The result has `primary_key`, as a manifest
+    spells it, `est_keys` and `table_rows`.
+    """
+    sets = [keys for size in range(1, max_columns + 1) for keys in combinations(names, size)]
+
+    def distinct(keys: Sequence[str]) -> Column:
+        value = F.when(is_complete(keys), F.xxhash64(*columns(keys)))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LOG_REGISTERS))
+
+    ((n_rows, estimates),) = rows.agg(F.count("*"), F.array(*map(distinct, sets))).collect()
+    good = {keys: n for keys, n in zip(sets, estimates) if n >= max(min_share * n_rows, 1)}
+    smallest = [
+        (",".join(keys), min(n, n_rows), n_rows)
+        for keys, n in good.items()
+        if not any(set(other) < set(keys) for other in good)
+    ]
+    schema = "primary_key string, est_keys bigint, table_rows bigint"
+    return small_frame(rows.sparkSession, smallest, schema)
+
+
 def balanced_cuts(rows: DataFrame, name: str, n_ranges: int) -> list:
     """Values of a column that divide it into `n_ranges` about equal parts; none if all are null.
 

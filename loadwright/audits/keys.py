@@ -72,6 +72,7 @@ def preview_upsert(batch: DataFrame, target: DataFrame, keys: Sequence[str], by:
 
     parts = union_all(stored, incoming, matched)
     figures = [_total(F.col(name)).alias(name) for name in parts.columns if name != by]
+    after = F.col("rows_before") - F.col("deleted_rows") + F.col("batch_rows")
     return (
         parts.groupBy(column(by))
         .agg(*figures)
@@ -83,6 +84,6 @@ def preview_upsert(batch: DataFrame, target: DataFrame, keys: Sequence[str], by:
             "matched_keys",
             (F.col("batch_keys") - F.col("matched_keys")).alias("new_keys"),
             "deleted_rows",
-            (F.col("rows_before") - F.col("deleted_rows") + F.col("batch_rows")).alias("rows_after"),
+            after.alias("rows_after"),
         )
     )

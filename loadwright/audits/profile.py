@@ -4,28 +4,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZType, TimestampType
 
-from loadwright.functions.rows import column, comparable
+from loadwright.frames import small_frame, union_all
+from loadwright.functions.rows import all_of, column, columns, comparable
 
 _TIME_TYPES = (DateType, TimestampNTZType, TimestampType)
 
 
-def _figures(rows: DataFrame, number: int, field: StructField) -> Column:
-    value, nothing = column(field.name), F.lit(None)
-    is_text = isinstance(field.dataType, StringType)
-    is_time = isinstance(field.dataType, _TIME_TYPES)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(number).alias("column_no"),
-        F.count("*").alias("n_rows"),
-        (F.count("*") - F.count(value)).alias("n_null"),
-        F.count_distinct(comparable(rows, field.name)).alias("n_distinct"),
-        (F.max(F.length(value)) if is_text else nothing).cast("int").alias("max_length"),
-        (F.min(value) if is_time else nothing).cast("timestamp_ntz").alias("min_time"),
-        (F.max(value) if is_time else nothing).cast("timestamp_ntz").alias("max_time"),
-    )
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """One row per column, from one scan: its nulls, exact distinct values, longest text or span.
 
+    Every cell becomes a narrow row with one slot for each of the table's types. Equal cells are
+    counted before the shuffle, and all figures are taken from the distinct ones.
+    """
+    types = dict.fromkeys(field.dataType for field in rows.schema)
+    slots = {f"slot_{index}": data_type for index, data_type in enumerate(types)}
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, from one scan: its nulls, exact distinct values, longest text or span."""
-    figures = [_figures(rows, number, field) for number, field in enumerate(rows.schema, start=1)]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    def cell(number: int, field: StructField) -> list[Column]:
+        value, nothing = comparable(rows, field.name), F.lit(None)
+        is_text = isinstance(field.dataType, StringType)
+        length = F.length(column(field.name)) if is_text else nothing.cast("int")
+        filled = [value if kind == field.dataType else nothing for kind in slots.values()]
+        return [F.lit(number), length, *filled]
+
+    layout = ["column_no", "length", *slots]
+    parts = [part for number, field in enumerate(rows.schema, 1) for part in cell(number, field)]
+    cells = rows.select(F.stack(F.lit(len(rows.columns)), *parts).alias(*layout))
+    # A column gets its row even if the table has none.
+    numbers = [(number + 1, 0) for number in range(len(rows.columns))]
+    blanks = small_frame(rows.sparkSession, numbers, "column_no int, count bigint")
+
+    is_null = all_of(slot.isNull() for slot in columns(slots))
+    times = [name for name, kind in slots.items() if isinstance(kind, _TIME_TYPES)]
+    time = F.coalesce(*[value.cast("timestamp_ntz") for value in (*columns(times), F.lit(None))])
+    name = F.element_at(F.lit(rows.columns), F.col("column_no")).alias("column_name")
+    return (
+        union_all(cells.groupBy(*layout).count(), blanks)
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
+            F.count_if(~is_null).alias("n_distinct"),
+            F.max("length").alias("max_length"),
+            F.min(time).alias("min_time"),
+            F.max(time).alias("max_time"),
+        )
+        .select(name, "*")
+    )

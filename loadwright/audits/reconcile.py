@@ -1,11 +1,19 @@
-"""Comparing a source with its target: row by row, by totals, or on a sample of keys."""
+"""Comparing a source with its target: row by row, by totals or checksums, or on a sample."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.rows import all_of, column, columns, comparable, is_complete, payload
+from loadwright.functions.rows import (
+    all_of,
+    column,
+    columns,
+    comparable,
+    is_complete,
+    payload,
+    row_hash,
+)
 
 VERDICTS = ("equal", "different", "missing", "extra")
 
@@ -92,3 +100,23 @@ def slice_totals(
     )
     agree = all_of(F.col(f"source_{name}").eqNullSafe(F.col(f"target_{name}")) for name in figures)
     return totals.withColumn("in_balance", agree)
+
+
+def unequal_slices(source: DataFrame, target: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The values of `by` under which the sums of the two sides' row hashes differ.
+
+    Only one sum for each slice and task is shuffled. A difference goes unnoticed with a chance of
+    about 2 ** -64. The columns must have the same types on both sides.
+    """
+    names = payload(source)
+    sign = F.when(F.col("in_source"), 1).otherwise(-1)
+    # Sums of 16-bit pieces cannot overflow, and are much faster than one sum of wide decimals.
+    pieces = [F.shiftright("_hash", bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]
+    return (
+        both_sides(source, target, names)
+        .withColumn("_hash", row_hash(names))
+        .groupBy(*columns(by))
+        .agg(all_of(F.sum(sign * piece) == 0 for piece in pieces).alias("_is_equal"))
+        .where(~F.col("_is_equal"))
+        .drop("_is_equal")
+    )

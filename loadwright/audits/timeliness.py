@@ -7,12 +7,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.frames import union_all
+from loadwright.frames import labelled, union_all
 from loadwright.functions.rows import LOAD_TIMESTAMP, column
 from loadwright.functions.times import cut_to_second, time_literal, whole_seconds_between
 from loadwright.operators.increments import at_or_after, lookback_start
 from loadwright.operators.intervals import greatest_covering
 from loadwright.operators.joins import lookup
+from loadwright.operators.running import Ordered, max_before
+from loadwright.runs.states import succeeded
 from loadwright.scratch import materialize
 
 
@@ -78,7 +80,7 @@ def lookback_coverage(
     """What each candidate lookback would catch, miss and cost, per value of `by`.
 
     A load is taken to run daily at the time of day of `clock`. A row is caught if the first run
-    after its arrival looks back far enough; `next_batch_rows` is what the run at `clock` would read.
+    after its arrival looks back far enough; `next_batch_rows` is what the run at `clock` reads.
     """
     run_time = clock - lookback_start(clock, 0)
     just_before = column(arrival_column) - F.lit(run_time + timedelta(microseconds=1))
@@ -103,19 +105,53 @@ def lookback_coverage(
     )
 
 
+def begin_time_losses(
+    rows: DataFrame, change_column: str, arrival_column: str, runs: DataFrame, job_name: str
+) -> DataFrame:
+    """For each begin time that a job has had, the rows that arrived under it and were never read.
+
+    A row that reaches the source after a run has started, with a change time before that start,
+    is too old for every later increment. The result has `begin_time`, `rows_arrived`, `rows_missed`
+    and `overlap_seconds`: how much earlier the increment had to begin to miss none. All times are
+    cut to seconds, as begin times are, and rows are counted by second before they are ordered.
+    """
+    at, changed, begin = F.col("at"), F.col("changed"), F.col("begin_time")
+    arrivals = (
+        rows.select(
+            cut_to_second(column(arrival_column)).alias("at"),
+            cut_to_second(column(change_column)).alias("changed"),
+        )
+        .dropna()
+        .groupBy("at", "changed")
+        .agg(F.count("*").alias("n"))
+    )
+    successes = runs.where((F.col("job_name") == job_name) & succeeded())
+    begins = successes.select(cut_to_second(F.col("started_on")).alias("at")).distinct()
+    events = labelled("is_begin", {False: arrivals, True: begins})
+    timeline = Ordered.of(
+        events.withColumn("job_name", F.lit(job_name)), ["job_name"], ["at", "is_begin", "changed"]
+    ).running(begin_time=max_before(F.when(F.col("is_begin"), at)))
+    return (
+        timeline.rows.where(~F.col("is_begin") & begin.isNotNull())
+        .groupBy("begin_time")
+        .agg(
+            F.sum("n").alias("rows_arrived"),
+            F.sum(F.when(changed < begin, F.col("n")).otherwise(0)).alias("rows_missed"),
+            F.max(whole_seconds_between(F.least(changed, begin), begin)).alias("overlap_seconds"),
+        )
+    )
+
+
 def lineage(targets: Mapping[str, DataFrame], runs: DataFrame) -> DataFrame:
     """For each named target and load timestamp: its row count and the run that loaded those rows.
 
     That is the run which started last among the `runs` that were active at the time.
     """
-    stamps = union_all(
-        *[
-            rows.select(F.lit(name).alias("target_name"), LOAD_TIMESTAMP)
-            for name, rows in targets.items()
-        ]
-    )
+    stamps = {name: rows.select(LOAD_TIMESTAMP) for name, rows in targets.items()}
     loads = materialize(
-        stamps.groupBy("target_name", LOAD_TIMESTAMP).agg(F.count("*").alias("n_rows"))
+        labelled("target_name", stamps)
+        .groupBy("target_name", LOAD_TIMESTAMP)
+        .agg(F.count("*").alias("n_rows"))
     ).rows
     run = F.struct("started_on", "run_id", "state")
     loaders = greatest_covering(loads, LOAD_TIMESTAMP, runs, "started_on", "completed_on", run)

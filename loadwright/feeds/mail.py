@@ -1,4 +1,4 @@
-"""Preparing the mails that deliver feeds. Nothing is sent; a sender drains the outbox."""
+"""Preparing the mails that deliver feeds. They wait in an outbox; nothing is sent here."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ def prepare_mails(requests: DataFrame, objects: DataFrame) -> DataFrame:
             html.alias("body_html"),
             F.when(has_both, "alternative").otherwise("mixed").alias("subtype"),
             F.transform("attachment_keys", file_name).alias("attachments"),
+            F.array_compact(F.coalesce("recipients", F.array())).alias("recipients"),
             "bucket_name",
             "attachment_keys",
         )

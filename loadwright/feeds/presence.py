@@ -74,10 +74,11 @@ def daily_summary(requests: DataFrame, objects: DataFrame) -> DataFrame:
         .dropna(subset=["object_key"])
         .distinct()
     )
+    is_present = F.col("n_matches") > 0
     files = (
         looked_up(expected, objects)
         .groupBy(*day)
-        .agg(F.count("*").alias("n_expected"), F.count_if(F.col("n_matches") > 0).alias("n_present"))
+        .agg(F.count("*").alias("n_expected"), F.count_if(is_present).alias("n_present"))
     )
     no_data = F.col("n_present") == 0
     return (
@@ -100,11 +101,12 @@ def punctuality(requests: DataFrame, objects: DataFrame) -> DataFrame:
     expected = looked_up(expected_keys(distinct_keys, "feed", "due_at"), objects)
     is_expected, matched = F.col("object_key").isNotNull(), F.col("n_matches") > 0
     arrived, due = F.col("exact_time"), F.col("due_at")
+    delay = F.when(arrived > due, whole_seconds_between(due, arrived))
     return expected.groupBy("feed").agg(
         F.count_if(is_expected).alias("n_expected"),
         F.count_if(arrived <= due).alias("n_on_time"),
         F.count_if(arrived > due).alias("n_late"),
         F.count_if(arrived.isNull() & matched).alias("n_prefix_only"),
         F.count_if(is_expected & ~matched).alias("n_absent"),
-        F.max(F.when(arrived > due, whole_seconds_between(due, arrived))).alias("max_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
     )

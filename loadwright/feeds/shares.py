@@ -1,55 +1,16 @@
-"""Copying feed files into share folders."""
+"""Copying feed files into share folders, and collecting the files that others leave there."""
 
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.files import for_tasks
+from loadwright.feeds.objects import OBJECT, with_content
 from loadwright.functions.text import file_name, is_safe_path
 from loadwright.operators.joins import lookup
 from loadwright.scratch import materialize
-from loadwright.session import task_count
-
-_SOURCE = ["bucket_name", "path"]
-
-
-def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's `content`, as UTF-8, to its distinct relative `path` under `root`.
-
-    Returns `path` and `file_bytes`, the size that the file system reports. A file is written under
-    another name and then moved into place, so readers never see half of it and a repeated task
-    does no harm. A path that would lead outside `root` is an error.
-    """
-    spark = files.sparkSession
-    system, folder = for_tasks(spark, root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = set()
-        for batch in batches:
-            sizes = []
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                if {"", ".", ".."} & set(path.replace("\\", "/").split("/")):
-                    raise ValueError(f"{path!r} is not a path below the output folder")
-                destination = f"{folder}/{path}"
-                parent = destination.rpartition("/")[0]
-                if parent not in made:
-                    system.create_dir(parent)
-                    made.add(parent)
-                partial = f"{parent}/.{uuid.uuid4().hex}.partial"
-                with system.open_output_stream(partial, compression=None) as stream:
-                    stream.write(content.as_py())
-                system.move(partial, destination)
-                sizes.append(system.get_file_info(destination).size)
-            yield pa.record_batch({"path": batch["path"], "file_bytes": pa.array(sizes, pa.int64())})
-
-    # The cost lies in the number of files, which Spark's sizing by bytes does not see.
-    spread = files.select("path", F.col("content").cast("binary")).repartition(
-        task_count(spark), "path"
-    )
-    return materialize(spread.mapInArrow(write, "path string, file_bytes bigint")).rows
+from loadwright.sources.listing import list_files
+from loadwright.targets.base import LoadReport
+from loadwright.targets.folders import copy_files, write_files
+from loadwright.targets.table import Table
 
 
 def plan_deliveries(requests: DataFrame, objects: DataFrame) -> DataFrame:
@@ -64,16 +25,15 @@ def plan_deliveries(requests: DataFrame, objects: DataFrame) -> DataFrame:
     destination = F.concat("share_name", F.lit("/"), "remote_folder", F.lit("/"), name)
     asked = (
         requests.where(F.col("channel") == "share")
-        .select(
-            "request_id", "due_at", "bucket_name", key.alias("path"), destination.alias("destination")
-        )
+        .withColumns({"path": key, "destination": destination})
+        .select("request_id", "due_at", *OBJECT, "destination")
         .distinct()
     )
-    available = objects.where(F.col("content").isNotNull()).select(*_SOURCE).distinct()
+    available = objects.where(F.col("content").isNotNull()).select(*OBJECT).distinct()
     obstacle = F.when(F.col("is_available").isNull(), "missing").when(
         ~is_safe_path(F.col("destination")), "refused"
     )
-    checked = lookup(asked, available.withColumn("is_available", F.lit(True)), _SOURCE).withColumn(
+    checked = lookup(asked, available.withColumn("is_available", F.lit(True)), OBJECT).withColumn(
         "obstacle", obstacle
     )
     winners = (
@@ -83,7 +43,7 @@ def plan_deliveries(requests: DataFrame, objects: DataFrame) -> DataFrame:
     )
     outcome = F.when(F.col("winner") == F.col("request_id"), "copied").otherwise("replaced")
     return lookup(checked, winners, ["destination"]).select(
-        "request_id", *_SOURCE, "destination", F.coalesce("obstacle", outcome).alias("status")
+        "request_id", *OBJECT, "destination", F.coalesce("obstacle", outcome).alias("status")
     )
 
 
@@ -94,13 +54,7 @@ def deliver(requests: DataFrame, objects: DataFrame, root: str) -> DataFrame:
     """
     planned = materialize(plan_deliveries(requests, objects)).rows
     is_copied = F.col("status") == "copied"
-    copies = planned.where(is_copied)
-    contents = (
-        objects.join(copies.select(*_SOURCE).distinct(), _SOURCE, "left_semi")
-        .select(*_SOURCE, "content")
-        .distinct()
-    )
-    files = lookup(copies, contents, _SOURCE, "inner")
+    files = with_content(planned.where(is_copied), objects)
     written = write_files(files.select(F.col("destination").alias("path"), "content"), root)
     sizes = written.withColumnRenamed("path", "destination")
     return planned.join(sizes, "destination", "left").select(
@@ -109,3 +63,18 @@ def deliver(requests: DataFrame, objects: DataFrame, root: str) -> DataFrame:
         "status",
         F.when(is_copied, F.col("file_bytes")).alias("file_bytes"),
     )
+
+
+def pick_up(share: str, store: str, ledger: Table, pattern: str = "*") -> LoadReport:
+    """Copy the new and changed files under the folder `share` to the same paths under `store`.
+
+    `ledger` keeps one row per copied file: its `path`, its `length` and `modification_time` on the
+    share, and the `file_bytes` of its copy. It is written last, so a stopped run copies its files
+    again. The share is left as it is.
+    """
+    state = ["path", "length", "modification_time"]
+    waiting = list_files(ledger.spark, share, pattern).select(*state)
+    if ledger.exists():
+        waiting = waiting.join(ledger.read(), state, "left_anti")
+    copies = copy_files(waiting.withColumn("source", F.col("path")), share, store)
+    return ledger.upsert(waiting.join(copies, "path"), ["path"])

@@ -1,6 +1,6 @@
 """Building, combining and storing DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -33,6 +33,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def labelled(name: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
+    """All rows of all frames, with a first column `name` that holds each frame's key."""
+    return union_all(*[rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items()])
+
+
 @dataclass(frozen=True)
 class Stored:
     """Rows read back from where they were written, and what was measured on the way."""

@@ -60,6 +60,11 @@ def complete_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(is_complete(keys)).select(*columns(keys))
 
 
+def row_hash(names: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's own skips nulls, so their places are hashed too."""
+    return F.xxhash64(*columns(names), *[value.isNull() for value in columns(names)])
+
+
 def comparable(rows: DataFrame, name: str) -> Column:
     """A narrow stand-in for a column, for shuffles that only test it for equality.
 

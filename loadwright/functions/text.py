@@ -22,6 +22,12 @@ def matches_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def percent_encoded(text: Column) -> Column:
+    """`text` with all but ASCII letters, digits and `.-_` written as percent-encoded UTF-8."""
+    spaces = F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
+    return F.replace(spaces, F.lit("*"), F.lit("%2A"))
+
+
 def file_name(path: Column) -> Column:
     """What follows the last slash of `path`, or all of it if it has none."""
     return F.substring_index(path, "/", -1)

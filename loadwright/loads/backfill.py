@@ -11,7 +11,7 @@ from loadwright.functions.rows import complete_keys
 from loadwright.operators.increments import changed_since, stamp
 from loadwright.targets.base import LoadReport
 from loadwright.targets.table import Table
-from loadwright.targets.versions import Step, retry_conflicts
+from loadwright.targets.versions import Step
 
 PROGRESS_SCHEMA = (
     "chunk_no int, chunk_from timestamp_ntz, rows_loaded bigint, rows_deleted bigint, "
@@ -72,10 +72,6 @@ class Backfill:
         if number > 1:
             # What the target holds under an earlier chunk's key is that chunk's own, and stays.
             earlier = union_all(*[self._staged(before) for before in range(1, number)])
-            keys = keys.join(complete_keys(earlier, self.keys).distinct(), keys.columns, "left_anti")
-
-        def attempt() -> LoadReport:
-            with self.target.find(keys) as matches:
-                return self.target.swap(matches, chunk, self._step(number))
-
-        return retry_conflicts(attempt)
+            loaded = complete_keys(earlier, self.keys).distinct()
+            keys = keys.join(loaded, keys.columns, "left_anti")
+        return self.target.replace_keys(keys, chunk, self._step(number))

@@ -1,10 +1,12 @@
-"""Rewriting a target that many small loads have scattered."""
+"""Rewriting a target that many small loads have scattered, and finding the files it has shed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.frames import small_frame
 from loadwright.functions.rows import LOAD_TIMESTAMP, column, columns
 from loadwright.operators.joins import lookup
+from loadwright.sources.listing import list_files
 from loadwright.targets.base import LoadReport
 from loadwright.targets.table import Table
 from loadwright.targets.versions import retry_conflicts
@@ -36,10 +38,12 @@ def compact_by_day(
             .where(F.col("_files") > 1)
         )
         file_no = F.coalesce(F.pmod("_place", "_files"), F.lit(0))
-        arranged = lookup(rows, F.broadcast(large_days), [folder_column]).repartition(
-            column(folder_column), file_no
+        arranged = (
+            lookup(rows, F.broadcast(large_days), [folder_column])
+            .repartition(column(folder_column), file_no)
+            .drop("_place", "_files")
         )
-        return target.replace(arranged.drop("_place", "_files"), base=base, folders_by=folder_column)
+        return target.replace(arranged, base=base, folders_by=folder_column)
 
     return retry_conflicts(attempt)
 
@@ -61,3 +65,19 @@ def day_layout(target: Table, time_column: str, day_column: str, total_of: str)
             F.count_distinct("_file").alias("n_files"),
         )
     )
+
+
+def unused_files(target: Table, keep_versions: int = 1) -> DataFrame:
+    """The files in the table's data folder that none of its last `keep_versions` versions uses.
+
+    This is a listing for whoever manages the storage; the library deletes none of them. It includes
+    the files of loads that are still running, which their `modification_time` gives away.
+    """
+    stored = list_files(target.spark, target.data_folder, "*.parquet")
+    latest = target.version().number
+    kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+    parts = {(part,) for number in kept for part in target.version(number).parts}
+    used = small_frame(target.spark, parts, "part string")
+    for part in (F.col("path"), F.substring_index("path", "/", 1)):
+        stored = stored.withColumn("part", part).join(used, "part", "left_anti")
+    return stored.drop("part")

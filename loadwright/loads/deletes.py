@@ -1,17 +1,19 @@
-"""Carrying deletions over to a target. No increment notices a row that is gone."""
+"""Carrying deletions over to a target, whether the source drops its rows or only marks them."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from loadwright.functions.rows import complete_keys, resolve
+from loadwright.operators.increments import stamp
 from loadwright.targets.base import LoadReport
 from loadwright.targets.table import Table
 from loadwright.targets.versions import retry_conflicts
 
 
 def sync_deletes(source: DataFrame, target: Table, keys: Sequence[str]) -> LoadReport:
-    """Delete the stored rows whose complete key `source` no longer has.
+    """Delete the stored rows whose complete key `source` no longer has. No increment sees them.
 
     Rows with a null in their key cannot be traced to the source, and stay. Only distinct keys are
     shuffled, and only the files that hold a deleted row are rewritten.
@@ -27,3 +29,12 @@ def sync_deletes(source: DataFrame, target: Table, keys: Sequence[str]) -> LoadR
             return target.swap(matches)
 
     return retry_conflicts(attempt)
+
+
+def upsert_with_deletes(
+    batch: DataFrame, target: Table, keys: Sequence[str], is_deleted: Column, clock: datetime
+) -> LoadReport:
+    """Upsert `batch`, in which a row that meets `is_deleted` deletes its key and is not stored."""
+    with target.staging.temporary(stamp(batch, clock)) as staged:
+        alive = staged.rows.where(~is_deleted.eqNullSafe(True))
+        return target.replace_keys(complete_keys(staged.rows, keys), alive)

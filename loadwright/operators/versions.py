@@ -15,9 +15,16 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     """The rows of each key that are greatest in `order`, null lowest. Ties and repeats all stay.
 
     The greatest version is found by aggregation and joined back, so no key is sorted in one task.
+    Only the keys with several rows, usually a few, take part in that join.
     """
-    greatest = rows.groupBy(*columns(keys)).agg(F.max(F.struct(*columns(order))).alias("_version"))
-    return lookup(rows, greatest.select(*columns(keys), "_version.*"), [*keys, *order], "left_semi")
+    version = F.struct(*columns(order))
+    contested = (
+        rows.groupBy(*columns(keys))
+        .agg(F.when(F.count("*") > 1, F.max(version)).alias("_newest"))
+        .where(F.col("_newest").isNotNull())
+    )
+    is_newest = F.coalesce(version == F.col("_newest"), F.lit(True))
+    return lookup(rows, contested, keys).where(is_newest).drop("_newest")
 
 
 def history(loads: Sequence[DataFrame], keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ordering tables so that each is loaded after the tables it is copied from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import Stored
@@ -36,6 +36,10 @@ def _per_table(bounds: DataFrame) -> DataFrame:
     )
 
 
+def _bound(source: Column, distance: Column) -> Column:
+    return F.struct(source.cast("string").alias("source"), distance.alias("to"))
+
+
 def _shortened(bounds: DataFrame) -> Stored:
     """Replace each wait for a table that has at most one wait left by that table's own bounds."""
     simple = (
@@ -46,9 +50,9 @@ def _shortened(bounds: DataFrame) -> Stored:
     waiting = bounds.where(F.col("source").isNotNull()).join(simple, "source", "left")
     distance, n_waiting = F.col("distance"), F.col("n_waiting")
     replacements = F.array(
-        F.struct(F.lit(None).cast("string").alias("source"), (distance + F.col("wave")).alias("to")),
-        F.struct(F.col("next_source").alias("source"), (distance + F.col("next_distance")).alias("to")),
-        F.struct("source", F.when(n_waiting.isNull(), distance).alias("to")),
+        _bound(F.lit(None), distance + F.col("wave")),
+        _bound(F.col("next_source"), distance + F.col("next_distance")),
+        _bound(F.col("source"), F.when(n_waiting.isNull(), distance)),
     )
     replaced = waiting.select("table_name", (n_waiting == 0).alias("met"), F.inline(replacements))
     settled = bounds.where(F.col("source").isNull()).select(
@@ -75,7 +79,7 @@ def waves(links: DataFrame) -> DataFrame:
     Once a pass meets no wait, whatever still waits is blocked.
     """
     ends = F.explode(F.array("source", "table_name")).alias("table_name")
-    roots = links.select(ends, F.lit(None).cast("string").alias("source"), F.lit(0).alias("distance"))
+    roots = links.select(ends, F.lit(None).alias("source"), F.lit(0).alias("distance"))
     direct = links.select("table_name", "source", F.lit(1).cast("bigint").alias("distance"))
     first = materialize(direct.union(roots.distinct())).rows
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.audits import estimates, reconcile, timeliness
+from loadwright.audits.completeness import sequence_gaps, unknown_references
+from loadwright.audits.drift import value_drift
 from loadwright.audits.keys import audit_key, preview_upsert
 from loadwright.audits.profile import profile_columns
 from loadwright.audits.volume import forecast_volume
-from loadwright.frames import union_all
+from loadwright.frames import labelled, union_all
 from loadwright.operators.increments import changed_since
-from loadwright.retail.data import CLOCK, CORE_JOB, SHIPMENT_KEY, TILL_KEY, Retail
+from loadwright.retail.data import CLOCK, CORE_JOB, SHIPMENT_KEY, STORE_DAY, TILL_KEY, Retail
 from loadwright.retail.loads import TILL_START
 
 CHANGE_COLUMNS = {"till_lines": "modified_at", "shipments": "updated_at", "stock_moves": "moved_at"}
@@ -50,8 +52,7 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and target totals of till lines by store and day, to find the slices to reload."""
     source, target = _till_sides(spark, data_dir)
-    by = ("store_id", "business_date")
-    return reconcile.slice_totals(source, target, by, "amount", "modified_at")
+    return reconcile.slice_totals(source, target, STORE_DAY, "amount", "modified_at")
 
 
 def sampled_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +75,39 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, lengths and time spans of the incremental sources' columns."""
     data = Retail(spark, data_dir)
-    profiles = [
-        profile_columns(data[name]).select(F.lit(name).alias("table_name"), "*")
-        for name in CHANGE_COLUMNS
-    ]
-    return union_all(*profiles)
+    return labelled("table_name", {name: profile_columns(data[name]) for name in CHANGE_COLUMNS})
+
+
+def key_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest sets of id and time columns that nearly identify a till line."""
+    names = (*TILL_KEY, "product_id", "business_date", "sold_at")
+    return estimates.likely_keys(_till_lines(spark, data_dir), names)
+
+
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the next batch of till lines is from the loaded ones, column by column."""
+    source, target = _till_sides(spark, data_dir)
+    names = ("store_id", "market", "line_status", "line_no", "quantity")
+    return value_drift(changed_since(source, "modified_at", TILL_START), target, names)
+
+
+def receipt_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt numbers that the warehouse lacks, although tills count without gaps."""
+    return sequence_gaps(Retail(spark, data_dir)["stg_till_lines"], ["store_id"], "receipt_no")
+
+
+def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that loaded rows refer to and the catalogue does not have."""
+    data = Retail(spark, data_dir)
+    targets = {name: data[name] for name in ("stg_till_lines", "stg_stock_moves")}
+    return unknown_references(targets, data["products"].select("product_id"))
+
+
+def begin_time_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late stock moves that each begin time of the daily job has shut out."""
+    data = Retail(spark, data_dir)
+    moves, runs = data["stock_moves"], data["job_runs"]
+    return timeliness.begin_time_losses(moves, "moved_at", "posted_at", runs, CORE_JOB)
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

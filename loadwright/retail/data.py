@@ -20,6 +20,7 @@ ENVIRONMENT = "PROD"
 TILL_KEY = ("store_id", "receipt_no", "line_no")
 TILL_VERSION = ("modified_at", "received_at")
 TILL_LOOKBACK_DAYS = 5
+STORE_DAY = ("store_id", "business_date")
 SHIPMENT_KEY = ("shipment_id",)
 
 _TILL_LINES = (

@@ -1,18 +1,23 @@
 """Checks and deliveries of the retailer's feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.feeds import presence
 from loadwright.feeds.inventory import folder_usage
 from loadwright.feeds.mail import fill_outbox, prepare_mails
+from loadwright.feeds.messages import compose, with_obstacle
 from loadwright.feeds.shares import deliver
 from loadwright.feeds.staging import stage_feed_files
 from loadwright.frames import union_all
 from loadwright.functions.rows import LOAD_TIMESTAMP
 from loadwright.retail.data import CLOCK, Retail
-from loadwright.scratch import new_folder
+from loadwright.scratch import materialize, new_folder
+from loadwright.sending import send_pending, to_folder
 
-FEED_FILE_SCHEMA = "store_id bigint, business_date date, sku string, units int, amount decimal(12,2)"
+FEED_FILE_SCHEMA = (
+    "store_id bigint, business_date date, sku string, units int, amount decimal(12,2)"
+)
 
 
 def _requests_and_objects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -46,7 +51,29 @@ def feed_mail_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Retail(spark, data_dir)
     outbox, failures = data.new_table("mail_outbox"), data.new_table("mail_failures")
     fill_outbox(prepare_mails(data["feed_requests"], data["bucket_objects"]), outbox, failures)
-    return outbox.read().union(failures.read()).drop("bucket_name", "attachment_keys")
+    return outbox.read().union(failures.read()).drop("recipients", "bucket_name", "attachment_keys")
+
+
+def feed_mail_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop each outbox mail, with its attachments, into a pickup folder, or say why it is held."""
+    data = Retail(spark, data_dir)
+    objects, receipts = data["bucket_objects"], data.new_table("mail_receipts")
+    mails = prepare_mails(data["feed_requests"], objects)
+    outbox = materialize(mails.where(F.col("status") != "failed")).rows
+    checked = materialize(with_obstacle(outbox, objects)).rows
+
+    messages = compose(checked.where(F.isnull("obstacle")), objects, CLOCK)
+    send_pending(messages, receipts, to_folder(spark, new_folder(spark, "pickup"), "eml"), CLOCK)
+    attempts = receipts.read().select(
+        F.col("message_id").alias("request_id"), F.coalesce("error", F.lit("sent")).alias("result")
+    )
+    return checked.join(attempts, "request_id", "left").select(
+        "request_id",
+        F.coalesce("obstacle", "result").alias("outcome"),
+        F.size("recipients").alias("n_recipients"),
+        F.size("attachments").alias("n_attachments"),
+        "attached_bytes",
+    )
 
 
 def share_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

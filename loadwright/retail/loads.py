@@ -1,23 +1,31 @@
-"""Loads of single tables. Unless it says otherwise, each returns the target as stored afterwards."""
+"""Loads of single tables. Unless it says otherwise, each returns the target as it stands after."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.frames import union_all
 from loadwright.functions.rows import payload
 from loadwright.loads import basic
 from loadwright.loads.changes import repair_missed_changes, upsert_with_change_feed
-from loadwright.loads.deletes import sync_deletes
+from loadwright.loads.deletes import sync_deletes, upsert_with_deletes
 from loadwright.loads.keyless import append_unseen, remove_rereads
 from loadwright.loads.newest import upsert_newest
+from loadwright.loads.slices import reload_unequal_slices
 from loadwright.loads.validated import Rules
 from loadwright.loads.validated import validated_upsert as upsert_sound_rows
-from loadwright.operators.increments import changed_since, changed_since_local, lookback_start, stamp
+from loadwright.operators.increments import (
+    changed_since,
+    changed_since_local,
+    lookback_start,
+    stamp,
+)
 from loadwright.operators.versions import history
 from loadwright.retail.data import (
     CLOCK,
     SHIPMENT_KEY,
+    STORE_DAY,
     TILL_KEY,
     TILL_LOOKBACK_DAYS,
     TILL_VERSION,
@@ -63,8 +71,8 @@ def lookback_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_slice_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace whole store days of the last two weeks, which also drops lines that are gone."""
     data = Retail(spark, data_dir)
-    target, keys = data.copy_of("stg_till_lines"), ("store_id", "business_date")
-    basic.incremental_load(data["till_lines"], target, "business_date", TWO_WEEKS_AGO, CLOCK, keys)
+    source, target = data["till_lines"], data.copy_of("stg_till_lines")
+    basic.incremental_load(source, target, "business_date", TWO_WEEKS_AGO, CLOCK, STORE_DAY)
     return target.read()
 
 
@@ -94,11 +102,29 @@ def hard_delete_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def soft_delete_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert two weeks of shipments, of which the cancelled ones leave the target."""
+    data = Retail(spark, data_dir)
+    target = data.copy_of("stg_shipments")
+    batch = changed_since(data["shipments"], "updated_at", TWO_WEEKS_AGO)
+    upsert_with_deletes(batch, target, SHIPMENT_KEY, F.col("status") == "CANCELLED", CLOCK)
+    return target.read()
+
+
+def checksum_slice_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the store days whose till lines differ from the source's, and only those."""
+    data = Retail(spark, data_dir)
+    target = data.copy_of("stg_till_lines")
+    reload_unequal_slices(data["till_lines"], target, STORE_DAY, CLOCK)
+    return target.read()
+
+
 def validated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the sound till lines of five days; return the target and the quarantine together."""
     data = Retail(spark, data_dir)
     target, quarantine = data.copy_of("stg_till_lines"), data.new_table("quarantine")
-    rules = Rules(TILL_KEY, "modified_at", {"unknown_product": data["products"].select("product_id")})
+    catalogue = data["products"].select("product_id")
+    rules = Rules(TILL_KEY, "modified_at", {"unknown_product": catalogue})
     batch = changed_since(data["till_lines"], "modified_at", TILL_START)
     upsert_sound_rows(batch, target, quarantine, rules, CLOCK)
     return union_all(target.read(), quarantine.read())
@@ -139,8 +165,8 @@ def append_overlap_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the shipment changes that increments have missed; return each with its cause."""
     data = Retail(spark, data_dir)
-    target, begin = data.copy_of("stg_shipments"), data.begin_time()
-    return repair_missed_changes(data["shipments"], target, SHIPMENT_KEY, "updated_at", begin, CLOCK)
+    source, target, begin = data["shipments"], data.copy_of("stg_shipments"), data.begin_time()
+    return repair_missed_changes(source, target, SHIPMENT_KEY, "updated_at", begin, CLOCK)
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:

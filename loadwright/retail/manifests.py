@@ -1,9 +1,8 @@
 """Reports on the retailer's manifests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadwright.frames import union_all
+from loadwright.frames import labelled
 from loadwright.plans.manifests import plan, start_points
 from loadwright.plans.validation import entry_problems
 from loadwright.plans.waves import table_links, waves
@@ -14,11 +13,8 @@ from loadwright.runs.begin_times import begin_times
 def plan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every manifest entry would do, with and without the full-load flag."""
     manifests = Retail(spark, data_dir)["manifests"]
-    plans = [
-        plan(manifests, ENVIRONMENT, flag).withColumn("full_load_flag", F.lit(flag))
-        for flag in ("N", "Y")
-    ]
-    return union_all(*plans).select(
+    plans = {flag: plan(manifests, ENVIRONMENT, flag) for flag in ("N", "Y")}
+    return labelled("full_load_flag", plans).select(
         "manifest_name", "entry_no", "full_load_flag", "source", "target", "key_columns", "mode"
     )
 

@@ -1,12 +1,10 @@
-"""Rehearsals of loads that fail, stop or collide, and of how each is brought to its end."""
+"""Rehearsals of loads that stop or collide, and of how each is brought to its end."""
 
 import logging
 import threading
 from datetime import datetime, timedelta
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,62 +13,16 @@ from loadwright.functions.rows import LOAD_TIMESTAMP, is_complete
 from loadwright.functions.times import time_literal
 from loadwright.loads.backfill import Backfill
 from loadwright.loads.backlog import publish_backlog
-from loadwright.loads.basic import full_load
 from loadwright.operators.increments import changed_since, stamp
 from loadwright.retail.data import CLOCK, CORE_JOB, SHIPMENT_KEY, TILL_KEY, Retail
 from loadwright.retail.loads import TILL_START
 from loadwright.session import in_parallel
 from loadwright.targets.base import LoadReport
-from loadwright.targets.table import Table
+from loadwright.targets.table import RefusedError, Table
 from loadwright.targets.versions import Step
 
 log = logging.getLogger(__name__)
 
-_BROKEN = "the connection to the source broke"
-
-
-class _Stopped(Exception):
-    """The process ends here."""
-
-
-class _StopsBeforeCommit(Table):
-    """A table as seen by a process that ends after writing its files, before it publishes them."""
-
-    def _commit(self, *arguments: object) -> LoadReport:
-        raise _Stopped(f"stopped while writing {self.path}")
-
-
-def _breaking(source: DataFrame) -> DataFrame:
-    """`source`, with one more partition whose task fails."""
-    failure = [F.raise_error(_BROKEN).cast(field.dataType) for field in source.schema]
-    return source.union(source.sparkSession.range(1, numPartitions=1).select(*failure))
-
-
-def full_reload_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fail a full load of the till lines and retry it; sum up the target by store after each."""
-    data = Retail(spark, data_dir)
-    target = data.copy_of("stg_till_lines")
-    try:
-        full_load(_breaking(data["till_lines"]), target, CLOCK)
-    except (PySparkException, Py4JJavaError) as error:
-        if _BROKEN not in str(error):
-            raise
-        log.error("the full load of %s failed: %s", target.path, _BROKEN)
-    after_failure = target.read().withColumn("phase", F.lit("after_failure"))
-
-    full_load(data["till_lines"], target, CLOCK + timedelta(hours=1))
-    after_retry = target.read().withColumn("phase", F.lit("after_retry"))
-    return (
-        after_failure.union(after_retry)
-        .groupBy("phase", "store_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("amount").alias("total_amount"),
-            F.min(LOAD_TIMESTAMP).alias("oldest_load"),
-            F.max(LOAD_TIMESTAMP).alias("newest_load"),
-        )
-    )
-
 
 def upsert_restart_with_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert shipments while failed runs' batches lie in staging; trace every id of either."""
@@ -105,9 +57,10 @@ def upsert_resume_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     target, step = data.copy_of("stg_till_lines"), Step.at(CORE_JOB, CLOCK)
     batch = stamp(changed_since(data["till_lines"], "modified_at", TILL_START), CLOCK)
     try:
-        _StopsBeforeCommit(spark, target.path).upsert(batch, TILL_KEY, step)
-    except _Stopped as error:
-        log.warning("%s", error)
+        # Refusing the outcome ends the load after its files are written, before they are published.
+        Table(spark, target.path, accepts=lambda rows: False).upsert(batch, TILL_KEY, step)
+    except RefusedError as error:
+        log.warning("the first attempt stopped: %s", error)
     for _ in range(2):
         Table(spark, target.path).resume_upsert(TILL_KEY, step)
 

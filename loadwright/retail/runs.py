@@ -11,6 +11,7 @@ from loadwright.runs import alerts, health
 from loadwright.runs.begin_times import begin_times, past_begin_times
 from loadwright.runs.causes import failure_groups
 from loadwright.runs.forecasts import predict_durations, predict_failures
+from loadwright.runs.schedules import daily_worker_peaks, silent_jobs
 from loadwright.scratch import new_folder
 
 # Forecasts learn from the runs before this time and are scored on those after it.
@@ -47,6 +48,16 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.overlaps(_runs(spark, data_dir), CLOCK)
 
 
+def overdue_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs that are no longer started, so that their targets age without any failure."""
+    return silent_jobs(_runs(spark, data_dir), CLOCK)
+
+
+def worker_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most workers that each environment's loads held at once on each day, to size quotas."""
+    return daily_worker_peaks(_runs(spark, data_dir), CLOCK)
+
+
 def lookback_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that lookback tables never read because their job was down for too long."""
     data = Retail(spark, data_dir)

@@ -1,11 +1,14 @@
 WITH cells AS (
-    SELECT 'till_lines' AS table_name, column_name, value FROM (SELECT COLUMNS(*)::VARCHAR FROM till_lines)
+    SELECT 'till_lines' AS table_name, column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM till_lines)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'shipments' AS table_name, column_name, value FROM (SELECT COLUMNS(*)::VARCHAR FROM shipments)
+    SELECT 'shipments' AS table_name, column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM shipments)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'stock_moves' AS table_name, column_name, value FROM (SELECT COLUMNS(*)::VARCHAR FROM stock_moves)
+    SELECT 'stock_moves' AS table_name, column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stock_moves)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
 layout AS (

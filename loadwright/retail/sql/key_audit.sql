@@ -12,7 +12,8 @@ WITH per_key AS (
     SELECT 'stg_till_lines' AS table_name, 'store_id,receipt_no,line_no' AS primary_key,
         store_id IS NULL OR receipt_no IS NULL OR line_no IS NULL AS has_null,
         count(*) AS n, count(DISTINCT r) AS variants
-    FROM (SELECT * EXCLUDE (_load_timestamp) FROM stg_till_lines) r GROUP BY store_id, receipt_no, line_no
+    FROM (SELECT * EXCLUDE (_load_timestamp) FROM stg_till_lines) r
+    GROUP BY store_id, receipt_no, line_no
     UNION ALL
     SELECT 'stg_shipments' AS table_name, 'shipment_id' AS primary_key,
         shipment_id IS NULL AS has_null,

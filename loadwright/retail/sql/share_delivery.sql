@@ -5,7 +5,9 @@ WITH asked AS (
             AS destination,
         coalesce(
             length(destination) <= 200
-                AND regexp_full_match(destination, '([A-Za-z0-9_=-]+/)+[A-Za-z0-9_ -]+(\.[A-Za-z]+)+'),
+                AND regexp_full_match(
+                    destination, '([A-Za-z0-9_=-]+/)+[A-Za-z0-9_ -]+(\.[A-Za-z]+)+'
+                ),
             false
         ) AS safe,
         row_number() OVER (

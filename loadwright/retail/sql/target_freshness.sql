@@ -21,6 +21,7 @@ SELECT target_name, store_id,
     max(changed) FILTER (usable AND loaded IS NULL) AS source_newest,
     max(newest) AS target_newest, max(loaded) AS last_load,
     date_diff('second', target_newest, source_newest) AS lag_seconds,
-    count(*) FILTER (usable AND loaded IS NULL AND (newest IS NULL OR changed > newest)) AS pending_rows
+    count(*) FILTER (usable AND loaded IS NULL AND (newest IS NULL OR changed > newest))
+        AS pending_rows
 FROM marked
 GROUP BY target_name, store_id

@@ -8,13 +8,16 @@ facts AS (
     UNION ALL
     SELECT store_id, 'batch' FROM batch
     UNION ALL
-    SELECT store_id, 'null' FROM batch WHERE store_id IS NULL OR receipt_no IS NULL OR line_no IS NULL
+    SELECT store_id, 'null'
+    FROM batch WHERE store_id IS NULL OR receipt_no IS NULL OR line_no IS NULL
     UNION ALL
-    SELECT store_id, 'matched' FROM keys SEMI JOIN stg_till_lines USING (store_id, receipt_no, line_no)
+    SELECT store_id, 'matched' FROM keys
+    SEMI JOIN stg_till_lines USING (store_id, receipt_no, line_no)
     UNION ALL
     SELECT store_id, 'new' FROM keys ANTI JOIN stg_till_lines USING (store_id, receipt_no, line_no)
     UNION ALL
-    SELECT store_id, 'deleted' FROM stg_till_lines SEMI JOIN keys USING (store_id, receipt_no, line_no)
+    SELECT store_id, 'deleted' FROM stg_till_lines
+    SEMI JOIN keys USING (store_id, receipt_no, line_no)
 )
 SELECT store_id,
     count(*) FILTER (fact = 'before') AS rows_before,

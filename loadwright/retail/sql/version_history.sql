@@ -8,7 +8,8 @@ states AS (
 ),
 starts AS (
     SELECT * FROM states
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY shipment_id ORDER BY _load_timestamp)
+    QUALIFY state
+        IS DISTINCT FROM lag(state) OVER (PARTITION BY shipment_id ORDER BY _load_timestamp)
 )
 SELECT shipment_id, (row_number() OVER w)::INT AS version_no,
     store_id, status, carrier, freight, consignee, instructions,

@@ -76,9 +76,10 @@ def stream_begin_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each requested file to its object, if that came within a day of the due time."""
     data = Retail(spark, data_dir)
-    asked = data["feed_requests"].select("request_id", "feed", "due_at", "bucket_name", "object_keys")
-    requests, objects = Replay(asked), Replay(data["bucket_objects"].drop("content"))
+    asked = ("request_id", "feed", "due_at", "bucket_name", "object_keys")
+    requests = Replay(data["feed_requests"].select(*asked))
+    objects = Replay(data["bucket_objects"].drop("content"))
     matches, seen = data.new_table("feed_arrivals"), data.new_table("feed_sightings")
-    streams = (requests.stream, objects.stream)
-    play([requests, objects], partial(start_arrivals, *streams, matches, seen, _new_checkpoint(spark)))
+    streams, checkpoint = (requests.stream, objects.stream), _new_checkpoint(spark)
+    play([requests, objects], partial(start_arrivals, *streams, matches, seen, checkpoint))
     return matches.read()

@@ -1,14 +1,15 @@
 """Runs of the retailer's scheduled jobs."""
 
 import logging
-from dataclasses import astuple, replace
+from dataclasses import astuple
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.frames import small_frame, union_all
+from loadwright.audits.dry_run import preview_run
+from loadwright.frames import labelled, small_frame
 from loadwright.functions.rows import LOAD_TIMESTAMP
 from loadwright.functions.times import time_literal
 from loadwright.loads.sync import RESULT_SCHEMA, EntryResult, SyncError, SyncJob
@@ -26,16 +27,6 @@ log = logging.getLogger(__name__)
 _REPORT = ("entry_no", "target", "mode", "start_point", "rows_loaded", "target_rows")
 
 
-def _new_job(data: Retail) -> SyncJob:
-    """A job with a copy of the run log and a warehouse in which nothing exists yet."""
-    return SyncJob(
-        manifests=data["manifests"],
-        source=FolderSource(data.spark, data.folder),
-        warehouse=FolderWarehouse(data.spark, new_folder(data.spark, "warehouse")),
-        run_log=RunLog(data.copy_of("job_runs")),
-    )
-
-
 def _core_targets(job: SyncJob) -> dict[str, tuple[str, Table]]:
     """The daily job's targets by full name, each with its plain name."""
     return {
@@ -43,17 +34,25 @@ def _core_targets(job: SyncJob) -> dict[str, tuple[str, Table]]:
             entry.target_tname,
             job.warehouse.table(entry.target_db, entry.target_schema, entry.target_tname),
         )
-        for entry in job.plan(CORE_JOB, ENVIRONMENT)
+        for entry in job.entries(Run(CORE_JOB, CLOCK, environment=ENVIRONMENT))
         if entry.target is not None
     }
 
 
-def _core_job(data: Retail) -> SyncJob:
-    """The daily job, with each target as the warehouse holds it before the next run."""
-    job = _new_job(data)
-    targets = _core_targets(job).values()
-    copies = [partial(table.replace, data[name]) for name, table in targets if name in SCHEMAS]
-    in_parallel(data.spark, *copies)
+def _job(spark: SparkSession, data_dir: str, with_targets: bool = True) -> SyncJob:
+    """A job with its own copies of the run log and, unless left out, of the daily job's targets."""
+    data = Retail(spark, data_dir)
+    job = SyncJob(
+        manifests=data["manifests"],
+        source=FolderSource(spark, data_dir),
+        warehouse=FolderWarehouse(spark, new_folder(spark, "warehouse")),
+        run_log=RunLog(data.new_table("job_runs")),
+    )
+    tables = [("job_runs", job.run_log.table)]
+    if with_targets:
+        tables += _core_targets(job).values()
+    copies = [partial(table.replace, data[name]) for name, table in tables if name in SCHEMAS]
+    in_parallel(spark, *copies)
     return job
 
 
@@ -63,26 +62,33 @@ def _as_frame(spark: SparkSession, results: list[EntryResult]) -> DataFrame:
 
 def sync_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, and report each entry's mode, start point and row counts."""
-    results = _core_job(Retail(spark, data_dir)).run(CORE_JOB, "N", "N", ENVIRONMENT, CLOCK)
+    results = _job(spark, data_dir).run(CORE_JOB, "N", "N", ENVIRONMENT, CLOCK)
     return _as_frame(spark, results).select(*_REPORT)
 
 
+def sync_job_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that the daily job's next run would load and delete, without running it."""
+    job = _job(spark, data_dir)
+    return preview_run(job, Run(CORE_JOB, CLOCK, environment=ENVIRONMENT))
+
+
 def sync_job_date_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job from 1 February on, whatever the run log says."""
-    job = _core_job(Retail(spark, data_dir))
+    job = _job(spark, data_dir)
     results = job.run(CORE_JOB, "N", "2024-02-01 00:00:00", ENVIRONMENT, CLOCK)
     return _as_frame(spark, results).select(*_REPORT)
 
 
 def sync_job_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job in the QA environment, where it has to create its targets."""
-    results = _new_job(Retail(spark, data_dir)).run("retail-core-qa", "N", "N", "QA", CLOCK)
+    job = _job(spark, data_dir, with_targets=False)
+    results = job.run("retail-core-qa", "N", "N", "QA", CLOCK)
     return _as_frame(spark, results).select(*_REPORT)
 
 
 def sync_job_forced_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every target of the daily job, and show that no older row is left in any."""
-    job = _core_job(Retail(spark, data_dir))
+    job = _job(spark, data_dir)
     tables = {name: table for name, (_, table) in _core_targets(job).items()}
     stored = dict(zip(tables, in_parallel(spark, *[table.count for table in tables.values()])))
 
@@ -102,7 +108,7 @@ def sync_job_forced_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_job_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the legacy job, whose manifest names a column that is gone, and show where it ends."""
-    job, name = _new_job(Retail(spark, data_dir)), "retail-legacy-prod"
+    job, name = _job(spark, data_dir, with_targets=False), "retail-legacy-prod"
     try:
         results = job.run(name, "N", "N", ENVIRONMENT, CLOCK)
     except SyncError as error:
@@ -121,23 +127,17 @@ def sync_job_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-class _NeverReached(RunLog):
-    """The log as seen by a process that dies just before it would write to it."""
-
-    def record(self, run: Run) -> None:
-        log.warning("%s ends without logging its run", run.job_name)
-
-
 def sync_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a run that dies unlogged, its restart an hour later, and the next day's run.
 
     The restart reads the same changes again. Upserts absorb them; keyless targets store them twice.
     """
-    job = _core_job(Retail(spark, data_dir))
-    dying = replace(job, run_log=_NeverReached(job.run_log.table))
-    reports = []
-    for run_no, (process, hours) in enumerate([(dying, 0), (job, 1), (job, 24)], start=1):
-        results = process.run(CORE_JOB, "N", "N", ENVIRONMENT, CLOCK + timedelta(hours=hours))
-        reports.append(_as_frame(spark, results).withColumn("run_no", F.lit(run_no)))
-    loaded = union_all(*reports).where(F.col("mode") != "skip")
+    job = _job(spark, data_dir)
+    outcomes = [
+        job.load(Run(CORE_JOB, CLOCK, environment=ENVIRONMENT)),
+        job.run(CORE_JOB, "N", "N", ENVIRONMENT, CLOCK + timedelta(hours=1)),
+        job.run(CORE_JOB, "N", "N", ENVIRONMENT, CLOCK + timedelta(days=1)),
+    ]
+    reports = {run_no: _as_frame(spark, results) for run_no, results in enumerate(outcomes, 1)}
+    loaded = labelled("run_no", reports).where(F.col("mode") != "skip")
     return loaded.select("run_no", "entry_no", "start_point", "rows_loaded", "target_rows")

@@ -68,3 +68,8 @@ def queue_cards(cards: DataFrame, outbox: str) -> None:
     if FileSystem(spark, outbox).exists(outbox):
         cards = cards.join(read_cards(spark, outbox).select("run_id"), "run_id", "left_anti")
     cards.write.json(outbox, mode="append")
+
+
+def as_messages(cards: DataFrame) -> DataFrame:
+    """`cards` in the form that `sending.send_pending` takes."""
+    return cards.select(F.col("run_id").alias("message_id"), F.to_json("card").alias("payload"))

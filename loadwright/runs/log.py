@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql.types import StructType
 
 from loadwright.frames import small_frame
-from loadwright.runs.begin_times import DEFAULT_BEGIN_TIME, begin_time
+from loadwright.runs.begin_times import DEFAULT_BEGIN_TIME, NO_OVERRIDE, begin_time, parse_override
+from loadwright.runs.states import RUNNING
 from loadwright.targets.table import Table
 
 RUN_LOG_SCHEMA = (
@@ -20,18 +21,27 @@ RUN_LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class Run:
-    """One finished run. Times are in UTC."""
+    """One run: its arguments, the scheduler task that started it, and how it ended.
+
+    Times are in UTC. An incremental date that is neither 'N' nor a valid time is refused.
+    """
 
     job_name: str
-    state: str
     started_on: datetime
+    full_load_flag: str = "N"
+    incremental_date: str = NO_OVERRIDE
+    environment: str = "PROD"
+    dag_id: str | None = None
+    dag_run_id: str | None = None
+    task_id: str | None = None
+    state: str = RUNNING
     completed_on: datetime | None = None
-    environment: str | None = None
-    full_load_flag: str | None = None
-    incremental_date: str | None = None
     error_message: str | None = None
     run_id: int = field(default_factory=lambda: uuid.uuid4().int >> 65)
 
+    def __post_init__(self) -> None:
+        parse_override(self.incremental_date)
+
 
 class RunLog:
     """A table of runs that any number of jobs append to."""

@@ -51,7 +51,8 @@ def parse_feed_files(objects: DataFrame, schema: str) -> DataFrame:
 
     value = F.col("values")
     has_bad_value = any_of((text != "") & value[name].isNull() for name, text in texts.items())
-    problem = F.when(F.size("pieces") != len(fields), "field_count").when(has_bad_value, "bad_value")
+    has_bad_width = F.size("pieces") != len(fields)
+    problem = F.when(has_bad_width, "field_count").when(has_bad_value, "bad_value")
     checked = lines.withColumn("values", F.struct(*values)).withColumn("problem", problem)
 
     is_sound = F.col("problem").isNull()

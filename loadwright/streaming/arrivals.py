@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.frames import empty_frame, union_all
+from loadwright.frames import labelled, union_all
 from loadwright.operators.joins import lookup
 from loadwright.operators.prefixes import KEY
 from loadwright.streaming.batches import Checkpoint
@@ -15,8 +15,6 @@ from loadwright.targets.versions import Step
 
 TOLERANCE = timedelta(hours=24)
 
-_IDENTITY = [*KEY, "request_id"]
-
 
 def _sightings(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Both sides in one stream: a row per requested key, and a row without request per object."""
@@ -32,14 +30,27 @@ def _sightings(requests: DataFrame, objects: DataFrame) -> DataFrame:
     return union_all(asked, listed).dropna(subset=list(KEY))
 
 
-def _matches(asking: DataFrame, offering: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The requests among `asking` that an object among `offering` fulfils."""
+def _with_history(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every distinct sighting, old or new, of the keys that `batch` names, with `is_new`."""
+    related = lookup(seen, batch.select(*KEY).distinct(), KEY, "left_semi")
+    return (
+        labelled("is_new", {False: related, True: batch})
+        .groupBy(*batch.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
+
+
+def _new_matches(sightings: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The requests that an object fulfils, where at least one of the two is new."""
     is_request = F.col("request_id").isNotNull()
-    waiting = asking.where(is_request).drop("arrived_at", "length")
-    files = offering.where(~is_request).select(*KEY, "arrived_at", "length")
     arrived, due = F.col("arrived_at"), F.col("due_at")
+    waiting = sightings.where(is_request).drop("arrived_at", "length")
+    files = sightings.where(~is_request).select(
+        *KEY, arrived, "length", F.col("is_new").alias("is_new_file")
+    )
     return (
         lookup(waiting, files, KEY, "inner")
+        .where(F.col("is_new") | F.col("is_new_file"))
         .where(F.abs(arrived - due) <= F.lit(tolerance))
         .select("request_id", "object_key", "feed", due, arrived, "length")
         .withColumn("is_late", arrived > due)
@@ -57,23 +68,19 @@ def start_arrivals(
     """Append a row to `matches` when a requested key and its object have both come.
 
     The object must have been modified within `tolerance` of the request's due time. Either side
-    may come first and may repeat; `seen` remembers both, so each match is found exactly once.
+    may come first and may repeat; `seen` remembers both, so each match is found exactly once. Of
+    that history, a batch only works with the keys that it names.
     """
     sightings = _sightings(requests, objects)
     seen.create(sightings.schema)
-    nothing = empty_frame(seen.spark, sightings.schema)
-    matches.create(_matches(nothing, nothing, tolerance).schema)
+    matches.create(_new_matches(seen.read().withColumn("is_new", F.lit(False)), tolerance).schema)
 
     def load(batch: DataFrame, step: Step) -> None:
         if seen.published(step):
             return
         # `seen` is published last, so a repeated batch finds the same sightings new.
-        old = seen.read()
-        unseen = lookup(batch.distinct(), old.select(*_IDENTITY), _IDENTITY, "left_anti")
-        with seen.staging.temporary(unseen) as staged:
-            new = staged.rows
-            found = _matches(new, old.union(new), tolerance).union(_matches(old, new, tolerance))
-            matches.append(found, step)
-            seen.append(new, step)
+        with seen.staging.temporary(_with_history(batch, seen.read())) as staged:
+            matches.append(_new_matches(staged.rows, tolerance), step)
+            seen.append(staged.rows.where("is_new").drop("is_new"), step)
 
     return checkpoint.start(sightings, load)

@@ -11,7 +11,7 @@ from loadwright.functions.rows import column, columns, is_complete
 from loadwright.functions.times import cut_to_hour
 from loadwright.streaming.batches import Checkpoint
 from loadwright.targets.table import Table
-from loadwright.targets.versions import Step, retry_conflicts
+from loadwright.targets.versions import Step
 
 
 def hourly_counts(
@@ -45,12 +45,6 @@ def start_audit(
     def load(changed: DataFrame, step: Step) -> None:
         # Spark saves its state only if the batch is read, so even a repeated one is staged.
         with audit.staging.temporary(changed) as staged:
-
-            def attempt() -> None:
-                with audit.find(staged.rows.select(*columns(groups))) as matches:
-                    audit.swap(matches, staged.rows, step)
-
-            if not audit.published(step):
-                retry_conflicts(attempt)
+            audit.replace_keys(staged.rows.select(*columns(groups)), staged.rows, step)
 
     return checkpoint.start(totals, load, mode="update")

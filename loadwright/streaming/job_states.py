@@ -64,7 +64,8 @@ def start_job_states(
             still_open = lookup(failures, advanced.rows, ["job_name"]).where(~is_cleared)
             open_failures.replace(still_open.select("job_name", "started_on"), step)
 
-            counts = open_failures.read().groupBy("job_name").agg(F.count("*").alias("failures_since"))
+            per_job = open_failures.read().groupBy("job_name")
+            counts = per_job.agg(F.count("*").alias("failures_since"))
             counted = advanced.rows.join(counts, "job_name", "left").fillna(0, ["failures_since"])
             states.replace(counted, step)
 

@@ -22,7 +22,11 @@ def start_append(stream: DataFrame, target: Table, checkpoint: Checkpoint) -> St
     `target.history()` records the row count of each batch.
     """
     target.create(stamp(stream, utc_now()).schema)
-    return checkpoint.start(stream, lambda batch, step: target.append(stamp(batch, utc_now()), step))
+
+    def load(batch: DataFrame, step: Step) -> None:
+        target.append(stamp(batch, utc_now()), step)
+
+    return checkpoint.start(stream, load)
 
 
 def start_upsert(
@@ -35,15 +39,16 @@ def start_upsert(
 ) -> StreamingQuery:
     """Keep `target` at the newest version, by `order`, of each key, in whatever order rows come.
 
-    Rows with a null in the key are appended to `quarantine`.
+    Rows with a null in the key are appended to `quarantine`. Batches are not staged, since a
+    stream gives the same rows whenever a batch is read.
     """
     for table in (target, quarantine):
         table.create(stamp(stream, utc_now()).schema)
 
     def load(batch: DataFrame, step: Step) -> None:
-        with target.staging.temporary(stamp(batch, utc_now())) as staged:
-            quarantine.append(staged.rows.where(~is_complete(keys)), step)
-            merge_newest(staged.rows.where(is_complete(keys)), target, keys, order, step)
+        rows = stamp(batch, utc_now())
+        quarantine.append(rows.where(~is_complete(keys)), step)
+        merge_newest(rows.where(is_complete(keys)), target, keys, order, step)
 
     return checkpoint.start(stream, load)
 

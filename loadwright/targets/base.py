@@ -21,6 +21,9 @@ class LoadReport:
 class Target(Protocol):
     """A table that loads write to. The first load creates it."""
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
     def read(self) -> DataFrame:
         """The stored rows."""
 

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 HISTORY_SCHEMA = "number int, writer string, step bigint, rows_loaded bigint, rows_deleted bigint"
 
 
+class RefusedError(RuntimeError):
+    """A load's outcome did not pass the table's check, and was not published."""
+
+
 @dataclass(frozen=True)
 class Matches:
     """Where one version of a table holds some keys: in which files, and in how many rows."""
@@ -43,11 +47,18 @@ class Table:
 
     Methods that take a `step` do nothing if that step is published already. Methods that take a
     `base` raise `ConflictError` if the table has moved on from that version.
+
+    `accepts` sees the rows that the table would hold after a load, once they are written and
+    before any reader does. If it returns false, the load ends with `RefusedError`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, accepts: Callable[[DataFrame], bool] | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.data_folder = f"{self.path}/data"
+        self._accepts = accepts
         self._files = FileSystem(spark, self.path)
         self._versions = VersionLog(self._files, f"{self.path}/versions")
         self.staging = StagingArea(spark, self._files, f"{self.path}/staging")
@@ -102,6 +113,11 @@ class Table:
         """Make the table empty."""
         self._commit(base, base.schema, [], LoadReport(0))
 
+    def restore(self, number: int) -> None:
+        """Undo the loads since version `number`. No data is copied, and their steps stay done."""
+        earlier = self.version(number)
+        self._commit(self.version(), self.read(earlier).schema, earlier.parts, LoadReport(0))
+
     def replace(
         self,
         rows: DataFrame,
@@ -169,11 +185,20 @@ class Table:
     def upsert_staged(
         self, batch: DataFrame, keys: Sequence[str], step: Step | None = None
     ) -> LoadReport:
-        """Upsert rows that are safe to read more than once, waiting out concurrent loads."""
+        """Upsert rows that are safe to read more than once."""
+        return self.replace_keys(complete_keys(batch, keys), batch, step)
+
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame | None = None, step: Step | None = None
+    ) -> LoadReport:
+        """Delete the stored rows that equal a row of `keys` in its columns, and add `rows`.
+
+        Nulls are equal. Both frames are read again if another load publishes first.
+        """
 
         def attempt() -> LoadReport:
-            with self.find(complete_keys(batch, keys)) as matches:
-                return self.swap(matches, batch, step)
+            with self.find(keys) as matches:
+                return self.swap(matches, rows, step)
 
         return self.published(step) or retry_conflicts(attempt)
 
@@ -228,7 +253,7 @@ class Table:
         if not parts:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.path}/data/{part}" for part in parts])
+        return reader.parquet(*[f"{self.data_folder}/{part}" for part in parts])
 
     def _parts_without(self, base: Version, files: Sequence[str]) -> list[str]:
         """The parts of `base` less `files`. A folder that loses a file is listed file by file."""
@@ -244,7 +269,7 @@ class Table:
     ) -> Iterator[tuple[list[str], int]]:
         """Write a new data folder, and yield it as a list of parts with the number of `rows`."""
         part = uuid.uuid4().hex
-        folder = f"{self.path}/data/{part}"
+        folder = f"{self.data_folder}/{part}"
         content = rows.withColumn("_is_new", F.lit(True))
         if survivors is not None:
             content = survivors.withColumn("_is_new", F.lit(False)).union(content)
@@ -260,7 +285,7 @@ class Table:
             self._files.remove(folder)
         try:
             yield [part] if seen.get["all"] else [], seen.get["new"]
-        except ConflictError:
+        except (ConflictError, RefusedError):
             # After any other error the commit may have happened, so the files have to stay.
             self._files.remove(folder)
             raise
@@ -275,6 +300,8 @@ class Table:
     ) -> LoadReport:
         if base.includes(step):
             return self.published(step)
+        if self._accepts and not self._accepts(self._read(parts, schema)):
+            raise RefusedError(f"the new content of {self.path} did not pass its check")
         version = Version(
             number=base.number + 1,
             schema_json=schema.toNullable().jsonValue(),

@@ -37,7 +37,9 @@ STAMPS = [datetime(2024, 2, day, 6, 4) for day in range(20, 28)] + [CLOCK]
 TEXTS = ["", " ", "a", "A", "a ", "é", "é", 'x,"y"\r\n', "z" * 90 + "1", "z" * 90 + "2"]
 AMOUNTS = [Decimal("0.00"), Decimal("-1.50"), Decimal("9999999999.99")]
 STATES = ["SUCCEEDED"] * 5 + ["FAILED", "ERROR", "TIMEOUT", "STOPPED", "RUNNING", "succeeded"]
-JOBS = ["hot-job"] * 6 + ["odd-names-", "odd-names-qa", "Odd-names-qa", "nodash", "-", "", "chain-x"]
+ODD_JOBS = ["odd-names-", "odd-names-qa", "Odd-names-qa", "nodash", "-", "", "chain-x"]
+JOBS = ["hot-job"] * 6 + ODD_JOBS
+SENDERS = TEXTS[1::2] + ["a@example.invalid"] * 3 + ["É, a <a@example.invalid>"] * 2
 PATH_PIECES = ["a", "A", "/", "/", "%", "_", " ", "é", "￿", "\U0001f600", ".csv"]
 FEED_LINES = [
     "1,2024-02-29,SK 1,-2,3.5",
@@ -163,8 +165,8 @@ class _Maker(random.Random):
         due = datetime(2024, 2, 1) + self.choice([0, 1, 24, 48]) * timedelta(hours=1)
         asked = (self.choice(["f", "F", "g"]), self.choice(["mail", "share", "share", "Mail"]), due)
         files = (self.maybe(["b", "b", "B"]), self.maybe([keys]))
-        recipients = self.maybe([[], [None], ["a@example.invalid", None, "", "b@example.invalid"]])
-        mail = (self.maybe(TEXTS), recipients, *[self.maybe(TEXTS) for _ in range(3)])
+        recipients = self.maybe([[], [None], [SENDERS[5], None, "", SENDERS[9]], SENDERS[7:]])
+        mail = (self.maybe(SENDERS), recipients, *[self.maybe(TEXTS) for _ in range(3)])
         folder = self.maybe(["in", "in", "_in/x=1", "..", "in/", "a\\b", "d" * 190])
         name = self.maybe(["a.csv", "a.csv", "_b c.tar.gz", "", "a.csv\n", "noext"])
         return (request_id, *asked, *files, *mail, self.maybe(["share"]), folder, name)

@@ -90,6 +90,12 @@ def staged(target: Table) -> list[Path]:
     return sorted(Path(target.staging.folder).glob("*"))
 
 
+def tree(root: Path) -> dict[str, bytes]:
+    """The content of every file under `root`, by its relative path."""
+    files = filter(Path.is_file, root.rglob("*"))
+    return {str(path.relative_to(root)): path.read_bytes() for path in files}
+
+
 def data_files(target: Table) -> set[str]:
     return set(target.read().inputFiles())
 

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from loadwright.runs.causes import NO_MESSAGE, failure_groups
 
-RUNS = "run_id bigint, job_name string, state string, started_on timestamp_ntz, error_message string"
+RUNS = "run_id long, job_name string, state string, started_on timestamp_ntz, error_message string"
 NAMES = ["alder", "birch", "cedar", "elm", "fir", "hazel"]
 START = datetime(2024, 1, 1)
 
@@ -14,7 +14,10 @@ def test_messages_with_one_cause_form_one_group(frame, spread_out):
         "table <*> has no column <*>": [f"table {n} has no column {n[::-1]}" for n in NAMES]
         + ["table oak has no column two words"] * 20,
         "no result within <*> minutes": [f"no result within {n} minutes" for n in range(40)],
-        "no room left on <*>": ["no room left on /mnt/a", "no room left on disk7\n  in flush, line 3"],
+        "no room left on <*>": [
+            "no room left on /mnt/a",
+            "no room left on disk7\n  in flush, line 3",
+        ],
         "value <*> is too long": ["value 'a b' is too long", " value \"it's\" is too long\n"],
         "something else entirely": ["something else entirely"],
         NO_MESSAGE: [None, "", " \n"],

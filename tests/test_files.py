@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from loadwright.feeds.mail import fill_outbox, prepare_mails
-from loadwright.feeds.shares import deliver, write_files
+from loadwright.feeds.shares import deliver, pick_up
 from loadwright.plans.manifests import entries
 from loadwright.retail.data import Retail
 from loadwright.runs.alerts import alert_cards, queue_cards
 from loadwright.sources.listing import list_files
 from loadwright.sources.manifest_files import read_manifest_files
-from tests.support import bag
+from loadwright.targets.folders import write_files
+from tests.support import bag, tree
 
 YAML_MANIFEST = """
 # Loaded every night.
@@ -33,13 +34,14 @@ def make_tree(root: Path, files: dict[str, str]) -> None:
         (root / name).write_text(text, encoding="utf-8")
 
 
-def tree(root: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
-
-
 @pytest.mark.parametrize("folders_per_visit", [1, 100])
 def test_a_listing_has_every_matching_file_at_every_depth(spark, tmp_path, folders_per_visit):
-    listed = {"top.csv": "é", "_a/.b/empty.csv": "", "x=1/a b%20c.csv": "12", "d.csv/e/f/_g.csv": "1"}
+    listed = {
+        "top.csv": "é",
+        "_a/.b/empty.csv": "",
+        "x=1/a b%20c.csv": "12",
+        "d.csv/e/f/_g.csv": "1",
+    }
     root = tmp_path / "a b"
     make_tree(root, {**listed, "x=1/no.CSV": "", "x=1/no.csv.tmp": ""})
     for name in listed:
@@ -54,14 +56,19 @@ def test_a_listing_has_every_matching_file_at_every_depth(spark, tmp_path, folde
 
 def test_a_flat_listing_stays_in_its_folder_which_has_to_exist(spark, tmp_path):
     make_tree(tmp_path, {"a.txt": "", "below/b.txt": ""})
-    assert bag(list_files(spark, str(tmp_path), recursive=False).select("path")) == bag([("a.txt",)])
+    found = list_files(spark, str(tmp_path), recursive=False)
+    assert bag(found.select("path")) == bag([("a.txt",)])
     with pytest.raises(Exception, match="FileNotFoundError"):
         list_files(spark, str(tmp_path / "gone"))
 
 
 def test_manifests_are_read_as_yaml_or_json_and_bad_files_are_set_aside(spark, tmp_path):
-    # The last three files are corrupted on purpose.
-    bad = {"cut.yaml": '{"tables": [{', "typed.yaml": "tables: [{lookback_days: x}]", "list.json": "[1]"}
+    # Made up for the test, and corrupted on purpose.
+    bad = {
+        "cut.yaml": '{"tables": [{',
+        "typed.yaml": "tables: [{lookback_days: x}]",
+        "list.json": "[1]",
+    }
     good = {
         "night+day.v2.yaml": YAML_MANIFEST,
         "%5Fa%2Fb c.json": '{"tables": [{}, null]}',
@@ -72,7 +79,8 @@ def test_manifests_are_read_as_yaml_or_json_and_bad_files_are_set_aside(spark, t
     read = read_manifest_files(spark, str(tmp_path))
 
     assert bag(read.unreadable) == bag(bad.items())
-    assert {row.manifest_name for row in read.manifests.collect()} == {"night+day.v2", "_a/b c", "none"}
+    names = {row.manifest_name for row in read.manifests.collect()}
+    assert names == {"night+day.v2", "_a/b c", "none"}
     fields = ("entry_no", "source_tname", "target_db", "lookback_days", "primary_key")
     assert bag(entries(read.manifests).select(*fields)) == bag(
         [
@@ -91,7 +99,9 @@ def test_deliveries_are_exact_copies_and_can_be_repeated(spark, awkward_dir, tmp
     requests = {row.request_id: row for row in data["feed_requests"].collect()}
     for _ in range(2):
         report = deliver(data["feed_requests"], data["bucket_objects"], str(root)).collect()
-        copied = {row.destination: requests[row.request_id] for row in report if row.status == "copied"}
+        copied = {
+            row.destination: requests[row.request_id] for row in report if row.status == "copied"
+        }
         assert "share/in/a.csv" in copied
         assert tree(tmp_path) == {
             f"out/{destination}": contents[request.bucket_name, request.object_keys[0]].encode()
@@ -106,6 +116,25 @@ def test_nothing_is_written_outside_the_output_folder(frame, tmp_path, path):
     assert tree(tmp_path) == {}
 
 
+def test_a_pickup_copies_each_new_or_changed_file_byte_for_byte(table, tmp_path):
+    share, store, ledger = tmp_path / "share", tmp_path / "store", table("ledger")
+    make_tree(share, {"in/same.gz": "not compressed", "in/_empty.gz": "", "left.txt": ""})
+    (share / "large.gz").write_bytes(bytes(range(256)) * 10_000)
+
+    def run() -> int:
+        return pick_up(str(share), str(store), ledger, "*.gz").rows_loaded
+
+    assert (run(), run()) == (3, 0)
+    make_tree(share, {"in/_empty.gz": "filled", "new/é.gz": "é"})
+    assert run() == 2
+
+    expected = tree(share)
+    del expected["left.txt"]
+    assert tree(store) == expected
+    sizes = [(path, len(content)) for path, content in expected.items()]
+    assert bag(ledger.read().select("path", "file_bytes")) == bag(sizes)
+
+
 def test_failed_mails_stay_out_of_the_outbox(spark, awkward_dir, table):
     data, outbox, failures = Retail(spark, str(awkward_dir)), table("outbox"), table("failures")
     fill_outbox(prepare_mails(data["feed_requests"], data["bucket_objects"]), outbox, failures)
@@ -120,7 +149,8 @@ def test_each_run_gets_one_valid_card(frame, tmp_path):
         cards = alert_cards(frame(schema, *logged), failure_image="https://example.invalid/x.png")
         queue_cards(cards, str(tmp_path / "outbox"))
 
-    lines = [line for file in tmp_path.glob("outbox/*.json") for line in file.read_text().splitlines()]
+    files = tmp_path.glob("outbox/*.json")
+    lines = [line for file in files for line in file.read_text().splitlines()]
     cards = {record["run_id"]: record["card"] for record in map(json.loads, lines)}
     assert len(lines) == 2 and cards[2]["summary"] == "DBT Success"
     assert cards[1] == {

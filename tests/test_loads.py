@@ -14,11 +14,12 @@ from loadwright.loads.backfill import Backfill
 from loadwright.loads.backlog import publish_backlog
 from loadwright.loads.basic import insert_by_position
 from loadwright.loads.changes import repair_missed_changes, upsert_with_change_feed
-from loadwright.loads.compaction import compact_by_day, day_layout
-from loadwright.loads.deletes import sync_deletes
+from loadwright.loads.compaction import compact_by_day, day_layout, unused_files
+from loadwright.loads.deletes import sync_deletes, upsert_with_deletes
 from loadwright.loads.drift import upsert_with_drift
 from loadwright.loads.keyless import AppendReport, append_unseen, remove_rereads
 from loadwright.loads.newest import NewestReport, upsert_newest
+from loadwright.loads.slices import reload_unequal_slices
 from loadwright.loads.validated import Rules, ValidationReport, validated_upsert
 from tests.support import bag, data_files, failing, staged
 
@@ -56,6 +57,26 @@ def test_deletes_spare_null_keys_and_untouched_files(frame, table):
     assert bag(target.read()) == bag(files[0]) and data_files(target) < before
 
 
+def test_a_marked_row_deletes_its_key_and_is_not_stored(frame, table):
+    old = [(k, "old", D1, OLD) for k in (None, 1, 1, 2, 3)]
+    target = table("t", frame(TARGET, *old))
+    batch = frame(SOURCE, (None, "gone", D2), (1, "gone", D2), (2, None, D2), (9, "gone", D2))
+    report = upsert_with_deletes(batch, target, ["k"], F.col("v") == "gone", CLOCK)
+    assert report == LoadReport(1, 3)
+    assert bag(target.read()) == bag([old[0], old[4], (2, None, D2, CLOCK)])
+
+
+def test_checksums_see_moved_nulls_and_pairs_of_repeats(frame, table, spread_out):
+    schema = "k int, a int, b int"
+    source = [(1, 1, 1), (2, None, 1), (3, 1, 1), (None, 1, 1), (5, 1, 1)]
+    old = [(1, 1, 1), (2, 1, None), *[(3, 1, 1)] * 3, (None, 1, 2), (4, 1, 1)]
+    stamped = frame(f"{schema}, _load_timestamp timestamp_ntz", *[(*row, OLD) for row in old])
+    target = table("t", stamped)
+    reports = [reload_unequal_slices(frame(schema, *source), target, ["k"], CLOCK) for _ in "12"]
+    assert reports == [LoadReport(4, 6), LoadReport(0, 0)]
+    assert bag(target.read()) == bag([(1, 1, 1, OLD)] + [(*row, CLOCK) for row in source[1:]])
+
+
 def test_quarantined_rows_get_their_first_reason_and_delete_nothing(frame, table):
     future = datetime(2025, 1, 1)
     reasons = {
@@ -76,7 +97,8 @@ def test_quarantined_rows_get_their_first_reason_and_delete_nothing(frame, table
 
 
 def test_an_older_version_never_replaces_a_newer_one(frame, table):
-    target = table("t", frame(TARGET, (1, "newer", D3, OLD), (2, "same", D2, OLD), (3, "", None, OLD)))
+    old = [(1, "newer", D3, OLD), (2, "same", D2, OLD), (3, "", None, OLD)]
+    target = table("t", frame(TARGET, *old))
     winners = [(2, "a", D2), (2, "b", D2), (3, "a", D1)]
     source = frame(SOURCE, (1, "a", D2), (2, "a", D1), (2, "a", D2), (None, "a", D2), *winners)
     assert upsert_newest(source, target, ["k"], ["at"], D1, CLOCK) == NewestReport(3, 2, 1)
@@ -108,7 +130,8 @@ def test_a_repair_leaves_nothing_for_a_second_one(frame, table):
     def repair():
         return repair_missed_changes(frame(SOURCE, *source), target, ["k"], "at", D3, CLOCK)
 
-    assert bag(repair()) == bag([(2, "late", 1, "at"), (3, "silent", 1, "v"), (4, "absent", 0, None)])
+    causes = [(2, "late", 1, "at"), (3, "silent", 1, "v"), (4, "absent", 0, None)]
+    assert bag(repair()) == bag(causes)
     assert repair().isEmpty()
     assert bag(target.read()) == bag([old[0], old[3]] + [(*row, CLOCK) for row in source[1:4]])
 
@@ -117,7 +140,8 @@ def test_drift_is_reported_and_widens_the_target(frame, table):
     target = table("t", frame(TARGET, (1, "a", D1, OLD)), frame(TARGET, (2, "a", D1, OLD)))
     source = frame("EXTRA int, AT timestamp_ntz, K int", (7, D2, 2))
     drift, report = upsert_with_drift(source, target, ["k"], "at", D1, CLOCK)
-    assert [[field.name for field in side] for side in (drift.added, drift.missing)] == [["extra"], ["v"]]
+    assert [field.name for field in drift.added] == ["extra"]
+    assert [field.name for field in drift.missing] == ["v"]
     assert report == LoadReport(1, 1)
     assert bag(target.read()) == bag([(1, "a", D1, OLD, None), (2, None, D2, CLOCK, 7)])
 
@@ -142,24 +166,26 @@ def test_only_missing_copies_are_appended(frame, table):
 
 def test_rereads_go_and_real_repeats_stay(frame, table):
     kept = [(1, None, D1, CLOCK)] * 2 + [(2, "a", D1, OLD)] + [(3, "a", D1, OLD)] * 2
-    target = table("t", frame(TARGET, *kept), frame(TARGET, (1, None, D1, OLD), (2, "a", D1, CLOCK)))
+    rereads = [(1, None, D1, OLD), (2, "a", D1, CLOCK)]
+    target = table("t", frame(TARGET, *kept), frame(TARGET, *rereads))
     assert (remove_rereads(target), remove_rereads(target)) == (2, 0)
     assert bag(target.read()) == bag(kept)
 
 
 def test_a_backfill_resumes_without_rereading_or_deleting_its_own_rows(frame, table, monkeypatch):
-    target = table("t", frame(TARGET, (1, "old", D1, CLOCK), (2, "old", D1, OLD), (9, "old", D1, OLD)))
+    old = [(1, "old", D1, CLOCK), (2, "old", D1, OLD), (9, "old", D1, OLD)]
+    target, progress = table("t", frame(TARGET, *old)), table("progress")
     source = [(1, "a", D1), (None, "a", D1), (1, "b", D2), (2, "b", D2), (1, "c", OLD)]
-    backfill = Backfill(frame(SOURCE, *source), target, table("p"), ["k"], "at", [D1, D2, D3], CLOCK)
+    backfill = Backfill(frame(SOURCE, *source), target, progress, ["k"], "at", [D1, D2, D3], CLOCK)
 
-    stop_once(monkeypatch, "append", backfill.progress.path)
+    stop_once(monkeypatch, "append", progress.path)
     with pytest.raises(InterruptedError):
         backfill.run()
     assert replace(backfill, source=failing(backfill.source)).run(max_chunks=1) == 1
     assert (backfill.run(), backfill.run()) == (2, 0)
 
     assert bag(target.read()) == bag([(9, "old", D1, OLD)] + [(*row, CLOCK) for row in source])
-    assert bag(backfill.progress.read()) == bag([(1, D1, 2, 1, 4), (2, D2, 2, 1, 5), (3, D3, 1, 0, 6)])
+    assert bag(progress.read()) == bag([(1, D1, 2, 1, 4), (2, D2, 2, 1, 5), (3, D3, 1, 0, 6)])
     assert staged(target) == []
 
 
@@ -182,7 +208,8 @@ def test_a_backlog_is_published_in_order_and_then_emptied(frame, table, monkeypa
 
 
 def test_compaction_splits_only_large_days(frame, table, spread_out):
-    loads = [[(1, "a", D1, at), (2, "a", None, at)] + [(3, "a", D2, at)] * 100 for at in (OLD, CLOCK)]
+    batch = [(1, "a", D1), (2, "a", None)] + [(3, "a", D2)] * 100
+    loads = [[(*row, at) for row in batch] for at in (OLD, CLOCK)]
     target = table("t", *[frame(TARGET, *rows) for rows in loads])
     compact_by_day(target, "at", "day", rows_per_file=20)
 
@@ -198,3 +225,15 @@ def test_compaction_splits_only_large_days(frame, table, spread_out):
     )
     assert target.upsert(frame(TARGET, (2, "b", D3, CLOCK)), ["k"]) == LoadReport(1, 2)
     assert target.count() == 203
+
+
+def test_a_table_is_whole_without_its_unused_files(frame, table):
+    target = table("t")
+    rows = [(k, "old", D1, OLD) for k in range(4)]
+    target.replace(frame(TARGET, *rows).repartitionByRange(2, "k"))
+    target.upsert(frame(TARGET, (0, "new", D2, CLOCK)), ["k"])
+    assert unused_files(target, keep_versions=2).isEmpty()
+
+    (unused,) = unused_files(target).collect()
+    Path(target.data_folder, unused.path).unlink()
+    assert bag(target.read()) == bag([(0, "new", D2, CLOCK), *rows[1:]])

@@ -30,12 +30,17 @@ TICK = timedelta(microseconds=1)
 
 def test_running_aggregates_carry_across_ranges(spark, frame):
     pick = random.Random(1).choice
-    rows = [(pick(["hot"] * 6 + [None, "a", "b"]), n, pick([None] * 3 + [1, -2, n])) for n in range(150)]
+    groups = ["hot"] * 6 + [None, "a", "b"]
+    rows = [(pick(groups), n, pick([None] * 3 + [1, -2, n])) for n in range(150)]
     value = F.col("v")
     with configured(spark, {"spark.sql.shuffle.partitions": "12"}):
         ordered = Ordered.of(frame("g string, n int, v int", *rows), ["g"], ["n"])
         result = ordered.running(
-            a=sum_before(value), b=sum_after(value), c=max_before(value), d=max_after(value), e=min_after(value)
+            a=sum_before(value),
+            b=sum_after(value),
+            c=max_before(value),
+            d=max_after(value),
+            e=min_after(value),
         )
         largest_piece = ordered.ranged.groupBy("_range").count().agg(F.max("count")).first()[0]
         actual = bag(result.rows)
@@ -60,9 +65,9 @@ def test_prefix_matches_equal_all_pairs(frame):
     objects = {(make.choice("xy"), text(4)): make.randrange(100) for _ in range(150)}
     keys = [(make.choice(["x", "y", "z", None]), text(3)) for _ in range(120)] + [("x", None)]
     listing = [(*name, length, moment) for name, length in objects.items()] * 2
+    schema = "bucket_name string, path string, length long, modification_time timestamp_ntz"
     result = match_prefixes(
-        frame("bucket_name string, object_key string", *keys),
-        frame("bucket_name string, path string, length long, modification_time timestamp_ntz", *listing),
+        frame("bucket_name string, object_key string", *keys), frame(schema, *listing)
     )
 
     expected = []
@@ -86,14 +91,17 @@ def test_covering_periods_equal_all_pairs(frame):
         "end",
         F.col("n"),
     )
-    covering = {at: [n for start, end, n in periods if start <= at <= (end or at)] for at in moments}
+    covering = {
+        at: [n for start, end, n in periods if start <= at <= (end or at)] for at in moments
+    }
     expected = {at.isoformat(" "): max(found) for at, found in covering.items() if found}
     as_text = result.select(F.col("at").cast("string"), "covering").collect()
     assert {datetime.fromisoformat(at).isoformat(" "): n for at, n in as_text} == expected
 
 
 def test_the_copies_of_a_common_row_are_made_by_several_tasks(frame):
-    rows, known = [(None,)] * 205 + [(1,)] * 12 + [(2,)] * 3, [(None,)] * 2 + [(1,)] * 2 + [(2,)] * 4
+    rows = [(None,)] * 205 + [(1,)] * 12 + [(2,)] * 3
+    known = [(None,)] * 2 + [(1,)] * 2 + [(2,)] * 4
     result = surplus(frame("v int", *rows), frame("v int", *known), copies_per_task=10)
     assert bag(result) == Counter(rows) - Counter(known)
     assert result.where("v IS NULL").select(F.spark_partition_id()).distinct().count() > 1
@@ -104,11 +112,14 @@ def test_waves_of_a_long_chain_take_few_passes(spark, frame):
     links += [("ring", "back"), ("back", "ring"), ("back", "after"), ("self", "self")]
     jobs = spark.sparkContext._jsc.sc().dagScheduler()
     first_job = jobs.nextJobId()
-    result = {row.table_name: row for row in waves(frame("source string, table_name string", *links)).collect()}
+    ordered = waves(frame("source string, table_name string", *links))
+    result = {row.table_name: row for row in ordered.collect()}
     assert jobs.nextJobId() - first_job < 120
     assert [result[f"t{n}"].wave for n in range(501)] == list(range(501))
-    assert {name for name, row in result.items() if row.blocked} == {"ring", "back", "after", "self"}
-    assert (result["t400"].n_sources, result["self"].n_sources, result["after"].wave) == (2, 1, None)
+    blocked = {name for name, row in result.items() if row.blocked}
+    assert blocked == {"ring", "back", "after", "self"}
+    assert (result["t400"].n_sources, result["self"].n_sources) == (2, 1)
+    assert result["after"].wave is None
 
 
 def test_a_lookback_crosses_month_ends_and_zero_means_none():
@@ -128,7 +139,8 @@ def test_a_lookback_crosses_month_ends_and_zero_means_none():
 )
 def test_an_increment_starts_inclusively_in_utc_and_skips_nulls(spark, values, selected):
     rows = spark.sql(f"SELECT posexplode(array({values}, NULL)) AS (n, at)")
-    assert [row.n for row in changed_since(rows, "AT", datetime(2024, 1, 2, 6)).collect()] == selected
+    increment = changed_since(rows, "AT", datetime(2024, 1, 2, 6))
+    assert [row.n for row in increment.collect()] == selected
 
 
 def test_time_arithmetic_ignores_a_daylight_saving_gap_of_the_session(spark):

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import combinations
 from statistics import mean, median
 
 import pytest
@@ -41,7 +42,8 @@ def assert_is_quantile(value, ordered, share):
 def test_key_counts_are_close(spark, folder):
     exact = duck(folder).sql(f"""
         WITH sides AS (
-            SELECT *, true AS s FROM till_lines UNION ALL BY NAME SELECT *, false AS s FROM stg_till_lines
+            SELECT *, true AS s FROM till_lines
+            UNION ALL BY NAME SELECT *, false AS s FROM stg_till_lines
         ),
         periods AS (
             SELECT unnest([business_date::TEXT, strftime(business_date, '%Y-%m'), 'all']) AS period,
@@ -64,7 +66,8 @@ def test_lateness_quantiles_have_the_right_rank(spark, folder):
     delays = duck(folder).sql("""
         SELECT store_id, list(delay ORDER BY delay)
         FROM (
-            SELECT store_id, floor((epoch_us(received_at) - epoch_us(modified_at)) / 1e6)::BIGINT AS delay
+            SELECT store_id,
+                floor((epoch_us(received_at) - epoch_us(modified_at)) / 1e6)::BIGINT AS delay
             FROM till_lines
         )
         WHERE delay IS NOT NULL GROUP BY store_id
@@ -81,7 +84,8 @@ def test_lateness_quantiles_have_the_right_rank(spark, folder):
 def test_hot_keys_include_all_common_values_and_no_rare_ones(spark, folder):
     rows = audits.approx_hot_keys(spark, str(folder)).collect()
     for name in ("store_id", "receipt_no", "product_id"):
-        counts = dict(duck(folder).sql(f"SELECT {name}, count(*) FROM till_lines GROUP BY 1").fetchall())
+        query = f"SELECT {name}, count(*) FROM till_lines GROUP BY 1"
+        counts = dict(duck(folder).sql(query).fetchall())
         n = sum(counts.values())
         found = {row.key_value: row.est_rows for row in rows if row.column_name == name}
         assert {value for value, count in counts.items() if count >= 0.01 * n} <= set(found)
@@ -91,6 +95,23 @@ def test_hot_keys_include_all_common_values_and_no_rare_ones(spark, folder):
         assert {row.table_rows for row in rows} == {n}
 
 
+def test_suggested_keys_are_nearly_unique_and_have_no_spare_column(spark, sample):
+    connection = duck(sample)
+
+    def n_keys(names) -> int:
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        keys = f"SELECT DISTINCT {', '.join(names)} FROM till_lines WHERE {complete}"
+        return connection.sql(f"SELECT count(*) FROM ({keys})").fetchall()[0][0]
+
+    rows = audits.key_suggestions(spark, str(sample)).collect()
+    assert "store_id,receipt_no,line_no" in {row.primary_key for row in rows}
+    for key, estimate, n_rows in rows:
+        names = key.split(",")
+        assert estimate == pytest.approx(n_keys(names), rel=0.03) and estimate >= 0.9 * n_rows
+        for fewer in filter(None, combinations(names, len(names) - 1)):
+            assert n_keys(fewer) < 0.93 * n_rows
+
+
 def test_read_ranges_are_even_and_hold_every_row_once(spark, folder):
     times = [t for (t,) in duck(folder).sql("SELECT modified_at FROM till_lines").fetchall()]
     ordered = sorted(filter(None, times))
@@ -157,7 +178,8 @@ def test_failure_risk_beats_the_overall_rate(spark, sample):
 
 
 def test_volumes_beat_the_recent_mean(spark, sample):
-    volumes = duck(sample).sql("SELECT market, received_at::DATE, count(*) FROM till_lines GROUP BY ALL")
+    query = "SELECT market, received_at::DATE, count(*) FROM till_lines GROUP BY ALL"
+    volumes = duck(sample).sql(query)
     volumes = {(market, day): n for market, day, n in volumes.fetchall() if market and day}
     recent = Counter()
     for (market, day), n in volumes.items():

@@ -3,16 +3,12 @@
 import pytest
 
 from loadwright.functions.rows import LOAD_TIMESTAMP
-from loadwright.retail import audits, feeds, loads, manifests, recovery, runs, sql, streams, sync
+from loadwright.retail import sql, streams
+from loadwright.retail.__main__ import jobs, main
 from tests.support import SPREAD_OUT, assert_same_as_sql, configured
 
 STATEMENTS = sql.statements()
-JOBS = {
-    name: getattr(module, name)
-    for module in (audits, feeds, loads, manifests, recovery, runs, streams, sync)
-    for name in STATEMENTS
-    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
-}
+JOBS = {name: job for name, job in jobs().items() if name in STATEMENTS}
 WALL_CLOCK_JOBS = {
     "streamed_stock_moves": streams.stream_append,
     "newest_till_lines": streams.stream_upsert,
@@ -43,3 +39,9 @@ def test_streamed_rows_equal_sql_and_carry_their_batch_time(spark, folder, name)
     assert_same_as_sql(stored.drop(LOAD_TIMESTAMP), STATEMENTS[name], folder)
     stamps = [row[0] for row in stored.select(LOAD_TIMESTAMP).distinct().collect()]
     assert len(stamps) == 3 and None not in stamps
+
+
+def test_the_command_line_stores_a_jobs_whole_result(spark, data_dir, tmp_path):
+    folder, output = data_dir / "sf0.001", str(tmp_path / "result")
+    main(["begin_time_per_job", str(folder), "--output", output])
+    assert_same_as_sql(spark.read.parquet(output), STATEMENTS["begin_time_per_job"], folder)

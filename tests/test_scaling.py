@@ -10,7 +10,7 @@ from loadwright.audits.reconcile import sampled_verdicts
 from loadwright.frames import store
 from loadwright.operators.increments import changed_since, changed_since_local
 from loadwright.operators.joins import lookup
-from loadwright.retail import audits, feeds, runs
+from loadwright.retail import audits, feeds, runs, sync
 from loadwright.retail.data import TILL_KEY, Retail
 from loadwright.scratch import new_folder
 from loadwright.targets.spans import in_span, span_metrics
@@ -37,15 +37,16 @@ def pushed_filters(rows) -> str:
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_when_it_is_joined_to_its_own_aggregate(spark, spread_out, how):
-    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(40_000, numPartitions=8).select(key.alias("k"), F.sha1(F.hex("id")).alias("v"))
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("k")
+    rows = spark.range(40_000, numPartitions=8).select(key, F.sha1(F.hex("id")).alias("v"))
     with configured(spark, SMALL_SKEW_LIMITS):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("k").count(), ["k"], how))
 
 
 @pytest.mark.parametrize("name", ["modified_at", "business_date"])
 def test_an_increment_is_filtered_by_the_scan(data, name):
-    assert f"GreaterThanOrEqual({name}," in pushed_filters(changed_since(data["till_lines"], name, START))
+    increment = changed_since(data["till_lines"], name, START)
+    assert f"GreaterThanOrEqual({name}," in pushed_filters(increment)
 
 
 def test_a_local_time_increment_is_filtered_by_the_scan(data):
@@ -77,6 +78,7 @@ def test_keys_are_sampled_before_the_first_shuffle(data):
         (feeds.unclaimed_objects, "content"),
         (runs.begin_time_history, "error_message"),
         (runs.overlapping_runs, "error_message"),
+        (sync.sync_job_dry_run, "note"),
     ],
 )
 def test_reports_read_no_long_text_and_compare_no_pairs(spark, data, spread_out, job, unread):

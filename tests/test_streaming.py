@@ -64,7 +64,9 @@ def run_with_crashes(monkeypatch):
     return run
 
 
-def test_an_append_stores_each_row_once_and_records_its_batches(landing, table, checkpoint, run_with_crashes):
+def test_an_append_stores_each_row_once_and_records_its_batches(
+    landing, table, checkpoint, run_with_crashes
+):
     rows, target = landing("v int"), table("t")
     for batch in ([(1,), (1,)], [(1,)]):
         rows.drop(*batch)
@@ -74,11 +76,17 @@ def test_an_append_stores_each_row_once_and_records_its_batches(landing, table,
     assert bag(batches) == bag([(0, 2), (1, 1)])
 
 
-def test_an_upsert_keeps_the_newest_and_quarantines_once(landing, table, checkpoint, run_with_crashes):
+def test_an_upsert_keeps_the_newest_and_quarantines_once(
+    landing, table, checkpoint, run_with_crashes
+):
     rows, target, quarantine = landing("k int, at int, v string"), table("t"), table("q")
-    for batch in ([(1, 2, "a"), (2, None, "a"), (None, 1, "a")], [(1, 1, "b"), (1, 2, "c"), (2, 1, "b")]):
+    start = partial(start_upsert, rows.stream, target, quarantine, ["k"], ["at"], checkpoint)
+    for batch in (
+        [(1, 2, "a"), (2, None, "a"), (None, 1, "a")],
+        [(1, 1, "b"), (1, 2, "c"), (2, 1, "b")],
+    ):
         rows.drop(*batch, (1, 2, "a"))
-        run_with_crashes(partial(start_upsert, rows.stream, target, quarantine, ["k"], ["at"], checkpoint))
+        run_with_crashes(start)
     assert bag(target.read().select("k", "at", "v")) == bag([(1, 2, "a"), (1, 2, "c"), (2, 1, "b")])
     assert quarantine.count() == 1
 
@@ -93,9 +101,10 @@ def test_a_change_log_holds_each_version_once(landing, table, checkpoint, run_wi
 
 def test_audit_counts_count_nothing_twice(landing, table, checkpoint, run_with_crashes):
     rows, audit = landing("g string"), table("audit")
+    counts = rows.stream.groupBy("g").count()
     for batch in ([("a",), (None,)], [(None,), ("b",)]):
         rows.drop(*batch)
-        run_with_crashes(partial(start_audit, rows.stream.groupBy("g").count(), audit, ["g"], checkpoint))
+        run_with_crashes(partial(start_audit, counts, audit, ["g"], checkpoint))
     assert bag(audit.read()) == bag([("a", 1), ("b", 1), (None, 2)])
 
 
@@ -112,14 +121,20 @@ def test_a_late_success_clears_only_earlier_failures(landing, table, checkpoint,
     assert bag(job_states(table("states"))) == bag([("j", "2024-01-02 00:00:00", 1, "RUNNING", 5)])
 
 
-def test_files_and_requests_match_whichever_comes_first(landing, table, checkpoint, run_with_crashes):
+def test_files_and_requests_match_whichever_comes_first(
+    landing, table, checkpoint, run_with_crashes
+):
     requests = landing(
-        "request_id bigint, feed string, due_at timestamp_ntz, bucket_name string, object_keys array<string>"
+        "request_id bigint, feed string, due_at timestamp_ntz, "
+        "bucket_name string, object_keys array<string>"
     )
-    objects = landing("bucket_name string, path string, modification_time timestamp_ntz, length bigint")
-    matches = table("matches")
-    start = partial(start_arrivals, requests.stream, objects.stream, matches, table("seen"), checkpoint)
-    early, late = (1, "f", D2, "b", ["late", "late", "too late", None]), (2, "f", D2, "b", ["early"])
+    objects = landing(
+        "bucket_name string, path string, modification_time timestamp_ntz, length bigint"
+    )
+    matches, seen = table("matches"), table("seen")
+    start = partial(start_arrivals, requests.stream, objects.stream, matches, seen, checkpoint)
+    early = (1, "f", D2, "b", ["late", "late", "too late", None])
+    late = (2, "f", D2, "b", ["early"])
 
     requests.drop(early)
     objects.drop(("b", "early", D1, 5))

@@ -6,13 +6,20 @@ from pathlib import Path
 
 import pytest
 
-from loadwright import FolderSource, FolderWarehouse, RunLog, SyncError, SyncJob, Table
+from loadwright import FolderSource, FolderWarehouse, Run, RunLog, SyncError, SyncJob, Table
 from loadwright.__main__ import main
+from loadwright.audits.dry_run import preview_run
 from loadwright.retail.data import SCHEMAS
+from loadwright.runs.alerts import alert_cards
 from tests.support import bag, entry, staged
 
 CLOCK = datetime(2024, 3, 2, 6, 0, 0, 900000)
-ROWS = [(1, datetime(2023, 12, 31)), (2, datetime(2024, 1, 1)), (3, datetime(2024, 3, 2, 6)), (4, None)]
+ROWS = [
+    (1, datetime(2023, 12, 31)),
+    (2, datetime(2024, 1, 1)),
+    (3, datetime(2024, 3, 2, 6)),
+    (4, None),
+]
 FULL = entry("things", "all", load_type="full")
 KEYED = entry("things", "keyed", "at", key="id")
 KEYLESS = entry("things", "keyless", "at")
@@ -106,15 +113,39 @@ def test_a_job_without_a_manifest_fails_but_an_empty_manifest_does_not(make_job)
     assert {state for _, state, _ in logged(job)} == {"SUCCEEDED", "FAILED"}
 
 
+def test_a_dry_run_foretells_the_run(make_job):
+    job = make_job(FULL, KEYED, KEYLESS, entry("things", "nothing_new", "at", days=-1))
+    for clock in (CLOCK, CLOCK + timedelta(days=1)):
+        preview = preview_run(job, Run("shop-daily-prod", clock))
+        foretold = bag(preview.select("entry_no", "start_point", "rows_to_load", "rows_after"))
+        results = job.run("shop-daily-prod", clock=clock)
+        assert foretold == bag(
+            (done.entry_no, done.start_point, done.rows_loaded, done.target_rows)
+            for done in results
+        )
+
+
+def test_only_a_scheduled_run_gets_an_alert_card(make_job):
+    job = make_job()
+    job.run("shop-daily-prod")
+    job.run("shop-daily-prod", task=("nightly", "2024-03-02", "sync"))
+    (alert,) = alert_cards(job.run_log.table.read()).collect()
+    assert alert.card.sections[0].activitySubtitle == "nightly @ 2024-03-02"
+
+
 def test_the_command_line_reports_each_entry_and_the_outcome(make_job, tmp_path, capsys):
     (tmp_path / "manifests").mkdir()
     for name, entries in {"good": [KEYED], "bad": [entry("gone", "t", "at"), FULL]}.items():
         (tmp_path / "manifests" / f"{name}.yaml").write_text(json.dumps({"tables": entries}))
-    folders = [f"--{name}={tmp_path / name}" for name in ("manifests", "source", "warehouse", "run-log")]
+    names = ("manifests", "source", "warehouse", "run-log")
+    folders = [f"--{name}={tmp_path / name}" for name in names]
 
+    assert main(["good-qa", "--environment=QA", "--dry-run", *folders]) == 0
+    assert not (tmp_path / "warehouse").exists() and not (tmp_path / "run-log").exists()
     assert main(["good-qa", "--environment=QA", *folders]) == 0
     assert main(["bad-prod", *folders]) == 1
     assert capsys.readouterr().out.splitlines() == [
+        "1. LAKE_QA.staging.keyed (upsert): 2 to load, 0 to delete",
         "1. LAKE_QA.staging.keyed (upsert): 2 loaded, 2 stored",
         "1. LAKE_PROD.staging.t (append): failed",
         "2. LAKE_PROD.staging.all (full): not_run",

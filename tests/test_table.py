@@ -10,7 +10,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from loadwright import FolderWarehouse, LoadReport, Step, Table
+from loadwright import FolderWarehouse, LoadReport, RefusedError, Step, Table
 from loadwright.functions.rows import ColumnError
 from loadwright.scratch import new_folder
 from loadwright.session import in_parallel
@@ -105,6 +105,26 @@ def test_a_failed_load_leaves_the_old_rows(frame, table, load):
     assert staged(target) == [] and len(list(Path(target.path, "data").iterdir())) == 1
 
 
+def test_a_load_whose_outcome_fails_the_check_is_not_published(spark, frame, table):
+    path = table("t", frame(ROWS, (1, 1, "old"), (2, 2, "old"))).path
+    target = Table(spark, path, accepts=lambda rows: rows.count() >= 2)
+    with pytest.raises(RefusedError):
+        target.replace(frame(ROWS, (1, 1, "alone")))
+    assert len(list(Path(target.data_folder).iterdir())) == 1
+    target.upsert(frame(ROWS, (1, 1, "new")), KEYS)
+    assert bag(target.read()) == bag([(1, 1, "new"), (2, 2, "old")])
+
+
+def test_loads_can_be_undone(frame, table):
+    target = table("t", frame(ROWS, (1, 1, "old")))
+    target.upsert(frame(ROWS, (1, 1, "wrong")), KEYS)
+    target.replace(frame("other int", (1,)))
+    target.restore(1)
+    assert bag(target.read()) == bag([(1, 1, "old")]) and target.version().number == 4
+    with pytest.raises(FileNotFoundError):
+        target.restore(0)
+
+
 def test_a_published_step_is_not_repeated(frame, table):
     target = table("t")
     first, second = Step("writer", 0), Step("writer", 1)
