@@ -5,7 +5,7 @@ from loadwright.loads.basic import full_load, incremental_load
 from loadwright.loads.sync import SyncError, SyncJob
 from loadwright.runs.log import Run, RunLog
 from loadwright.session import build_session
-from loadwright.sources.tables import DatabaseSource, FolderSource
+from loadwright.sources.tables import CatalogSource, DatabaseSource, FolderSource
 from loadwright.targets.base import LoadReport
 from loadwright.targets.database import DatabaseTable
 from loadwright.targets.table import RefusedError, Table
@@ -13,6 +13,7 @@ from loadwright.targets.versions import Step
 from loadwright.targets.warehouse import DatabaseWarehouse, FolderWarehouse
 
 __all__ = [
+    "CatalogSource",
     "Database",
     "DatabaseSource",
     "DatabaseTable",

@@ -1,10 +1,10 @@
-"""Run a sync job from the command line: `python -m loadwright --help`."""
+"""Run and look after sync jobs from the command line: `python -m loadwright --help`."""
 
-import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -14,68 +14,40 @@ from loadwright.audits.dry_run import preview_run
 from loadwright.database import Database
 from loadwright.functions.times import utc_now
 from loadwright.loads.sync import SyncError, SyncJob
+from loadwright.plans.validation import entry_problems
+from loadwright.runs.alerts import alert_cards, as_messages
 from loadwright.runs.log import Run, RunLog
-from loadwright.session import build_session
+from loadwright.sending import send_pending, to_folder, to_webhook
+from loadwright.session import command_line_session
 from loadwright.sources.manifest_files import read_manifest_files
-from loadwright.sources.tables import DatabaseSource, FolderSource, Source
+from loadwright.sources.tables import CatalogSource, DatabaseSource, FolderSource, Source
+from loadwright.targets.compaction import compact_by_day
 from loadwright.targets.table import Table
 from loadwright.targets.warehouse import DatabaseWarehouse, FolderWarehouse, Warehouse
 
 log = logging.getLogger("loadwright")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="loadwright", description="Bring every table of a job's manifest up to date."
-    )
-    add = parser.add_argument
-    add("job_name", help="the manifest's name and a -suffix, such as retail-core-prod")
-    add("--manifests", required=True, help="folder of YAML or JSON manifest files")
-    add("--source", required=True, help="folder of Parquet tables, or a JDBC URL")
-    add("--warehouse", required=True, help="folder for the targets, or a JDBC URL")
-    add("--run-log", required=True, help="folder of the run log")
-    add("--environment", default="PROD", help="replaces {{ENV}} in target databases")
-    add("--full-load-flag", default="N", choices=["N", "Y"], help="Y loads every table in full")
-    add("--incremental-date", default="N", help="a begin time as 'yyyy-MM-dd HH:mm:ss', or N")
-    add("--clock", type=datetime.fromisoformat, help="the run's start in UTC; default: now")
-    add("--dry-run", action="store_true", help="only count the rows that would come and go")
-    add(
-        "--task",
-        nargs=3,
-        default=(),
-        metavar=("DAG", "DAG_RUN", "TASK"),
-        help="the ids of the scheduler task that starts this run, for its alert card",
-    )
-    add("--source-options", type=Path, help="JSON file of JDBC options, such as the password")
-    add("--warehouse-options", type=Path, help="the same for the warehouse")
-    add(
-        "--split",
-        action="append",
-        default=[],
-        metavar="TABLE=COLUMN",
-        help="read a database table in parallel, divided by this column; may be repeated",
-    )
-    return parser
-
-
 def _database(spark: SparkSession, url: str, options: Path | None) -> Database:
     return Database(spark, url, json.loads(options.read_text()) if options else {})
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+def _source(spark: SparkSession, args: Namespace) -> Source:
+    if args.source is None:
+        return CatalogSource(spark)
     if not args.source.startswith("jdbc:"):
         return FolderSource(spark, args.source)
     splits = dict(split.split("=", 1) for split in args.split)
-    return DatabaseSource(_database(spark, args.source, args.source_options), splits)
+    return DatabaseSource(_database(spark, args.source, args.source_options), splits, args.reads)
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if not args.warehouse.startswith("jdbc:"):
         return FolderWarehouse(spark, args.warehouse)
     return DatabaseWarehouse(_database(spark, args.warehouse, args.warehouse_options))
 
 
-def _preview(job: SyncJob, args: argparse.Namespace) -> int:
+def _preview(job: SyncJob, args: Namespace) -> int:
     arguments = (args.full_load_flag, args.incremental_date, args.environment)
     preview = preview_run(job, Run(args.job_name, args.clock or utc_now(), *arguments))
     for entry in sorted(preview.collect()):
@@ -84,7 +56,7 @@ def _preview(job: SyncJob, args: argparse.Namespace) -> int:
     return 0
 
 
-def _run(job: SyncJob, args: argparse.Namespace) -> int:
+def _run(job: SyncJob, args: Namespace) -> int:
     arguments = (args.full_load_flag, args.incremental_date, args.environment)
     try:
         results, code = job.run(args.job_name, *arguments, args.clock, args.task), 0
@@ -98,20 +70,109 @@ def _run(job: SyncJob, args: argparse.Namespace) -> int:
     return code
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Print one line for each manifest entry. The exit code is 1 if a table failed."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.job_name)
-    files = read_manifest_files(spark, args.manifests)
-    for (name,) in files.unreadable.select("file_name").toLocalIterator():
-        log.warning("cannot read manifest file %s", name)
-
+def sync(spark: SparkSession, args: Namespace) -> int:
+    """Bring every table of a job's manifest up to date; fail if a table does."""
+    manifests = read_manifest_files(spark, args.manifests).manifests
     run_log = RunLog(Table(spark, args.run_log))
-    job = SyncJob(files.manifests, _source(spark, args), _warehouse(spark, args), run_log)
+    job = SyncJob(manifests, _source(spark, args), _warehouse(spark, args), run_log)
     return _preview(job, args) if args.dry_run else _run(job, args)
 
 
+def validate(spark: SparkSession, args: Namespace) -> int:
+    """List unreadable manifests and entries with problems; fail if there are any."""
+    files = read_manifest_files(spark, args.manifests)
+    unreadable = files.unreadable.select("file_name").collect()
+    problems = entry_problems(files.manifests, args.environment).collect()
+    for (name,) in sorted(unreadable):
+        print(f"{name}: unreadable")
+    for name, entry_no, problem in sorted(problems):
+        print(f"{name}, entry {entry_no}: {problem}")
+    return 1 if unreadable or problems else 0
+
+
+def alert(spark: SparkSession, args: Namespace) -> int:
+    """Send a chat card for each scheduled run that has had none; fail if one does not go out."""
+    if args.folder:
+        send = to_folder(spark, args.folder, "json")
+    else:
+        send = to_webhook(args.webhook_file.read_text().strip())
+    messages = as_messages(alert_cards(Table(spark, args.run_log).read()))
+    report = send_pending(messages, Table(spark, args.receipts), send, utc_now(), args.senders)
+    print(f"{report.sent} sent, {report.failed} failed")
+    return 1 if report.failed else 0
+
+
+def compact(spark: SparkSession, args: Namespace) -> int:
+    """Gather the files that loads have added to a table into one folder for each day."""
+    report = compact_by_day(Table(spark, args.table), args.by, "_day")
+    print(f"{report.rows_loaded} rows rewritten")
+    return 0
+
+
+def _sync_arguments(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("job_name", help="the manifest's name and a -suffix, such as retail-core-prod")
+    add("--manifests", required=True, help="folder of YAML or JSON manifest files")
+    add("--source", help="folder of Parquet tables, or a JDBC URL; default: Spark's catalog")
+    add("--warehouse", required=True, help="folder for the targets, or a JDBC URL")
+    add("--run-log", required=True, help="folder of the run log")
+    add("--environment", default="PROD", help="replaces {{ENV}} in target databases")
+    add("--full-load-flag", default="N", choices=["N", "Y"], help="Y loads every table in full")
+    add("--incremental-date", default="N", help="a begin time as 'yyyy-MM-dd HH:mm:ss', or N")
+    add("--clock", type=datetime.fromisoformat, help="the run's start in UTC; default: now")
+    add("--dry-run", action="store_true", help="only count the rows that would come and go")
+    add(
+        "--task",
+        nargs=3,
+        default=(),
+        metavar=("DAG", "DAG_RUN", "TASK"),
+        help="the ids of the scheduler task that starts this run, for its alert card",
+    )
+    add("--source-options", type=Path, help="JSON file of JDBC options, such as the password")
+    add("--warehouse-options", type=Path, help="the same for the warehouse")
+    add("--reads", type=int, default=8, help="connections over which a database table is read")
+    add(
+        "--split",
+        action="append",
+        default=[],
+        metavar="TABLE=COLUMN",
+        help="the column that divides a table among those connections; may be repeated",
+    )
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="loadwright", description="Keep warehouse tables up to date.")
+    commands = parser.add_subparsers(required=True)
+
+    def command(action: Callable[[SparkSession, Namespace], int]) -> ArgumentParser:
+        own = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        own.set_defaults(action=action)
+        return own
+
+    _sync_arguments(command(sync))
+
+    add = command(validate).add_argument
+    add("manifests", help="folder of YAML or JSON manifest files")
+    add("--environment", default="PROD", help="replaces {{ENV}} in target databases")
+
+    alerts = command(alert)
+    alerts.add_argument("--run-log", required=True, help="folder of the run log")
+    alerts.add_argument("--receipts", required=True, help="folder of the record of sent cards")
+    alerts.add_argument("--senders", type=int, help="how many cards may be under way at once")
+    add = alerts.add_mutually_exclusive_group(required=True).add_argument
+    add("--webhook-file", type=Path, help="file that holds the URL to post the cards to")
+    add("--folder", help="folder to drop the cards into")
+
+    add = command(compact).add_argument
+    add("table", help="folder of a target or of the run log")
+    add("--by", required=True, help="the date or time column that gives a row's day")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    return args.action(command_line_session(f"loadwright {args.action.__name__}"), args)
+
+
 if __name__ == "__main__":
     sys.exit(main())

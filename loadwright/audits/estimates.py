@@ -133,9 +133,16 @@ def balanced_cuts(rows: DataFrame, name: str, n_ranges: int) -> list:
 
     They suit `Database.read_ranges` where equally wide ranges would be uneven.
     """
-    shares = [number / n_ranges for number in range(1, n_ranges)]
+    shares = [number / n_ranges for number in range(1, n_ranges + 1)]
     quantiles = F.percentile_approx(column(name), shares, QUANTILE_ACCURACY)
-    return rows.agg(quantiles).collect()[0][0] or []
+    summary = rows.agg(quantiles.alias("quantiles"), F.max(column(name)).alias("greatest"))
+    # The sketch holds doubles, which round a placeholder such as the last microsecond of 9999.
+    rounded = F.element_at("quantiles", -1)
+    cuts = F.transform(
+        F.slice("quantiles", 1, n_ranges - 1),
+        lambda cut: F.when(cut == rounded, F.col("greatest")).otherwise(cut),
+    )
+    return summary.select(cuts).collect()[0][0] or []
 
 
 def range_sizes(rows: DataFrame, time_column: str, cuts: Sequence[datetime]) -> DataFrame:

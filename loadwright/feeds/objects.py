@@ -10,5 +10,5 @@ OBJECT = ["bucket_name", "path"]
 def with_content(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the `content` of the object that each row names; rows without an object are left out."""
     wanted = rows.select(*OBJECT).distinct()
-    contents = objects.join(wanted, OBJECT, "left_semi").select(*OBJECT, "content").distinct()
+    contents = lookup(objects.select(*OBJECT, "content"), wanted, OBJECT, "left_semi").distinct()
     return lookup(rows, contents, OBJECT, "inner")

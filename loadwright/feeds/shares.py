@@ -13,10 +13,10 @@ from loadwright.targets.folders import copy_files, write_files
 from loadwright.targets.table import Table
 
 
-def plan_deliveries(requests: DataFrame, objects: DataFrame) -> DataFrame:
+def plan_deliveries(requests: DataFrame, readable: DataFrame) -> DataFrame:
     """For each distinct share request: its source object, its `destination` and its `status`.
 
-    The source is the request's first key. The status is 'missing' if that has no content,
+    The source is the request's first key. The status is 'missing' unless that is `readable`,
     'refused' if the destination is not a safe path, 'replaced' if a request that is due later
     delivers to the same destination, and otherwise 'copied'.
     """
@@ -29,13 +29,11 @@ def plan_deliveries(requests: DataFrame, objects: DataFrame) -> DataFrame:
         .select("request_id", "due_at", *OBJECT, "destination")
         .distinct()
     )
-    available = objects.where(F.col("content").isNotNull()).select(*OBJECT).distinct()
+    available = readable.select(*OBJECT).distinct().withColumn("is_available", F.lit(True))
     obstacle = F.when(F.col("is_available").isNull(), "missing").when(
         ~is_safe_path(F.col("destination")), "refused"
     )
-    checked = lookup(asked, available.withColumn("is_available", F.lit(True)), OBJECT).withColumn(
-        "obstacle", obstacle
-    )
+    checked = lookup(asked, available, OBJECT).withColumn("obstacle", obstacle)
     winners = (
         checked.where(F.col("obstacle").isNull())
         .groupBy("destination")
@@ -47,15 +45,23 @@ def plan_deliveries(requests: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def deliver(requests: DataFrame, objects: DataFrame, root: str) -> DataFrame:
+def deliver(
+    requests: DataFrame, objects: DataFrame, root: str, store: str | None = None
+) -> DataFrame:
     """Copy the requested files to `<root>/<share>/<folder>/<name>`, overwriting what is there.
 
+    They are streamed from `<store>/<bucket>/<path>`, or else taken from the listing's `content`.
     Returns `request_id`, `destination`, `status` and, for a copied file, `file_bytes`.
     """
-    planned = materialize(plan_deliveries(requests, objects)).rows
+    readable = objects if store else objects.where(F.col("content").isNotNull())
+    planned = materialize(plan_deliveries(requests, readable)).rows
     is_copied = F.col("status") == "copied"
-    files = with_content(planned.where(is_copied), objects)
-    written = write_files(files.select(F.col("destination").alias("path"), "content"), root)
+    copies, path = planned.where(is_copied), F.col("destination").alias("path")
+    if store:
+        source = F.concat_ws("/", *OBJECT).alias("source")
+        written = copy_files(copies.select(path, source), store, root)
+    else:
+        written = write_files(with_content(copies, objects).select(path, "content"), root)
     sizes = written.withColumnRenamed("path", "destination")
     return planned.join(sizes, "destination", "left").select(
         "request_id",

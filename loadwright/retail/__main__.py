@@ -2,13 +2,12 @@
 
 import argparse
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.retail import audits, feeds, loads, manifests, recovery, runs, streams, sync
-from loadwright.session import build_session
+from loadwright.session import command_line_session
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -33,11 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("tables", help="the folder that holds <table>.parquet")
     parser.add_argument("--output", help="a new folder for the whole result; default: show a few")
     args = parser.parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("loadwright").setLevel(logging.INFO)
 
-    spark = SparkSession.getActiveSession() or build_session(args.job)
-    result = jobs()[args.job](spark, args.tables)
+    result = jobs()[args.job](command_line_session(args.job), args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:

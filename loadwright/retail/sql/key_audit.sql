@@ -1,4 +1,9 @@
-WITH per_key AS (
+WITH candidates (table_name, primary_key) AS (
+    VALUES ('till_lines', 'store_id,receipt_no,line_no'), ('till_lines', 'receipt_no,line_no'),
+        ('stg_till_lines', 'store_id,receipt_no,line_no'), ('stg_shipments', 'shipment_id'),
+        ('stock_moves', 'store_id,product_id,moved_at'), ('products', 'sku')
+),
+per_key AS (
     SELECT 'till_lines' AS table_name, 'store_id,receipt_no,line_no' AS primary_key,
         store_id IS NULL OR receipt_no IS NULL OR line_no IS NULL AS has_null,
         count(*) AS n, count(DISTINCT r) AS variants
@@ -30,12 +35,12 @@ WITH per_key AS (
         count(*) AS n, count(DISTINCT r) AS variants
     FROM products r GROUP BY sku
 )
-SELECT table_name, primary_key, sum(n)::BIGINT AS n_rows,
+SELECT table_name, primary_key, coalesce(sum(n), 0)::BIGINT AS n_rows,
     coalesce(sum(n) FILTER (has_null), 0)::BIGINT AS null_key_rows,
     count(*) FILTER (NOT has_null) AS n_keys,
     count(*) FILTER (NOT has_null AND n > 1) AS repeated_keys,
     count(*) FILTER (NOT has_null AND variants > 1) AS conflicting_keys,
     coalesce(max(n) FILTER (NOT has_null), 0) AS max_rows_per_key,
     null_key_rows = 0 AND repeated_keys = 0 AS is_usable
-FROM per_key
+FROM candidates LEFT JOIN per_key USING (table_name, primary_key)
 GROUP BY table_name, primary_key

@@ -15,8 +15,8 @@ NO_MESSAGE = "(no message)"
 # with the inner punctuation of hosts, paths and identifiers.
 _QUOTED = r"""(?<!\w)('[^']*'|"[^"]*")(?!\w)"""
 _NAME_OR_NUMBER = r"(?<!\S)(?=\S*?(?:\d|\w[._/\\@]\w))\S+"
-# An indented line and all that follows it is a stack trace, which says where and not why.
-_TRACE = r"(?s)\R[ \t].*"
+# Indented lines are those of a stack trace, which say where and not why.
+_TRACE = r"\R[ \t].*"
 
 
 def _headline(message: Column) -> Column:
@@ -28,21 +28,21 @@ def _headline(message: Column) -> Column:
 
 
 def _causes(headlines: DataFrame) -> DataFrame:
-    """The `cause` of each distinct `headline`: its words, with the variable ones masked.
+    """The `cause` of each distinct headline, by its `digest`: its words, the variable ones masked.
 
     Among the headlines that open with the same word, the fixed words of a cause all occur about
     equally often, and the names filled into it far less often. So a word is variable if it is in at
     most half as many headlines as the median word of its own headline.
     """
     words = headlines.select(
-        "headline",
+        "digest",
         F.substring_index("headline", " ", 1).alias("opening"),
         F.posexplode(F.split("headline", " ")).alias("position", "word"),
     )
-    support = words.groupBy("opening", "word").agg(F.count_distinct("headline").alias("support"))
+    support = words.groupBy("opening", "word").agg(F.count_distinct("digest").alias("support"))
     spelled = (
         lookup(words, support, ["opening", "word"], "inner")
-        .groupBy("headline")
+        .groupBy("digest")
         .agg(F.array_sort(F.collect_list(F.struct("position", "word", "support"))).alias("words"))
     )
     plain = F.filter("words", lambda word: word.word != WILDCARD)
@@ -53,7 +53,7 @@ def _causes(headlines: DataFrame) -> DataFrame:
         lambda word: F.when(word.support * 2 > F.col("median"), word.word).otherwise(WILDCARD),
     )
     cause = F.regexp_replace(F.array_join(masked, " "), r"<\*>( <\*>)+", WILDCARD)
-    return spelled.withColumn("median", median).select("headline", cause.alias("cause"))
+    return spelled.withColumn("median", median).select("digest", cause.alias("cause"))
 
 
 def failure_groups(runs: DataFrame) -> DataFrame:
@@ -70,11 +70,12 @@ def failure_groups(runs: DataFrame) -> DataFrame:
             F.min("started_on").alias("first_seen"),
             F.max(F.struct("started_on", "run_id", "error_message")).alias("latest"),
         )
+        .withColumn("digest", F.sha2("headline", 256))
     ).rows
-    causes = _causes(per_headline.select("headline").distinct())
+    causes = _causes(per_headline.select("digest", "headline").distinct())
     cause = F.when(F.col("headline") == "", NO_MESSAGE).otherwise(F.col("cause")).alias("cause")
     return (
-        lookup(per_headline, causes, ["headline"], "inner")
+        lookup(per_headline, causes, ["digest"], "inner")
         .groupBy(cause)
         .agg(
             F.sum("n_runs").alias("n_runs"),

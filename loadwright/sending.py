@@ -6,10 +6,11 @@ import smtplib
 import ssl
 import urllib.request
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import time_literal
@@ -23,6 +24,12 @@ Sender = Callable[[int, bytes], object]
 TIMEOUT_SECONDS = 30
 
 
+@dataclass(frozen=True)
+class SendReport:
+    sent: int
+    failed: int
+
+
 def to_folder(spark: SparkSession, root: str, extension: str) -> Sender:
     """Drops each message as `<id>.<extension>`, say into a mail server's pickup folder."""
     write = file_writer(spark, root)
@@ -53,8 +60,8 @@ def to_mail_server(host: str, user: str, password: str, port: int = 587) -> Send
 
 def send_pending(
     messages: DataFrame, receipts: Table, send: Sender, clock: datetime, senders: int | None = None
-) -> int:
-    """Send the `messages` that have not gone out yet, and return how many were tried.
+) -> SendReport:
+    """Send the `messages` that have not gone out yet.
 
     `messages` has a unique `message_id` and a `payload`. Each attempt adds a row to `receipts`
     with `message_id`, `error` and `tried_at`. A message that fails stops no other, and is tried
@@ -78,5 +85,11 @@ def send_pending(
     if receipts.exists():
         pending = pending.join(receipts.read().where(F.isnull("error")), "message_id", "left_anti")
     spread = pending.repartition(senders or task_count(receipts.spark), "message_id")
-    attempts = spread.mapInArrow(deliver, "message_id bigint, error string")
-    return receipts.append(attempts.withColumn("tried_at", time_literal(clock))).rows_loaded
+    errors = Observation()
+    attempts = (
+        spread.mapInArrow(deliver, "message_id bigint, error string")
+        .withColumn("tried_at", time_literal(clock))
+        .observe(errors, F.count("error").alias("n"))
+    )
+    tried = receipts.append(attempts).rows_loaded
+    return SendReport(tried - errors.get["n"], errors.get["n"])

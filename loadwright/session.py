@@ -1,5 +1,6 @@
 """Spark sessions and the threads that share them."""
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,11 +10,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# The library gives the same results without these; they let Spark split every skewed join.
+# The library gives the same results without these. They let Spark split every skewed join, and
+# lower the fixed cost of the many short, similar queries that a sync job runs.
 SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -25,6 +29,13 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def command_line_session(name: str) -> SparkSession:
+    """The running session or a new one, with the library's reports shown on the terminal."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    return SparkSession.getActiveSession() or build_session(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from the size of its input."""
     return spark.sparkContext.defaultParallelism

@@ -74,6 +74,8 @@ def copy_files(files: DataFrame, source_root: str, root: str) -> DataFrame:
     system, folder = for_tasks(files.sparkSession, source_root)
 
     def open_source(path: str) -> BinaryIO:
+        if ".." in path.replace("\\", "/").split("/"):
+            raise ValueError(f"{path!r} is not a path below the source folder")
         return system.open_input_stream(f"{folder}/{path}", compression=None)
 
     return _store(files.select("path", "source"), root, open_source)

@@ -59,9 +59,9 @@ class Table:
         self.path = path.rstrip("/")
         self.data_folder = f"{self.path}/data"
         self._accepts = accepts
-        self._files = FileSystem(spark, self.path)
-        self._versions = VersionLog(self._files, f"{self.path}/versions")
-        self.staging = StagingArea(spark, self._files, f"{self.path}/staging")
+        self._system = FileSystem(spark, self.path)
+        self._versions = VersionLog(self._system, f"{self.path}/versions")
+        self.staging = StagingArea(spark, self._system, f"{self.path}/staging")
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or the one with the given number."""
@@ -70,12 +70,19 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the latest version, or of the given one. Later loads do not affect them."""
+    def read(self, version: Version | None = None, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the latest version or the given one, or only those in some of its `files`.
+
+        Later loads do not affect them.
+        """
         version = version or self.version()
         if version.number == 0:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._read(version.parts, version.schema)
+        return self._read(version.parts if files is None else files, version.schema)
+
+    def files(self, version: Version) -> list[str]:
+        """The data files of a version, relative to `data_folder`."""
+        return self._files_of(version.parts, version.schema)
 
     def count(self) -> int:
         return self.read().count() if self.exists() else 0
@@ -119,11 +126,7 @@ class Table:
         self._commit(self.version(), self.read(earlier).schema, earlier.parts, LoadReport(0))
 
     def replace(
-        self,
-        rows: DataFrame,
-        step: Step | None = None,
-        base: Version | None = None,
-        folders_by: str | None = None,
+        self, rows: DataFrame, step: Step | None = None, folders_by: str | None = None
     ) -> LoadReport:
         """Make `rows` the whole content, with their schema.
 
@@ -133,11 +136,17 @@ class Table:
             return report
         schema = StructType([field for field in rows.schema if field.name != folders_by])
         with self._written(rows, folders_by=folders_by) as (parts, count):
+            return retry_conflicts(
+                lambda: self._commit(self.version(), schema, parts, LoadReport(count), step)
+            )
 
-            def commit() -> LoadReport:
-                return self._commit(base or self.version(), schema, parts, LoadReport(count), step)
-
-            return commit() if base else retry_conflicts(commit)
+    def replace_files(
+        self, base: Version, files: Sequence[str], rows: DataFrame, folders_by: str | None = None
+    ) -> LoadReport:
+        """Put `rows`, which have the table's columns, in the place of some of its files."""
+        untouched = self._parts_without(base, files)
+        with self._written(rows, folders_by=folders_by) as (parts, count):
+            return self._commit(base, base.schema, untouched + parts, LoadReport(count))
 
     def append(
         self, rows: DataFrame, step: Step | None = None, base: Version | None = None
@@ -260,8 +269,12 @@ class Table:
         opened = {_folder_of(file) for file in files}
         whole = [part for part in base.parts if _folder_of(part) not in opened]
         affected = [part for part in base.parts if _folder_of(part) in opened]
-        listed = {_part_of(file) for file in self._read(affected, base.schema).inputFiles()}
-        return whole + sorted(listed - set(files))
+        return whole + sorted(set(self._files_of(affected, base.schema)) - set(files))
+
+    def _files_of(self, parts: Sequence[str], schema: StructType) -> list[str]:
+        folders = [part for part in parts if part == _folder_of(part)]
+        listed = map(_part_of, self._read(folders, schema).inputFiles())
+        return [*(part for part in parts if part != _folder_of(part)), *listed]
 
     @contextmanager
     def _written(
@@ -279,15 +292,15 @@ class Table:
         try:
             writer.parquet(folder, partitionBy=folders_by)
         except Exception:
-            self._files.remove(folder)
+            self._system.remove(folder)
             raise
         if not seen.get["all"]:
-            self._files.remove(folder)
+            self._system.remove(folder)
         try:
             yield [part] if seen.get["all"] else [], seen.get["new"]
         except (ConflictError, RefusedError):
             # After any other error the commit may have happened, so the files have to stay.
-            self._files.remove(folder)
+            self._system.remove(folder)
             raise
 
     def _commit(

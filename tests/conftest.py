@@ -13,14 +13,16 @@ from tests.support import SPREAD_OUT, configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in which neither the machine's nor the session's time zone is UTC."""
+    """A session that retries failed tasks, and in which no time zone is UTC."""
     folder = tmp_path_factory.mktemp("spark")
     java_options = f"-Duser.timezone=Asia/Kolkata -Dderby.stream.error.file={folder}/derby.log"
     settings = {
-        "spark.master": "local[8]",
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": java_options,
         "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",

@@ -19,6 +19,7 @@ def test_messages_with_one_cause_form_one_group(frame, spread_out):
             "no room left on disk7\n  in flush, line 3",
         ],
         "value <*> is too long": ["value 'a b' is too long", " value \"it's\" is too long\n"],
+        "Traceback: disk gone": ["Traceback:\n  in flush\n\tin write\ndisk gone"],
         "something else entirely": ["something else entirely"],
         NO_MESSAGE: [None, "", " \n"],
     }

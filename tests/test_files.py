@@ -14,7 +14,7 @@ from loadwright.retail.data import Retail
 from loadwright.runs.alerts import alert_cards, queue_cards
 from loadwright.sources.listing import list_files
 from loadwright.sources.manifest_files import read_manifest_files
-from loadwright.targets.folders import write_files
+from loadwright.targets.folders import copy_files, write_files
 from tests.support import bag, tree
 
 YAML_MANIFEST = """
@@ -116,6 +116,27 @@ def test_nothing_is_written_outside_the_output_folder(frame, tmp_path, path):
     assert tree(tmp_path) == {}
 
 
+def test_nothing_is_copied_from_outside_the_source_folder(frame, tmp_path):
+    make_tree(tmp_path, {"private.txt": "x", "store/a.txt": ""})
+    files = frame("path string, source string", ("a.txt", "../private.txt"))
+    with pytest.raises(Exception, match="not a path below"):
+        copy_files(files, str(tmp_path / "store"), str(tmp_path / "out"))
+
+
+def test_files_that_are_only_listed_are_delivered_from_the_store(frame, tmp_path):
+    make_tree(tmp_path, {"store/b/out/a.zip": "é"})
+    schema = (
+        "request_id bigint, object_keys array<string>, channel string, due_at timestamp_ntz, "
+        "bucket_name string, share_name string, remote_folder string, remote_file_name string"
+    )
+    rest = ("share", datetime(2024, 1, 1), "b", "share", "in", None)
+    requests = frame(schema, (1, ["out/a.zip"], *rest), (2, ["out/b.zip"], *rest))
+    listing = frame("bucket_name string, path string", ("b", "out/a.zip"))
+    report = deliver(requests, listing, str(tmp_path / "out"), store=str(tmp_path / "store"))
+    assert bag(report.drop("destination")) == bag([(1, "copied", 2), (2, "missing", None)])
+    assert tree(tmp_path / "out") == {"share/in/a.zip": "é".encode()}
+
+
 def test_a_pickup_copies_each_new_or_changed_file_byte_for_byte(table, tmp_path):
     share, store, ledger = tmp_path / "share", tmp_path / "store", table("ledger")
     make_tree(share, {"in/same.gz": "not compressed", "in/_empty.gz": "", "left.txt": ""})

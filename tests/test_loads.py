@@ -14,13 +14,13 @@ from loadwright.loads.backfill import Backfill
 from loadwright.loads.backlog import publish_backlog
 from loadwright.loads.basic import insert_by_position
 from loadwright.loads.changes import repair_missed_changes, upsert_with_change_feed
-from loadwright.loads.compaction import compact_by_day, day_layout, unused_files
 from loadwright.loads.deletes import sync_deletes, upsert_with_deletes
 from loadwright.loads.drift import upsert_with_drift
 from loadwright.loads.keyless import AppendReport, append_unseen, remove_rereads
 from loadwright.loads.newest import NewestReport, upsert_newest
 from loadwright.loads.slices import reload_unequal_slices
 from loadwright.loads.validated import Rules, ValidationReport, validated_upsert
+from loadwright.targets.compaction import compact_by_day, day_layout, unused_files
 from tests.support import bag, data_files, failing, staged
 
 SOURCE = "k int, v string, at timestamp_ntz"
@@ -227,6 +227,19 @@ def test_compaction_splits_only_large_days(frame, table, spread_out):
     assert target.count() == 203
 
 
+def test_compaction_rewrites_only_the_days_that_loads_have_touched(frame, table):
+    old = [(1, "a", at, OLD) for at in (None, D1, D2)]
+    new = [(2, "b", at, CLOCK) for at in (None, D2)]
+    target = table("t", frame(TARGET))
+    assert compact_by_day(target, "at", "day") == LoadReport(0)
+    assert day_layout(target, "at", "day", "k").isEmpty()
+
+    for rows, n_rewritten in ((old, 3), (new, 4), ([], 0)):
+        target.append(frame(TARGET, *rows))
+        assert compact_by_day(target, "at", "day") == LoadReport(n_rewritten)
+    assert bag(target.read()) == bag(old + new) and len(data_files(target)) == 3
+
+
 def test_a_table_is_whole_without_its_unused_files(frame, table):
     target = table("t")
     rows = [(k, "old", D1, OLD) for k in range(4)]

@@ -10,6 +10,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
+from loadwright.audits.estimates import balanced_cuts
 from loadwright.audits.volume import forecast_volume
 from loadwright.functions.times import time_literal
 from loadwright.retail import audits, runs, sql
@@ -66,8 +67,8 @@ def test_lateness_quantiles_have_the_right_rank(spark, folder):
     delays = duck(folder).sql("""
         SELECT store_id, list(delay ORDER BY delay)
         FROM (
-            SELECT store_id,
-                floor((epoch_us(received_at) - epoch_us(modified_at)) / 1e6)::BIGINT AS delay
+            SELECT store_id, epoch_us(received_at) - epoch_us(modified_at) AS micros,
+                micros // 1000000 - (micros % 1000000 < 0)::INT AS delay
             FROM till_lines
         )
         WHERE delay IS NOT NULL GROUP BY store_id
@@ -126,6 +127,12 @@ def test_read_ranges_are_even_and_hold_every_row_once(spark, folder):
     assert [row.n_rows for row in ranges] == [sizes[index] for index in range(32)]
 
 
+def test_a_common_end_of_time_is_a_cut_like_any_other(frame):
+    rows = frame("at timestamp_ntz", (CUTOFF,), *[(datetime.max,)] * 3)
+    assert balanced_cuts(rows, "at", 4) == [CUTOFF, datetime.max, datetime.max]
+    assert balanced_cuts(frame("at timestamp_ntz", (None,)), "at", 4) == []
+
+
 def test_sampled_reconciliation_is_close(spark, folder):
     connection = duck(folder)
     connection.sql(f"CREATE TABLE disagreeing AS {sql.statements()['reconcile_rows']}")

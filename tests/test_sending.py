@@ -14,7 +14,7 @@ from loadwright.feeds.messages import compose, with_obstacle
 from loadwright.feeds.presence import NO_DATA_NOTE
 from loadwright.retail.data import SCHEMAS
 from loadwright.runs.alerts import alert_cards, as_messages
-from loadwright.sending import send_pending, to_folder, to_mail_server, to_webhook
+from loadwright.sending import SendReport, send_pending, to_folder, to_mail_server, to_webhook
 from tests.support import bag, tree
 
 REQUESTS = (
@@ -69,7 +69,8 @@ def test_a_mail_reader_gets_back_all_that_went_into_a_message(mails, objects, sp
     attached = [
         ("application/octet-stream", key[len("out/") :], FILES[key]) for key in keys if key in FILES
     ]
-    assert parts(full) == [("text/plain", None, "hi\n"), ("text/html", None, "<p>é</p>"), *attached]
+    bodies = [("text/plain", None, "hi\n"), ("text/html", None, "<p>é</p>")]
+    assert parts(full) == bodies + attached
     assert [text for *_, text in parts(no_data)] == [NO_DATA_NOTE] * 2
     assert parts(wordless) == [("text/plain", None, ""), attached[1]]
     assert [m.get_content_subtype() for m in (no_data, wordless)] == ["alternative", "mixed"]
@@ -104,8 +105,8 @@ def test_only_messages_without_a_good_receipt_are_sent_again(spark, frame, table
         if message_id == 2:
             raise ConnectionError("refused")
 
-    assert send_pending(messages, receipts, refuse_the_second, CLOCK, senders=1) == 2
-    assert [send_pending(messages, receipts, drop, CLOCK) for _ in range(2)] == [1, 0]
+    assert send_pending(messages, receipts, refuse_the_second, CLOCK, senders=1) == SendReport(1, 1)
+    assert [send_pending(messages, receipts, drop, CLOCK).sent for _ in range(2)] == [1, 0]
     assert tree(tmp_path / "pickup") == {"2.eml": "é".encode()}
     attempts = [(1, None), (2, "ConnectionError: refused"), (2, None)]
     assert bag(receipts.read()) == bag((*attempt, CLOCK) for attempt in attempts)

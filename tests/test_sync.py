@@ -1,12 +1,22 @@
 """The scheduled job and its command line."""
 
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from loadwright import FolderSource, FolderWarehouse, Run, RunLog, SyncError, SyncJob, Table
+from loadwright import (
+    CatalogSource,
+    FolderSource,
+    FolderWarehouse,
+    Run,
+    RunLog,
+    SyncError,
+    SyncJob,
+    Table,
+)
 from loadwright.__main__ import main
 from loadwright.audits.dry_run import preview_run
 from loadwright.retail.data import SCHEMAS
@@ -113,6 +123,13 @@ def test_a_job_without_a_manifest_fails_but_an_empty_manifest_does_not(make_job)
     assert {state for _, state, _ in logged(job)} == {"SUCCEEDED", "FAILED"}
 
 
+def test_sources_may_come_from_the_catalog(spark, make_job):
+    job = make_job({**KEYED, "source_schema": "global_temp"})
+    job.source.read(None, "things").createOrReplaceGlobalTempView("things")
+    (result,) = replace(job, source=CatalogSource(spark)).run("shop-daily-prod")
+    assert result.rows_loaded == 2
+
+
 def test_a_dry_run_foretells_the_run(make_job):
     job = make_job(FULL, KEYED, KEYLESS, entry("things", "nothing_new", "at", days=-1))
     for clock in (CLOCK, CLOCK + timedelta(days=1)):
@@ -133,20 +150,29 @@ def test_only_a_scheduled_run_gets_an_alert_card(make_job):
     assert alert.card.sections[0].activitySubtitle == "nightly @ 2024-03-02"
 
 
-def test_the_command_line_reports_each_entry_and_the_outcome(make_job, tmp_path, capsys):
+def test_the_command_line_reports_what_it_did_and_fails_with_it(make_job, tmp_path, capsys):
     (tmp_path / "manifests").mkdir()
-    for name, entries in {"good": [KEYED], "bad": [entry("gone", "t", "at"), FULL]}.items():
+    for name, entries in {"good": [KEYED], "bad": [entry("things", "t"), FULL]}.items():
         (tmp_path / "manifests" / f"{name}.yaml").write_text(json.dumps({"tables": entries}))
-    names = ("manifests", "source", "warehouse", "run-log")
-    folders = [f"--{name}={tmp_path / name}" for name in names]
 
-    assert main(["good-qa", "--environment=QA", "--dry-run", *folders]) == 0
+    def folders(*names: str) -> list[str]:
+        return [f"--{name}={tmp_path / name}" for name in names]
+
+    def run(*arguments: str) -> tuple:
+        return main(arguments), *capsys.readouterr().out.splitlines()
+
+    sync = ["sync", *folders("manifests", "source", "warehouse", "run-log")]
+    good, keyed = [*sync, "good-qa", "--environment=QA"], "1. LAKE_QA.staging.keyed (upsert)"
+    assert run("validate", str(tmp_path / "manifests")) == (1, "bad, entry 1: missing_cdc_column")
+    assert run(*good, "--dry-run") == (0, f"{keyed}: 2 to load, 0 to delete")
     assert not (tmp_path / "warehouse").exists() and not (tmp_path / "run-log").exists()
-    assert main(["good-qa", "--environment=QA", *folders]) == 0
-    assert main(["bad-prod", *folders]) == 1
-    assert capsys.readouterr().out.splitlines() == [
-        "1. LAKE_QA.staging.keyed (upsert): 2 to load, 0 to delete",
-        "1. LAKE_QA.staging.keyed (upsert): 2 loaded, 2 stored",
+    assert run(*good, "--task", "d", "r", "t") == (0, f"{keyed}: 2 loaded, 2 stored")
+    assert run(*sync, "bad-prod") == (
+        1,
         "1. LAKE_PROD.staging.t (append): failed",
         "2. LAKE_PROD.staging.all (full): not_run",
-    ]
+    )
+
+    assert run("compact", str(tmp_path / "run-log"), "--by=started_on") == (0, "2 rows rewritten")
+    alert = ["alert", *folders("run-log", "receipts", "folder")]
+    assert [run(*alert), run(*alert)] == [(0, "1 sent, 0 failed"), (0, "0 sent, 0 failed")]

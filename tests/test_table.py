@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from loadwright import FolderWarehouse, LoadReport, RefusedError, Step, Table
 from loadwright.functions.rows import ColumnError
@@ -105,6 +106,18 @@ def test_a_failed_load_leaves_the_old_rows(frame, table, load):
     assert staged(target) == [] and len(list(Path(target.path, "data").iterdir())) == 1
 
 
+@pytest.mark.parametrize("load", [Table.replace, Table.append, partial(Table.upsert, keys=["id"])])
+def test_tasks_that_are_lost_midway_neither_store_nor_count_rows_twice(spark, table, load):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of a task")
+
+    source, target = spark.range(60_000, numPartitions=2), table("t")
+    assert load(target, source.mapInArrow(lost_once, "id bigint")) == LoadReport(60_000)
+    assert target.count() == target.read().distinct().count() == 60_000
+
+
 def test_a_load_whose_outcome_fails_the_check_is_not_published(spark, frame, table):
     path = table("t", frame(ROWS, (1, 1, "old"), (2, 2, "old"))).path
     target = Table(spark, path, accepts=lambda rows: rows.count() >= 2)
