@@ -1,0 +1,90 @@
+"""Finding the Parquet files that hold some keys, so that a load need not touch the others."""
+
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZType
+
+from loadwright.frames import Stored, small_frame
+from loadwright.functions.rows import all_of, column, columns
+from loadwright.operators.joins import lookup
+from loadwright.targets.staging import StagingArea
+
+# About as many keys as Spark broadcasts by default. It still checks their stored size itself.
+FEW_KEYS = 1_000_000
+
+# The types whose values come back unchanged after being written as text.
+_BOUNDED_TYPES = (IntegralType, DateType, TimestampNTZType)
+
+
+@dataclass(frozen=True)
+class Hits:
+    """The number of matching rows in each of some files, and stored `keys` that cover them all."""
+
+    counts: dict[str, int]
+    keys: DataFrame
+
+
+def _bounded_fields(keys: DataFrame) -> list[StructField]:
+    return [field for field in keys.schema if isinstance(field.dataType, _BOUNDED_TYPES)]
+
+
+def span_metrics(keys: DataFrame) -> dict[str, Column]:
+    """What to measure while `keys` are written, for `in_span`."""
+    metrics = {}
+    for index, field in enumerate(_bounded_fields(keys)):
+        key = column(field.name)
+        metrics[f"low_{index}"] = F.min(key).cast("string")
+        metrics[f"high_{index}"] = F.max(key).cast("string")
+        metrics[f"nulls_{index}"] = F.count_if(key.isNull())
+    return metrics
+
+
+def in_span(keys: DataFrame, measured: Mapping[str, Any]) -> Column:
+    """A condition that every row with one of `keys` meets, and by which Parquet skips rows."""
+    conditions = []
+    for index, field in enumerate(_bounded_fields(keys)):
+        key = column(field.name)
+        low = F.lit(measured[f"low_{index}"]).cast(field.dataType)
+        high = F.lit(measured[f"high_{index}"]).cast(field.dataType)
+        inside = key.between(low, high)
+        conditions.append(inside | key.isNull() if measured[f"nulls_{index}"] else inside)
+    return all_of(conditions)
+
+
+def _per_file(matching: DataFrame) -> list[tuple[str, int]]:
+    """Each file's number of matching rows, fewest first."""
+    return sorted(matching.groupBy("_file").count().collect(), key=lambda counted: counted[1])
+
+
+@contextmanager
+def search(stored: DataFrame, wanted: Stored, staging: StagingArea) -> Iterator[list[Hits]]:
+    """Find the `wanted` keys, which were stored with their span, by a scan of their columns alone.
+
+    A large batch mostly meets recent files, and touches many old ones with a late row or two.
+    Joining those to all its keys would shuffle them whole and scatter their rows. So the least
+    touched files form a group of their own, with just the few keys that they hold.
+    """
+    names = wanted.rows.columns
+    candidates = stored.where(in_span(wanted.rows, wanted.metrics)).select(
+        *columns(names), F.col("_metadata.file_path").alias("_file")
+    )
+    matching = lookup(candidates, wanted.rows, names, "left_semi")
+    if wanted.count <= FEW_KEYS:
+        yield [Hits(dict(_per_file(matching)), wanted.rows)]
+        return
+
+    with staging.temporary(matching) as found:
+        counts = _per_file(found.rows)
+        n_light = bisect_right(list(accumulate(count for _, count in counts)), FEW_KEYS)
+        light, heavy = counts[:n_light], counts[n_light:]
+        light_files = small_frame(stored.sparkSession, light, "_file string, count bigint")
+        their_keys = found.rows.join(light_files, "_file", "left_semi").drop("_file").distinct()
+        with staging.temporary(their_keys) as few:
+            yield [Hits(dict(light), few.rows), Hits(dict(heavy), wanted.rows)]

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loadwright.files import FileSystem
-from loadwright.frames import empty_frame
-from loadwright.functions.rows import ColumnError, columns, complete_keys, resolve
+from loadwright.frames import empty_frame, union_all
+from loadwright.functions.rows import ColumnError, complete_keys, resolve
 from loadwright.operators.joins import lookup
 from loadwright.targets.base import LoadReport, conform
-from loadwright.targets.spans import in_span, span_metrics
+from loadwright.targets.search import Hits, search, span_metrics
 from loadwright.targets.staging import StagingArea
 from loadwright.targets.versions import ConflictError, Step, Version, VersionLog, retry_conflicts
 
@@ -35,8 +35,15 @@ class Matches:
 
     base: Version
     keys: DataFrame
-    files: list[str]
-    count: int
+    hits: list[Hits]
+
+    @property
+    def files(self) -> list[str]:
+        return [_part_of(file) for group in self.hits for file in group.counts]
+
+    @property
+    def count(self) -> int:
+        return sum(sum(group.counts.values()) for group in self.hits)
 
 
 class Table:
@@ -227,20 +234,15 @@ class Table:
             names = resolve(stored, keys.columns)
             keys = conform(keys, StructType([base.schema[name] for name in names]))
         with self.staging.temporary(keys.distinct(), **span_metrics(keys)) as wanted:
-            counts = []
             if parts and wanted.count:
-                candidates = stored.where(in_span(keys, wanted.metrics)).select(
-                    *columns(names), F.col("_metadata.file_path").alias("_file")
-                )
-                matching = lookup(candidates, wanted.rows, names, "left_semi")
-                counts = matching.groupBy("_file").count().collect()
-            files = sorted(_part_of(file) for file, _ in counts)
-            yield Matches(base, wanted.rows, files, sum(count for _, count in counts))
+                with search(stored, wanted, self.staging) as hits:
+                    yield Matches(base, wanted.rows, [group for group in hits if group.counts])
+            else:
+                yield Matches(base, wanted.rows, [])
 
     def matching_rows(self, matches: Matches) -> DataFrame:
         """The stored rows that a search has found, read from their files alone."""
-        touched = self._read(matches.files, matches.base.schema)
-        return lookup(touched, matches.keys, matches.keys.columns, "left_semi")
+        return self._joined(matches, "left_semi")
 
     def swap(
         self, matches: Matches, rows: DataFrame | None = None, step: Step | None = None
@@ -250,14 +252,22 @@ class Table:
         schema = base.schema or rows.schema
         added = empty_frame(self.spark, schema) if rows is None else conform(rows, schema)
         untouched, survivors = base.parts, None
-        if matches.files:
-            touched = self._read(matches.files, schema)
-            survivors = lookup(touched, matches.keys, matches.keys.columns, "left_anti")
+        if matches.hits:
+            survivors = self._joined(matches, "left_anti")
             untouched = self._parts_without(base, matches.files)
         with self._written(added, survivors) as (parts, count):
             report = LoadReport(count, matches.count)
             return self._commit(base, schema, untouched + parts, report, step)
 
+    def _joined(self, matches: Matches, how: str) -> DataFrame:
+        """The rows of the files that a search has found, each group joined to its own keys."""
+        schema, names = matches.base.schema, matches.keys.columns
+        groups = [
+            lookup(self._read(sorted(map(_part_of, group.counts)), schema), group.keys, names, how)
+            for group in matches.hits
+        ]
+        return union_all(*groups) if groups else empty_frame(self.spark, schema)
+
     def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, schema)

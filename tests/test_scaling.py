@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from loadwright import LoadReport
 from loadwright.audits.reconcile import sampled_verdicts
 from loadwright.frames import store
 from loadwright.operators.increments import changed_since, changed_since_local
@@ -13,8 +14,8 @@ from loadwright.operators.joins import lookup
 from loadwright.retail import audits, feeds, runs, sync
 from loadwright.retail.data import TILL_KEY, Retail
 from loadwright.scratch import new_folder
-from loadwright.targets.spans import in_span, span_metrics
-from tests.support import configured, final_plan
+from loadwright.targets.search import in_span, span_metrics
+from tests.support import bag, configured, final_plan, staged
 
 START = datetime(2024, 2, 26)
 SMALL_SKEW_LIMITS = {
@@ -62,6 +63,23 @@ def test_the_search_for_keys_skips_row_groups_outside_their_span(spark, data, fr
     assert "IsNull(line_no)" in filters
 
 
+def test_files_that_a_large_batch_hardly_touches_get_their_own_keys(frame, table, monkeypatch):
+    monkeypatch.setattr("loadwright.targets.search.FEW_KEYS", 4)
+    files = [[(k, "old") for k in range(first, first + 10)] for first in (0, 10, 20, 30)]
+    target = table("t", *[frame("k int, v string", *rows) for rows in files])
+    changed = [3, 21, 22, *range(32, 45)]
+    batch = frame("k int, v string", *[(k, "new") for k in changed])
+
+    with target.find(batch.select("k")) as matches:
+        light, heavy = matches.hits
+        assert [list(group.counts.values()) for group in (light, heavy)] == [[1, 2], [8]]
+        assert bag(light.keys) == bag([(3,), (21,), (22,)])
+        assert bag(target.matching_rows(matches)) == bag((k, "old") for k in changed if k < 40)
+    assert target.upsert(batch, ["k"]) == LoadReport(16, 11)
+    assert bag(target.read()) == bag((k, "new" if k in changed else "old") for k in range(45))
+    assert staged(target) == []
+
+
 def test_keys_are_sampled_before_the_first_shuffle(data):
     plan = final_plan(sampled_verdicts(data["till_lines"], data["stg_till_lines"], TILL_KEY))
     assert plan.rindex("Exchange") < plan.index("xxhash64")
