@@ -131,7 +131,7 @@ def likely_keys(
 def balanced_cuts(rows: DataFrame, name: str, n_ranges: int) -> list:
     """Values of a column that divide it into `n_ranges` about equal parts; none if all are null.
 
-    They suit `Database.read_ranges` where equally wide ranges would be uneven.
+    Taken from a target, they suit `Database.read_ranges` and spare the source any counting.
     """
     shares = [number / n_ranges for number in range(1, n_ranges + 1)]
     quantiles = F.percentile_approx(column(name), shares, QUANTILE_ACCURACY)
