@@ -73,8 +73,9 @@ def _run(job: SyncJob, args: Namespace) -> int:
 def sync(spark: SparkSession, args: Namespace) -> int:
     """Bring every table of a job's manifest up to date; fail if a table does."""
     manifests = read_manifest_files(spark, args.manifests).manifests
+    source, warehouse = _source(spark, args), _warehouse(spark, args)
     run_log = RunLog(Table(spark, args.run_log))
-    job = SyncJob(manifests, _source(spark, args), _warehouse(spark, args), run_log)
+    job = SyncJob(manifests, source, warehouse, run_log, args.source_zone)
     return _preview(job, args) if args.dry_run else _run(job, args)
 
 
@@ -118,7 +119,7 @@ def _sync_arguments(parser: ArgumentParser) -> None:
     add("--run-log", required=True, help="folder of the run log")
     add("--environment", default="PROD", help="replaces {{ENV}} in target databases")
     add("--full-load-flag", default="N", choices=["N", "Y"], help="Y loads every table in full")
-    add("--incremental-date", default="N", help="a begin time as 'yyyy-MM-dd HH:mm:ss', or N")
+    add("--incremental-date", default="N", help="a UTC begin time, 'yyyy-MM-dd HH:mm:ss', or N")
     add("--clock", type=datetime.fromisoformat, help="the run's start in UTC; default: now")
     add("--dry-run", action="store_true", help="only count the rows that would come and go")
     add(
@@ -128,6 +129,7 @@ def _sync_arguments(parser: ArgumentParser) -> None:
         metavar=("DAG", "DAG_RUN", "TASK"),
         help="the ids of the scheduler task that starts this run, for its alert card",
     )
+    add("--source-zone", default="UTC", help="time zone of the source's change columns")
     add("--source-options", type=Path, help="JSON file of JDBC options, such as the password")
     add("--warehouse-options", type=Path, help="the same for the warehouse")
     add("--reads", type=int, default=8, help="connections over which a database table is read")

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.feeds.objects import OBJECT
 from loadwright.operators.increments import stamp
-from loadwright.sources.csv_feeds import parse_feed_files
+from loadwright.sources.csv_feeds import feed_files, parse_feed_files
 from loadwright.targets.base import LoadReport
 from loadwright.targets.table import Table
 
@@ -14,14 +15,14 @@ from loadwright.targets.table import Table
 def stage_feed_files(
     objects: DataFrame, schema: str, staged: Table, quarantine: Table, clock: datetime
 ) -> tuple[LoadReport, LoadReport]:
-    """Make `staged` hold the typed rows of all CSV `objects`, and `quarantine` their bad lines.
+    """Load the typed rows of the CSV `objects` into `staged`, and bad lines into `quarantine`.
 
-    Both keep the bucket, path and line number of each row. Returns the two tables' reports.
+    Both keep the bucket, path and line number of each row. A file's rows replace those of its
+    earlier deliveries, so `objects` need only hold the files that have changed. Returns the two
+    tables' reports.
     """
-    is_sound = F.col("problem").isNull()
+    files, is_sound = feed_files(objects).select(*OBJECT), F.col("problem").isNull()
     with staged.staging.temporary(parse_feed_files(objects, schema)) as parsed:
-        sound = parsed.rows.where(is_sound).drop("problem", "raw_line")
-        bad = parsed.rows.where(~is_sound).select(
-            "bucket_name", "path", "line_no", "problem", "raw_line"
-        )
-        return staged.replace(stamp(sound, clock)), quarantine.replace(stamp(bad, clock))
+        sound = stamp(parsed.rows.where(is_sound).drop("problem", "raw_line"), clock)
+        bad = parsed.rows.where(~is_sound).select(*OBJECT, "line_no", "problem", "raw_line")
+        return staged.replace_keys(files, sound), quarantine.replace_keys(files, stamp(bad, clock))

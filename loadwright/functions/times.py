@@ -5,6 +5,7 @@ shifts those that fall into a daylight saving gap. These expressions never do.
 """
 
 from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def local_time(utc: datetime, zone: str) -> datetime:
+    """What the clocks of `zone` show at a time in UTC."""
+    clocks = timezone.utc if zone == "UTC" else ZoneInfo(zone)
+    return utc.replace(tzinfo=utc.tzinfo or timezone.utc).astimezone(clocks).replace(tzinfo=None)
+
+
 def time_literal(moment: datetime) -> Column:
     """`moment` as a `timestamp_ntz`. A time that carries a zone is converted to UTC."""
     if moment.tzinfo is not None:

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.rows import columns, complete_keys
+from loadwright.functions.rows import LOAD_TIMESTAMP, columns, complete_keys
 from loadwright.operators.changes import CHANGED_COLUMNS, STORED_ROWS, differing
 from loadwright.operators.increments import at_or_after, stamp
 from loadwright.operators.joins import lookup
+from loadwright.operators.versions import history
 from loadwright.scratch import materialize
 from loadwright.targets.base import LoadReport
 from loadwright.targets.table import Table
@@ -63,6 +64,28 @@ def upsert_with_change_feed(
     return report
 
 
+def extend_history(
+    batch: DataFrame, target: Table, keys: Sequence[str], tracked: Sequence[str]
+) -> LoadReport:
+    """Add the sightings of a stamped `batch` to a table made by `operators.versions.history`.
+
+    A row that differs in a `tracked` column closes its key's current version and opens the next.
+    Only the batch's keys are worked on, with each stored version as one sighting at its start. So
+    batches have to come in load order, and repeating the last one changes nothing.
+    """
+
+    def attempt(rows: DataFrame) -> LoadReport:
+        with target.find(rows.select(*columns(keys))) as matches:
+            loads = [rows]
+            if matches.count:
+                known = target.matching_rows(matches)
+                loads = [known.withColumnRenamed("valid_from", LOAD_TIMESTAMP), rows]
+            return target.swap(matches, history(loads, keys, tracked))
+
+    with target.staging.temporary(batch) as staged:
+        return retry_conflicts(lambda: attempt(staged.rows))
+
+
 def repair_missed_changes(
     source: DataFrame,
     target: Table,

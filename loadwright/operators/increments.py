@@ -21,15 +21,15 @@ def start_point(clock: datetime, lookback_days: int | None, begin_time: datetime
     return lookback_start(clock, lookback_days) if lookback_days else begin_time
 
 
-def at_or_after(rows: DataFrame, change_column: str, moment: datetime) -> Column:
-    """Whether a row changed at or after `moment`, which is in UTC. Null for a null change time.
+def at_or_after(rows: DataFrame, change_column: str, moment: datetime, zone: str = "UTC") -> Column:
+    """Whether a row changed at or after `moment`, a time in `zone`. Null for a null change time.
 
     The condition compares the bare column with a literal, so it reaches Parquet and JDBC sources.
     """
     (name,) = resolve(rows, [change_column])
     bound = time_literal(moment)
     if isinstance(rows.schema[name].dataType, TimestampType):
-        bound = instant_in_zone(bound, "UTC")
+        bound = instant_in_zone(bound, zone)
     return column(name) >= bound
 
 

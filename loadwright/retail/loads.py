@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.frames import union_all
-from loadwright.functions.rows import payload
 from loadwright.loads import basic
-from loadwright.loads.changes import repair_missed_changes, upsert_with_change_feed
+from loadwright.loads.changes import extend_history, repair_missed_changes, upsert_with_change_feed
 from loadwright.loads.deletes import sync_deletes, upsert_with_deletes
 from loadwright.loads.keyless import append_unseen, remove_rereads
 from loadwright.loads.newest import upsert_newest
@@ -39,6 +38,8 @@ MARKET_ZONES = {
     "europe": "Europe/Paris",
     "asia": "Asia/Tokyo",
 }
+# A change in one of these makes a new version of a shipment.
+TRACKED = ("store_id", "status", "carrier", "freight", "consignee", "instructions")
 TILL_START = lookback_start(CLOCK, TILL_LOOKBACK_DAYS)
 TWO_WEEKS_AGO = lookback_start(CLOCK, 14)
 
@@ -173,7 +174,16 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each shipment that the target and its staged batches have seen."""
     data = Retail(spark, data_dir)
     loads = [data["stg_shipments"], data["stg_shipments_tmp"]]
-    tracked = payload(loads[0], without=[*SHIPMENT_KEY, "created_at", "updated_at"])
     target = data.new_table("shipment_history")
-    target.replace(history(loads, SHIPMENT_KEY, tracked))
+    target.replace(history(loads, SHIPMENT_KEY, TRACKED))
+    return target.read()
+
+
+def history_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a history from the loaded shipments, and add the next increment's versions to it."""
+    data = Retail(spark, data_dir)
+    target = data.new_table("shipment_history")
+    target.replace(history([data["stg_shipments"]], SHIPMENT_KEY, TRACKED))
+    batch = changed_since(data["shipments"], "updated_at", data.begin_time())
+    extend_history(stamp(batch, CLOCK), target, SHIPMENT_KEY, TRACKED)
     return target.read()

@@ -28,19 +28,20 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return F.when(matches_wholly(text, form), text.try_cast(data_type))
 
 
+def feed_files(objects: DataFrame) -> DataFrame:
+    """The `.csv` objects that have content."""
+    return objects.where(F.col("path").endswith(".csv") & F.col("content").isNotNull())
+
+
 def parse_feed_files(objects: DataFrame, schema: str) -> DataFrame:
-    """One row for each data line of each distinct `.csv` object that has content.
+    """One row for each data line of each distinct feed file among `objects`.
 
     The result has `bucket_name`, `path`, `line_no`, the columns of the DDL `schema`, `problem` and
     `raw_line`. Line 1 is the header, and empty lines are skipped. `problem` is 'field_count' or
     'bad_value' for a bad line, whose values are null and whose text is kept as `raw_line`.
     """
     fields = StructType.fromDDL(schema).fields
-    files = (
-        objects.where(F.col("path").endswith(".csv") & F.col("content").isNotNull())
-        .select("bucket_name", "path", "content")
-        .distinct()
-    )
+    files = feed_files(objects).select("bucket_name", "path", "content").distinct()
     lines = (
         files.select("bucket_name", "path", F.posexplode(F.split("content", r"\r?\n")))
         .where((F.col("pos") > 0) & (F.col("col") != ""))

@@ -1,5 +1,6 @@
 """Handing the batches of a stream to a load, each exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
@@ -7,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loadwright.files import FileSystem
 from loadwright.targets.versions import Step
 
 
@@ -14,8 +16,7 @@ from loadwright.targets.versions import Step
 class Checkpoint:
     """Where a streaming load saves its progress, and when it looks for new rows.
 
-    `trigger` holds the arguments of `DataStreamWriter.trigger`. The folder also names the load's
-    steps in its targets, so a load that is to start over needs a new folder.
+    `trigger` holds the arguments of `DataStreamWriter.trigger`.
     """
 
     folder: str
@@ -27,7 +28,9 @@ class Checkpoint:
         """Call `load` with each batch of `stream` and the step that stands for it."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            load(batch, Step(f"stream {self.folder}", batch_id))
+            # The id outlives restarts, but not the checkpoint, after which batches count from 0.
+            saved = FileSystem(batch.sparkSession, self.folder).read_text(f"{self.folder}/metadata")
+            load(batch, Step(f"stream {json.loads(saved)['id']}", batch_id))
 
         return (
             stream.writeStream.foreachBatch(on_batch)

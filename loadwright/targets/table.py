@@ -100,7 +100,7 @@ class Table:
         return self.spark.read.schema(HISTORY_SCHEMA).json(records)
 
     def published(self, step: Step | None) -> LoadReport | None:
-        """What `step` did, or None if it is still to do."""
+        """What `step` did, or None if it is still to do. One that was passed over is an error."""
         version = self.version() if step else Version()
         if not version.includes(step):
             return None
@@ -108,7 +108,7 @@ class Table:
             if (version.writer, version.step) == (step.writer, step.number):
                 return LoadReport(version.rows_loaded, version.rows_deleted)
             version = self.version(version.number - 1)
-        return LoadReport(0)
+        raise ValueError(f"{step} comes too late: {self.path} has a later step of its writer")
 
     def create(self, schema: StructType) -> None:
         """Make an empty table, unless there is one."""
@@ -148,12 +148,15 @@ class Table:
             )
 
     def replace_files(
-        self, base: Version, files: Sequence[str], rows: DataFrame, folders_by: str | None = None
+        self, files: Sequence[str], rows: DataFrame, folders_by: str | None = None
     ) -> LoadReport:
-        """Put `rows`, which have the table's columns, in the place of some of its files."""
-        untouched = self._parts_without(base, files)
+        """Put `rows` in the place of some files. Only a load that took one of them conflicts."""
         with self._written(rows, folders_by=folders_by) as (parts, count):
-            return self._commit(base, base.schema, untouched + parts, LoadReport(count))
+            current = self.version()
+            if not set(files) <= set(self.files(current)):
+                raise ConflictError(f"another load has replaced files of {self.path}")
+            untouched = self._parts_without(current, files)
+            return self._commit(current, current.schema, untouched + parts, LoadReport(count))
 
     def append(
         self, rows: DataFrame, step: Step | None = None, base: Version | None = None

@@ -9,6 +9,7 @@ import pytest
 
 from loadwright.feeds.mail import fill_outbox, prepare_mails
 from loadwright.feeds.shares import deliver, pick_up
+from loadwright.feeds.staging import stage_feed_files
 from loadwright.plans.manifests import entries
 from loadwright.retail.data import Retail
 from loadwright.runs.alerts import alert_cards, queue_cards
@@ -156,6 +157,17 @@ def test_a_pickup_copies_each_new_or_changed_file_byte_for_byte(table, tmp_path)
     assert bag(ledger.read().select("path", "file_bytes")) == bag(sizes)
 
 
+def test_a_redelivered_feed_file_replaces_its_own_rows_only(frame, table):
+    staged, quarantine = table("staged"), table("quarantine")
+    first = {"a.csv": "n\n1\nx", "b.csv": "n\n2", "c.csv": "n\n3"}
+    for files, n_bad in ((first, 1), ({"a.csv": "n\n4", "c.csv": ""}, 0)):
+        rows = [("b", *file) for file in files.items()]
+        objects = frame("bucket_name string, path string, content string", *rows)
+        stage_feed_files(objects, "n int", staged, quarantine, datetime(2024, 1, 1))
+        assert quarantine.count() == n_bad
+    assert bag(staged.read().select("path", "n")) == bag([("a.csv", 4), ("b.csv", 2)])
+
+
 def test_failed_mails_stay_out_of_the_outbox(spark, awkward_dir, table):
     data, outbox, failures = Retail(spark, str(awkward_dir)), table("outbox"), table("failures")
     fill_outbox(prepare_mails(data["feed_requests"], data["bucket_objects"]), outbox, failures)

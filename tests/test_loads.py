@@ -13,7 +13,7 @@ from loadwright.functions.rows import ColumnError
 from loadwright.loads.backfill import Backfill
 from loadwright.loads.backlog import publish_backlog
 from loadwright.loads.basic import insert_by_position
-from loadwright.loads.changes import repair_missed_changes, upsert_with_change_feed
+from loadwright.loads.changes import extend_history, repair_missed_changes, upsert_with_change_feed
 from loadwright.loads.deletes import sync_deletes, upsert_with_deletes
 from loadwright.loads.drift import upsert_with_drift
 from loadwright.loads.keyless import AppendReport, append_unseen, remove_rereads
@@ -122,6 +122,15 @@ def test_the_change_feed_explains_the_target_even_after_a_stop(frame, table, mon
     assert staged(target) == []
 
 
+def test_a_history_grows_only_by_real_changes(frame, table):
+    target, second = table("history"), [(1, "b", D2, D2), (2, None, D2, D2)]
+    for batch in ([(1, "a", D1, D1), (2, None, D1, D1)], second, second, [(1, "a", D3, D3)]):
+        extend_history(frame(TARGET, *batch), target, ["k"], ["v"])
+    closed = [(1, 1, "a", D1, D2, False), (1, 2, "b", D2, D3, False)]
+    current = [(1, 3, "a", D3, None, True), (2, 1, None, D1, None, True)]
+    assert bag(target.read()) == bag(closed + current)
+
+
 def test_a_repair_leaves_nothing_for_a_second_one(frame, table):
     old = [(1, "a", D1, OLD), (2, "a", D1, OLD), (3, "a", None, OLD), (5, "a", D1, OLD)]
     target = table("t", frame(TARGET, *old))

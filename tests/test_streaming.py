@@ -3,6 +3,7 @@
 from datetime import datetime
 from functools import partial
 from itertools import count
+from shutil import rmtree
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,6 +77,16 @@ def test_an_append_stores_each_row_once_and_records_its_batches(
     assert bag(batches) == bag([(0, 2), (1, 1)])
 
 
+def test_a_load_that_starts_over_skips_no_batch(landing, table, checkpoint):
+    target = table("t")
+    for value in (1, 2):
+        rows = landing("v int")
+        rows.drop((value,))
+        start_append(rows.stream, target, checkpoint).awaitTermination()
+        rmtree(checkpoint.folder)
+    assert bag(target.read().select("v")) == bag([(1,), (2,)])
+
+
 def test_an_upsert_keeps_the_newest_and_quarantines_once(
     landing, table, checkpoint, run_with_crashes
 ):

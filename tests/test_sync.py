@@ -80,6 +80,14 @@ def test_a_lookback_counts_calendar_days_and_outranks_the_date(make_job):
     assert [stored(job, name, "QA").count() for name in "ab"] == [1, 3]
 
 
+def test_start_points_are_on_the_clocks_of_the_source(make_job):
+    job = make_job(KEYLESS, entry("things", "recent", "at", days=1))
+    hawaiian = replace(job, source_zone="Pacific/Honolulu")
+    since_begin, recent = hawaiian.run("shop-daily-prod", "N", "2024-01-01 10:00:00", clock=CLOCK)
+    assert (since_begin.start_point, since_begin.rows_loaded) == (datetime(2024, 1, 1), 2)
+    assert recent.start_point == datetime(2024, 2, 29)
+
+
 def test_unknown_load_types_are_skipped_unless_the_flag_is_set(make_job):
     job = make_job(entry("things", "a", load_type="Full"), entry("things", "b", load_type=None))
     assert [result.status for result in job.run("shop-daily-prod", "y")] == ["skipped"] * 2

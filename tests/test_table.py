@@ -150,6 +150,23 @@ def test_a_published_step_is_not_repeated(frame, table):
     assert bag(history) == bag([(1, "writer", 0, 1), (2, "writer", 1, 2), (3, "other", 0, 5)])
 
 
+def test_a_step_that_was_passed_over_is_not_dropped_silently(frame, table):
+    target = table("t")
+    target.append(frame(ROWS, (1, 1, "later")), Step("writer", 5))
+    with pytest.raises(ValueError, match="too late"):
+        target.append(frame(ROWS, (1, 1, "earlier")), Step("writer", 4))
+
+
+def test_rewriting_files_conflicts_with_their_loss_but_not_with_an_append(frame, table):
+    target = table("t", frame(ROWS, (1, 1, "old")))
+    files, rows = target.files(target.version()), target.read()
+    target.append(frame(ROWS, (2, 2, "meanwhile")))
+    target.replace_files(files, rows)
+    with pytest.raises(ConflictError):
+        target.replace_files(files, rows)
+    assert bag(target.read()) == bag([(1, 1, "old"), (2, 2, "meanwhile")])
+
+
 def test_a_stopped_upsert_resumes_from_staging(frame, table, monkeypatch):
     target, step = table("t", frame(ROWS, (1, 1, "old"))), Step("nightly", 1)
     batch = [(1, 1, "new"), (None, 1, "new")]
