@@ -18,7 +18,7 @@ def sequence_gaps(rows: DataFrame, by: Sequence[str], counter: str) -> DataFrame
     """
     number, previous = column(counter), F.col("_previous")
     numbers = complete_keys(rows, [*by, counter]).distinct()
-    ordered = Ordered.of(numbers, by, [counter]).running(_previous=max_before(number))
+    ordered = Ordered.of_large_groups(numbers, by, [counter]).running(_previous=max_before(number))
     return ordered.rows.where(number > previous + 1).select(
         *columns(by),
         (previous + 1).alias("first_missing"),

@@ -128,7 +128,7 @@ def begin_time_losses(
     successes = runs.where((F.col("job_name") == job_name) & succeeded())
     begins = successes.select(cut_to_second(F.col("started_on")).alias("at")).distinct()
     events = labelled("is_begin", {False: arrivals, True: begins})
-    timeline = Ordered.of(
+    timeline = Ordered.of_large_groups(
         events.withColumn("job_name", F.lit(job_name)), ["job_name"], ["at", "is_begin", "changed"]
     ).running(begin_time=max_before(F.when(F.col("is_begin"), at)))
     return (

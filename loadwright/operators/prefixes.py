@@ -40,7 +40,7 @@ def match_prefixes(keys: DataFrame, objects: DataFrame) -> DataFrame:
             F.max("modification_time").alias("modification_time"),
         )
     )
-    totals = Ordered.of(line, ["bucket_name"], ["place"]).running(
+    totals = Ordered.of_large_groups(line, ["bucket_name"], ["place"]).running(
         objects_before=sum_before(F.col("length").isNotNull().cast("bigint")),
         bytes_before=sum_before(F.col("length")),
     )

@@ -1,8 +1,8 @@
 """Running aggregates over ordered groups of any size.
 
-A window partitioned by a key sorts each group in one task. Here the rows are cut into ranges of
-about equal size along (group, order), so that a hot group spans many ranges. The window runs
-within each range, and the totals of the group's other ranges are carried in.
+A window partitioned by a key sorts each group in one task. Here the rows of large groups are cut
+into ranges of about equal size along (group, order), so that a hot group spans many ranges. The
+window runs within each range, and the totals of the group's other ranges are carried in.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from loadwright.functions.rows import any_of, column, columns
 from loadwright.operators.joins import lookup
 from loadwright.scratch import materialize
+from loadwright.session import LARGE_GROUP_ROWS, size_limit
 
 _RANGE = "_range"
+_UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,21 @@ class Ordered:
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Ordered":
         """Group `rows` on `by` and order each group on `order`, which should have no ties.
 
+        The groups are counted first, and only the large ones are cut. `rows` is read several times.
+        """
+        limit = size_limit(rows.sparkSession, LARGE_GROUP_ROWS)
+        sizes = rows.groupBy(*columns(by)).agg(F.count("*").alias("_size"))
+        large = materialize(sizes.where(F.col("_size") > limit).drop("_size"))
+        uncut = rows.withColumn(_RANGE, F.lit(_UNCUT))
+        if not large.count:
+            return cls(uncut, tuple(by), tuple(order), n_ranges=0)
+        cut = cls.of_large_groups(lookup(rows, large.rows, by, "left_semi"), by, order)
+        return replace(cut, ranged=cut.ranged.union(lookup(uncut, large.rows, by, "left_anti")))
+
+    @classmethod
+    def of_large_groups(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Ordered":
+        """Like `of`, for so few groups that all are cut without being counted.
+
         The ranges come from a sample, so they are stored to keep them the same for every reader.
         """
         ranged = rows.repartitionByRange(*columns([*by, *order]))
@@ -114,7 +131,8 @@ class Ordered:
 
     def _carry(self, aggregates: dict[str, Running], carried: dict[str, str]) -> DataFrame:
         """What each piece of a group inherits from the group's pieces in other ranges."""
-        totals = self.ranged.groupBy(*columns([*self.by, _RANGE])).agg(
+        cut = self.ranged.where(F.col(_RANGE) != _UNCUT)
+        totals = cut.groupBy(*columns([*self.by, _RANGE])).agg(
             *[spec.aggregate(spec.value).alias(carried[name]) for name, spec in aggregates.items()]
         )
         inherited = {

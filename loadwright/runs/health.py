@@ -21,18 +21,11 @@ from loadwright.runs.states import failed, last_run, succeeded
 def _duration_percentiles(runs: DataFrame) -> DataFrame:
     """The exact median and 95th percentile, by nearest rank, of each job's successful durations."""
     seconds = seconds_between(F.col("started_on"), F.col("completed_on")).alias("seconds")
-    durations = (
-        runs.where(succeeded())
-        .select("job_name", seconds)
-        .where(F.col("seconds") >= 0)
-        .groupBy("job_name", "seconds")
-        .agg(F.count("*").alias("n"))
+    durations = runs.where(succeeded() & (seconds >= 0)).select("job_name", seconds, "run_id")
+    ranked = Ordered.of(durations, ["job_name"], ["seconds", "run_id"]).running(
+        shorter=sum_before(F.lit(1)), longer=sum_after(F.lit(1))
     )
-    n = F.col("n")
-    ranked = Ordered.of(durations, ["job_name"], ["seconds"]).running(
-        shorter=sum_before(n), longer=sum_after(n)
-    )
-    reached = F.col("shorter") + n
+    reached = F.col("shorter") + 1
 
     def percentile(percent: int) -> Column:
         is_reached = reached * 100 >= (reached + F.col("longer")) * percent

@@ -58,7 +58,9 @@ def daily_worker_peaks(runs: DataFrame, clock: datetime) -> DataFrame:
         .groupBy("environment", "at")
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("n_starts"))
     )
-    timeline = Ordered.of(moments, ["environment"], ["at"]).running(before=sum_before(F.col("net")))
+    timeline = Ordered.of_large_groups(moments, ["environment"], ["at"]).running(
+        before=sum_before(F.col("net"))
+    )
     peak = F.min(F.struct((-F.col("before") - F.col("net")).alias("negated"), "at"))
     return (
         timeline.rows.where(F.col("n_starts") > 0)

@@ -22,6 +22,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The library's own session settings. They choose between plans and never change a result.
+LARGE_GROUP_ROWS = "spark.loadwright.largeGroupRows"
+FEW_KEYS = "spark.loadwright.fewKeys"
+_DEFAULT_LIMITS = {LARGE_GROUP_ROWS: 50_000, FEW_KEYS: 1_000_000}
+
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by `settings`."""
@@ -36,6 +41,10 @@ def command_line_session(name: str) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(name)
 
 
+def size_limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from the size of its input."""
     return spark.sparkContext.defaultParallelism

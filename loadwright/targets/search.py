@@ -14,11 +14,9 @@ from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZT
 from loadwright.frames import Stored, small_frame
 from loadwright.functions.rows import all_of, column, columns
 from loadwright.operators.joins import lookup
+from loadwright.session import FEW_KEYS, size_limit
 from loadwright.targets.staging import StagingArea
 
-# About as many keys as Spark broadcasts by default. It still checks their stored size itself.
-FEW_KEYS = 1_000_000
-
 # The types whose values come back unchanged after being written as text.
 _BOUNDED_TYPES = (IntegralType, DateType, TimestampNTZType)
 
@@ -69,22 +67,24 @@ def search(stored: DataFrame, wanted: Stored, staging: StagingArea) -> Iterator[
 
     A large batch mostly meets recent files, and touches many old ones with a late row or two.
     Joining those to all its keys would shuffle them whole and scatter their rows. So the least
-    touched files form a group of their own, with just the few keys that they hold.
+    touched files form a group of their own, with just the few keys that they hold. Spark
+    broadcasts those if their stored size allows it.
     """
-    names = wanted.rows.columns
+    spark, names = stored.sparkSession, wanted.rows.columns
+    few_keys = size_limit(spark, FEW_KEYS)
     candidates = stored.where(in_span(wanted.rows, wanted.metrics)).select(
         *columns(names), F.col("_metadata.file_path").alias("_file")
     )
     matching = lookup(candidates, wanted.rows, names, "left_semi")
-    if wanted.count <= FEW_KEYS:
+    if wanted.count <= few_keys:
         yield [Hits(dict(_per_file(matching)), wanted.rows)]
         return
 
     with staging.temporary(matching) as found:
         counts = _per_file(found.rows)
-        n_light = bisect_right(list(accumulate(count for _, count in counts)), FEW_KEYS)
+        n_light = bisect_right(list(accumulate(count for _, count in counts)), few_keys)
         light, heavy = counts[:n_light], counts[n_light:]
-        light_files = small_frame(stored.sparkSession, light, "_file string, count bigint")
+        light_files = small_frame(spark, light, "_file string, count bigint")
         their_keys = found.rows.join(light_files, "_file", "left_semi").drop("_file").distinct()
         with staging.temporary(their_keys) as few:
             yield [Hits(dict(light), few.rows), Hits(dict(heavy), wanted.rows)]

@@ -35,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def spread_out(spark: SparkSession) -> Iterator[None]:
-    """Make Spark treat a few rows like a large table: many partitions and no broadcasts."""
+    """Treat a few rows like a large table: many partitions, large groups and no broadcasts."""
     with configured(spark, SPREAD_OUT):
         yield
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from loadwright import Table
 from loadwright.retail.data import SCHEMAS
+from loadwright.session import FEW_KEYS, LARGE_GROUP_ROWS
 
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    FEW_KEYS: "30",
+    LARGE_GROUP_ROWS: "3",
 }
 ENTRY_FIELDS = (
     "source_db source_schema source_tname target_db target_schema target_tname "
@@ -31,14 +34,17 @@ def entry(source, target, cdc=None, days=None, key=None, load_type="append", db=
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def bag(rows) -> Counter:

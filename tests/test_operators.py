@@ -32,6 +32,7 @@ def test_running_aggregates_carry_across_ranges(spark, frame):
     pick = random.Random(1).choice
     groups = ["hot"] * 6 + [None, "a", "b"]
     rows = [(pick(groups), n, pick([None] * 3 + [1, -2, n])) for n in range(150)]
+    rows += [("small", n, n) for n in range(3)]
     value = F.col("v")
     with configured(spark, {"spark.sql.shuffle.partitions": "12"}):
         ordered = Ordered.of(frame("g string, n int, v int", *rows), ["g"], ["n"])

@@ -14,6 +14,7 @@ from loadwright.operators.joins import lookup
 from loadwright.retail import audits, feeds, runs, sync
 from loadwright.retail.data import TILL_KEY, Retail
 from loadwright.scratch import new_folder
+from loadwright.session import FEW_KEYS
 from loadwright.targets.search import in_span, span_metrics
 from tests.support import bag, configured, final_plan, staged
 
@@ -32,6 +33,12 @@ def data(spark, data_dir):
         yield Retail(spark, str(data_dir / "sf0.001"))
 
 
+@pytest.fixture
+def four_keys(spark):
+    with configured(spark, {FEW_KEYS: "4"}):
+        yield
+
+
 def pushed_filters(rows) -> str:
     return final_plan(rows).partition("PushedFilters: ")[2].partition("ReadSchema")[0]
 
@@ -63,8 +70,7 @@ def test_the_search_for_keys_skips_row_groups_outside_their_span(spark, data, fr
     assert "IsNull(line_no)" in filters
 
 
-def test_files_that_a_large_batch_hardly_touches_get_their_own_keys(frame, table, monkeypatch):
-    monkeypatch.setattr("loadwright.targets.search.FEW_KEYS", 4)
+def test_files_that_a_large_batch_hardly_touches_get_their_own_keys(frame, table, four_keys):
     files = [[(k, "old") for k in range(first, first + 10)] for first in (0, 10, 20, 30)]
     target = table("t", *[frame("k int, v string", *rows) for rows in files])
     changed = [3, 21, 22, *range(32, 45)]
