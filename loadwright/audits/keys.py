@@ -14,7 +14,6 @@ from loadwright.functions.rows import (
     is_complete,
     payload,
 )
-from loadwright.operators.joins import lookup
 
 
 def _total(value: Column) -> Column:
@@ -62,10 +61,11 @@ def preview_upsert(batch: DataFrame, target: DataFrame, keys: Sequence[str], by:
         complete.cast("bigint").alias("batch_keys"),
     )
     wanted = complete_keys(batch, keys).distinct()
+    # Spark moves the join below the count if it can broadcast the batch's keys.
     matched = (
-        lookup(target.select(*columns(keys)), wanted, keys, "left_semi")
-        .groupBy(*columns(keys))
+        target.groupBy(*columns(keys))
         .agg(F.count("*").alias("deleted_rows"))
+        .join(wanted, list(keys), "left_semi")
         .select(column(by), "deleted_rows", F.lit(1).alias("matched_keys"))
     )
     stored = target.select(column(by), F.lit(1).alias("rows_before"))

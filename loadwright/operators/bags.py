@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.rows import LOAD_TIMESTAMP, columns, payload
-from loadwright.operators.joins import lookup
 from loadwright.session import task_count
 
 COPIES_PER_TASK = 10_000
@@ -17,27 +16,31 @@ def _repeated(rows: DataFrame, times: Column) -> DataFrame:
     return rows.withColumn("_copy", copy).drop("_copy")
 
 
-def surplus(rows: DataFrame, known: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """The copies of each row that `rows` holds beyond those in `known`. Nulls are equal.
-
-    This is `exceptAll`, except that the copies of a very common row are made by many tasks.
-    """
-    names = columns(rows.columns)
-    signed = rows.withColumn(_COPIES, F.lit(1)).union(known.select(*names, F.lit(-1)))
-    copies = F.col(_COPIES)
-    counted = signed.groupBy(*names).agg(F.sum(copies).alias(_COPIES)).where(copies > 0)
-
+def _expanded(counted: DataFrame, copies_per_task: int) -> DataFrame:
+    """Each counted row as often as it was counted. Many tasks share a very common one."""
+    names, copies = columns(counted.drop(_COPIES).columns), F.col(_COPIES)
     offsets = F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(copies_per_task))
     shares = (
         counted.where(copies > copies_per_task)
         .withColumn("_offset", F.explode(offsets))
-        .repartition(task_count(rows.sparkSession), *names, "_offset")
+        .repartition(task_count(counted.sparkSession), *names, "_offset")
     )
     common = _repeated(shares, F.least(copies - F.col("_offset"), F.lit(copies_per_task)))
     rare = _repeated(counted.where(copies <= copies_per_task), copies)
     return rare.select(*names).union(common.select(*names))
 
 
+def surplus(rows: DataFrame, known: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """The copies of each row that `rows` holds beyond those in `known`. Nulls are equal.
+
+    This is `exceptAll`, except that the copies of a very common row are made by many tasks.
+    """
+    names = columns(rows.columns)
+    signed = rows.withColumn(_COPIES, F.lit(1)).union(known.select(*names, F.lit(-1)))
+    counted = signed.groupBy(*names).agg(F.sum(_COPIES).alias(_COPIES))
+    return _expanded(counted.where(F.col(_COPIES) > 0), copies_per_task)
+
+
 def read_by_several_loads(rows: DataFrame) -> DataFrame:
     """The distinct rows, without their load timestamp, that are stored under more than one."""
     names = columns(payload(rows))
@@ -49,8 +52,8 @@ def read_by_several_loads(rows: DataFrame) -> DataFrame:
 
 def fullest_load(rows: DataFrame) -> DataFrame:
     """Of each set of equal rows, those of the load that holds most of them; ties: the earliest."""
-    names = payload(rows)
-    per_load = rows.groupBy(*columns(names), LOAD_TIMESTAMP).agg(F.count("*").alias(_COPIES))
+    names = columns(payload(rows))
+    per_load = rows.groupBy(*names, LOAD_TIMESTAMP).agg(F.count("*").alias(_COPIES))
     best = F.min(F.struct(-F.col(_COPIES), LOAD_TIMESTAMP))[LOAD_TIMESTAMP]
-    chosen = per_load.groupBy(*columns(names)).agg(best.alias(LOAD_TIMESTAMP))
-    return lookup(rows, chosen, [*names, LOAD_TIMESTAMP], "left_semi")
+    chosen = per_load.groupBy(*names).agg(best.alias(LOAD_TIMESTAMP), F.max(_COPIES).alias(_COPIES))
+    return _expanded(chosen, COPIES_PER_TASK)

@@ -1,7 +1,7 @@
 """Finding the Parquet files that hold some keys, so that a load need not touch the others."""
 
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
@@ -23,9 +23,10 @@ _BOUNDED_TYPES = (IntegralType, DateType, TimestampNTZType)
 
 @dataclass(frozen=True)
 class Hits:
-    """The number of matching rows in each of some files, and stored `keys` that cover them all."""
+    """Some files, the number of matching rows in them, and stored `keys` that cover those rows."""
 
-    counts: dict[str, int]
+    files: list[str]
+    count: int
     keys: DataFrame
 
 
@@ -56,8 +57,22 @@ def in_span(keys: DataFrame, measured: Mapping[str, Any]) -> Column:
     return all_of(conditions)
 
 
-def _per_file(matching: DataFrame) -> list[tuple[str, int]]:
-    """Each file's number of matching rows, fewest first."""
+def _file_id(uri: str) -> Column:
+    """Stands for a file in shuffles, where its path would far outweigh the keys."""
+    return F.xxhash64(F.substring_index(uri, "/", -2)).alias("_file")
+
+
+def _files_by_id(stored: DataFrame) -> dict[int, list[str]]:
+    """Should two files ever share an id, both are found, which does no harm."""
+    listed = small_frame(stored.sparkSession, zip(stored.inputFiles()), "uri string")
+    files = {}
+    for file_id, uri in listed.select(_file_id("uri"), "uri").collect():
+        files.setdefault(file_id, []).append(uri)
+    return files
+
+
+def _per_file(matching: DataFrame) -> list[tuple[int, int]]:
+    """Each file's id and number of matching rows, fewest first."""
     return sorted(matching.groupBy("_file").count().collect(), key=lambda counted: counted[1])
 
 
@@ -71,20 +86,25 @@ def search(stored: DataFrame, wanted: Stored, staging: StagingArea) -> Iterator[
     broadcasts those if their stored size allows it.
     """
     spark, names = stored.sparkSession, wanted.rows.columns
-    few_keys = size_limit(spark, FEW_KEYS)
+    few_keys, files = size_limit(spark, FEW_KEYS), _files_by_id(stored)
+
+    def hits(counts: Sequence[tuple[int, int]], keys: DataFrame) -> Hits:
+        uris = [uri for file_id, _ in counts for uri in files[file_id]]
+        return Hits(sorted(uris), sum(count for _, count in counts), keys)
+
     candidates = stored.where(in_span(wanted.rows, wanted.metrics)).select(
-        *columns(names), F.col("_metadata.file_path").alias("_file")
+        *columns(names), _file_id("_metadata.file_path")
     )
     matching = lookup(candidates, wanted.rows, names, "left_semi")
     if wanted.count <= few_keys:
-        yield [Hits(dict(_per_file(matching)), wanted.rows)]
+        yield [hits(_per_file(matching), wanted.rows)]
         return
 
     with staging.temporary(matching) as found:
         counts = _per_file(found.rows)
         n_light = bisect_right(list(accumulate(count for _, count in counts)), few_keys)
         light, heavy = counts[:n_light], counts[n_light:]
-        light_files = small_frame(spark, light, "_file string, count bigint")
+        light_files = small_frame(spark, light, "_file bigint, count bigint")
         their_keys = found.rows.join(light_files, "_file", "left_semi").drop("_file").distinct()
         with staging.temporary(their_keys) as few:
-            yield [Hits(dict(light), few.rows), Hits(dict(heavy), wanted.rows)]
+            yield [hits(light, few.rows), hits(heavy, wanted.rows)]

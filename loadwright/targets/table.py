@@ -39,11 +39,11 @@ class Matches:
 
     @property
     def files(self) -> list[str]:
-        return [_part_of(file) for group in self.hits for file in group.counts]
+        return [_part_of(file) for group in self.hits for file in group.files]
 
     @property
     def count(self) -> int:
-        return sum(sum(group.counts.values()) for group in self.hits)
+        return sum(group.count for group in self.hits)
 
 
 class Table:
@@ -239,7 +239,7 @@ class Table:
         with self.staging.temporary(keys.distinct(), **span_metrics(keys)) as wanted:
             if parts and wanted.count:
                 with search(stored, wanted, self.staging) as hits:
-                    yield Matches(base, wanted.rows, [group for group in hits if group.counts])
+                    yield Matches(base, wanted.rows, [group for group in hits if group.files])
             else:
                 yield Matches(base, wanted.rows, [])
 
@@ -266,7 +266,7 @@ class Table:
         """The rows of the files that a search has found, each group joined to its own keys."""
         schema, names = matches.base.schema, matches.keys.columns
         groups = [
-            lookup(self._read(sorted(map(_part_of, group.counts)), schema), group.keys, names, how)
+            lookup(self._read(list(map(_part_of, group.files)), schema), group.keys, names, how)
             for group in matches.hits
         ]
         return union_all(*groups) if groups else empty_frame(self.spark, schema)

@@ -78,7 +78,7 @@ def test_files_that_a_large_batch_hardly_touches_get_their_own_keys(frame, table
 
     with target.find(batch.select("k")) as matches:
         light, heavy = matches.hits
-        assert [list(group.counts.values()) for group in (light, heavy)] == [[1, 2], [8]]
+        assert [(len(group.files), group.count) for group in (light, heavy)] == [(2, 3), (1, 8)]
         assert bag(light.keys) == bag([(3,), (21,), (22,)])
         assert bag(target.matching_rows(matches)) == bag((k, "old") for k in changed if k < 40)
     assert target.upsert(batch, ["k"]) == LoadReport(16, 11)
