@@ -153,7 +153,8 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """For every row, repeated or without id too: `doc_id`, `n_tokens` and `ids`.
 
     `ids` is binary, in the form that `token_ids` describes. A null or empty text has no ids. There
-    are no special tokens: their strings are encoded like any other text.
+    are no special tokens: their strings are encoded like any other text. What counts as a letter
+    follows the Unicode version of the `regex` package, which may be newer than tiktoken's.
     """
 
     def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
