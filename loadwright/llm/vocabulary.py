@@ -23,6 +23,8 @@ _KINDS = ("lower", "title", "upper", "letters", "number", "symbols")
 _SHAPES = {shape: 2 + index for index, shape in enumerate(product(_KINDS, range(_LONG // 2 + 1)))}
 _FIRST_TOKEN = 2 + len(_SHAPES)
 MAX_TOKENS = (1 << ID_BITS) - _FIRST_TOKEN
+# A class also stands for tokens that the training text lacks, even if it has none of that class.
+UNSEEN_SPELLINGS = 1000
 
 # Scripts that are written without spaces are taken character by character.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
@@ -45,7 +47,7 @@ def _shape(token: str) -> int:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`counts` and `spellings` hold, for each id, its occurrences and its distinct tokens."""
+    """`counts` and `spellings` hold, for each id, its occurrences and the tokens behind it."""
 
     ids: dict[str, int]
     counts: np.ndarray
@@ -101,4 +103,5 @@ def learn_vocabulary(rows: DataFrame, size: int = MAX_TOKENS) -> Vocabulary:
         ids[token], counts[index] = index, count
         counts[its_shape] -= count
         spellings[its_shape] -= 1
+    spellings[STUTTER:_FIRST_TOKEN] += UNSEEN_SPELLINGS
     return Vocabulary(ids, counts, np.maximum(spellings, 1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm import kneser_ney, queries
 from loadwright.llm.quality import classify
+from loadwright.llm.vocabulary import UNSEEN_SPELLINGS
 from tests.llm.support import ODD_TEXTS, by_id
 
 EDGE = "<edge>"
@@ -56,7 +57,11 @@ class TextbookModel:
         return (own + sum(taken.values()) * lower) / sum(counts.values())
 
     def perplexity(self, text: str) -> float:
-        return math.exp(-mean(math.log(self.probability(gram)) for gram in self.trigrams(text)))
+        chances = [
+            self.probability(gram) / (1 if gram[-1] in self.followers[()] else UNSEEN_SPELLINGS)
+            for gram in self.trigrams(text)
+        ]
+        return math.exp(-mean(map(math.log, chances)))
 
 
 @pytest.mark.parametrize(("shard_tokens", "task_tokens"), [(10**6, 10**6), (15, 20)])
