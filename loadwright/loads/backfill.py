@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadwright.frames import small_frame, union_all
-from loadwright.functions.rows import complete_keys
+from loadwright.frames import small_frame
+from loadwright.functions.rows import complete_keys, resolve
 from loadwright.operators.increments import changed_since, stamp
 from loadwright.targets.base import LoadReport
 from loadwright.targets.table import Table
@@ -58,7 +59,7 @@ class Backfill:
         return Step(f"backfill {self.progress.path}", number)
 
     def _staged(self, number: int) -> DataFrame:
-        """The rows of a chunk, which are read from the source once and kept to the end."""
+        """The rows of a chunk, which are read from the source once, even across a restart."""
         step = self._step(number)
         if (rows := self.target.staging.kept(step)) is not None:
             return rows
@@ -67,11 +68,16 @@ class Backfill:
         return self.target.staging.keep(step, stamp(chunk, self.clock))
 
     def _load(self, number: int) -> LoadReport:
-        chunk = self._staged(number)
-        keys = complete_keys(chunk, self.keys).distinct()
+        chunk, step = self._staged(number), self._step(number)
+        self.target.arrange(self.keys)
+        keys = complete_keys(chunk, resolve(chunk, self.keys)).distinct()
+        # What the target holds under an earlier chunk's key is that chunk's own, and stays. Those
+        # keys are laid out like a target, so a chunk reads only the ranges that it shares.
+        loaded = Table(self.target.spark, f"{self.progress.path}/keys")
+        loaded.arrange(self.keys)
+        loaded.append(keys.withColumn("_chunk_no", F.lit(number)), step)
         if number > 1:
-            # What the target holds under an earlier chunk's key is that chunk's own, and stays.
-            earlier = union_all(*[self._staged(before) for before in range(1, number)])
-            loaded = complete_keys(earlier, self.keys).distinct()
-            keys = keys.join(loaded, keys.columns, "left_anti")
-        return self.target.replace_keys(keys, chunk, self._step(number))
+            near = loaded.find(keys)
+            earlier = loaded.read(near.base, near.parts).where(F.col("_chunk_no") < number)
+            keys = keys.join(earlier, keys.columns, "left_anti")
+        return self.target.replace_keys(keys, chunk, step)

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.frames import Stored
 from loadwright.functions.rows import LOAD_TIMESTAMP, columns, complete_keys
 from loadwright.operators.changes import CHANGED_COLUMNS, STORED_ROWS, differing
 from loadwright.operators.increments import at_or_after, stamp
@@ -47,12 +48,11 @@ def upsert_with_change_feed(
     target.create(batch.schema)
 
     def attempt(rows: DataFrame) -> LoadReport:
-        with target.find(complete_keys(rows, keys)) as candidates:
-            stored = target.matching_rows(candidates)
-            images = target.staging.keep(step, change_images(rows, stored, keys))
-            after = images.where(F.col(CHANGE_TYPE) != "update_before").drop(CHANGE_TYPE)
-            with target.find(complete_keys(after, keys), within=candidates) as matches:
-                return target.swap(matches, after, step)
+        candidates = target.find(complete_keys(rows, keys))
+        stored = target.matching_rows(candidates)
+        images = target.staging.keep(step, change_images(rows, stored, keys))
+        after = images.where(F.col(CHANGE_TYPE) != "update_before").drop(CHANGE_TYPE)
+        return target.swap(target.find(complete_keys(after, keys), candidates.base), after, step)
 
     report = target.published(step)
     if report is None:
@@ -71,19 +71,28 @@ def extend_history(
 
     A row that differs in a `tracked` column closes its key's current version and opens the next.
     Only the batch's keys are worked on, with each stored version as one sighting at its start. So
-    batches have to come in load order, and repeating the last one changes nothing.
+    a batch with a sighting older than one added before is refused. Repeating the last load changes
+    nothing.
     """
 
-    def attempt(rows: DataFrame) -> LoadReport:
-        with target.find(rows.select(*columns(keys))) as matches:
-            loads = [rows]
-            if matches.count:
-                known = target.matching_rows(matches)
-                loads = [known.withColumnRenamed("valid_from", LOAD_TIMESTAMP), rows]
-            return target.swap(matches, history(loads, keys, tracked))
-
-    with target.staging.temporary(batch) as staged:
-        return retry_conflicts(lambda: attempt(staged.rows))
+    def attempt(staged: Stored) -> LoadReport:
+        matches = target.find(staged.rows.select(*columns(keys)))
+        step = None
+        if staged.count:
+            first, step = (Step.at("history", staged.metrics[end]) for end in ("first", "last"))
+            if matches.base.includes(Step(first.writer, first.number + 1)):
+                raise ValueError(f"{target.path} has sightings after {staged.metrics['first']}")
+        loads = [staged.rows]
+        if matches.parts:
+            known = target.matching_rows(matches)
+            loads.insert(0, known.withColumnRenamed("valid_from", LOAD_TIMESTAMP))
+        # More rows may come under the latest load timestamp, so its step must not bar them.
+        step = None if matches.base.includes(step) else step
+        return target.swap(matches, history(loads, keys, tracked), step)
+
+    span = {"first": F.min(LOAD_TIMESTAMP), "last": F.max(LOAD_TIMESTAMP)}
+    with target.staging.temporary(batch, **span) as staged:
+        return retry_conflicts(lambda: attempt(staged))
 
 
 def repair_missed_changes(

@@ -16,7 +16,7 @@ def sync_deletes(source: DataFrame, target: Table, keys: Sequence[str]) -> LoadR
     """Delete the stored rows whose complete key `source` no longer has. No increment sees them.
 
     Rows with a null in their key cannot be traced to the source, and stay. Only distinct keys are
-    shuffled, and only the files that hold a deleted row are rewritten.
+    shuffled, and only the parts that hold a deleted row are rewritten.
     """
     alive = complete_keys(source, resolve(source, keys))
 
@@ -25,8 +25,8 @@ def sync_deletes(source: DataFrame, target: Table, keys: Sequence[str]) -> LoadR
         stored = target.read(base)
         gone = complete_keys(stored, resolve(stored, keys)).distinct()
         gone = gone.join(alive.toDF(*gone.columns).distinct(), gone.columns, "left_anti")
-        with target.find(gone, base) as matches:
-            return target.swap(matches)
+        with target.staging.temporary(gone) as staged:
+            return target.swap(target.find(staged.rows, base)) if staged.count else LoadReport(0)
 
     return retry_conflicts(attempt)
 
@@ -37,4 +37,5 @@ def upsert_with_deletes(
     """Upsert `batch`, in which a row that meets `is_deleted` deletes its key and is not stored."""
     with target.staging.temporary(stamp(batch, clock)) as staged:
         alive = staged.rows.where(~is_deleted.eqNullSafe(True))
+        target.arrange(keys)
         return target.replace_keys(complete_keys(staged.rows, keys), alive)

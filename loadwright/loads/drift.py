@@ -19,19 +19,30 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Drift:
-    """The columns that only the source has, in lower case, and those that only the target has."""
+    """The columns that only the source has, in lower case, and those that only the target has.
+
+    `retyped` are the source's columns that the target stores as another type.
+    """
 
     added: list[StructField]
     missing: list[StructField]
+    retyped: list[StructField]
 
     @classmethod
     def between(cls, source: StructType, target: StructType) -> "Drift":
         """Compare two schemas by column name, ignoring case and order."""
         in_source, in_target = (set(map(str.lower, side.names)) for side in (source, target))
         added = [field for field in source if field.name.lower() not in in_target]
+        stored = {(field.name.lower(), field.dataType.simpleString()) for field in target}
         return cls(
             added=[StructField(field.name.lower(), field.dataType) for field in added],
             missing=[field for field in target if field.name.lower() not in in_source],
+            retyped=[
+                field
+                for field in source
+                if field not in added
+                and (field.name.lower(), field.dataType.simpleString()) not in stored
+            ],
         )
 
 
@@ -47,17 +58,18 @@ def upsert_with_drift(
 
     The target gains the source's new columns, which are null in its old rows, and keeps the
     columns that the source has lost, which are null in the batch. A source without the key or the
-    change column, or with a type that does not fit, is refused before anything is written.
+    change column, or with a type that the target would round, is refused before any write.
     """
     base = target.version()
     resolve(source, [*keys, change_column])
     batch = stamp(changed_since(source, change_column, start), clock)
     drift = Drift.between(batch.schema, target.read(base).schema)
     log.info(
-        "%s: added columns %s, missing columns %s",
+        "%s: added columns %s, missing columns %s, other types %s",
         target.path,
         [field.name for field in drift.added],
         [field.name for field in drift.missing],
+        [field.simpleString() for field in drift.retyped],
     )
     gaps = {field.name: F.lit(None).cast(field.dataType) for field in drift.missing}
     batch = conform(batch.withColumns(gaps), StructType([*base.schema, *drift.added]))

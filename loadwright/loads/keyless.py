@@ -53,7 +53,8 @@ def remove_rereads(target: Table) -> int:
 
     def attempt() -> int:
         base = target.version()
-        with target.find(read_by_several_loads(target.read(base)), base) as matches:
+        with target.staging.temporary(read_by_several_loads(target.read(base))) as reread:
+            matches = target.find(reread.rows, base)
             swapped = target.swap(matches, fullest_load(target.matching_rows(matches)))
         return swapped.rows_deleted - swapped.rows_loaded
 

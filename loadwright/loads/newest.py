@@ -50,6 +50,7 @@ def upsert_newest(
     change_column = order[0]
     batch = changed_since(source, change_column, start)
     target.create(stamp(batch, clock).schema)
+    target.arrange(keys)
 
     def attempt(winners: DataFrame) -> LoadReport:
         base = target.version()
@@ -61,11 +62,8 @@ def upsert_newest(
         )
         is_stale = F.coalesce(F.col("_stored") > column(change_column), F.lit(False))
         fresh = lookup(winners, stored_newest, keys).where(~is_stale).drop("_stored")
-        with (
-            target.staging.temporary(stamp(fresh, clock)) as accepted,
-            target.find(complete_keys(accepted.rows, keys), base) as matches,
-        ):
-            return target.swap(matches, accepted.rows)
+        with target.staging.temporary(stamp(fresh, clock)) as accepted:
+            return target.swap(target.find(complete_keys(accepted.rows, keys), base), accepted.rows)
 
     with target.staging.temporary(batch, null_keys=F.count_if(~is_complete(keys))) as staged:
         winners = newest(staged.rows.where(is_complete(keys)), keys, order).distinct()
@@ -87,15 +85,16 @@ def merge_newest(
     The outcome does not depend on the order in which batches come. A row that is stored already
     keeps its load timestamp. `batch` is read more than once and must have complete keys.
     """
+    target.arrange(keys)
 
     def attempt() -> LoadReport:
-        with target.find(complete_keys(batch, keys)) as matches:
-            rows = batch.unionByName(target.matching_rows(matches)) if matches.count else batch
-            winners = (
-                newest(rows, keys, order)
-                .groupBy(*columns(payload(rows)))
-                .agg(F.min(LOAD_TIMESTAMP).alias(LOAD_TIMESTAMP))
-            )
-            return target.swap(matches, winners, step)
+        matches = target.find(complete_keys(batch, keys))
+        rows = batch.unionByName(target.matching_rows(matches)) if matches.parts else batch
+        winners = (
+            newest(rows, keys, order)
+            .groupBy(*columns(payload(rows)))
+            .agg(F.min(LOAD_TIMESTAMP).alias(LOAD_TIMESTAMP))
+        )
+        return target.swap(matches, winners, step)
 
     return target.published(step) or retry_conflicts(attempt)

@@ -24,7 +24,8 @@ def reload_unequal_slices(
 
     def attempt() -> LoadReport:
         base = target.version()
-        with target.find(unequal_slices(source, target.read(base), by), base) as matches:
-            return target.swap(matches, stamp(lookup(source, matches.keys, by, "left_semi"), clock))
+        with target.staging.temporary(unequal_slices(source, target.read(base), by)) as unequal:
+            reloaded = stamp(lookup(source, unequal.rows, by, "left_semi"), clock)
+            return target.swap(target.find(unequal.rows, base), reloaded)
 
     return retry_conflicts(attempt)

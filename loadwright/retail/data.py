@@ -10,6 +10,8 @@ from loadwright.plans.manifests import ENTRY_SCHEMA
 from loadwright.runs.begin_times import begin_time
 from loadwright.runs.log import RUN_LOG_SCHEMA
 from loadwright.scratch import new_folder
+from loadwright.session import RANGE_ROWS, size_limit
+from loadwright.targets.layout import Layout
 from loadwright.targets.table import Table
 
 # The start of the next run, in UTC, and the daily job that fills the warehouse.
@@ -22,6 +24,7 @@ TILL_VERSION = ("modified_at", "received_at")
 TILL_LOOKBACK_DAYS = 5
 STORE_DAY = ("store_id", "business_date")
 SHIPMENT_KEY = ("shipment_id",)
+TARGET_KEYS = {"stg_till_lines": TILL_KEY, "stg_shipments": SHIPMENT_KEY}
 
 _TILL_LINES = (
     "store_id bigint, receipt_no bigint, line_no int, market string, business_date date, "
@@ -64,6 +67,7 @@ SCHEMAS = {
         "path string, bucket_name string, length bigint, modification_time timestamp_ntz, "
         "content string"
     ),
+    "object_bytes": "path string, bucket_name string, payload binary",
 }
 
 
@@ -83,8 +87,14 @@ class Retail:
 
     def copy_of(self, name: str) -> Table:
         """A new table that starts with the rows of table `name`."""
-        table = self.new_table(name)
-        table.replace(self[name])
+        return self.copy_into(self.new_table(name), name)
+
+    def copy_into(self, table: Table, name: str) -> Table:
+        """Fill `table` with the rows of table `name`, laid out by its key if it has one."""
+        rows, layout = self[name], Layout()
+        if name in TARGET_KEYS:
+            layout = Layout.fit(rows, TARGET_KEYS[name], size_limit(self.spark, RANGE_ROWS))
+        table.replace(rows, layout=layout)
         return table
 
     def begin_time(self) -> datetime:

@@ -51,7 +51,7 @@ def _job(spark: SparkSession, data_dir: str, with_targets: bool = True) -> SyncJ
     tables = [("job_runs", job.run_log.table)]
     if with_targets:
         tables += _core_targets(job).values()
-    copies = [partial(table.replace, data[name]) for name, table in tables if name in SCHEMAS]
+    copies = [partial(data.copy_into, table, name) for name, table in tables if name in SCHEMAS]
     in_parallel(spark, *copies)
     return job
 
@@ -90,7 +90,7 @@ def sync_job_forced_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every target of the daily job, and show that no older row is left in any."""
     job = _job(spark, data_dir)
     tables = {name: table for name, (_, table) in _core_targets(job).items()}
-    stored = dict(zip(tables, in_parallel(spark, *[table.count for table in tables.values()])))
+    stored = {name: table.count() for name, table in tables.items()}
 
     rows = []
     for result in job.run(CORE_JOB, "Y", "N", ENVIRONMENT, CLOCK):

@@ -9,8 +9,13 @@ from pyspark.sql.types import StructType
 from loadwright.frames import small_frame
 from loadwright.runs.begin_times import DEFAULT_BEGIN_TIME, NO_OVERRIDE, begin_time, parse_override
 from loadwright.runs.states import RUNNING
+from loadwright.targets.compaction import compact, scattered_parts
+from loadwright.targets.layout import Layout
 from loadwright.targets.table import Table
 
+# The log is compacted whenever so many of its folders could be merged.
+MAX_SCATTERED = 64
+
 RUN_LOG_SCHEMA = (
     "run_id bigint, job_name string, state string, started_on timestamp_ntz, "
     "completed_on timestamp_ntz, attempt int, environment string, full_load_flag string, "
@@ -56,8 +61,14 @@ class RunLog:
         return begin_time(self.table.read(), job_name)
 
     def record(self, run: Run) -> None:
-        """Append `run`. Columns of the log that it does not fill are null."""
+        """Append `run`. Columns of the log that it does not fill are null.
+
+        Now and then the latest runs are gathered in one folder for every four weeks, so that
+        neither reading the log nor adding to it gets slower.
+        """
         schema = self.table.version().schema or StructType.fromDDL(RUN_LOG_SCHEMA)
         values = asdict(run)
         row = [values.get(name) for name in schema.names]
         self.table.append(small_frame(self.table.spark, [row], schema))
+        if len(scattered_parts(self.table.version())) >= MAX_SCATTERED:
+            compact(self.table, Layout({"started_on": 28}))

@@ -24,8 +24,8 @@ SETTINGS = {
 
 # The library's own session settings. They choose between plans and never change a result.
 LARGE_GROUP_ROWS = "spark.loadwright.largeGroupRows"
-FEW_KEYS = "spark.loadwright.fewKeys"
-_DEFAULT_LIMITS = {LARGE_GROUP_ROWS: 50_000, FEW_KEYS: 1_000_000}
+RANGE_ROWS = "spark.loadwright.rangeRows"
+_DEFAULT_LIMITS = {LARGE_GROUP_ROWS: 50_000, RANGE_ROWS: 250_000}
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:

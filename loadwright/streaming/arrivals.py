@@ -1,5 +1,6 @@
 """Matching files to the feed requests that wait for them, as both stream in."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from loadwright.frames import labelled, union_all
 from loadwright.operators.joins import lookup
 from loadwright.operators.prefixes import KEY
 from loadwright.streaming.batches import Checkpoint
+from loadwright.targets.layout import Layout
 from loadwright.targets.table import Table
 from loadwright.targets.versions import Step
 
@@ -27,7 +29,16 @@ def _sightings(requests: DataFrame, objects: DataFrame) -> DataFrame:
         F.col("modification_time").alias("arrived_at"),
         "length",
     )
-    return union_all(asked, listed).dropna(subset=list(KEY))
+    day = F.coalesce("due_at", "arrived_at").cast("date")
+    return union_all(asked, listed).dropna(subset=list(KEY)).withColumn("day", day)
+
+
+def _within_reach(batch: DataFrame, seen: Table, tolerance: timedelta) -> DataFrame:
+    """The stored sightings of the days on which one can match or repeat a sighting of `batch`."""
+    reach = math.ceil(tolerance / timedelta(days=1))
+    around = F.sequence(F.date_sub("day", reach), F.date_add("day", reach))
+    near = seen.find(batch.select(F.explode(around).alias("day")))
+    return seen.read(near.base, near.parts)
 
 
 def _with_history(batch: DataFrame, seen: DataFrame) -> DataFrame:
@@ -68,18 +79,20 @@ def start_arrivals(
     """Append a row to `matches` when a requested key and its object have both come.
 
     The object must have been modified within `tolerance` of the request's due time. Either side
-    may come first and may repeat; `seen` remembers both, so each match is found exactly once. Of
-    that history, a batch only works with the keys that it names.
+    may come first and may repeat; `seen` remembers both, so each match is found exactly once. That
+    history is stored by day, and a batch reads only the days within `tolerance` of its own rows.
     """
     sightings = _sightings(requests, objects)
-    seen.create(sightings.schema)
-    matches.create(_new_matches(seen.read().withColumn("is_new", F.lit(False)), tolerance).schema)
+    seen.create(sightings.schema, Layout({"day": 1}))
+    nothing = seen.read(parts=[]).withColumn("is_new", F.lit(False))
+    matches.create(_new_matches(nothing, tolerance).schema)
 
     def load(batch: DataFrame, step: Step) -> None:
         if seen.published(step):
             return
         # `seen` is published last, so a repeated batch finds the same sightings new.
-        with seen.staging.temporary(_with_history(batch, seen.read())) as staged:
+        history = _within_reach(batch, seen, tolerance)
+        with seen.staging.temporary(_with_history(batch, history)) as staged:
             matches.append(_new_matches(staged.rows, tolerance), step)
             seen.append(staged.rows.where("is_new").drop("is_new"), step)
 

@@ -58,14 +58,15 @@ def append_new_rows(
 ) -> LoadReport:
     """Append those of the distinct `rows` that `target` does not hold. Nulls are equal.
 
-    `keys` are narrow columns by which the stored files worth comparing are found; they need not be
+    `keys` are narrow columns by which the stored parts worth comparing are found; they need not be
     unique. `rows` is read more than once.
     """
+    target.arrange(keys)
 
     def attempt() -> LoadReport:
-        with target.find(rows.select(*columns(keys))) as matches:
-            unseen = lookup(rows, target.matching_rows(matches), rows.columns, "left_anti")
-            return target.append(unseen, step, matches.base)
+        matches = target.find(rows.select(*columns(keys)))
+        unseen = lookup(rows, target.matching_rows(matches), rows.columns, "left_anti")
+        return target.append(unseen, step, matches.base)
 
     return target.published(step) or retry_conflicts(attempt)
 

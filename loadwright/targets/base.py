@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from loadwright.functions.rows import ColumnError
 
@@ -43,8 +43,42 @@ class Target(Protocol):
         """
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """`rows` in the column order and types of `schema`. Names must agree, ignoring case."""
+# For some types, the others whose values they can take. Numbers out of range fail the load.
+_WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_TAKES = {
+    **dict.fromkeys((*_WHOLE, T.DecimalType), _WHOLE),
+    **dict.fromkeys(_TIMES[1:], _TIMES),
+    T.FloatType: _WHOLE[:2],
+    T.DoubleType: (*_WHOLE[:3], T.FloatType),
+    T.StringType: (T.NumericType, T.BooleanType, T.StringType, *_TIMES),
+}
+
+
+def fits(source: T.DataType, target: T.DataType) -> bool:
+    """Whether no value of type `source` is rounded or cut when it is stored as `target`."""
+    match source, target:
+        case T.StructType(), T.StructType():
+            stored = {field.name.lower(): field.dataType for field in target}
+            return all(fits(field.dataType, stored.get(field.name.lower())) for field in source)
+        case T.ArrayType(), T.ArrayType():
+            return fits(source.elementType, target.elementType)
+        case T.MapType(), T.MapType():
+            return fits(source.keyType, target.keyType) and fits(source.valueType, target.valueType)
+        case T.DecimalType(), T.DecimalType() | T.IntegralType():
+            return source.scale <= getattr(target, "scale", 0)
+    return source == target or isinstance(source, (T.NullType, *_TAKES.get(type(target), ())))
+
+
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """`rows` in the column order and types of `schema`.
+
+    Names must agree, ignoring case, and every column's type must be one that `fits`.
+    """
     if sorted(name.lower() for name in rows.columns) != sorted(map(str.lower, schema.names)):
         raise ColumnError(f"the batch has columns {rows.columns}, the target has {schema.names}")
+    stored = {field.name.lower(): field.dataType for field in schema}
+    for field in rows.schema:
+        if not fits(field.dataType, kind := stored[field.name.lower()]):
+            raise ColumnError(f"{field.simpleString()} would lose values as {kind.simpleString()}")
     return rows.to(schema.toNullable()).toDF(*schema.names)

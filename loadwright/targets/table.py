@@ -3,26 +3,27 @@
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import unquote
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loadwright.files import FileSystem
-from loadwright.frames import empty_frame, union_all
+from loadwright.frames import empty_frame
 from loadwright.functions.rows import ColumnError, complete_keys, resolve
 from loadwright.operators.joins import lookup
+from loadwright.session import RANGE_ROWS, size_limit
 from loadwright.targets.base import LoadReport, conform
-from loadwright.targets.search import Hits, search, span_metrics
+from loadwright.targets.layout import RANGE, Layout
 from loadwright.targets.staging import StagingArea
 from loadwright.targets.versions import ConflictError, Step, Version, VersionLog, retry_conflicts
 
 log = logging.getLogger(__name__)
 
 HISTORY_SCHEMA = "number int, writer string, step bigint, rows_loaded bigint, rows_deleted bigint"
+_LOADED, _DELETED = "loaded", "deleted"
 
 
 class RefusedError(RuntimeError):
@@ -31,41 +32,39 @@ class RefusedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Matches:
-    """Where one version of a table holds some keys: in which files, and in how many rows."""
+    """Some distinct `keys`, and the `parts` of one version of a table that may hold them."""
 
     base: Version
     keys: DataFrame
-    hits: list[Hits]
-
-    @property
-    def files(self) -> list[str]:
-        return [_part_of(file) for group in self.hits for file in group.files]
-
-    @property
-    def count(self) -> int:
-        return sum(group.count for group in self.hits)
+    parts: list[str]
 
 
 class Table:
     """A target under `path`, which holds the folders `data`, `staging` and `versions`.
 
-    Data files are never changed or deleted. A load that deletes rows rewrites only the files that
-    hold them, and leaves the old files to the readers that still use them.
+    Each load writes a new folder, a part, for each range of the table's `Layout` that it touches.
+    One that deletes rows rewrites only the parts of its keys' ranges. Old parts are left to the
+    readers that still use them.
 
     Methods that take a `step` do nothing if that step is published already. Methods that take a
     `base` raise `ConflictError` if the table has moved on from that version.
 
     `accepts` sees the rows that the table would hold after a load, once they are written and
-    before any reader does. If it returns false, the load ends with `RefusedError`.
+    before any reader does. If it returns false, the load ends with `RefusedError`. `announce` is
+    called after each load.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, accepts: Callable[[DataFrame], bool] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        accepts: Callable[[DataFrame], bool] | None = None,
+        announce: Callable[["Table"], None] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.data_folder = f"{self.path}/data"
-        self._accepts = accepts
+        self._accepts, self._announce = accepts, announce
         self._system = FileSystem(spark, self.path)
         self._versions = VersionLog(self._system, f"{self.path}/versions")
         self.staging = StagingArea(spark, self._system, f"{self.path}/staging")
@@ -77,22 +76,21 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, version: Version | None = None, files: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the latest version or the given one, or only those in some of its `files`.
+    def read(self, version: Version | None = None, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the latest version or the given one, or only those in some of its `parts`.
 
         Later loads do not affect them.
         """
         version = version or self.version()
         if version.number == 0:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._read(version.parts if files is None else files, version.schema)
-
-    def files(self, version: Version) -> list[str]:
-        """The data files of a version, relative to `data_folder`."""
-        return self._files_of(version.parts, version.schema)
+        if not (parts := version.parts if parts is None else parts):
+            return empty_frame(self.spark, version.schema)
+        reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self.data_folder}/{part}" for part in parts])
 
     def count(self) -> int:
-        return self.read().count() if self.exists() else 0
+        return self.version().n_rows
 
     def history(self) -> DataFrame:
         """One row for each load: its version number, its step and its row counts."""
@@ -110,53 +108,66 @@ class Table:
             version = self.version(version.number - 1)
         raise ValueError(f"{step} comes too late: {self.path} has a later step of its writer")
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, layout: Layout = Layout()) -> None:
         """Make an empty table, unless there is one."""
-
-        def attempt() -> None:
-            if not self.exists():
-                self._commit(Version(), schema, [], LoadReport(0))
-
-        retry_conflicts(attempt)
+        if not self.exists():
+            with suppress(ConflictError):
+                self._commit(Version().shaped(schema, layout), LoadReport(0))
 
     def add_columns(self, fields: Sequence[StructField], base: Version) -> None:
         """Widen the table without rewriting it. The new columns are null in stored rows."""
-        self._commit(base, StructType([*base.schema, *fields]), base.parts, LoadReport(0))
+        self._commit(base.shaped(StructType([*base.schema, *fields]), base.layout), LoadReport(0))
 
     def truncate(self, base: Version) -> None:
         """Make the table empty."""
-        self._commit(base, base.schema, [], LoadReport(0))
-
-    def restore(self, number: int) -> None:
-        """Undo the loads since version `number`. No data is copied, and their steps stay done."""
-        earlier = self.version(number)
-        self._commit(self.version(), self.read(earlier).schema, earlier.parts, LoadReport(0))
+        self._commit(replace(base, parts=[], n_rows=0), LoadReport(0))
 
     def replace(
-        self, rows: DataFrame, step: Step | None = None, folders_by: str | None = None
+        self, rows: DataFrame, step: Step | None = None, layout: Layout | None = None
     ) -> LoadReport:
-        """Make `rows` the whole content, with their schema.
-
-        `folders_by` names a column of `rows` that only sorts them into folders and is not stored.
-        """
+        """Make `rows` the whole content, with their schema, in `layout` or else the present one."""
         if report := self.published(step):
             return report
-        schema = StructType([field for field in rows.schema if field.name != folders_by])
-        with self._written(rows, folders_by=folders_by) as (parts, count):
-            return retry_conflicts(
-                lambda: self._commit(self.version(), schema, parts, LoadReport(count), step)
-            )
-
-    def replace_files(
-        self, files: Sequence[str], rows: DataFrame, folders_by: str | None = None
+        if layout is None:
+            present = self.version()
+            fits = all(field in rows.dtypes for field in present.dtypes(present.layout.widths))
+            layout = present.layout if fits else Layout()
+        with self._written(rows, layout) as (parts, report):
+
+            def commit() -> LoadReport:
+                emptied = replace(self.version(), parts=parts, n_rows=0)
+                return self._commit(emptied.shaped(rows.schema, layout), report, step)
+
+            return retry_conflicts(commit)
+
+    def rewrite(
+        self, base: Version, parts: Sequence[str], layout: Layout, dealt: DataFrame | None = None
     ) -> LoadReport:
-        """Put `rows` in the place of some files. Only a load that took one of them conflicts."""
-        with self._written(rows, folders_by=folders_by) as (parts, count):
-            current = self.version()
-            if not set(files) <= set(self.files(current)):
-                raise ConflictError(f"another load has replaced files of {self.path}")
-            untouched = self._parts_without(current, files)
-            return self._commit(current, current.schema, untouched + parts, LoadReport(count))
+        """Write the rows of some parts anew, or of all parts if the `layout` changes.
+
+        `dealt` holds those rows, if the caller has dealt them to tasks. With an unchanged layout,
+        only a load that has replaced one of the parts conflicts.
+        """
+        rows = self.read(base, parts) if dealt is None else dealt
+        with self._written(rows, layout, deal=dealt is None) as (new, report):
+            current = self.version() if layout.widths == base.layout.widths else base
+            if not set(parts) <= set(current.parts):
+                raise ConflictError(f"another load has replaced parts of {self.path}")
+            self._commit(current.swapped(parts, new).shaped(current.schema, layout), LoadReport(0))
+        return report
+
+    def arrange(self, keys: Sequence[str]) -> None:
+        """Lay the table out by `keys` if it has outgrown its layout, as upserts do by themselves.
+
+        That happens each time it has grown fourfold, so it adds a bounded share to all writing.
+        """
+        base, range_rows = self.version(), size_limit(self.spark, RANGE_ROWS)
+        if base.layout.is_outgrown(base.n_rows, range_rows):
+            stored = self.read(base)
+            layout = Layout.fit(stored, resolve(stored, keys), range_rows)
+            misplaced = [] if layout.widths == base.layout.widths else base.parts
+            with suppress(ConflictError):
+                self.rewrite(base, misplaced, layout)
 
     def append(
         self, rows: DataFrame, step: Step | None = None, base: Version | None = None
@@ -164,15 +175,17 @@ class Table:
         """Add `rows`, matching columns by name. No stored file is read."""
         if report := self.published(step):
             return report
-        rows = conform(rows, (base or self.version()).schema or rows.schema)
-        with self._written(rows) as (parts, count):
+        seen = base or self.version()
+        rows = conform(rows, seen.schema or rows.schema)
+        with self._written(rows, seen.layout) as (parts, report):
 
             def commit() -> LoadReport:
                 current = base or self.version()
-                schema = current.schema or rows.schema
-                if not set(rows.dtypes) <= {(f.name, f.dataType.simpleString()) for f in schema}:
-                    raise ColumnError(f"the columns of {self.path} changed during the load")
-                return self._commit(current, schema, current.parts + parts, LoadReport(count), step)
+                current = current.shaped(current.schema or rows.schema, current.layout)
+                same_ranges = current.layout.widths == seen.layout.widths
+                if not (same_ranges and set(rows.dtypes) <= set(current.dtypes(rows.columns))):
+                    raise ColumnError(f"{self.path} changed its columns or layout during the load")
+                return self._commit(current.swapped([], parts), report, step)
 
             return commit() if base else retry_conflicts(commit)
 
@@ -205,6 +218,7 @@ class Table:
         self, batch: DataFrame, keys: Sequence[str], step: Step | None = None
     ) -> LoadReport:
         """Upsert rows that are safe to read more than once."""
+        self.arrange(keys)
         return self.replace_keys(complete_keys(batch, keys), batch, step)
 
     def replace_keys(
@@ -212,140 +226,116 @@ class Table:
     ) -> LoadReport:
         """Delete the stored rows that equal a row of `keys` in its columns, and add `rows`.
 
-        Nulls are equal. Both frames are read again if another load publishes first.
+        Nulls are equal. Both frames may be read more than once.
         """
+        return self.published(step) or retry_conflicts(
+            lambda: self.swap(self.find(keys), rows, step)
+        )
 
-        def attempt() -> LoadReport:
-            with self.find(keys) as matches:
-                return self.swap(matches, rows, step)
-
-        return self.published(step) or retry_conflicts(attempt)
-
-    @contextmanager
-    def find(
-        self, keys: DataFrame, base: Version | None = None, within: Matches | None = None
-    ) -> Iterator[Matches]:
-        """Find the files with rows that equal a row of `keys` in its columns. Nulls are equal.
+    def find(self, keys: DataFrame, base: Version | None = None) -> Matches:
+        """The parts in which a row may equal a row of `keys` in its columns. Nulls are equal.
 
-        Only those columns are scanned, and only in row groups that overlap the span of the keys.
-        `within` limits the search to the files of an earlier one.
+        If these include the layout's columns, the keys' ranges tell, and the table is not read.
+        Otherwise only those columns of it are. `keys` is read more than once.
         """
-        base = within.base if within else base or self.version()
-        parts = within.files if within else base.parts
+        base = base or self.version()
         if base.schema:
-            stored = self._read(parts, base.schema)
-            names = resolve(stored, keys.columns)
+            names = resolve(self.read(base, []), keys.columns)
             keys = conform(keys, StructType([base.schema[name] for name in names]))
-        with self.staging.temporary(keys.distinct(), **span_metrics(keys)) as wanted:
-            if parts and wanted.count:
-                with search(stored, wanted, self.staging) as hits:
-                    yield Matches(base, wanted.rows, [group for group in hits if group.files])
-            else:
-                yield Matches(base, wanted.rows, [])
+        parts, layout = base.parts, base.layout
+        if parts and layout.widths and set(layout.widths) <= set(keys.columns):
+            ranges = _values(keys.select(layout.range_of(keys.schema)))
+            parts = [part for part in parts if range_of_part(part) in ranges]
+        elif len(parts) > 1:
+            folder = F.regexp_extract("_metadata.file_path", rf"(\w+(/{RANGE}=[^/]*)?)/[^/]+$", 1)
+            stored = self.read(base).withColumn("_part", folder)
+            holding = lookup(stored, keys.distinct(), keys.columns, "left_semi")
+            parts = sorted(_values(holding.select("_part")))
+        return Matches(base, keys.distinct(), parts)
 
     def matching_rows(self, matches: Matches) -> DataFrame:
-        """The stored rows that a search has found, read from their files alone."""
-        return self._joined(matches, "left_semi")
+        """The stored rows that have one of the keys, read from their parts alone."""
+        stored = self.read(matches.base, matches.parts)
+        return lookup(stored, matches.keys, matches.keys.columns, "left_semi")
 
     def swap(
         self, matches: Matches, rows: DataFrame | None = None, step: Step | None = None
     ) -> LoadReport:
-        """Delete the rows that a search has found and add `rows`, as one change."""
-        base = matches.base
-        schema = base.schema or rows.schema
-        added = empty_frame(self.spark, schema) if rows is None else conform(rows, schema)
-        untouched, survivors = base.parts, None
-        if matches.hits:
-            survivors = self._joined(matches, "left_anti")
-            untouched = self._parts_without(base, matches.files)
-        with self._written(added, survivors) as (parts, count):
-            report = LoadReport(count, matches.count)
-            return self._commit(base, schema, untouched + parts, report, step)
-
-    def _joined(self, matches: Matches, how: str) -> DataFrame:
-        """The rows of the files that a search has found, each group joined to its own keys."""
-        schema, names = matches.base.schema, matches.keys.columns
-        groups = [
-            lookup(self._read(list(map(_part_of, group.files)), schema), group.keys, names, how)
-            for group in matches.hits
-        ]
-        return union_all(*groups) if groups else empty_frame(self.spark, schema)
-
-    def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        if not parts:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.data_folder}/{part}" for part in parts])
-
-    def _parts_without(self, base: Version, files: Sequence[str]) -> list[str]:
-        """The parts of `base` less `files`. A folder that loses a file is listed file by file."""
-        opened = {_folder_of(file) for file in files}
-        whole = [part for part in base.parts if _folder_of(part) not in opened]
-        affected = [part for part in base.parts if _folder_of(part) in opened]
-        return whole + sorted(set(self._files_of(affected, base.schema)) - set(files))
-
-    def _files_of(self, parts: Sequence[str], schema: StructType) -> list[str]:
-        folders = [part for part in parts if part == _folder_of(part)]
-        listed = map(_part_of, self._read(folders, schema).inputFiles())
-        return [*(part for part in parts if part != _folder_of(part)), *listed]
+        """Delete the stored rows that have one of the keys and add `rows`, as one change."""
+        base = matches.base.shaped(matches.base.schema or rows.schema, matches.base.layout)
+        added = empty_frame(self.spark, base.schema) if rows is None else conform(rows, base.schema)
+        old = None
+        if matches.parts:
+            doomed = matches.keys.withColumn("_fate", F.lit(_DELETED))
+            old = lookup(self.read(base, matches.parts), doomed, matches.keys.columns)
+        with self._written(added, base.layout, old) as (parts, report):
+            replaced = [] if report == LoadReport(0) else matches.parts
+            return self._commit(base.swapped(replaced, parts), report, step)
 
     @contextmanager
     def _written(
-        self, rows: DataFrame, survivors: DataFrame | None = None, folders_by: str | None = None
-    ) -> Iterator[tuple[list[str], int]]:
-        """Write a new data folder, and yield it as a list of parts with the number of `rows`."""
-        part = uuid.uuid4().hex
-        folder = f"{self.data_folder}/{part}"
-        content = rows.withColumn("_is_new", F.lit(True))
-        if survivors is not None:
-            content = survivors.withColumn("_is_new", F.lit(False)).union(content)
-        seen = Observation()
-        counts = F.count_if("_is_new").alias("new"), F.count("_is_new").alias("all")
-        writer = content.observe(seen, *counts).drop("_is_new").write
+        self, rows: DataFrame, layout: Layout, old: DataFrame | None = None, deal: bool = True
+    ) -> Iterator[tuple[list[str], LoadReport]]:
+        """Write `rows`, and the `old` ones whose `_fate` is null. Yields the new parts and counts.
+
+        There are no new parts if no row comes or goes.
+        """
+        load = uuid.uuid4().hex
+        folder = f"{self.data_folder}/{load}"
+        content = rows.withColumn("_fate", F.lit(_LOADED))
+        content = content if old is None else content.unionByName(old)
+        content = content.withColumn(RANGE, layout.range_of(rows.schema))
+        if layout.widths and deal:
+            # Each range goes to one task, or to several if it is large.
+            content = content.hint("rebalance", RANGE)
+        seen, stays = Observation(), ~F.col("_fate").eqNullSafe(_DELETED)
+        counts = [F.count_if(F.col("_fate") == fate).alias(fate) for fate in (_LOADED, _DELETED)]
+        filled = F.collect_set(F.when(stays, F.col(RANGE))).alias("ranges")
+        kept = content.observe(seen, *counts, filled).where(stays).drop("_fate")
+        writer = kept.write.partitionBy(RANGE) if layout.widths else kept.drop(RANGE).write
         try:
-            writer.parquet(folder, partitionBy=folders_by)
+            writer.parquet(folder)
         except Exception:
             self._system.remove(folder)
             raise
-        if not seen.get["all"]:
+        report = LoadReport(seen.get[_LOADED], seen.get[_DELETED])
+        ranges = [] if report == LoadReport(0) else sorted(seen.get["ranges"])
+        if not ranges:
             self._system.remove(folder)
         try:
-            yield [part] if seen.get["all"] else [], seen.get["new"]
-        except (ConflictError, RefusedError):
+            yield [f"{load}/{RANGE}={name}" if name else load for name in ranges], report
+        except (ColumnError, ConflictError, RefusedError):
             # After any other error the commit may have happened, so the files have to stay.
             self._system.remove(folder)
             raise
 
-    def _commit(
-        self,
-        base: Version,
-        schema: StructType,
-        parts: list[str],
-        report: LoadReport,
-        step: Step | None = None,
-    ) -> LoadReport:
-        if base.includes(step):
+    def _commit(self, draft: Version, report: LoadReport, step: Step | None = None) -> LoadReport:
+        """Publish `draft`, a version with changed content, as that version's successor."""
+        if draft.includes(step):
             return self.published(step)
-        if self._accepts and not self._accepts(self._read(parts, schema)):
-            raise RefusedError(f"the new content of {self.path} did not pass its check")
-        version = Version(
-            number=base.number + 1,
-            schema_json=schema.toNullable().jsonValue(),
-            parts=parts,
-            progress={**base.progress, step.writer: step.number} if step else base.progress,
+        version = replace(
+            draft,
+            number=draft.number + 1,
+            n_rows=draft.n_rows + report.rows_loaded - report.rows_deleted,
+            progress={**draft.progress, step.writer: step.number} if step else draft.progress,
             writer=step and step.writer,
             step=step and step.number,
-            rows_loaded=report.rows_loaded,
-            rows_deleted=report.rows_deleted,
+            token=uuid.uuid4().hex,
+            **asdict(report),
         )
+        if self._accepts and not self._accepts(self.read(version)):
+            raise RefusedError(f"the new content of {self.path} did not pass its check")
         self._versions.add(version)
         log.info("%s, version %d: %s", self.path, version.number, report)
+        if self._announce:
+            self._announce(self)
         return report
 
 
-def _part_of(file_uri: str) -> str:
-    return unquote(file_uri.rpartition("/data/")[2])
+def range_of_part(part: str) -> str:
+    return part.partition(f"/{RANGE}=")[2]
 
 
-def _folder_of(part: str) -> str:
-    return part.partition("/")[0]
+def _values(rows: DataFrame) -> set[str]:
+    """The distinct values of one column that names ranges or parts."""
+    return {value for (value,) in rows.distinct().collect()}

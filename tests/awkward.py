@@ -66,6 +66,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "double": pa.float64(),
     "date": pa.date32(),
@@ -257,6 +258,9 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "job_runs": _runs(make),
         "feed_requests": make.repeated([make.request(number, paths) for number in range(200)]),
         "bucket_objects": make.repeated(list(objects.values())),
+        "object_bytes": make.repeated(
+            [(path, bucket, make.maybe([b"", b"\0\xff\n"])) for bucket, path in list(objects)[::2]]
+        ),
     }
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from loadwright import Table
 from loadwright.retail.data import SCHEMAS
-from loadwright.session import FEW_KEYS, LARGE_GROUP_ROWS
+from loadwright.session import LARGE_GROUP_ROWS, RANGE_ROWS
 
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    FEW_KEYS: "30",
     LARGE_GROUP_ROWS: "3",
+    RANGE_ROWS: "40",
 }
 ENTRY_FIELDS = (
     "source_db source_schema source_tname target_db target_schema target_tname "

@@ -20,7 +20,7 @@ from loadwright.loads.keyless import AppendReport, append_unseen, remove_rereads
 from loadwright.loads.newest import NewestReport, upsert_newest
 from loadwright.loads.slices import reload_unequal_slices
 from loadwright.loads.validated import Rules, ValidationReport, validated_upsert
-from loadwright.targets.compaction import compact_by_day, day_layout, unused_files
+from loadwright.targets.compaction import compact_by_day, day_layout
 from tests.support import bag, data_files, failing, staged
 
 SOURCE = "k int, v string, at timestamp_ntz"
@@ -131,6 +131,15 @@ def test_a_history_grows_only_by_real_changes(frame, table):
     assert bag(target.read()) == bag(closed + current)
 
 
+def test_a_history_refuses_a_batch_that_comes_out_of_order(frame, table):
+    target = table("history")
+    for day in (D1, D3):
+        extend_history(frame(TARGET, (1, "a", day, day)), target, ["k"], ["v"])
+    with pytest.raises(ValueError, match="has sightings after"):
+        extend_history(frame(TARGET, (1, "b", D2, D2)), target, ["k"], ["v"])
+    assert bag(target.read()) == bag([(1, 1, "a", D1, None, True)])
+
+
 def test_a_repair_leaves_nothing_for_a_second_one(frame, table):
     old = [(1, "a", D1, OLD), (2, "a", D1, OLD), (3, "a", None, OLD), (5, "a", D1, OLD)]
     target = table("t", frame(TARGET, *old))
@@ -147,20 +156,27 @@ def test_a_repair_leaves_nothing_for_a_second_one(frame, table):
 
 def test_drift_is_reported_and_widens_the_target(frame, table):
     target = table("t", frame(TARGET, (1, "a", D1, OLD)), frame(TARGET, (2, "a", D1, OLD)))
-    source = frame("EXTRA int, AT timestamp_ntz, K int", (7, D2, 2))
+    source = frame("EXTRA int, AT timestamp_ntz, K smallint", (7, D2, 2))
     drift, report = upsert_with_drift(source, target, ["k"], "at", D1, CLOCK)
     assert [field.name for field in drift.added] == ["extra"]
     assert [field.name for field in drift.missing] == ["v"]
+    assert [field.name for field in drift.retyped] == ["K"]
     assert report == LoadReport(1, 1)
     assert bag(target.read()) == bag([(1, "a", D1, OLD, None), (2, None, D2, CLOCK, 7)])
 
 
 @pytest.mark.parametrize(
-    "schema", ["k int, extra int", "at timestamp_ntz, extra int", "k date, at date, extra int"]
+    "schema",
+    [
+        "k int, extra int",
+        "at timestamp_ntz, extra int",
+        "k date, at date, extra int",
+        "k double, at date, extra int",
+    ],
 )
 def test_a_source_that_drifted_too_far_changes_nothing(frame, table, schema):
     target = table("t", frame(TARGET, (1, "a", D1, OLD)))
-    with pytest.raises(Exception, match="no column|INVALID_COLUMN_OR_FIELD_DATA_TYPE"):
+    with pytest.raises(Exception, match="no column|would lose values"):
         upsert_with_drift(frame(schema), target, ["k"], "at", D1, CLOCK)
     assert target.version().number == 1
 
@@ -220,16 +236,16 @@ def test_compaction_splits_only_large_days(frame, table, spread_out):
     batch = [(1, "a", D1), (2, "a", None)] + [(3, "a", D2)] * 100
     loads = [[(*row, at) for row in batch] for at in (OLD, CLOCK)]
     target = table("t", *[frame(TARGET, *rows) for rows in loads])
-    compact_by_day(target, "at", "day", rows_per_file=20)
+    compact_by_day(target, "at", rows_per_file=20)
 
     assert bag(target.read()) == bag(loads[0] + loads[1])
-    folders = Counter(Path(file).parent.name for file in data_files(target))
-    assert folders["day=2024-01-01"] == 1 and folders["day=2024-01-02"] > 1 and len(folders) == 3
+    folders = Counter(Path(file).parent.name.split("=")[1] for file in data_files(target))
+    assert folders["2024-01-01"] == 1 and folders["2024-01-02"] > 1 and len(folders) == 3
     assert bag(day_layout(target, "at", "day", "k")) == bag(
         [
             (None, 2, 4, 2, 1),
             (date(2024, 1, 1), 2, 2, 2, 1),
-            (date(2024, 1, 2), 200, 600, 2, folders["day=2024-01-02"]),
+            (date(2024, 1, 2), 200, 600, 2, folders["2024-01-02"]),
         ]
     )
     assert target.upsert(frame(TARGET, (2, "b", D3, CLOCK)), ["k"]) == LoadReport(1, 2)
@@ -240,22 +256,10 @@ def test_compaction_rewrites_only_the_days_that_loads_have_touched(frame, table)
     old = [(1, "a", at, OLD) for at in (None, D1, D2)]
     new = [(2, "b", at, CLOCK) for at in (None, D2)]
     target = table("t", frame(TARGET))
-    assert compact_by_day(target, "at", "day") == LoadReport(0)
+    assert compact_by_day(target, "at") == LoadReport(0)
     assert day_layout(target, "at", "day", "k").isEmpty()
 
     for rows, n_rewritten in ((old, 3), (new, 4), ([], 0)):
         target.append(frame(TARGET, *rows))
-        assert compact_by_day(target, "at", "day") == LoadReport(n_rewritten)
+        assert compact_by_day(target, "at") == LoadReport(n_rewritten)
     assert bag(target.read()) == bag(old + new) and len(data_files(target)) == 3
-
-
-def test_a_table_is_whole_without_its_unused_files(frame, table):
-    target = table("t")
-    rows = [(k, "old", D1, OLD) for k in range(4)]
-    target.replace(frame(TARGET, *rows).repartitionByRange(2, "k"))
-    target.upsert(frame(TARGET, (0, "new", D2, CLOCK)), ["k"])
-    assert unused_files(target, keep_versions=2).isEmpty()
-
-    (unused,) = unused_files(target).collect()
-    Path(target.data_folder, unused.path).unlink()
-    assert bag(target.read()) == bag([(0, "new", D2, CLOCK), *rows[1:]])

@@ -1,22 +1,21 @@
 """Properties of the physical plans that matter on large tables and not on small ones."""
 
 from datetime import datetime
+from shutil import rmtree
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright import LoadReport
+from loadwright import Layout
 from loadwright.audits.reconcile import sampled_verdicts
-from loadwright.frames import store
-from loadwright.operators.increments import changed_since, changed_since_local
+from loadwright.functions.rows import complete_keys
+from loadwright.operators.increments import changed_since, changed_since_local, stamp
 from loadwright.operators.joins import lookup
 from loadwright.retail import audits, feeds, runs, sync
-from loadwright.retail.data import TILL_KEY, Retail
+from loadwright.retail.data import CLOCK, TILL_KEY, Retail
 from loadwright.scratch import new_folder
-from loadwright.session import FEW_KEYS
-from loadwright.targets.search import in_span, span_metrics
-from tests.support import bag, configured, final_plan, staged
+from tests.support import configured, final_plan
 
 START = datetime(2024, 2, 26)
 SMALL_SKEW_LIMITS = {
@@ -33,12 +32,6 @@ def data(spark, data_dir):
         yield Retail(spark, str(data_dir / "sf0.001"))
 
 
-@pytest.fixture
-def four_keys(spark):
-    with configured(spark, {FEW_KEYS: "4"}):
-        yield
-
-
 def pushed_filters(rows) -> str:
     return final_plan(rows).partition("PushedFilters: ")[2].partition("ReadSchema")[0]
 
@@ -62,28 +55,28 @@ def test_a_local_time_increment_is_filtered_by_the_scan(data):
     assert "GreaterThanOrEqual(sold_at,2024-02-25T16:00)" in pushed_filters(rows)
 
 
-def test_the_search_for_keys_skips_row_groups_outside_their_span(spark, data, frame):
-    keys = frame("store_id bigint, line_no int, note string", (3, 1, "a"), (7, None, "b"))
-    measured = store(keys, new_folder(spark, "keys"), **span_metrics(keys)).metrics
-    filters = pushed_filters(data["stg_till_lines"].where(in_span(keys, measured)))
-    assert "GreaterThanOrEqual(store_id,3)" in filters and "LessThanOrEqual(store_id,7)" in filters
-    assert "IsNull(line_no)" in filters
+def test_five_days_of_till_lines_touch_a_third_of_the_target_at_most(spark, data_dir, table):
+    data, target = Retail(spark, str(data_dir / "sf0.1")), table("t")
+    target.replace(data["stg_till_lines"], layout=Layout({"store_id": 1, "receipt_no": 25}))
+    batch = stamp(changed_since(data["till_lines"], "modified_at", START), CLOCK)
+    matches = target.find(complete_keys(batch, TILL_KEY))
+    untouched = set(matches.base.parts) - set(matches.parts)
+    assert len(untouched) > 500
+    assert target.read(parts=matches.parts).count() <= matches.base.n_rows / 3
 
+    # With the other folders gone, the upsert would fail if it so much as listed them.
+    for part in untouched:
+        rmtree(f"{target.data_folder}/{part}")
+    replaced = data["stg_till_lines"].join(batch, list(TILL_KEY), "left_semi").count()
+    assert target.upsert(batch, TILL_KEY).rows_deleted == replaced
+    assert untouched < set(target.version().parts)
 
-def test_files_that_a_large_batch_hardly_touches_get_their_own_keys(frame, table, four_keys):
-    files = [[(k, "old") for k in range(first, first + 10)] for first in (0, 10, 20, 30)]
-    target = table("t", *[frame("k int, v string", *rows) for rows in files])
-    changed = [3, 21, 22, *range(32, 45)]
-    batch = frame("k int, v string", *[(k, "new") for k in changed])
 
-    with target.find(batch.select("k")) as matches:
-        light, heavy = matches.hits
-        assert [(len(group.files), group.count) for group in (light, heavy)] == [(2, 3), (1, 8)]
-        assert bag(light.keys) == bag([(3,), (21,), (22,)])
-        assert bag(target.matching_rows(matches)) == bag((k, "old") for k in changed if k < 40)
-    assert target.upsert(batch, ["k"]) == LoadReport(16, 11)
-    assert bag(target.read()) == bag((k, "new" if k in changed else "old") for k in range(45))
-    assert staged(target) == []
+def test_a_fitted_layout_cuts_counters_once_every_store_has_its_own_folders(spark, data_dir):
+    lines = Retail(spark, str(data_dir / "sf0.1"))["stg_till_lines"]
+    small, middle, large = (Layout.fit(lines, TILL_KEY, n).widths for n in (10**6, 10**4, 100))
+    assert small == {} and list(middle) == ["store_id"]
+    assert large["store_id"] == 1 and 10 <= large["receipt_no"] <= 100 and len(large) == 2
 
 
 def test_keys_are_sampled_before_the_first_shuffle(data):
@@ -111,10 +104,11 @@ def test_reports_read_no_long_text_and_compare_no_pairs(spark, data, spread_out,
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_working_folders_are_shared_ones(spark):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_working_folders_are_shared_ones(spark, master):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster, "x")

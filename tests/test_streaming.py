@@ -44,8 +44,8 @@ def run_with_crashes(monkeypatch):
     """Runs a load to its end, with a crash and a restart after each table that it publishes."""
     commit = Table._commit
 
-    def commit_and_crash(self, base, schema, parts, report, step=None):
-        report = commit(self, base, schema, parts, report, step)
+    def commit_and_crash(self, draft, report, step=None):
+        report = commit(self, draft, report, step)
         if step is not None:
             raise InterruptedError("made-up crash")
         return report
@@ -132,9 +132,8 @@ def test_a_late_success_clears_only_earlier_failures(landing, table, checkpoint,
     assert bag(job_states(table("states"))) == bag([("j", "2024-01-02 00:00:00", 1, "RUNNING", 5)])
 
 
-def test_files_and_requests_match_whichever_comes_first(
-    landing, table, checkpoint, run_with_crashes
-):
+@pytest.fixture
+def arrivals(landing):
     requests = landing(
         "request_id bigint, feed string, due_at timestamp_ntz, "
         "bucket_name string, object_keys array<string>"
@@ -142,6 +141,13 @@ def test_files_and_requests_match_whichever_comes_first(
     objects = landing(
         "bucket_name string, path string, modification_time timestamp_ntz, length bigint"
     )
+    return requests, objects
+
+
+def test_files_and_requests_match_whichever_comes_first(
+    arrivals, table, checkpoint, run_with_crashes
+):
+    requests, objects = arrivals
     matches, seen = table("matches"), table("seen")
     start = partial(start_arrivals, requests.stream, objects.stream, matches, seen, checkpoint)
     early = (1, "f", D2, "b", ["late", "late", "too late", None])
@@ -158,3 +164,19 @@ def test_files_and_requests_match_whichever_comes_first(
     assert bag(matches.read()) == bag(
         [(1, "late", "f", D2, D3, 6, True), (2, "early", "f", D2, D1, 5, False)]
     )
+
+
+def test_a_late_request_finds_its_file_without_reading_other_days(arrivals, table, checkpoint):
+    requests, objects = arrivals
+    matches, seen = table("matches"), table("seen")
+    start = partial(start_arrivals, requests.stream, objects.stream, matches, seen, checkpoint)
+    objects.drop(*[("b", f"day {day}", datetime(2024, 1, day), day) for day in range(1, 21)])
+    start().awaitTermination()
+
+    # With the folders of the other days gone, the next batch would fail if it read them.
+    distant = [part for part in seen.version().parts if part[-2:] not in ("01", "02", "03")]
+    for part in distant:
+        rmtree(f"{seen.data_folder}/{part}")
+    requests.drop((1, "f", D2, "b", ["day 3", "day 4"]))
+    start().awaitTermination()
+    assert len(distant) == 17 and bag(matches.read()) == bag([(1, "day 3", "f", D2, D3, 3, True)])

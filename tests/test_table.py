@@ -3,6 +3,7 @@
 import threading
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
-from loadwright import FolderWarehouse, LoadReport, RefusedError, Step, Table
+from loadwright import FolderWarehouse, Layout, LoadReport, RefusedError, Step, Table
 from loadwright.functions.rows import ColumnError
 from loadwright.scratch import new_folder
 from loadwright.session import in_parallel
@@ -49,9 +50,9 @@ def test_upsert_keeps_repeats_and_never_matches_nulls(frame, table, spread_out):
     assert bag(target.read()) == bag(old[2:] + batch)
 
 
-def test_upsert_rewrites_only_the_files_that_hold_its_keys(frame, table):
+def test_upsert_rewrites_only_the_folders_that_hold_its_keys(frame, table):
     target = table("t")
-    target.replace(frame(ROWS, *[(k, 0, "old") for k in range(8)]).repartitionByRange(4, "k1"))
+    target.replace(frame(ROWS, *[(k, 0, "old") for k in range(8)]), layout=Layout({"k1": 2}))
     before, old_rows = data_files(target), target.read()
     target.upsert(frame(ROWS, (0, 0, "new")), KEYS)
     assert len(before) == 4 and len(before & data_files(target)) == 3
@@ -62,11 +63,13 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(frame, table):
     assert bag(old_rows) == bag([(k, 0, "old") for k in range(8)])
 
 
-def test_upsert_on_dates_times_and_text_in_an_oddly_named_folder(spark, frame, tmp_path):
+@pytest.mark.parametrize("widths", [{}, {"d.ay": 7, "at": 1}, {"v": 1}])
+def test_upsert_on_dates_times_and_text_in_an_oddly_named_folder(spark, frame, tmp_path, widths):
     schema = "`d.ay` date, at timestamp_ntz, name string, v int"
     key = (date(2024, 3, 10), datetime(2024, 3, 10, 2, 30, 0, 1), "é")
     target = Table(spark, str(tmp_path / "a b%20+é" / "data" / "t"))
-    target.replace(frame(schema, (*key, 1), (*key[:2], "É", 1)))
+    target.replace(frame(schema, (*key, 1)), layout=Layout(widths))
+    target.append(frame(schema, (*key[:2], "É", 1)))
     target.upsert(frame(schema, (*key, 2)), ["D.AY", "at", "name"])
     assert bag(target.read()) == bag([(*key, 2), (*key[:2], "É", 1)])
 
@@ -88,6 +91,27 @@ def test_other_columns_are_refused_before_any_write(frame, table):
     assert target.version().number == 1 and staged(target) == []
 
 
+@pytest.mark.parametrize(
+    ("stored", "offered", "value"),
+    [
+        ("decimal(12,2)", "decimal(14,4)", Decimal("1.2345")),
+        ("int", "double", 2.9),
+        ("bigint", "decimal(5,1)", Decimal("2.9")),
+        ("float", "double", 0.1),
+        ("double", "bigint", 2**53 + 1),
+        ("date", "timestamp_ntz", datetime(2024, 1, 1, 12)),
+        ("array<int>", "array<double>", [2.9]),
+        ("struct<a: int>", "struct<a: int, b: int>", {"a": 1, "b": 2}),
+    ],
+)
+def test_values_that_the_target_would_round_are_refused(frame, table, stored, offered, value):
+    target = table("t", frame(f"k int, v {stored}"))
+    for load in (target.append, partial(target.upsert, keys=["k"])):
+        with pytest.raises(ColumnError, match="would lose values"):
+            load(frame(f"k int, v {offered}", (1, value)))
+    assert target.version().number == 1 and staged(target) == []
+
+
 def test_empty_batches_change_nothing_and_an_empty_source_empties(frame, table):
     target = table("t", frame(ROWS, (1, 1, "old")))
     before = data_files(target)
@@ -128,14 +152,32 @@ def test_a_load_whose_outcome_fails_the_check_is_not_published(spark, frame, tab
     assert bag(target.read()) == bag([(1, 1, "new"), (2, 2, "old")])
 
 
-def test_loads_can_be_undone(frame, table):
-    target = table("t", frame(ROWS, (1, 1, "old")))
-    target.upsert(frame(ROWS, (1, 1, "wrong")), KEYS)
-    target.replace(frame("other int", (1,)))
-    target.restore(1)
-    assert bag(target.read()) == bag([(1, 1, "old")]) and target.version().number == 4
-    with pytest.raises(FileNotFoundError):
-        target.restore(0)
+def test_null_and_extreme_keys_have_a_folder_too(frame, table):
+    keys = [None, -(2**63), -1, 0, 2**63 - 1]
+    target = table("t")
+    target.replace(frame("k bigint", *zip(keys)), layout=Layout({"k": 10}))
+    assert len(target.version().parts) == 5
+    assert target.replace_keys(frame("k bigint", (None,), (2**63 - 1,), (1,))) == LoadReport(0, 2)
+    assert bag(target.read()) == bag(zip(keys[1:4])) and target.count() == 3
+
+
+def test_a_growing_table_lays_itself_out_by_its_key(spark, table, spread_out):
+    target = table("t")
+    for first, last, n_folders in [(0, 60, 1), (60, 400, 1), (395, 396, 10)]:
+        target.upsert(spark.range(first, last), ["id"])
+        assert len(target.version().parts) == n_folders
+    before = data_files(target)
+    assert target.upsert(spark.range(390, 400), ["id"]) == LoadReport(10, 10)
+    assert len(before - data_files(target)) == 1 and bag(target.read()) == bag(spark.range(400))
+
+
+def test_a_full_load_keeps_the_layout_unless_its_columns_are_gone(frame, table):
+    target = table("t")
+    target.create(frame(ROWS).schema, Layout({"k1": 1}))
+    target.replace(frame(ROWS, (1, 1, "a"), (2, 2, "b")))
+    assert len(target.version().parts) == 2
+    target.replace(frame("k1 string", ("x",)))
+    assert target.version().layout == Layout() and bag(target.read()) == bag([("x",)])
 
 
 def test_a_published_step_is_not_repeated(frame, table):
@@ -157,13 +199,16 @@ def test_a_step_that_was_passed_over_is_not_dropped_silently(frame, table):
         target.append(frame(ROWS, (1, 1, "earlier")), Step("writer", 4))
 
 
-def test_rewriting_files_conflicts_with_their_loss_but_not_with_an_append(frame, table):
+def test_rewriting_parts_conflicts_with_their_loss_but_not_with_an_append(frame, table):
     target = table("t", frame(ROWS, (1, 1, "old")))
-    files, rows = target.files(target.version()), target.read()
+    base = target.version()
     target.append(frame(ROWS, (2, 2, "meanwhile")))
-    target.replace_files(files, rows)
     with pytest.raises(ConflictError):
-        target.replace_files(files, rows)
+        target.rewrite(base, base.parts, Layout({"k1": 1}))
+    target.rewrite(base, base.parts, base.layout)
+    with pytest.raises(ConflictError):
+        target.rewrite(base, base.parts, base.layout)
+    assert target.count() == 2
     assert bag(target.read()) == bag([(1, 1, "old"), (2, 2, "meanwhile")])
 
 
@@ -194,10 +239,10 @@ def test_a_load_leaves_the_staging_data_of_others_alone(frame, table):
 
 def test_a_change_based_on_an_outdated_version_is_refused(frame, table):
     target = table("t", frame(ROWS, (1, 1, "old")))
-    with target.find(frame("k1 int", (1,))) as matches:
-        target.append(frame(ROWS, (2, 2, "meanwhile")))
-        with pytest.raises(ConflictError):
-            target.swap(matches, frame(ROWS, (1, 1, "new")))
+    matches = target.find(frame("k1 int", (1,)))
+    target.append(frame(ROWS, (2, 2, "meanwhile")))
+    with pytest.raises(ConflictError):
+        target.swap(matches, frame(ROWS, (1, 1, "new")))
     assert bag(target.read()) == bag([(1, 1, "old"), (2, 2, "meanwhile")])
     assert len(list(Path(target.path, "data").iterdir())) == 2
     assert len(list(Path(target.path, "versions").rglob("version.json"))) == 2
