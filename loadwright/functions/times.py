@@ -33,13 +33,6 @@ def instant_in_zone(time: Column, zone: str) -> Column:
     return F.concat(time.cast("string"), F.lit(f" {zone}")).cast("timestamp_ltz")
 
 
-def wall_clock_in_zone(instant: Column, zone: str) -> Column:
-    """What the clocks of `zone` show at `instant`."""
-    epoch = time_literal(datetime(1970, 1, 1))
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
-
-
 def midnight(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz")
 

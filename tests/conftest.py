@@ -13,9 +13,9 @@ from tests.support import SPREAD_OUT, configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session that retries failed tasks, and in which no time zone is UTC."""
+    """A session that retries failed tasks, and whose two time zones have daylight saving."""
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone=Asia/Kolkata -Dderby.stream.error.file={folder}/derby.log"
+    java_options = f"-Duser.timezone=America/New_York -Dderby.stream.error.file={folder}/derby.log"
     settings = {
         "spark.master": "local[8,2]",
         "spark.driver.memory": "4g",
@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", settings)
