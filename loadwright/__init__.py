@@ -8,18 +8,21 @@ from loadwright.session import build_session
 from loadwright.sources.tables import CatalogSource, DatabaseSource, FolderSource
 from loadwright.targets.base import LoadReport
 from loadwright.targets.database import DatabaseTable
+from loadwright.targets.layout import Layout
 from loadwright.targets.table import RefusedError, Table
 from loadwright.targets.versions import Step
-from loadwright.targets.warehouse import DatabaseWarehouse, FolderWarehouse
+from loadwright.targets.warehouse import CatalogWarehouse, DatabaseWarehouse, FolderWarehouse
 
 __all__ = [
     "CatalogSource",
+    "CatalogWarehouse",
     "Database",
     "DatabaseSource",
     "DatabaseTable",
     "DatabaseWarehouse",
     "FolderSource",
     "FolderWarehouse",
+    "Layout",
     "LoadReport",
     "RefusedError",
     "Run",

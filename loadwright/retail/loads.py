@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.frames import union_all
+from loadwright.frames import labelled, union_all
+from loadwright.functions.rows import LOAD_TIMESTAMP
 from loadwright.loads import basic
 from loadwright.loads.changes import extend_history, repair_missed_changes, upsert_with_change_feed
 from loadwright.loads.deletes import sync_deletes, upsert_with_deletes
@@ -30,6 +31,9 @@ from loadwright.retail.data import (
     TILL_VERSION,
     Retail,
 )
+from loadwright.scratch import materialize, new_folder
+from loadwright.targets.catalog import catalog_name
+from loadwright.targets.warehouse import CatalogWarehouse
 
 # The time zones of the markets whose tills record local time. All others record UTC.
 MARKET_ZONES = {
@@ -85,6 +89,31 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def catalog_target_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two published targets by increment and then in full; sum each up by name after both."""
+    data = Retail(spark, data_dir)
+    warehouse, place = CatalogWarehouse(spark, new_folder(spark, "lake")), ("LAKE_PROD", "staging")
+    names = ("stg_till_lines", "stg_stock_moves")
+    lines, moves = (data.copy_into(warehouse.table(*place, name), name) for name in names)
+
+    def as_readers_see_them() -> DataFrame:
+        totals = {
+            ".".join((*place, name)): spark.sql(
+                f"SELECT store_id, {LOAD_TIMESTAMP}, count(*) AS n_rows, "
+                f"sum(quantity) AS total_quantity FROM {catalog_name(*place, name)} GROUP BY ALL"
+            )
+            for name in names
+        }
+        return materialize(labelled("target", totals)).rows
+
+    basic.incremental_load(data["stock_moves"], moves, "moved_at", TILL_START, CLOCK)
+    basic.incremental_load(data["till_lines"], lines, "modified_at", TILL_START, CLOCK, TILL_KEY)
+    after_increment = as_readers_see_them()
+    basic.full_load(data["stock_moves"], moves, CLOCK + timedelta(days=1))
+    basic.full_load(data["till_lines"], lines, CLOCK + timedelta(days=1))
+    return labelled("run_no", {1: after_increment, 2: as_readers_see_them()})
+
+
 def local_time_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the till lines sold since the begin time, which each market sees in its own zone."""
     data = Retail(spark, data_dir)
