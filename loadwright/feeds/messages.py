@@ -2,17 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.feeds.objects import OBJECT, with_content
+from loadwright.feeds.objects import OBJECT, only_named
+from loadwright.frames import union_all
 from loadwright.functions import mime
 from loadwright.functions.text import file_name, or_empty
 from loadwright.functions.times import time_literal
 from loadwright.operators.joins import lookup
 
-# About what mail services accept, given that encoding adds a third.
-MAX_ATTACHED_BYTES = 25_000_000
+# Attachments travel in pieces of about a megabyte, each a whole number of encoded lines.
+_PIECE_BYTES = 57 * 16_384
 
 
 def _attachments(mails: DataFrame) -> DataFrame:
@@ -20,13 +21,11 @@ def _attachments(mails: DataFrame) -> DataFrame:
     return mails.select("request_id", "bucket_name", keys)
 
 
-def with_obstacle(
-    mails: DataFrame, objects: DataFrame, max_attached_bytes: int = MAX_ATTACHED_BYTES
-) -> DataFrame:
+def with_obstacle(mails: DataFrame, objects: DataFrame) -> DataFrame:
     """Add `attached_bytes` and `obstacle`, the first reason why a mail cannot go out, or null.
 
-    In order: 'bad_sender', 'no_recipient', 'bad_recipient' if one is not a mailbox,
-    'unreadable_attachment' if an object has no content, and 'too_large'.
+    In order: 'bad_sender', 'no_recipient', 'bad_recipient' if one is not a mailbox, and
+    'unreadable_attachment' if an object has no content.
     """
     sizes = objects.groupBy(*OBJECT).agg(F.max(F.octet_length("content")).alias("size"))
     loads = (
@@ -39,24 +38,26 @@ def with_obstacle(
         .when(F.size("recipients") == 0, "no_recipient")
         .when(~F.forall("recipients", mime.is_mailbox), "bad_recipient")
         .when(F.col("_has_gap"), "unreadable_attachment")
-        .when(F.col("attached_bytes") > max_attached_bytes, "too_large")
     )
     measured = mails.join(loads, "request_id", "left").fillna(0, ["attached_bytes"])
     return measured.withColumn("obstacle", obstacle).drop("_has_gap")
 
 
+def _body() -> Column:
+    """One part with the text, the HTML, or both as alternatives. A mail has at least a text."""
+    text, html = or_empty(F.col("body_text")), or_empty(F.col("body_html"))
+    as_text, as_html = mime.text_part(text, "plain"), mime.text_part(html, "html")
+    between, end = (mime.delimiter("alternative", last) for last in (False, True))
+    both = F.concat(mime.head(mime.multipart("alternative")), between, as_text, between, as_html)
+    return F.when(html == "", as_text).when(text == "", as_html).otherwise(F.concat(both, end))
+
+
 def compose(mails: DataFrame, objects: DataFrame, clock: datetime) -> DataFrame:
-    """`message_id` and the MIME `payload` of each of `mails`, none of which has an obstacle.
+    """The MIME messages of `mails`, none of which has an obstacle, for `sending.send_pending`.
 
-    That bounds what is gathered for one mail. A request always gets the same Message-ID, so
-    mailboxes can drop a message that reaches them twice.
+    A message is the `payload` of its rows in the order of `piece_no`, and is never held whole. A
+    request always gets the same Message-ID, so mailboxes can drop one that reaches them twice.
     """
-    part = mime.attachment_part(file_name(F.col("path")), F.col("content")).alias("part")
-    attached = (
-        with_content(_attachments(mails), objects)
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("key_no", part)))["part"].alias("parts"))
-    )
     host = F.regexp_extract("sender", r"@([^@>]+)>?$", 1)
     headers = {
         "Message-ID": F.format_string("<feed-request-%s@%s>", "request_id", host),
@@ -64,16 +65,25 @@ def compose(mails: DataFrame, objects: DataFrame, clock: datetime) -> DataFrame:
         "From": mime.mailbox(F.col("sender")),
         "To": mime.mailbox_list(F.col("recipients")),
         "Subject": mime.encoded_words(F.col("title")),
+        "MIME-Version": F.lit("1.0"),
+        **mime.multipart("mixed"),
     }
-    # A message needs a part, so the text is only left out for the sake of an HTML body.
-    text, html = or_empty(F.col("body_text")), or_empty(F.col("body_html"))
-    payload = mime.multipart_message(
-        headers,
-        F.col("subtype"),
-        F.when((text != "") | (html == ""), mime.text_part(text, "plain")),
-        F.when(html != "", mime.text_part(html, "html")),
-        F.col("parts"),
+    between, offset = mime.delimiter("mixed"), F.col("offset")
+
+    def piece(part_no: Column, at: Column, *texts: Column) -> list[Column]:
+        place = F.struct(part_no.alias("part_no"), at.alias("offset")).alias("piece_no")
+        payload = F.concat_ws("", *texts).alias("payload")
+        return [F.col("request_id").alias("message_id"), place, payload]
+
+    last = F.greatest(F.octet_length("content") - 1, F.lit(0))
+    cut = only_named(objects, _attachments(mails)).withColumn(
+        "offset", F.explode(F.sequence(F.lit(0), last, F.lit(_PIECE_BYTES)))
     )
-    return mails.join(attached, "request_id", "left").select(
-        F.col("request_id").alias("message_id"), payload.alias("payload")
+    content = F.substring(F.col("content").cast("binary"), offset + 1, _PIECE_BYTES)
+    attached = lookup(_attachments(mails), cut.withColumn("content", content), OBJECT, "inner")
+    label = F.when(offset == 0, F.concat(between, mime.attachment_head(file_name(F.col("path")))))
+    return union_all(
+        mails.select(piece(F.lit(-1), F.lit(0), mime.head(headers), between, _body())),
+        attached.select(piece(F.col("key_no"), offset, label, mime.encoded(F.col("content")))),
+        mails.select(piece(F.size("attachment_keys"), F.lit(0), mime.delimiter("mixed", True))),
     )

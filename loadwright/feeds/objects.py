@@ -1,14 +1,41 @@
 """Fetching the content of objects."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadwright.operators.joins import lookup
+from loadwright.scratch import materialize
 
 OBJECT = ["bucket_name", "path"]
 
 
+def with_stored_bytes(listing: DataFrame, stored: DataFrame) -> DataFrame:
+    """Objects with binary `content`: the listing's text, or else the `payload` in `stored`."""
+    has_text = F.col("content").isNotNull()
+    fetched = lookup(stored, listing.where(~has_text).select(*OBJECT), OBJECT, "left_semi")
+    texts = listing.where(has_text).select(*OBJECT, F.col("content").cast("binary"))
+    return texts.union(fetched.select(*OBJECT, "payload"))
+
+
+def without_repeats(objects: DataFrame) -> DataFrame:
+    """One row with `content` for each object.
+
+    Listings repeat a few objects. Those are found by name, and only their content is shuffled.
+    """
+    counts = objects.groupBy(*OBJECT).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(*OBJECT)).rows
+    once, more = (
+        lookup(objects.select(*OBJECT, "content"), repeated, OBJECT, how)
+        for how in ("left_anti", "left_semi")
+    )
+    return once.union(more.distinct())
+
+
+def only_named(objects: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row with `content` for each object that `rows` name."""
+    return without_repeats(lookup(objects, rows.select(*OBJECT).distinct(), OBJECT, "left_semi"))
+
+
 def with_content(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the `content` of the object that each row names; rows without an object are left out."""
-    wanted = rows.select(*OBJECT).distinct()
-    contents = lookup(objects.select(*OBJECT, "content"), wanted, OBJECT, "left_semi").distinct()
-    return lookup(rows, contents, OBJECT, "inner")
+    return lookup(rows, only_named(objects, rows), OBJECT, "inner")

@@ -13,8 +13,8 @@ from loadwright.functions.times import time_text
 
 _CRLF = "\r\n"
 _FOLD = "\r\n "
-# Base64 has no underscore, so no part can hold this.
-_BOUNDARY = "=_part"
+# Base64 has no underscore, so no part can hold these.
+_BOUNDARIES = {"mixed": "=_part", "alternative": "=_body"}
 _ADDRESS = r"[A-Za-z0-9.!#$%&'*+/=?^_`{|}~-]+@[A-Za-z0-9.-]+"
 _NAMED_ADDRESS = rf"([^<>]*?) *<({_ADDRESS})>"
 
@@ -47,32 +47,36 @@ def date_header(utc: Column) -> Column:
     return F.concat_ws(" ", day, F.substring_index(time_text(utc), " ", -1), F.lit("+0000"))
 
 
-def _entity(headers: Mapping[str, Column], body: Column) -> Column:
+def head(headers: Mapping[str, Column]) -> Column:
+    """Header lines, and the empty line that ends them."""
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit(_CRLF)) for name, value in headers.items()]
-    return F.concat(*lines, F.lit(_CRLF), body, F.lit(_CRLF))
+    return F.concat(*lines, F.lit(_CRLF))
 
 
-def _part(media_type: str, content: Column, disposition: Column) -> Column:
-    headers = {
-        "Content-Type": F.lit(media_type),
-        "Content-Disposition": disposition,
-        "Content-Transfer-Encoding": F.lit("base64"),
-    }
-    return F.concat(F.lit(f"--{_BOUNDARY}{_CRLF}"), _entity(headers, F.base64(content)))
+def multipart(subtype: str) -> dict[str, Column]:
+    return {"Content-Type": F.lit(f'multipart/{subtype}; boundary="{_BOUNDARIES[subtype]}"')}
+
+
+def delimiter(subtype: str, last: bool = False) -> Column:
+    """The line before each part of a multipart, or that after its `last`."""
+    return F.lit(f"--{_BOUNDARIES[subtype]}{'--' if last else ''}{_CRLF}")
+
+
+def encoded(content: Column) -> Column:
+    """Lines of base64. Pieces of a multiple of 57 bytes can be encoded apart and then joined."""
+    return F.concat(F.base64(content), F.lit(_CRLF))
+
+
+def _part_head(media_type: str, disposition: Column) -> Column:
+    kind = {"Content-Type": F.lit(media_type), "Content-Disposition": disposition}
+    return head({**kind, "Content-Transfer-Encoding": F.lit("base64")})
 
 
 def text_part(text: Column, subtype: str) -> Column:
     """A body of type `text/<subtype>`."""
-    return _part(f"text/{subtype}; charset=utf-8", text, F.lit("inline"))
+    return F.concat(_part_head(f"text/{subtype}; charset=utf-8", F.lit("inline")), encoded(text))
 
 
-def attachment_part(name: Column, content: Column) -> Column:
+def attachment_head(name: Column) -> Column:
     disposition = F.concat(F.lit("attachment; filename*=utf-8''"), percent_encoded(name))
-    return _part("application/octet-stream", content, disposition)
-
-
-def multipart_message(headers: Mapping[str, Column], subtype: Column, *parts: Column) -> Column:
-    """A whole message. Each of `parts` is a part or an array of parts; nulls are left out."""
-    kind = F.format_string(f'multipart/%s; boundary="{_BOUNDARY}"', subtype)
-    body = F.concat_ws("", *parts, F.lit(f"--{_BOUNDARY}--"))
-    return _entity({**headers, "MIME-Version": F.lit("1.0"), "Content-Type": kind}, body)
+    return _part_head("application/octet-stream", disposition)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.feeds import presence
+from loadwright.feeds.exports import export_csv, read_exported
 from loadwright.feeds.inventory import folder_usage
 from loadwright.feeds.mail import fill_outbox, prepare_mails
 from loadwright.feeds.messages import compose, with_obstacle
+from loadwright.feeds.objects import with_stored_bytes
 from loadwright.feeds.shares import deliver
 from loadwright.feeds.staging import stage_feed_files
 from loadwright.frames import union_all
@@ -57,8 +59,9 @@ def feed_mail_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_mail_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop each outbox mail, with its attachments, into a pickup folder, or say why it is held."""
     data = Retail(spark, data_dir)
-    objects, receipts = data["bucket_objects"], data.new_table("mail_receipts")
-    mails = prepare_mails(data["feed_requests"], objects)
+    listing, receipts = data["bucket_objects"], data.new_table("mail_receipts")
+    objects = with_stored_bytes(listing, data["object_bytes"])
+    mails = prepare_mails(data["feed_requests"], listing)
     outbox = materialize(mails.where(F.col("status") != "failed")).rows
     checked = materialize(with_obstacle(outbox, objects)).rows
 
@@ -87,3 +90,23 @@ def feed_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, quarantine = data.new_table("feed_rows"), data.new_table("feed_quarantine")
     stage_feed_files(data["bucket_objects"], FEED_FILE_SCHEMA, staged, quarantine, CLOCK)
     return union_all(staged.read(), quarantine.read()).drop(LOAD_TIMESTAMP)
+
+
+def feed_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each day's takings by store and article as one feed file, and read them all back."""
+    data, root, folder = Retail(spark, data_dir), new_folder(spark, "feed_files"), "exports/takings"
+    # Summing by product first keeps the best sellers from crowding the join.
+    by_product = (
+        data["stg_till_lines"]
+        .groupBy("store_id", "business_date", "product_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    )
+    skus = data["products"].select("product_id", F.nullif("sku", F.lit("")).alias("sku"))
+    takings = (
+        by_product.join(skus, "product_id", "left")
+        .groupBy("store_id", "business_date", "sku")
+        .agg(F.sum("units").alias("units"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
+    )
+    day = F.coalesce(F.col("business_date").cast("string"), F.lit("undated"))
+    export_csv(takings, F.format_string(f"{folder}/takings_%s.csv", day), root)
+    return read_exported(spark, root, folder, takings.schema)

@@ -1,11 +1,14 @@
-WITH objects AS (SELECT DISTINCT * FROM bucket_objects),
+WITH objects AS (
+    SELECT DISTINCT bucket_name, path, coalesce(strlen(content), octet_length(payload)) AS size
+    FROM bucket_objects LEFT JOIN object_bytes USING (bucket_name, path)
+),
 mails AS (
     SELECT DISTINCT request_id, bucket_name, object_keys, sender,
         [r FOR r IN coalesce(recipients, []) IF r IS NOT NULL] AS recipients
     FROM feed_requests WHERE channel = 'mail'
 ),
 keys AS (
-    SELECT request_id, exact.path IS NOT NULL AS is_exact, strlen(exact.content) AS size,
+    SELECT request_id, exact.path IS NOT NULL AS is_exact, exact.size,
         EXISTS (
             SELECT 1 FROM objects o
             WHERE o.bucket_name = e.bucket_name AND starts_with(o.path, object_key)
@@ -31,7 +34,6 @@ SELECT request_id,
         WHEN [r FOR r IN recipients IF regexp_full_match(r, mailbox)] <> recipients
             THEN 'bad_recipient'
         WHEN n_readable < n_attachments THEN 'unreadable_attachment'
-        WHEN attached_bytes > 25000000 THEN 'too_large'
         ELSE 'sent'
     END AS outcome,
     len(recipients)::INT AS n_recipients, n_attachments::INT AS n_attachments, attached_bytes

@@ -1,25 +1,19 @@
 """Handing mails and alert cards to the outside world, with a receipt for each."""
 
-import email
-import io
-import smtplib
-import ssl
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import time_literal
-from loadwright.session import task_count
-from loadwright.targets.folders import file_writer
+from loadwright.targets.folders import file_writer, for_each_whole
 from loadwright.targets.table import Table
 
-# Sends one message, given its id and its bytes, or raises. It runs on the executors.
-Sender = Callable[[int, bytes], object]
+# Sends one message, given its id and its bytes piece by piece, or raises. It runs on the executors.
+Sender = Callable[[int, Iterable[bytes]], object]
 
 TIMEOUT_SECONDS = 30
 
@@ -33,61 +27,49 @@ class SendReport:
 def to_folder(spark: SparkSession, root: str, extension: str) -> Sender:
     """Drops each message as `<id>.<extension>`, say into a mail server's pickup folder."""
     write = file_writer(spark, root)
-    return lambda message_id, payload: write(f"{message_id}.{extension}", io.BytesIO(payload))
+    return lambda message_id, pieces: write(f"{message_id}.{extension}", pieces)
 
 
 def to_webhook(url: str) -> Sender:
     """Posts each message as JSON."""
 
-    def post(message_id: int, payload: bytes) -> None:
-        request = urllib.request.Request(url, payload, {"Content-Type": "application/json"})
+    def post(message_id: int, pieces: Iterable[bytes]) -> None:
+        headers = {"Content-Type": "application/json"}
+        request = urllib.request.Request(url, b"".join(pieces), headers)
         urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS).close()
 
     return post
 
 
-def to_mail_server(host: str, user: str, password: str, port: int = 587) -> Sender:
-    """Submits each message by SMTP with TLS, to the recipients in its header."""
-
-    def submit(message_id: int, payload: bytes) -> None:
-        with smtplib.SMTP(host, port, timeout=TIMEOUT_SECONDS) as server:
-            server.starttls(context=ssl.create_default_context())
-            server.login(user, password)
-            server.send_message(email.message_from_bytes(payload))
-
-    return submit
-
-
 def send_pending(
     messages: DataFrame, receipts: Table, send: Sender, clock: datetime, senders: int | None = None
 ) -> SendReport:
     """Send the `messages` that have not gone out yet.
 
-    `messages` has a unique `message_id` and a `payload`. Each attempt adds a row to `receipts`
-    with `message_id`, `error` and `tried_at`. A message that fails stops no other, and is tried
-    again by the next call. `senders` is the number of tasks, for services with a rate limit.
+    `messages` has `message_id` and `payload`. A message of any size may come as several rows, which
+    a column `piece_no` then orders. Each attempt adds a row to `receipts` with `message_id`,
+    `error` and `tried_at`. A message that fails or is refused stops no other, and is tried again by
+    the next call. `senders` is the number of tasks, for services with a rate limit.
 
     A message goes out at least once: a task that is lost sends its share again.
     """
 
-    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, errors = batch["message_id"], []
-            for message_id, payload in zip(ids, batch["payload"]):
-                try:
-                    send(message_id.as_py(), payload.as_py())
-                    errors.append(None)
-                except Exception as error:
-                    errors.append(f"{type(error).__name__}: {error}")
-            yield pa.record_batch({"message_id": ids, "error": pa.array(errors, pa.string())})
-
-    pending = messages.select(F.col("message_id").cast("bigint"), F.col("payload").cast("binary"))
+    def attempt(message_id: int, pieces: Iterable[bytes]) -> str | None:
+        try:
+            send(message_id, pieces)
+        except Exception as error:
+            return f"{type(error).__name__}: {error}"
+        return None
+
+    order = {"piece_no"}.intersection(messages.columns)
+    pending = messages.select(
+        F.col("message_id").cast("bigint"), *order, F.col("payload").cast("binary")
+    )
     if receipts.exists():
         pending = pending.join(receipts.read().where(F.isnull("error")), "message_id", "left_anti")
-    spread = pending.repartition(senders or task_count(receipts.spark), "message_id")
     errors = Observation()
     attempts = (
-        spread.mapInArrow(deliver, "message_id bigint, error string")
+        for_each_whole(pending, attempt, "error string", senders)
         .withColumn("tried_at", time_literal(clock))
         .observe(errors, F.count("error").alias("n"))
     )

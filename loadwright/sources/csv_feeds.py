@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, StructType
 
+from loadwright.feeds.objects import without_repeats
 from loadwright.functions.rows import any_of
 from loadwright.functions.text import matches_wholly
 
@@ -41,7 +42,7 @@ def parse_feed_files(objects: DataFrame, schema: str) -> DataFrame:
     'bad_value' for a bad line, whose values are null and whose text is kept as `raw_line`.
     """
     fields = StructType.fromDDL(schema).fields
-    files = feed_files(objects).select("bucket_name", "path", "content").distinct()
+    files = without_repeats(feed_files(objects))
     lines = (
         files.select("bucket_name", "path", F.posexplode(F.split("content", r"\r?\n")))
         .where((F.col("pos") > 0) & (F.col("col") != ""))

@@ -1,21 +1,26 @@
 """Writing and copying many plain files with the executors."""
 
-import shutil
 import uuid
-from collections.abc import Callable, Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadwright.files import for_tasks
 from loadwright.scratch import materialize
 from loadwright.session import task_count
 
+_COPY_BYTES = 1 << 20
 
-def file_writer(spark: SparkSession, root: str) -> Callable[[str, BinaryIO], int]:
-    """A function for tasks that stores a stream at a path below `root` and returns its size.
+
+def file_writer(spark: SparkSession, root: str) -> Callable[[str, Iterable[bytes]], int]:
+    """A function for tasks that stores some pieces at a path below `root` and returns their size.
 
     A file is written under another name and then moved into place, so readers never see half of
     it and a repeated task does no harm. A path that would lead outside `root` is an error.
@@ -23,7 +28,7 @@ def file_writer(spark: SparkSession, root: str) -> Callable[[str, BinaryIO], int
     system, folder = for_tasks(spark, root)
     made = set()
 
-    def write(path: str, content: BinaryIO) -> int:
+    def write(path: str, pieces: Iterable[bytes]) -> int:
         if {"", ".", ".."} & set(path.replace("\\", "/").split("/")):
             raise ValueError(f"{path!r} is not a path below the output folder")
         destination = f"{folder}/{path}"
@@ -31,39 +36,53 @@ def file_writer(spark: SparkSession, root: str) -> Callable[[str, BinaryIO], int
         if parent not in made:
             system.create_dir(parent)
             made.add(parent)
-        partial = f"{parent}/.{uuid.uuid4().hex}.partial"
-        with system.open_output_stream(partial, compression=None) as stream:
-            shutil.copyfileobj(content, stream)
-        system.move(partial, destination)
+        draft = f"{parent}/.{uuid.uuid4().hex}.partial"
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            stream.writelines(pieces)
+        system.move(draft, destination)
         return system.get_file_info(destination).size
 
     return write
 
 
-def _store(files: DataFrame, root: str, open_source: Callable[..., BinaryIO]) -> DataFrame:
-    spark = files.sparkSession
-    write = file_writer(spark, root)
+def for_each_whole(
+    pieces: DataFrame,
+    handle: Callable[[object, Iterator], object],
+    result: str,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Call `handle` with each value of the first column and a stream of its values in the last.
+
+    Columns in between order those. Nothing is gathered, so a whole may be of any size. Returns the
+    first column and what `handle` gives, as the column that the DDL `result` describes.
+    """
+    key, *order, value = pieces.columns
+    schema = StructType([pieces.schema[key], *StructType.fromDDL(result)]).toNullable()
+    layout = to_arrow_schema(schema)
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths, sizes = batch["path"], []
-            for path, source in zip(paths, batch["source"]):
-                with open_source(source.as_py()) as content:
-                    sizes.append(write(path.as_py(), content))
-            yield pa.record_batch({"path": paths, "file_bytes": pa.array(sizes, pa.int64())})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch[key].to_pylist(), batch[value]))
+        done = (
+            (name, handle(name, (piece.as_py() for _, piece in own)))
+            for name, own in groupby(rows, itemgetter(0))
+        )
+        while some := list(islice(done, 10_000)):
+            yield pa.record_batch(list(zip(*some)), schema=layout)
 
-    # The cost lies in the number of files, which Spark's sizing by bytes does not see.
-    spread = files.repartition(task_count(spark), "path")
-    return materialize(spread.mapInArrow(store, "path string, file_bytes bigint")).rows
+    # The cost lies in the number of wholes, which Spark's sizing by bytes does not see.
+    spread = pieces.repartition(tasks or task_count(pieces.sparkSession), key)
+    return spread.sortWithinPartitions(key, *order).mapInArrow(run, schema)
 
 
-def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's `content`, text as UTF-8, to its distinct relative `path` under `root`.
+def write_files(files: DataFrame, root: str, order: Sequence[str] = ()) -> DataFrame:
+    """Write the `content` of the rows, text as UTF-8, to their relative `path` under `root`.
 
-    Returns `path` and `file_bytes`, the size that the file system reports.
+    The rows of one path are streamed into one file, sorted by `order`. Returns `path` and
+    `file_bytes`, the size that the file system reports.
     """
-    contents = files.select("path", F.col("content").cast("binary").alias("source"))
-    return _store(contents, root, pa.BufferReader)
+    pieces = files.select("path", *order, F.col("content").cast("binary"))
+    write = file_writer(files.sparkSession, root)
+    return materialize(for_each_whole(pieces, write, "file_bytes bigint")).rows
 
 
 def copy_files(files: DataFrame, source_root: str, root: str) -> DataFrame:
@@ -72,10 +91,14 @@ def copy_files(files: DataFrame, source_root: str, root: str) -> DataFrame:
     Files are streamed, so they may be of any size. Returns `path` and `file_bytes`.
     """
     system, folder = for_tasks(files.sparkSession, source_root)
+    write = file_writer(files.sparkSession, root)
 
-    def open_source(path: str) -> BinaryIO:
-        if ".." in path.replace("\\", "/").split("/"):
-            raise ValueError(f"{path!r} is not a path below the source folder")
-        return system.open_input_stream(f"{folder}/{path}", compression=None)
+    def copy(path: str, sources: Iterator[str]) -> int:
+        source = next(sources)
+        if ".." in source.replace("\\", "/").split("/"):
+            raise ValueError(f"{source!r} is not a path below the source folder")
+        with system.open_input_stream(f"{folder}/{source}", compression=None) as stream:
+            return write(path, iter(partial(stream.read, _COPY_BYTES), b""))
 
-    return _store(files.select("path", "source"), root, open_source)
+    copies = for_each_whole(files.select("path", "source"), copy, "file_bytes bigint")
+    return materialize(copies).rows

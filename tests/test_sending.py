@@ -1,8 +1,9 @@
-"""Composing mails and sending them. All names, addresses and passwords are made up."""
+"""Composing mails and sending them. All names and addresses are made up."""
 
 import email
 import email.policy
 import json
+import random
 from datetime import datetime, timezone
 from email.header import decode_header, make_header
 from unittest.mock import patch
@@ -11,10 +12,12 @@ import pytest
 
 from loadwright.feeds.mail import prepare_mails
 from loadwright.feeds.messages import compose, with_obstacle
+from loadwright.feeds.objects import with_stored_bytes
 from loadwright.feeds.presence import NO_DATA_NOTE
 from loadwright.retail.data import SCHEMAS
 from loadwright.runs.alerts import alert_cards, as_messages
-from loadwright.sending import SendReport, send_pending, to_folder, to_mail_server, to_webhook
+from loadwright.scratch import materialize
+from loadwright.sending import SendReport, send_pending, to_folder, to_webhook
 from tests.support import bag, tree
 
 REQUESTS = (
@@ -44,20 +47,32 @@ def mails(frame, objects):
     return make
 
 
+@pytest.fixture
+def deliver(spark, table, tmp_path):
+    """Sends mails to a folder, and gives what arrives there in the order of their ids."""
+
+    def run(mails, objects) -> list[str]:
+        drop = to_folder(spark, str(tmp_path / "pickup"), "eml")
+        assert not send_pending(compose(mails, objects, CLOCK), table("r"), drop, CLOCK).failed
+        return [payload.decode() for _, payload in sorted(tree(tmp_path / "pickup").items())]
+
+    return run
+
+
 def parts(message) -> list[tuple]:
     return [
         (part.get_content_type(), part.get_filename(), part.get_payload(decode=True).decode())
-        for part in message.get_payload()
+        for part in message.walk()
+        if not part.is_multipart()
     ]
 
 
-def test_a_mail_reader_gets_back_all_that_went_into_a_message(mails, objects, spread_out):
+def test_a_mail_reader_gets_back_all_that_went_into_a_message(mails, objects, deliver, spread_out):
     title = "Größe \U0001f600 " * 20 + "\r\nBcc: eve@example.invalid"
     recipients = [ANN, None, "Zoë, Desk <zoe@example.invalid>"]
     keys = [*FILES, "absent", "out/a.csv"]
     rich = dict(keys=keys, recipients=recipients, title=title, text="hi\n", html="<p>é</p>")
-    composed = compose(mails(rich, {}, dict(keys=["out/empty.csv"])), objects, CLOCK)
-    payloads = [payload for _, payload in sorted(composed.collect())]
+    payloads = deliver(mails(rich, {}, dict(keys=["out/empty.csv"])), objects)
     full, no_data, wordless = map(email.message_from_string, payloads)
 
     def header(name: str) -> str:
@@ -73,7 +88,9 @@ def test_a_mail_reader_gets_back_all_that_went_into_a_message(mails, objects, sp
     assert parts(full) == bodies + attached
     assert [text for *_, text in parts(no_data)] == [NO_DATA_NOTE] * 2
     assert parts(wordless) == [("text/plain", None, ""), attached[1]]
-    assert [m.get_content_subtype() for m in (no_data, wordless)] == ["alternative", "mixed"]
+    as_shown = email.message_from_string(payloads[0], policy=email.policy.strict)
+    assert as_shown.get_body().get_content() == "<p>é</p>"
+    assert len(list(as_shown.iter_attachments())) == len(attached)
 
     for payload in payloads:
         strict = email.message_from_string(payload, policy=email.policy.strict)
@@ -82,6 +99,17 @@ def test_a_mail_reader_gets_back_all_that_went_into_a_message(mails, objects, sp
         assert payload.isascii() and max(map(len, payload.split("\r\n"))) <= 90
 
 
+def test_a_mail_with_thirty_megabytes_of_files_is_delivered(frame, mails, objects, deliver):
+    large = random.Random(0).randbytes(30_000_000)
+    stored = frame(SCHEMAS["object_bytes"], ("out/unread.zip", "b", large), ("out/a.csv", "b", b""))
+    readable = with_stored_bytes(objects, materialize(stored).rows)
+    mail = with_obstacle(mails(dict(keys=["out/unread.zip", "out/a.csv"])), readable)
+    (payload,) = deliver(materialize(mail.where("obstacle IS NULL")).rows, readable)
+    _, *attached = email.message_from_string(payload).get_payload()
+    contents = [part.get_payload(decode=True) for part in attached]
+    assert contents == [large, FILES["out/a.csv"].encode()]
+
+
 def test_a_mail_is_held_for_its_first_obstacle(mails, objects):
     cases = [
         (dict(sender=None, recipients=None), "bad_sender"),
@@ -89,10 +117,9 @@ def test_a_mail_is_held_for_its_first_obstacle(mails, objects):
         (dict(recipients=[None]), "no_recipient"),
         (dict(recipients=[ANN, "ann"], keys=["out/unread.zip"]), "bad_recipient"),
         (dict(keys=["out/a.csv"] * 2 + ["out/unread.zip"]), "unreadable_attachment"),
-        (dict(keys=["out/a.csv"] * 2), "too_large"),
-        (dict(keys=["out/a.csv"]), None),
+        (dict(keys=["out/a.csv"] * 2), None),
     ]
-    checked = with_obstacle(mails(*[case for case, _ in cases]), objects, max_attached_bytes=1200)
+    checked = with_obstacle(mails(*[case for case, _ in cases]), objects)
     obstacles = sorted(checked.select("request_id", "obstacle").collect())
     assert [row.obstacle for row in obstacles] == [obstacle for _, obstacle in cases]
 
@@ -116,15 +143,7 @@ def test_a_card_is_posted_as_json(frame):
     schema = "run_id bigint, state string, dag_id string, dag_run_id string, task_id string"
     (message,) = as_messages(alert_cards(frame(schema, (7, "FAILED", "d", "r", "t")))).collect()
     with patch("urllib.request.urlopen") as urlopen:
-        to_webhook("https://example.invalid/hook")(message.message_id, message.payload.encode())
+        to_webhook("https://example.invalid/hook")(message.message_id, [message.payload.encode()])
     (request,) = urlopen.call_args.args
     assert (request.get_method(), request.full_url) == ("POST", "https://example.invalid/hook")
     assert json.loads(request.data)["sections"][0]["activityTitle"] == "DAG FAILED:"
-
-
-def test_the_password_only_goes_over_an_encrypted_connection():
-    with patch("smtplib.SMTP") as connect:
-        to_mail_server("example.invalid", "ann", "secret")(1, f"To: {ANN}\r\n\r\nhi".encode())
-    server = connect.return_value.__enter__.return_value
-    assert [name for name, *_ in server.method_calls] == ["starttls", "login", "send_message"]
-    assert server.send_message.call_args.args[0]["To"] == ANN
