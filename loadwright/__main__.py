@@ -21,9 +21,15 @@ from loadwright.sending import send_pending, to_folder, to_webhook
 from loadwright.session import command_line_session
 from loadwright.sources.manifest_files import read_manifest_files
 from loadwright.sources.tables import CatalogSource, DatabaseSource, FolderSource, Source
-from loadwright.targets.compaction import compact_by_day
+from loadwright.targets import compaction
+from loadwright.targets.layout import Layout
 from loadwright.targets.table import Table
-from loadwright.targets.warehouse import DatabaseWarehouse, FolderWarehouse, Warehouse
+from loadwright.targets.warehouse import (
+    CatalogWarehouse,
+    DatabaseWarehouse,
+    FolderWarehouse,
+    Warehouse,
+)
 
 log = logging.getLogger("loadwright")
 
@@ -43,8 +49,9 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if not args.warehouse.startswith("jdbc:"):
-        return FolderWarehouse(spark, args.warehouse)
-    return DatabaseWarehouse(_database(spark, args.warehouse, args.warehouse_options))
+        return (CatalogWarehouse if args.publish else FolderWarehouse)(spark, args.warehouse)
+    connection = _database(spark, args.warehouse, args.warehouse_options)
+    return DatabaseWarehouse(connection, truncate=args.truncate)
 
 
 def _preview(job: SyncJob, args: Namespace) -> int:
@@ -72,10 +79,13 @@ def _run(job: SyncJob, args: Namespace) -> int:
 
 def sync(spark: SparkSession, args: Namespace) -> int:
     """Bring every table of a job's manifest up to date; fail if a table does."""
-    manifests = read_manifest_files(spark, args.manifests).manifests
+    files = read_manifest_files(spark, args.manifests)
+    if names := files.set_aside(args.job_name):
+        log.error("the job's manifest is broken or stands twice: %s", ", ".join(names))
+        return 1
     source, warehouse = _source(spark, args), _warehouse(spark, args)
     run_log = RunLog(Table(spark, args.run_log))
-    job = SyncJob(manifests, source, warehouse, run_log, args.source_zone)
+    job = SyncJob(files.manifests, source, warehouse, run_log, args.source_zone)
     return _preview(job, args) if args.dry_run else _run(job, args)
 
 
@@ -104,8 +114,10 @@ def alert(spark: SparkSession, args: Namespace) -> int:
 
 
 def compact(spark: SparkSession, args: Namespace) -> int:
-    """Gather the files that loads have added to a table into one folder for each day."""
-    report = compact_by_day(Table(spark, args.table), args.by, "_day")
+    """Gather the files that loads have added to a table into one folder for each range."""
+    cuts = (item.partition("=") for item in args.by)
+    layout = Layout({name: int(width or 1) for name, _, width in cuts}) if args.by else None
+    report = compaction.compact(Table(spark, args.table), layout)
     print(f"{report.rows_loaded} rows rewritten")
     return 0
 
@@ -116,6 +128,8 @@ def _sync_arguments(parser: ArgumentParser) -> None:
     add("--manifests", required=True, help="folder of YAML or JSON manifest files")
     add("--source", help="folder of Parquet tables, or a JDBC URL; default: Spark's catalog")
     add("--warehouse", required=True, help="folder for the targets, or a JDBC URL")
+    add("--publish", action="store_true", help="show Parquet targets in Spark's catalog")
+    add("--truncate", action="store_true", help="empty database targets by TRUNCATE, not DELETE")
     add("--run-log", required=True, help="folder of the run log")
     add("--environment", default="PROD", help="replaces {{ENV}} in target databases")
     add("--full-load-flag", default="N", choices=["N", "Y"], help="Y loads every table in full")
@@ -167,7 +181,13 @@ def _parser() -> ArgumentParser:
 
     add = command(compact).add_argument
     add("table", help="folder of a target or of the run log")
-    add("--by", required=True, help="the date or time column that gives a row's day")
+    add(
+        "--by",
+        action="append",
+        default=[],
+        metavar="COLUMN[=WIDTH]",
+        help="lay the table out anew by ranges of this column, in days for times; may be repeated",
+    )
     return parser
 
 

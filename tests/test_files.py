@@ -6,7 +6,9 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadwright.feeds.exports import export_csv
 from loadwright.feeds.mail import fill_outbox, prepare_mails
 from loadwright.feeds.shares import deliver, pick_up
 from loadwright.feeds.staging import stage_feed_files
@@ -93,6 +95,23 @@ def test_manifests_are_read_as_yaml_or_json_and_bad_files_are_set_aside(spark, t
     )
 
 
+def test_a_lookback_may_be_text_and_no_manifest_may_stand_twice(spark, tmp_path):
+    lookbacks = "tables: [{lookback_days: '5'}, {lookback_days: 7}, {lookback_days: ''}]"
+    make_tree(tmp_path, {"a.yaml": lookbacks, "b.yaml": "tables: []", "b.yml": "tables: [{}]"})
+    read = read_manifest_files(spark, str(tmp_path))
+    found = entries(read.manifests).select("manifest_name", "lookback_days")
+    assert bag(found) == bag([("a", 5), ("a", 7), ("a", None)])
+    assert (read.set_aside("a-prod"), read.set_aside("b-prod")) == ([], ["b.yaml", "b.yml"])
+
+
+def test_an_export_replaces_its_files_and_leaves_no_others(frame, tmp_path):
+    make_tree(tmp_path, {"out/1.csv": "exported yesterday"})
+    rows = frame("k int, v string", (1, ' a,"b"\r\n'), (2, None))
+    for _ in range(2):
+        export_csv(rows, F.format_string("out/%s.csv", "k"), str(tmp_path))
+    assert tree(tmp_path) == {"out/1.csv": b'k,v\n1," a,""b""\r\n"\n', "out/2.csv": b"k,v\n2,\n"}
+
+
 def test_deliveries_are_exact_copies_and_can_be_repeated(spark, awkward_dir, tmp_path):
     data, root = Retail(spark, str(awkward_dir)), tmp_path / "out"
     make_tree(root, {"share/in/a.csv": "delivered yesterday"})

@@ -158,6 +158,22 @@ def test_only_a_scheduled_run_gets_an_alert_card(make_job):
     assert alert.card.sections[0].activitySubtitle == "nightly @ 2024-03-02"
 
 
+def test_the_run_log_does_not_scatter_over_ever_more_folders(table, monkeypatch):
+    monkeypatch.setattr("loadwright.runs.log.MAX_SCATTERED", 3)
+    run_log = RunLog(table("log"))
+    for hours in range(7):
+        run_log.record(Run("job", CLOCK + timedelta(hours=hours)))
+        assert len(run_log.table.version().parts) < 3
+    assert run_log.table.read().count() == run_log.table.count() == 7
+
+
+def test_the_command_line_names_a_broken_manifest(spark, tmp_path, caplog):
+    # Cut short on purpose.
+    (tmp_path / "shop.yaml").write_text('{"tables": [{')
+    folders = [f"--{name}={tmp_path}" for name in ("manifests", "warehouse", "run-log")]
+    assert main(["sync", "shop-prod", *folders]) == 1 and "shop.yaml" in caplog.text
+
+
 def test_the_command_line_reports_what_it_did_and_fails_with_it(make_job, tmp_path, capsys):
     (tmp_path / "manifests").mkdir()
     for name, entries in {"good": [KEYED], "bad": [entry("things", "t"), FULL]}.items():
