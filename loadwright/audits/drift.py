@@ -1,33 +1,80 @@
 """Whether a batch looks like the rows that were loaded before it."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from loadwright.audits.reconcile import both_sides
-from loadwright.functions.rows import column
+from loadwright.functions.rows import column, payload
 from loadwright.scratch import materialize
 
+QUANTILES = 20
+# Numbers within about half a percent of each other are counted together.
+_STEPS_PER_NAT = 200
+
+
+def _cell(field: StructField) -> Column:
+    """A value as text and, for a number or time, its `step` on a fixed scale and its `position`."""
+    value, step = column(field.name), F.lit(None)
+    position = step
+    if isinstance(field.dataType, NumericType):
+        position = value.cast("double")
+        magnitude = F.floor(F.log(F.abs(position)) * _STEPS_PER_NAT) + 1000.0 * _STEPS_PER_NAT
+        step = F.signum(position) * F.coalesce(magnitude, F.lit(0))
+    elif isinstance(field.dataType, (DateType, TimestampNTZType, TimestampType)):
+        time = value.cast("timestamp_ntz")
+        step = position = F.unix_date(time.cast("date")) * 24 + F.hour(time)
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        step.cast("double").alias("step"),
+        position.cast("double").alias("position"),
+        value.cast("string").alias("text"),
+    )
+
+
+def _binned(sides: DataFrame, fields: list[StructField]) -> DataFrame:
+    """The `batch` and `stored` rows of each column and `value`, which may be a range of values."""
+    in_batch, step, sample = F.col("in_source"), F.col("step"), F.struct("position", "text")
+    counts = materialize(
+        sides.select("in_source", F.inline(F.array(*map(_cell, fields))))
+        .groupBy("column_name", "step", F.when(step.isNull(), F.col("text")).alias("value"))
+        .agg(
+            F.count_if(in_batch).alias("batch"),
+            F.count_if(~in_batch).alias("stored"),
+            F.min(F.when(step.isNotNull(), sample)).alias("low"),
+            F.max(F.when(step.isNotNull(), sample)).alias("high"),
+        )
+    ).rows
+    # The scale bounds the steps of a column, however many rows it has.
+    own = Window.partitionBy("column_name")
+    through, total = F.sum("stored").over(own.orderBy("step")), F.sum("stored").over(own)
+    first = F.floor(F.try_divide((through - F.col("stored")) * QUANTILES, total))
+    last = F.ceil(F.try_divide(through * QUANTILES, total))
+    ends = F.array_distinct(F.array(F.min("low")["text"], F.max("high")["text"]))
+    ranges = (
+        counts.where(step.isNotNull())
+        .withColumn("bin", first + last)
+        .groupBy("column_name", "bin")
+        .agg(F.array_join(ends, " to "), F.sum("batch"), F.sum("stored"))
+    )
+    return counts.where(step.isNull()).drop("step", "low", "high").union(ranges.drop("bin"))
+
 
-def value_drift(batch: DataFrame, stored: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For each named column, how far the shares of its values in `batch` are from the stored ones.
+def value_drift(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """For every column, how far the shares of its values in `batch` are from the stored ones.
+
+    Numbers and times are compared by ranges between the QUANTILES of the stored rows, with one more
+    range below and above all of them. A batch of recent changes is always far off in its times.
 
     `distance` is the share of batch rows that would need another value for the two to agree, from
     0 to 1. `new_values` counts the values that only the batch has. `top_value` is the one whose
     share moved most, as text, with its `batch_share` and `stored_share`. Null is a value, and the
     shares of a side without rows are null.
     """
-    in_batch = F.col("in_source")
-    texts = [column(name).cast("string").alias(name) for name in names]
-    counts = materialize(
-        both_sides(batch, stored, names)
-        .unpivot("in_source", texts, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count_if(in_batch).alias("batch"), F.count_if(~in_batch).alias("stored")),
-        batch=F.sum("batch"),
-        stored=F.sum("stored"),
-    )
+    names = payload(batch)
+    sides = both_sides(batch, stored, names)
+    binned = _binned(sides, [sides.schema[name] for name in names])
+    counts = materialize(binned, batch=F.sum("batch"), stored=F.sum("stored"))
 
     def share(side: str) -> Column:
         n_rows = (counts.metrics[side] or 0) // len(names)

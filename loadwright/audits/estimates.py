@@ -1,19 +1,26 @@
 """Cheap estimates from mergeable sketches, whose size does not grow with the table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType
 
 from loadwright.audits.reconcile import both_sides
 from loadwright.frames import small_frame
 from loadwright.functions.rows import column, columns, is_complete
-from loadwright.functions.times import time_literal, whole_seconds_between
+from loadwright.functions.times import seconds_between, time_literal, whole_seconds_between
+from loadwright.scratch import materialize
+from loadwright.session import task_count
 
 # 2 ** 14 registers give distinct counts a standard error of about 0.8%.
 HLL_LOG_REGISTERS = 14
+HLL_MARGIN = 0.04
+# More sketches than this are spread over several scans, to bound a task's memory.
+SKETCHES_PER_SCAN = 200
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 5_000
 # A frequent value's count is off by at most 3.5 / TRACKED_VALUES of the rows.
@@ -101,31 +108,55 @@ def hot_values(rows: DataFrame, names: Sequence[str], share: float) -> DataFrame
     )
 
 
-def likely_keys(
-    rows: DataFrame, names: Sequence[str], max_columns: int = 3, min_share: float = 0.9
-) -> DataFrame:
-    """The smallest sets of the named columns that come close to identifying the rows.
+def _key_counts(hashes: DataFrame, sets: Sequence[tuple[int, ...]]) -> Iterator[tuple[int, int]]:
+    """For each set of hashed columns: the rows in which it is complete, and its distinct values."""
+    for start in range(0, len(sets), SKETCHES_PER_SCAN):
+        keys = [" ^ ".join(f"h{n}" for n in it) for it in sets[start : start + SKETCHES_PER_SCAN]]
+        counts = [
+            f"struct(count({key}), hll_sketch_estimate(hll_sketch_agg({key}, {HLL_LOG_REGISTERS})))"
+            for key in keys
+        ]
+        yield from hashes.selectExpr(*counts).collect()[0]
+
+
+def likely_keys(rows: DataFrame, min_share: float = 0.9) -> DataFrame:
+    """All smallest sets of columns that come close to identifying the rows.
 
     A set qualifies if it has at least `min_share` distinct complete values per row, and none of
     its subsets does. Dirty tables have no exact key, so `audits.keys.audit_key` should look into
-    the rest. All sets are estimated in one scan. The result has `primary_key`, as a manifest
-    spells it, `est_keys` and `table_rows`.
+    the rest. The result has `primary_key`, as a manifest spells it, `est_keys` and `table_rows`.
+
+    The table is read once, into a hash of each value. Sets then grow column by column until none is
+    left that could still qualify: one that holds a key or has too many nulls is not extended, and
+    one whose parts have too few values is extended without being measured.
     """
-    sets = [keys for size in range(1, max_columns + 1) for keys in combinations(names, size)]
-
-    def distinct(keys: Sequence[str]) -> Column:
-        value = F.when(is_complete(keys), F.xxhash64(*columns(keys)))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LOG_REGISTERS))
-
-    ((n_rows, estimates),) = rows.agg(F.count("*"), F.array(*map(distinct, sets))).collect()
-    good = {keys: n for keys, n in zip(sets, estimates) if n >= max(min_share * n_rows, 1)}
-    smallest = [
-        (",".join(keys), min(n, n_rows), n_rows)
-        for keys, n in good.items()
-        if not any(set(other) < set(keys) for other in good)
+    names = rows.columns
+    hashed = [
+        F.when(value.isNotNull(), F.xxhash64(F.lit(index), value)).alias(f"h{index}")
+        for index, value in enumerate(columns(names))
     ]
+    hashes = materialize(rows.select(*hashed).repartition(task_count(rows.sparkSession)))
+    needed = max(min_share * hashes.count, 1)
+
+    # `short` has an upper bound on the distinct values of each set that is still too small.
+    found, short, level = [], {}, [(index,) for index in range(len(names))]
+
+    def bound(keys: tuple[int, ...]) -> float:
+        splits = zip(combinations(keys, len(keys) - 1), reversed(keys))
+        return min((short[rest] * short[one,] for rest, one in splits if rest), default=math.inf)
+
+    while level:
+        short |= {keys: bound(keys) for keys in level if bound(keys) < needed}
+        doubtful = [keys for keys in level if keys not in short]
+        for keys, (complete, distinct) in zip(doubtful, _key_counts(hashes.rows, doubtful)):
+            if (estimate := min(distinct, complete)) >= needed:
+                found.append((",".join(names[index] for index in keys), estimate, hashes.count))
+            elif complete >= needed:
+                short[keys] = estimate * (1 + HLL_MARGIN)
+        longer = [(*keys, more) for keys in level for more in range(keys[-1] + 1, len(names))]
+        level = [keys for keys in longer if short.keys() >= set(combinations(keys, len(keys) - 1))]
     schema = "primary_key string, est_keys bigint, table_rows bigint"
-    return small_frame(rows.sparkSession, smallest, schema)
+    return small_frame(rows.sparkSession, found, schema)
 
 
 def balanced_cuts(rows: DataFrame, name: str, n_ranges: int) -> list:
@@ -133,16 +164,16 @@ def balanced_cuts(rows: DataFrame, name: str, n_ranges: int) -> list:
 
     Taken from a target, they suit `Database.read_ranges` and spare the source any counting.
     """
-    shares = [number / n_ranges for number in range(1, n_ranges + 1)]
-    quantiles = F.percentile_approx(column(name), shares, QUANTILE_ACCURACY)
-    summary = rows.agg(quantiles.alias("quantiles"), F.max(column(name)).alias("greatest"))
-    # The sketch holds doubles, which round a placeholder such as the last microsecond of 9999.
-    rounded = F.element_at("quantiles", -1)
-    cuts = F.transform(
-        F.slice("quantiles", 1, n_ranges - 1),
-        lambda cut: F.when(cut == rounded, F.col("greatest")).otherwise(cut),
-    )
-    return summary.select(cuts).collect()[0][0] or []
+    value = number = column(name)
+    if isinstance(rows.select(value).schema[0].dataType, (DateType, TimestampNTZType)):
+        number = seconds_between(time_literal(datetime(1970, 1, 1)), value.cast("timestamp_ntz"))
+    number = number.cast("double")
+    shares = F.lit([rank / n_ranges for rank in range(1, n_ranges)]).cast("array<double>")
+    cuts = rows.agg(F.percentile_approx(number, shares, QUANTILE_ACCURACY)).first()[0] or []
+    # The sketch holds doubles, which round values such as the last microsecond of 2999.
+    behind = rows.where(number.isin(cuts)).groupBy(number).agg(F.mode(value, deterministic=True))
+    values = dict(behind.collect())
+    return [values[cut] for cut in cuts]
 
 
 def range_sizes(rows: DataFrame, time_column: str, cuts: Sequence[datetime]) -> DataFrame:

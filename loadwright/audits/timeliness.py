@@ -13,7 +13,9 @@ from loadwright.functions.times import cut_to_second, time_literal, whole_second
 from loadwright.operators.increments import at_or_after, lookback_start
 from loadwright.operators.intervals import greatest_covering
 from loadwright.operators.joins import lookup
-from loadwright.operators.running import Ordered, max_before
+from loadwright.operators.running import Ordered, min_after
+from loadwright.plans.manifests import FULL_LOAD_ON
+from loadwright.runs.begin_times import begin_after, past_begin_times
 from loadwright.runs.states import succeeded
 from loadwright.scratch import materialize
 
@@ -105,39 +107,64 @@ def lookback_coverage(
     )
 
 
-def begin_time_losses(
-    rows: DataFrame, change_column: str, arrival_column: str, runs: DataFrame, job_name: str
-) -> DataFrame:
-    """For each begin time that a job has had, the rows that arrived under it and were never read.
+def _reads(target: DataFrame, runs: DataFrame) -> DataFrame:
+    """When each successful run read the source (`at`), its `begin_time`, and its `reach` back.
 
-    A row that reaches the source after a run has started, with a change time before that start,
-    is too old for every later increment. The result has `begin_time`, `rows_arrived`, `rows_missed`
-    and `overlap_seconds`: how much earlier the increment had to begin to miss none. All times are
-    cut to seconds, as begin times are, and rows are counted by second before they are ordered.
+    The run that is still to come is among them.
     """
-    at, changed, begin = F.col("at"), F.col("changed"), F.col("begin_time")
-    arrivals = (
-        rows.select(
-            cut_to_second(column(arrival_column)).alias("at"),
-            cut_to_second(column(change_column)).alias("changed"),
+    loads = lineage({"target": target}, runs).groupBy("run_id").agg(F.max(LOAD_TIMESTAMP))
+    begin = F.col("begin_time").try_cast("timestamp_ntz")
+    in_full = F.col("full_load_flag") == FULL_LOAD_ON
+    past = (
+        runs.where(succeeded())
+        .join(past_begin_times(runs).select("run_id", "begin_time"), "run_id")
+        .join(loads.toDF("run_id", "loaded_at"), "run_id", "left")
+        .where(begin.isNotNull())
+        .select(
+            F.coalesce("loaded_at", F.greatest("started_on", "completed_on")).alias("at"),
+            begin.alias("begin_time"),
+            F.when(in_full, time_literal(datetime.min)).otherwise(begin).alias("reach"),
         )
+    )
+    next_begin = begin_after(F.max(F.when(succeeded(), F.col("started_on"))))
+    return past.union(runs.agg(time_literal(datetime.max), next_begin, next_begin)).distinct()
+
+
+def begin_time_losses(copy: Copy, arrival_column: str, runs: DataFrame) -> DataFrame:
+    """For each begin time of one job's `runs`, the late rows that it has shut out for good.
+
+    A row belongs to the first successful run that read the source after the row had arrived. It is
+    missed if neither that run nor a later one could select it, whether by its begin time, a date
+    override or a full load. A run read at its load timestamp in the target, or by its end if it
+    left none.
+
+    The result has `begin_time`, `rows_arrived`, `rows_missed` and `overlap_seconds`: how much
+    earlier the increment had to begin to miss none. Rows without both times are not counted.
+    """
+    changed, begin, is_read = F.col("changed"), F.col("begin_time"), F.col("is_read")
+    arrivals = (
+        copy.source.select(column(arrival_column), cut_to_second(column(copy.change_column)))
+        .toDF("at", "changed")
         .dropna()
         .groupBy("at", "changed")
         .agg(F.count("*").alias("n"))
     )
-    successes = runs.where((F.col("job_name") == job_name) & succeeded())
-    begins = successes.select(cut_to_second(F.col("started_on")).alias("at")).distinct()
-    events = labelled("is_begin", {False: arrivals, True: begins})
-    timeline = Ordered.of_large_groups(
-        events.withColumn("job_name", F.lit(job_name)), ["job_name"], ["at", "is_begin", "changed"]
-    ).running(begin_time=max_before(F.when(F.col("is_begin"), at)))
+    reads = materialize(_reads(copy.target, runs)).rows
+    events = labelled("is_read", {False: arrivals, True: reads}).withColumn("job", F.lit(0))
+    order = ["at", "is_read", "changed", "begin_time", "reach"]
+    timeline = Ordered.of_large_groups(events, ["job"], order).running(
+        next_read=min_after(F.when(is_read, F.struct("at", "begin_time"))),
+        later_reach=min_after(F.col("reach")),
+    )
+    is_missed, n = changed < F.col("later_reach"), F.coalesce("n", F.lit(0))
+    shortfall = F.when(is_missed, whole_seconds_between(changed, begin)).otherwise(0)
     return (
-        timeline.rows.where(~F.col("is_begin") & begin.isNotNull())
+        timeline.rows.withColumn("begin_time", F.coalesce(begin, "next_read.begin_time"))
         .groupBy("begin_time")
         .agg(
-            F.sum("n").alias("rows_arrived"),
-            F.sum(F.when(changed < begin, F.col("n")).otherwise(0)).alias("rows_missed"),
-            F.max(whole_seconds_between(F.least(changed, begin), begin)).alias("overlap_seconds"),
+            F.sum(n).alias("rows_arrived"),
+            F.sum(F.when(is_missed, n).otherwise(0)).alias("rows_missed"),
+            F.max(shortfall).alias("overlap_seconds"),
         )
     )
 

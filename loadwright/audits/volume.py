@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.rows import column
+from loadwright.scratch import materialize
 
-HISTORY_DAYS = 56
 RECENT_DAYS = 28
 
 
@@ -20,31 +20,27 @@ def forecast_volume(
 ) -> DataFrame:
     """Predict the daily row count of each value of `by`, for `days` days from `first_day` on.
 
-    Only earlier rows are learnt from. A day is predicted as the typical volume of its weekday over
-    the last eight weeks, scaled by how the last four weeks compare with those eight. The typical
-    volume leaves out the weekday's highest and lowest day, so one promotion or outage does not
-    move it. The result has `by`, `load_date`, `actual_rows` and `predicted_rows`.
+    All earlier rows are learnt from, and no others. A day is predicted as the typical volume of its
+    weekday, scaled by how the last four weeks compare with the whole history. The typical volume
+    leaves out the weekday's highest and lowest day, so one promotion or outage does not move it.
+    The result has `by`, `load_date`, `actual_rows` and `predicted_rows`.
     """
-    oldest = first_day - timedelta(days=HISTORY_DAYS)
     last_day = first_day + timedelta(days=days - 1)
-    # Older days only tell that a group exists, so they share one day before the history.
-    day = F.greatest(column(arrival_column).cast("date"), _day(oldest - timedelta(days=1)))
-    daily = (
+    day = column(arrival_column).cast("date")
+    daily = materialize(
         rows.dropna(subset=[by, arrival_column])
         .where(day <= _day(last_day))
         .groupBy(column(by), day.alias("load_date"))
-        .agg(F.count("*").alias("n"))
-    )
-    # A group has one entry per day of the history and the forecast at most.
-    per_group = daily.groupBy(column(by)).agg(
-        F.min("load_date").alias("first_seen"),
-        F.map_from_entries(F.collect_list(F.struct("load_date", "n"))).alias("volumes"),
-    )
-    calendar = F.sequence(F.greatest("first_seen", _day(oldest)), _day(last_day))
+        .agg(F.count("*").alias("actual_rows"))
+    ).rows
+    # From here on a group has one row for each day, however many rows it had.
     series = (
-        per_group.where(F.col("first_seen") < _day(first_day))
-        .withColumn("load_date", F.explode(calendar))
-        .withColumn("actual_rows", F.coalesce(F.try_element_at("volumes", "load_date"), F.lit(0)))
+        daily.groupBy(column(by))
+        .agg(F.min("load_date").alias("first_seen"))
+        .where(F.col("first_seen") < _day(first_day))
+        .withColumn("load_date", F.explode(F.sequence("first_seen", _day(last_day))))
+        .join(daily, [by, "load_date"], "left")
+        .fillna(0, ["actual_rows"])
     )
 
     load_date = F.col("load_date")

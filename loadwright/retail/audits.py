@@ -79,16 +79,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest sets of id and time columns that nearly identify a till line."""
-    names = (*TILL_KEY, "product_id", "business_date", "sold_at")
-    return estimates.likely_keys(_till_lines(spark, data_dir), names)
+    """The smallest sets of columns that nearly identify a till line."""
+    return estimates.likely_keys(_till_lines(spark, data_dir))
 
 
 def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the next batch of till lines is from the loaded ones, column by column."""
     source, target = _till_sides(spark, data_dir)
-    names = ("store_id", "market", "line_status", "line_no", "quantity")
-    return value_drift(changed_since(source, "modified_at", TILL_START), target, names)
+    return value_drift(changed_since(source, "modified_at", TILL_START), target)
 
 
 def receipt_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +104,9 @@ def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def begin_time_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late stock moves that each begin time of the daily job has shut out."""
     data = Retail(spark, data_dir)
-    moves, runs = data["stock_moves"], data["job_runs"]
-    return timeliness.begin_time_losses(moves, "moved_at", "posted_at", runs, CORE_JOB)
+    moves = timeliness.Copy(data["stock_moves"], data["stg_stock_moves"], "moved_at")
+    runs = data["job_runs"].where(F.col("job_name") == CORE_JOB)
+    return timeliness.begin_time_losses(moves, "posted_at", runs)
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

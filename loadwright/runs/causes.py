@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.text import or_empty
+from loadwright.functions.text import matches_wholly, or_empty
 from loadwright.operators.joins import lookup
 from loadwright.runs.states import failed
 from loadwright.scratch import materialize
@@ -11,49 +11,70 @@ from loadwright.scratch import materialize
 WILDCARD = "<*>"
 NO_MESSAGE = "(no message)"
 
+# Stack frames say where and not why: those of the JVM, of Python with the source that they quote,
+# and of the form "in <function>".
+_FRAME = (
+    r"(?m)\R[ \t]+(?:at \S+(?: ?\(.*\).*)?|\.\.\. \d+ (?:more|common frames omitted)"
+    r'|File ".*", line \d+.*(?:\R {4}.*){0,2}|in \S+(?: line \d+)?)$'
+)
+# What names a cause, and is never masked: the classes of exceptions, and error codes.
+_SIGNAL = (
+    r"[\w.$]*(?:Exception|Error)\b\S*|[A-Z]{2,5}-\d{4,}:?"
+    r"|(?i:HTTP|status|code|errno|error|SQLSTATE):? [0-9][0-9A-Z]{0,4}\b"
+)
 # What always varies between failures with one cause: quoted values, and words with a digit or
 # with the inner punctuation of hosts, paths and identifiers.
 _QUOTED = r"""(?<!\w)('[^']*'|"[^"]*")(?!\w)"""
-_NAME_OR_NUMBER = r"(?<!\S)(?=\S*?(?:\d|\w[._/\\@]\w))\S+"
-# Indented lines are those of a stack trace, which say where and not why.
-_TRACE = r"\R[ \t].*"
+_NAME_OR_NUMBER = r"\d|\w[._/\\@]\w"
+# An indented line or a nested cause is a statement of its own.
+_CLAUSE_END = r"\R[ \t]+|\s(?=Caused by:)|(?<=Caused by:) +"
 
 
-def _headline(message: Column) -> Column:
-    """A message without its trace and with the obvious variables masked."""
-    text = F.regexp_replace(F.btrim(or_empty(message), F.lit(" \t\r\n")), _TRACE, "")
-    for variable in (_QUOTED, _NAME_OR_NUMBER):
-        text = F.regexp_replace(text, variable, WILDCARD)
-    return F.regexp_replace(text, r"\s+", " ")
+def _clauses(message: Column) -> Column:
+    """The words of each clause of a message, with the obvious variables masked."""
 
+    def masked(word: Column) -> Column:
+        varies = word.rlike(_NAME_OR_NUMBER) & ~matches_wholly(word, _SIGNAL)
+        return F.when(varies, WILDCARD).otherwise(word)
 
-def _causes(headlines: DataFrame) -> DataFrame:
-    """The `cause` of each distinct headline, by its `digest`: its words, the variable ones masked.
+    def words(clause: Column) -> Column:
+        return F.transform(F.regexp_extract_all(clause, F.lit(rf"{_SIGNAL}|\S+"), 0), masked)
 
-    Among the headlines that open with the same word, the fixed words of a cause all occur about
+    text = F.regexp_replace(F.regexp_replace(or_empty(message), _FRAME, ""), _QUOTED, WILDCARD)
+    return F.filter(F.transform(F.split(text, _CLAUSE_END), words), lambda it: F.size(it) > 0)
+
+
+def _causes(outlines: DataFrame) -> DataFrame:
+    """The `cause` of each distinct list of `clauses`, by `digest`: its words, some more masked.
+
+    Among the clauses that open with the same word, the fixed words of a cause all occur about
     equally often, and the names filled into it far less often. So a word is variable if it is in at
-    most half as many headlines as the median word of its own headline.
+    most half as many messages as the median word of its own clause.
     """
-    words = headlines.select(
+    words = outlines.select("digest", F.posexplode("clauses").alias("clause_no", "clause")).select(
         "digest",
-        F.substring_index("headline", " ", 1).alias("opening"),
-        F.posexplode(F.split("headline", " ")).alias("position", "word"),
+        "clause_no",
+        F.col("clause")[0].alias("opening"),
+        F.posexplode("clause").alias("position", "word"),
     )
     support = words.groupBy("opening", "word").agg(F.count_distinct("digest").alias("support"))
     spelled = (
         lookup(words, support, ["opening", "word"], "inner")
-        .groupBy("digest")
+        .groupBy("digest", "clause_no")
         .agg(F.array_sort(F.collect_list(F.struct("position", "word", "support"))).alias("words"))
     )
     plain = F.filter("words", lambda word: word.word != WILDCARD)
     supports = F.array_sort(plain.support)
     median = F.get(supports, ((F.size(supports) - 1) / 2).cast("int"))
-    masked = F.transform(
-        "words",
-        lambda word: F.when(word.support * 2 > F.col("median"), word.word).otherwise(WILDCARD),
-    )
-    cause = F.regexp_replace(F.array_join(masked, " "), r"<\*>( <\*>)+", WILDCARD)
-    return spelled.withColumn("median", median).select("digest", cause.alias("cause"))
+
+    def masked(word: Column) -> Column:
+        stays = (word.support * 2 > F.col("median")) | matches_wholly(word.word, _SIGNAL)
+        return F.when(stays, word.word).otherwise(WILDCARD)
+
+    clause = F.struct("clause_no", F.array_join(F.transform("words", masked), " ").alias("text"))
+    whole = F.array_join(F.array_sort(F.collect_list(clause))["text"], " ")
+    cause = F.regexp_replace(whole, r"<\*>( <\*>)+", WILDCARD)
+    return spelled.withColumn("median", median).groupBy("digest").agg(cause.alias("cause"))
 
 
 def failure_groups(runs: DataFrame) -> DataFrame:
@@ -62,20 +83,21 @@ def failure_groups(runs: DataFrame) -> DataFrame:
     The result has `cause`, a message pattern; `n_runs` and `n_jobs`; `first_seen` and `last_seen`;
     and the latest run's id and whole message as an example. Every failed run is in one group.
     """
-    per_headline = materialize(
+    outlined = materialize(
         runs.where(failed())
-        .groupBy(_headline(F.col("error_message")).alias("headline"), "job_name")
+        .withColumn("clauses", _clauses(F.col("error_message")))
+        .groupBy("clauses", "job_name")
         .agg(
             F.count("*").alias("n_runs"),
             F.min("started_on").alias("first_seen"),
             F.max(F.struct("started_on", "run_id", "error_message")).alias("latest"),
         )
-        .withColumn("digest", F.sha2("headline", 256))
+        .withColumn("digest", F.sha2(F.to_json("clauses"), 256))
     ).rows
-    causes = _causes(per_headline.select("digest", "headline").distinct())
-    cause = F.when(F.col("headline") == "", NO_MESSAGE).otherwise(F.col("cause")).alias("cause")
+    causes = _causes(outlined.select("digest", "clauses").distinct())
+    cause = F.coalesce("cause", F.lit(NO_MESSAGE)).alias("cause")
     return (
-        lookup(per_headline, causes, ["digest"], "inner")
+        lookup(outlined, causes, ["digest"])
         .groupBy(cause)
         .agg(
             F.sum("n_runs").alias("n_runs"),

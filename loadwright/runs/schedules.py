@@ -5,18 +5,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import time_literal, whole_seconds_between
+from loadwright.functions.times import midnight, time_literal, whole_seconds_between
 from loadwright.operators.running import Ordered, sum_before
 from loadwright.runs.states import last_run
 
 
-def silent_jobs(
-    runs: DataFrame, clock: datetime, missed_runs: int = 3, min_runs: int = 5
-) -> DataFrame:
+def silent_jobs(runs: DataFrame, clock: datetime, missed_runs: int = 3) -> DataFrame:
     """The jobs that have not started for longer than `missed_runs` of their usual gaps.
 
     A job that is no longer started never fails, so no alert card tells of it. The usual gap is the
-    mean time between a job's starts, retries aside, and is only known after `min_runs` of them.
+    mean time between a job's `n_starts` starts, retries aside. Such jobs have the `status`
+    'overdue'. Jobs that have no gap yet are listed too, as 'rhythm_unknown'.
     """
     now, started = time_literal(clock), F.col("started_on")
     planned = F.when(F.coalesce("attempt", F.lit(0)) == 0, started)
@@ -29,18 +28,22 @@ def silent_jobs(
             last_run().alias("last"),
         )
     )
-    rhythms = per_job.where(F.col("n_starts") >= min_runs).select(
+    gap = F.when(F.col("n_starts") > 1, F.floor(F.try_divide("span", F.col("n_starts") - 1)))
+    silence = whole_seconds_between(F.col("last.started_on"), now)
+    status = F.when(gap.isNull(), "rhythm_unknown").when(silence > gap * missed_runs, "overdue")
+    return per_job.where(status.isNotNull()).select(
         "job_name",
+        status.alias("status"),
+        "n_starts",
         F.col("last.started_on").alias("last_started_on"),
         F.col("last.state").alias("last_state"),
-        F.floor(F.try_divide("span", F.col("n_starts") - 1)).alias("usual_gap_seconds"),
-        whole_seconds_between(F.col("last.started_on"), now).alias("silent_seconds"),
+        gap.alias("usual_gap_seconds"),
+        silence.alias("silent_seconds"),
     )
-    return rhythms.where(F.col("silent_seconds") > F.col("usual_gap_seconds") * missed_runs)
 
 
 def daily_worker_peaks(runs: DataFrame, clock: datetime) -> DataFrame:
-    """For each environment and day: the most workers that were in use just after a run started.
+    """For each environment and each day on which it held workers: the most that it held at once.
 
     A run holds its workers from its start up to but excluding its end, which is `clock` while it
     runs. The result has `environment`, `day`, `n_starts`, `peak_workers` and `peak_at`, the first
@@ -52,9 +55,19 @@ def daily_worker_peaks(runs: DataFrame, clock: datetime) -> DataFrame:
     def event(at: Column, change: Column) -> Column:
         return F.struct(at.alias("at"), change.alias("change"))
 
+    holding = runs.where((end > start) & (workers > 0))
+    # A day's peak may be what runs carry into it, so each midnight is a moment too.
+    midnights = (
+        holding.select("environment", start.cast("date"), end.cast("date"))
+        .toDF("environment", "first", "last")
+        .distinct()
+        .select("environment", F.explode(F.sequence("first", "last")).alias("day"))
+        .select("environment", midnight(F.col("day")), F.lit(0))
+    )
+    changes = F.inline(F.array(event(start, workers), event(end, -workers)))
     moments = (
-        runs.where((end > start) & (workers > 0))
-        .select("environment", F.inline(F.array(event(start, workers), event(end, -workers))))
+        holding.select("environment", changes)
+        .union(midnights)
         .groupBy("environment", "at")
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("n_starts"))
     )
@@ -63,7 +76,7 @@ def daily_worker_peaks(runs: DataFrame, clock: datetime) -> DataFrame:
     )
     peak = F.min(F.struct((-F.col("before") - F.col("net")).alias("negated"), "at"))
     return (
-        timeline.rows.where(F.col("n_starts") > 0)
+        timeline.rows.where(F.col("before") + F.col("net") > 0)
         .groupBy("environment", F.col("at").cast("date").alias("day"))
         .agg(
             F.sum("n_starts").alias("n_starts"),

@@ -33,3 +33,24 @@ def test_messages_with_one_cause_form_one_group(frame, spread_out):
     (slow,) = [group for group in groups if "minutes" in group.cause]
     assert (slow.n_jobs, slow.first_seen, slow.last_seen) == (2, runs[26][3], runs[65][3])
     assert (slow.example_run_id, slow.example_message) == (65, "no result within 39 minutes")
+
+
+def test_nested_causes_exceptions_and_codes_keep_failures_apart(frame):
+    frames = "\n\tat app.Loader.run(Loader.java:{})\n\t... 12 more"
+    traceback = 'Traceback:\n  File "load.py", line {}, in run\n    rows = read(n{})\n'
+    messages = {
+        "Job aborted Caused by: disk full": [
+            "Job aborted\n  Caused by: disk full",
+            f"Job aborted{frames.format(7)}\nCaused by: disk full{frames.format(9)}",
+        ],
+        "Job aborted Caused by: password expired": ["Job aborted\n  Caused by: password expired"],
+        "java.lang.OutOfMemoryError": ["java.lang.OutOfMemoryError"],
+        "java.net.SocketTimeoutException": ["java.net.SocketTimeoutException"],
+        "call to <*> gave HTTP 403": [f"call to host{n} gave HTTP 403" for n in range(3)],
+        "call to <*> gave HTTP 503": ["call to host9 gave HTTP 503"],
+        "Traceback: KeyError: <*>": [f"{traceback.format(n, n)}KeyError: 'k{n}'" for n in (1, 2)],
+    }
+    texts = [text for group in messages.values() for text in group]
+    runs = frame(RUNS, *[(n, "job", "FAILED", START, text) for n, text in enumerate(texts)])
+    found = dict(failure_groups(runs).select("cause", "n_runs").collect())
+    assert found == {cause: len(group) for cause, group in messages.items()}

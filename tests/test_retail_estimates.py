@@ -105,7 +105,7 @@ def test_suggested_keys_are_nearly_unique_and_have_no_spare_column(spark, sample
         return connection.sql(f"SELECT count(*) FROM ({keys})").fetchall()[0][0]
 
     rows = audits.key_suggestions(spark, str(sample)).collect()
-    assert "store_id,receipt_no,line_no" in {row.primary_key for row in rows}
+    assert {"store_id,receipt_no,line_no", "line_no,received_at"} <= {key for key, *_ in rows}
     for key, estimate, n_rows in rows:
         names = key.split(",")
         assert estimate == pytest.approx(n_keys(names), rel=0.03) and estimate >= 0.9 * n_rows
@@ -133,6 +133,12 @@ def test_a_common_end_of_time_is_a_cut_like_any_other(frame):
     assert balanced_cuts(frame("at timestamp_ntz", (None,)), "at", 4) == []
 
 
+def test_cuts_are_real_values_where_a_double_would_round_them(frame):
+    placeholder = datetime(2999, 12, 31, 23, 59, 59, 999999)
+    rows = frame("at timestamp_ntz", *[(placeholder,)] * 9, (datetime(3500, 1, 1),))
+    assert balanced_cuts(rows, "at", 3) == [placeholder] * 2
+
+
 def test_sampled_reconciliation_is_close(spark, folder):
     connection = duck(folder)
     connection.sql(f"CREATE TABLE disagreeing AS {sql.statements()['reconcile_rows']}")
