@@ -1,22 +1,28 @@
 """Working folders that every executor can reach and that outlive the loss of any of them."""
 
+import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadwright.frames import Stored, store
 
 
+@cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="loadwright-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """Only a session that runs in one process may leave the folder to the library."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadwright-"))
-    return context.getCheckpointDir()
+    return _own_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
