@@ -12,8 +12,9 @@ from loadwright.scratch import materialize
 def classify(
     docs: DataFrame,
     trusted: DataFrame,
-    quantiles: tuple[float, float] = (0.25, 0.75),
-    reach: float = 3.0,
+    quantile: float = 0.75,
+    tolerance: float = 8.0,
+    floor_quantile: float = 0.5,
     vocabulary_size: int = 30_000,
 ) -> DataFrame:
     """For each document: `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold` and `kept`.
@@ -22,10 +23,13 @@ def classify(
     by the model that cannot have seen it. So `trusted` may be a part of `docs` without being
     favoured, and equal texts get equal scores.
 
-    Each language has its own threshold, from the `quantiles` (low, high) of the perplexities of all
-    its documents: high * (high / low) ** reach. A document at or under it is kept. With a `reach`
-    of 0 that is a fixed share of each language. The default is Tukey's outer fence, which keeps a
-    clean corpus whole and holds as long as less than a quarter of a language is junk.
+    Each language has its own threshold: `tolerance` times the `quantile` of the perplexities of all
+    its texts, with exact copies counted once. A document at or under it is kept. The defaults keep
+    a clean corpus whole, and reject junk as long as it is less than a quarter of its language. A
+    tolerance of 1 keeps a fixed share instead.
+
+    A flood of near copies of trusted text scores very low, and could pull a small language's
+    quantile under all its other texts. So none counts as less than the corpus's `floor_quantile`.
 
     A null `lang` is a language of its own. A text that is null or blank is rejected and counts for
     no threshold. Rows without an id are left out, and rows that share one are scored together
@@ -38,19 +42,19 @@ def classify(
     )
     scores = materialize(kneser_ney.perplexities(docs, models, 1 - half).join(languages, "doc_id"))
 
-    # In steps of a thousandth of a nat, a language has a bounded number of distinct values. Its
-    # quantiles then come from a small histogram, however many documents it has.
-    level = F.ceil(F.log("perplexity") * 1000)
-    has_text = F.col("n_tokens") > 0
-    low, high = (F.percentile(level, quantile) for quantile in quantiles)
-    fences = scores.rows.where(has_text).groupBy("lang")
-    limits = materialize(fences.agg((high + reach * (high - low)).alias("limit"))).rows
-    threshold = F.exp(F.col("limit") / 1000)
+    # In steps of a thousandth of a nat, perplexities take a bounded number of values. Quantiles
+    # then come from small histograms, however many documents a language has.
+    level, has_text = F.ceil(F.log("perplexity") * 1000), F.col("n_tokens") > 0
+    distinct = scores.rows.where(has_text).drop("doc_id").distinct()
+    floor = distinct.agg(F.percentile(level, floor_quantile)).scalar()
+    typical = distinct.groupBy("lang").agg(F.percentile(level, quantile).alias("level"))
+    threshold = tolerance * F.exp(F.greatest("level", floor) / 1000)
+    limits = materialize(typical.select("lang", threshold.alias("threshold"))).rows
     return lookup(scores.rows, limits, ["lang"]).select(
         "doc_id",
         "lang",
         "n_tokens",
         "perplexity",
-        threshold.alias("threshold"),
-        (has_text & (F.col("perplexity") <= threshold)).alias("kept"),
+        "threshold",
+        (has_text & (F.col("perplexity") <= F.col("threshold"))).alias("kept"),
     )

@@ -94,7 +94,7 @@ def test_each_language_is_cut_at_its_own_quantile(frame, documents):
     mirrored = [(n, prose(n)[::-1], None) for n in range(2000, 2100)]
     docs = frame("doc_id long, text string, lang string", *plain, *mirrored)
     trusted = documents(*map(prose, range(200)))
-    rows = classify(docs, trusted, quantiles=(0.5, 0.8), reach=0).collect()
+    rows = classify(docs, trusted, quantile=0.8, tolerance=1, floor_quantile=0).collect()
     for lang in ("plain", None):
         own = [row for row in rows if row.lang == lang]
         cut = np.quantile([row.perplexity for row in own], 0.8)
@@ -115,6 +115,20 @@ def test_junk_goes_and_trusted_texts_get_no_favour(frame, documents, spread_out)
     assert seen == pytest.approx(unseen, rel=0.15)
 
 
+def test_floods_of_copies_move_no_threshold_over_other_documents(frame, documents):
+    near_copies = [f"{prose(1, 200)} {prose(seed, 3)}" for seed in range(150)]
+    groups = {
+        ("small", True): [*near_copies, *map(prose, range(500, 520))],
+        ("large", True): list(map(prose, range(600, 900))),
+        ("large", False): ["$$ %% " * 30] * 300,
+    }
+    rows = [(text, *key) for key, texts in groups.items() for text in texts]
+    schema = "doc_id long, text string, lang string, is_clean boolean"
+    docs = frame(schema, *[(n, *row) for n, row in enumerate(rows)])
+    found = by_id(classify(docs, documents(*near_copies, *map(prose, range(200)))))
+    assert [found[n].kept for n in range(len(rows))] == [is_clean for *_, is_clean in rows]
+
+
 def test_without_trusted_text_nothing_is_rejected(frame, documents):
     docs = frame("doc_id long, text string, lang string", (1, "a b c", "x"), (2, "d!", "x"))
     assert [row.kept for row in classify(docs, documents()).collect()] == [True, True]
