@@ -8,6 +8,7 @@ there is no path to trace back. Nothing is shuffled.
 import heapq
 import math
 import re
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from operator import itemgetter
 from pathlib import Path
@@ -40,6 +41,7 @@ class Unigram:
         self._normalise, self._byte_fallback = normalise, byte_fallback
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._characters = {piece for piece in scores if len(piece) == 1}
+        self._longest = max(map(len, scores))
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
@@ -83,16 +85,17 @@ class Unigram:
         return heapq.merge(matches, unknown, key=itemgetter(0))
 
     def count(self, word: str) -> int:
-        best = [0.0] + [-math.inf] * len(word)
-        counts, after_unknown = [0] * len(best), [False] * len(best)
+        # For the last few positions: the best score, its tokens, and whether it ends unknown.
+        paths, reached = deque([(0.0, 0, False)], maxlen=self._longest + 1), -1
         for last, (length, score, tokens) in self._steps(word):
-            end = last + 1
-            start = end - length
-            if (total := best[start] + score) > best[end]:
-                best[end] = total
-                counts[end] = counts[start] + (tokens or not after_unknown[start])
-                after_unknown[end] = not tokens
-        return counts[-1]
+            if last > reached:
+                reached, best = last, -math.inf
+                paths.append(None)
+            before, count, after_unknown = paths[-1 - length]
+            if before + score > best:
+                best = before + score
+                paths[-1] = best, count + (tokens or not after_unknown), not tokens
+        return paths[-1][1]
 
 
 def count_tokens(docs: DataFrame, vocabulary: Unigram) -> DataFrame:
