@@ -220,4 +220,4 @@ def redacted(
         masked = (item and _masked(item, spans_in(item, recognizers, min_score)) for item in plain)
         return pa.array(masked, pa.string())
 
-    return mask(text.cast("string"))
+    return mask(F.make_valid_utf8(text.cast("string")))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,8 +53,12 @@ def map_batches(
 def map_texts(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Give `task` each partition's rows in blocks of a few megabytes of whole `text` values."""
-    return map_batches(rows, lambda batches: task(_blocks(batches)), schema)
+    """Give `task` each partition's rows in blocks of a few megabytes of whole `text` values.
+
+    Bytes that are not UTF-8 arrive as the replacement character.
+    """
+    valid = rows.withColumn("text", F.make_valid_utf8("text"))
+    return map_batches(valid, lambda batches: task(_blocks(batches)), schema)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -105,3 +105,10 @@ def test_masking_leaves_all_else_as_it_is(documents):
     dirty = f"\U0001f600 ann@example.invalid, x@192.0.2.1 and {CARD}."
     masked = documents(dirty, *ODD_TEXTS).select(pii.redacted(F.col("text")))
     assert bag(masked) == bag(zip(["\U0001f600 <EMAIL>, <EMAIL> and <CARD>.", *ODD_TEXTS]))
+
+
+def test_bytes_that_are_not_text_stop_nothing(frame):
+    # Corrupted on purpose.
+    broken = frame("doc_id long, text binary", (1, b"\xff ann@example.invalid"))
+    assert pii.find_personal_data(broken).first().spans == [("email", 2, 21, 0.9)]
+    assert broken.select(pii.redacted(F.col("text"))).first()[0] == "\ufffd <EMAIL>"
