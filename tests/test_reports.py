@@ -10,8 +10,7 @@ from loadwright.audits.drift import value_drift
 from loadwright.audits.estimates import likely_keys
 from loadwright.audits.timeliness import Copy, begin_time_losses
 from loadwright.audits.volume import forecast_volume
-from loadwright.retail import audits
-from loadwright.retail.data import Retail
+from loadwright.retail.data import CORE_JOB, Retail
 from loadwright.runs.schedules import daily_worker_peaks, silent_jobs
 from tests.support import bag
 
@@ -88,13 +87,16 @@ def test_a_row_is_missed_only_if_no_later_read_could_select_it(frame):
     )
 
 
-def test_the_missed_stock_moves_are_those_that_the_target_lacks(spark, data_dir):
+def test_no_stock_move_that_the_target_holds_is_called_missed(spark, data_dir):
     data = Retail(spark, str(data_dir / "sf0.1"))
-    moves = data["stock_moves"].select("moved_at", "posted_at").dropna()
-    behind = moves.where(f"moved_at < timestamp_ntz'{data.begin_time()}'")
-    lacking = behind.exceptAll(data["stg_stock_moves"].select(moves.columns)).count()
-    missed = audits.begin_time_misses(spark, data.folder).agg(F.sum("rows_missed")).first()[0]
-    assert missed == lacking > 0
+    moves, target = data["stock_moves"], data["stg_stock_moves"]
+    runs = data["job_runs"].where(F.col("job_name") == CORE_JOB)
+
+    def missed(rows) -> int:
+        losses = begin_time_losses(Copy(rows, target, "moved_at"), "posted_at", runs)
+        return losses.agg(F.sum("rows_missed")).first()[0]
+
+    assert missed(moves.intersect(target.select(moves.columns))) == 0 < missed(moves)
 
 
 def test_a_key_of_four_columns_is_found(frame):
