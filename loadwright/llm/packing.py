@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from loadwright.functions.rows import columns
 from loadwright.llm.documents import texts
 from loadwright.llm.tasks import map_texts
 from loadwright.llm.token_ids import ID_BYTES, as_bytes
 from loadwright.llm.words import WordMemo
 from loadwright.scratch import materialize
 
-TOKENS_PER_SHARD = 2_000_000
-_MIN_SHARDS = 256
+SHARD_TOKENS = 100_000
+# What a row weighs besides its ids.
+_ROW_TOKENS = 256
 _STRINGS_PER_CALL = 256
 
 
@@ -63,9 +65,19 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
     return map_texts(texts(docs), run, "doc_id long, ids binary")
 
 
-def _pieces(tokens: DataFrame, max_length: int) -> DataFrame:
-    """A row with `start` and `length` for each piece of each document, longest pieces first."""
-    total = F.col("doc_tokens")
+def cut(tokens: DataFrame, max_length: int = 2048) -> DataFrame:
+    """Cut the binary `ids` of each `doc_id` into pieces of at most `max_length`, longest first.
+
+    Returns `doc_id`, `start`, `length`, `ids` and `doc_tokens` for each piece. `tokens` is computed
+    once, however often the result is read. Repeated rows and rows without `doc_id` are cut like any
+    other. Null or empty `ids` give no piece.
+    """
+    if max_length < 1 or max_length & (max_length - 1):
+        raise ValueError(f"max_length must be a power of two, not {max_length}")
+    measured = (F.octet_length("ids") / ID_BYTES).cast("long").alias("doc_tokens")
+    stored = materialize(tokens.select("doc_id", "ids", measured)).rows
+
+    total, start, length = F.col("doc_tokens"), F.col("start"), F.col("size").cast("long")
     n_full = F.shiftright(total, max_length.bit_length() - 1)
     full = F.transform(
         F.when(n_full > 0, F.sequence(F.lit(0), n_full - 1)).otherwise(F.array()),
@@ -76,47 +88,37 @@ def _pieces(tokens: DataFrame, max_length: int) -> DataFrame:
         F.filter(F.lit(sizes).cast("array<int>"), lambda size: total.bitwiseAND(size) != 0),
         lambda size: F.struct((total - total % (2 * size)).alias("start"), size.alias("size")),
     )
-    cut = tokens.select("*", F.inline(F.concat(full, rest)))
-    return cut.withColumn("length", F.col("size").cast("long"))
+    ids = F.substring("ids", start * ID_BYTES + 1, length * ID_BYTES)
+    pieces = stored.select("*", F.inline(F.concat(full, rest)))
+    return pieces.select("doc_id", start, length.alias("length"), ids.alias("ids"), total)
 
 
-def pack(tokens: DataFrame, max_length: int = 2048, seed: int = 0) -> DataFrame:
-    """Cut the binary `ids` of each `doc_id` into sequences of at most `max_length`.
+def number(pieces: DataFrame, seed: int = 0) -> DataFrame:
+    """Add `sequence_id` and `offset` to the result of `cut`. Its `ids` need not come along.
 
-    Returns `doc_id`, `start`, `length`, `ids`, `doc_tokens`, `sequence_id` and `offset` for each
-    piece. The offset is 0, since a piece fills its sequence. Sequences are numbered from 0 without
-    gaps, bucket after bucket from the longest length down. Within a bucket they are mixed by `seed`
-    in a way that does not depend on how the input is partitioned.
-
-    Repeated rows and rows without `doc_id` are packed like any other. Null or empty `ids` give no
-    piece.
+    The offset is 0, since a piece fills its sequence. Sequences are numbered from 0 without gaps,
+    bucket after bucket from the longest length down. Within a bucket they are mixed by `seed`, in a
+    way that does not depend on how the input is partitioned.
     """
-    if max_length < 1 or max_length & (max_length - 1):
-        raise ValueError(f"max_length must be a power of two, not {max_length}")
-    doc_tokens = (F.octet_length("ids") / ID_BYTES).cast("long").alias("doc_tokens")
-    stored = materialize(tokens.select("doc_id", "ids", doc_tokens), total=F.sum("doc_tokens"))
-
-    # Each bucket is numbered in shards of bounded size, from counts that need no ids to be read.
-    n_shards = max(_MIN_SHARDS, (stored.metrics["total"] or 0) // TOKENS_PER_SHARD)
-    mix = F.xxhash64(F.lit(seed), "doc_id", "doc_tokens", "start")
-    own_ids = F.substring("ids", F.col("start") * ID_BYTES + 1, F.col("length") * ID_BYTES)
-    pieces = _pieces(stored.rows, max_length).withColumns(
-        {"ids": own_ids, "mix": mix, "shard": F.pmod(mix, F.lit(n_shards))}
-    )
-    shard = ["length", "shard"]
-    counts = materialize(pieces.groupBy(*shard).count()).rows
-    # There is one bucket for each power of two up to max_length.
-    buckets = counts.groupBy("length").sum("count").collect()
-    longer = [F.when(F.col("length") < length, count).otherwise(0) for length, count in buckets]
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    firsts = counts.select(*shard, sum(longer, earlier).alias("first"))
-    place = F.row_number().over(Window.partitionBy(*shard).orderBy("mix", "doc_id", "start", "ids"))
-    return pieces.join(firsts, shard).select(
-        "doc_id",
-        "start",
-        "length",
-        "ids",
-        "doc_tokens",
-        (F.col("first") + place - 1).alias("sequence_id"),
+    # There is one bucket for each power of two.
+    buckets = pieces.groupBy("length").count().collect()
+    length, mix = F.col("length"), F.xxhash64(F.lit(seed), "doc_id", "doc_tokens", "start")
+
+    # A bucket is numbered in shards that hold about equally many ids, whatever its length.
+    n_shards = [
+        F.when(length == size, 1 + count * (size + _ROW_TOKENS) // SHARD_TOKENS)
+        for size, count in buckets
+    ]
+    shard = ["length", "_shard"]
+    dealt = pieces.withColumn("_shard", F.pmod(mix, F.coalesce(*n_shards, F.lit(1))))
+    counts = materialize(dealt.groupBy(*shard).count()).rows
+    longer = [F.when(length < size, count).otherwise(0) for size, count in buckets]
+    earlier = F.sum("count").over(Window.partitionBy(length).orderBy("_shard")) - F.col("count")
+    firsts = counts.select(*shard, sum(longer, earlier).alias("_first"))
+    own = columns(pieces.columns)
+    place = F.row_number().over(Window.partitionBy(*shard).orderBy(mix, *own))
+    return dealt.join(firsts, shard).select(
+        *own,
+        (F.col("_first") + place - 1).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
     )

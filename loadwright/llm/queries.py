@@ -35,13 +35,12 @@ def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
     return among(table(spark, folder), good)
 
 
-def training_sequences(docs: DataFrame) -> DataFrame:
-    """`docs`, tokenized by the word-level BPE vocabulary and packed, with each piece's checksum."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """`docs`, tokenized by the word-level BPE vocabulary and cut up, with each piece's checksum."""
     tokenizer = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
-    pieces = packing.pack(packing.tokenize(docs, tokenizer, END_OF_DOCUMENT), SEQUENCE_LENGTH)
+    pieces = packing.cut(packing.tokenize(docs, tokenizer, END_OF_DOCUMENT), SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
-    place = ["doc_tokens", "sequence_id", "offset"]
-    return pieces.select("doc_id", "start", "length", checksum, *place, "ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
@@ -120,7 +119,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every document into training sequences that need no padding."""
-    return training_sequences(table(spark, folder)).drop("ids")
+    return packing.number(training_pieces(table(spark, folder)).drop("ids"))
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
