@@ -9,11 +9,11 @@ table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import pii, quality
+from loadwright.llm import packing, pii, quality
 from loadwright.llm.documents import keep_documents
 from loadwright.llm.exact_dedup import duplicate_groups
 from loadwright.llm.minhash_dedup import near_duplicate_groups
-from loadwright.llm.queries import table, training_sequences, trusted_texts
+from loadwright.llm.queries import table, training_pieces, trusted_texts
 from loadwright.scratch import materialize
 
 
@@ -42,7 +42,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each training sequence, with its ids. A null text gives only the end mark."""
-    return training_sequences(docs)
+    numbered = packing.number(training_pieces(docs))
+    return numbered.select(*numbered.drop("ids").columns, "ids")
 
 
 STAGES = [
