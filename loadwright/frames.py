@@ -1,6 +1,7 @@
 """Building, combining and storing DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
@@ -47,11 +50,29 @@ class Stored:
     metrics: dict[str, Any]
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files when it ends, unless the session has its own rule.
+
+    Otherwise they fill the executors' disks until Spark happens to collect its garbage.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def store(rows: DataFrame, folder: str, **metrics: Column) -> Stored:
     """Write `rows` to a new folder, counting them and taking `metrics` in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count(F.lit(1)).alias("_count"), *named).write.parquet(folder)
+    observed = rows.observe(observation, F.count(F.lit(1)).alias("_count"), *named)
+    with _freeing_shuffles(rows.sparkSession):
+        observed.write.parquet(folder, compression="zstd")
     measured = dict(observation.get)
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return Stored(written, measured.pop("_count"), measured)
