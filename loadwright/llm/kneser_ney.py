@@ -119,7 +119,7 @@ def _summed(partial: DataFrame, starts: np.ndarray, n_models: int) -> tuple[Data
             yield [shard], [shards.pack_counts(keys, counts)], [model], [_spectrum(counts)]
 
     schema = f"{_COUNTS}, model long, spectrum array<long>"
-    table = materialize(map_groups(partial, ["shard"], add_up, schema)).rows
+    table = materialize(map_groups(partial, ["shard"], add_up, schema, n_groups=len(starts))).rows
     totals = table.groupBy("model").agg(*[F.sum(F.col("spectrum")[index]) for index in range(4)])
     spectra = np.zeros((n_models, 4))
     for model, *spectrum in totals.collect():
@@ -189,7 +189,7 @@ def _postings(rows: DataFrame, models: TrigramModels, lanes: np.ndarray) -> Data
 
     def post(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         # A task that is run again takes the same lanes, in whatever order its rows come.
-        lane = TaskContext.get().partitionId() % lanes
+        lane = np.cumsum(lanes) - lanes + TaskContext.get().partitionId() % lanes
         for block, ids in vocabulary.encode(blocks):
             keys, owners = shards.trigrams(ids, block["model"].to_numpy())
             order = np.argsort(keys)
@@ -202,12 +202,12 @@ def _postings(rows: DataFrame, models: TrigramModels, lanes: np.ndarray) -> Data
                 names = shards.pack(np.diff(doc_ids[present], prepend=0))
                 yield [shard], [lane[shard]], [size], [counts], [places], [names]
 
-    schema = "shard int, lane long, size long, counts binary, places binary, doc_ids binary"
+    schema = "shard int, lane int, size long, counts binary, places binary, doc_ids binary"
     return map_texts(rows, post, schema)
 
 
 def _lanes(rows: DataFrame, models: TrigramModels, task_tokens: int) -> np.ndarray:
-    """Over how many tasks to spread each shard's postings. A sample shows which are hot."""
+    """Over how many lanes, or tasks, to spread each shard's postings. A sample shows hot ones."""
     lanes = np.ones(len(models.starts), np.int64)
     sampled = _postings(rows.sample(_LOAD_SAMPLE, seed=0), models, lanes)
     needed = F.ceil(F.sum("size") / (_LOAD_SAMPLE * task_tokens))
@@ -218,7 +218,7 @@ def _lanes(rows: DataFrame, models: TrigramModels, task_tokens: int) -> np.ndarr
 
 def _replicas(models: TrigramModels, lanes: np.ndarray) -> DataFrame:
     """The counts that each lane of each shard needs."""
-    starts = models.starts
+    starts, ends = models.starts, np.cumsum(lanes)
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for row in each_row(batches):
@@ -231,19 +231,19 @@ def _replicas(models: TrigramModels, lanes: np.ndarray) -> DataFrame:
                 sharing = np.flatnonzero(starts & ~EARLIER == last).tolist()
                 copies = dict.fromkeys(sharing, tail) | copies
             for shard, packed in copies.items():
-                for lane in range(lanes[shard]):
+                for lane in range(ends[shard] - lanes[shard], ends[shard]):
                     yield [shard], [packed], [lane], [row["kind"]]
 
     tables = {_BIGRAMS: models.bigrams, _TRIGRAMS: models.trigrams}
     both = union_all(*[table.withColumn("kind", F.lit(kind)) for kind, table in tables.items()])
-    return map_batches(both, replicate, f"{_COUNTS}, lane long, kind int")
+    return map_batches(both, replicate, f"{_COUNTS}, lane int, kind int")
 
 
 def perplexities(
     docs: DataFrame,
     models: TrigramModels,
     model: Column | None = None,
-    task_tokens: int = 20_000_000,
+    task_tokens: int = 10_000_000,
 ) -> DataFrame:
     """`doc_id`, `n_tokens` and `perplexity` of each document under the `model` that it names.
 
@@ -283,7 +283,7 @@ def perplexities(
     postings = _postings(rows, models, lanes).withColumn("kind", F.lit(_POSTINGS))
     joined = union_all(_replicas(models, lanes), postings)
     schema = "doc_id long, n long, ends long, cost long"
-    parts = map_groups(joined, ["shard", "lane"], score, schema, order=["kind"])
+    parts = map_groups(joined, ["lane"], score, schema, order=["kind"], n_groups=int(lanes.sum()))
     return parts.groupBy("doc_id").agg(
         F.sum(F.col("n") - F.col("ends")).alias("n_tokens"),
         F.exp(F.sum("cost") / (F.sum("n") * _COST_UNITS)).alias("perplexity"),

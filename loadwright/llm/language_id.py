@@ -123,7 +123,7 @@ def _fit(sample: Stored, code: np.ndarray) -> np.ndarray:
         millionths = np.rint(_descend(examples, code).ravel() * 1e6).astype(np.int64)
         yield np.flatnonzero(millionths), millionths[millionths != 0]
 
-    fitted = map_groups(dealt, ["part"], fit_part, "cell long, weight long", order=["rank"])
+    fitted = map_groups(dealt, ["part"], fit_part, "cell long, weight long", ["rank"], n_parts)
     summed = fitted.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
     weights = np.zeros((1 << FEATURE_BITS, code.shape[1]), np.float32)
     weights.flat[summed["cell"].to_numpy()] = summed["weight"].to_numpy() / (1e6 * n_parts)

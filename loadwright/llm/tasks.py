@@ -75,14 +75,18 @@ def map_groups(
     task: Callable[[Iterator[dict]], Iterable[Columns]],
     schema: str,
     order: Sequence[str] = (),
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Stream the rows of each group through `task`, sorted by `order`.
 
     Unlike `applyInPandas`, this holds no group in memory and costs little for each tiny group.
+    If one column numbers `n_groups` heavy groups from 0, each of them gets a task of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, group in groupby(each_row(batches), itemgetter(*by)):
             yield from task(group)
 
-    return map_batches(rows.repartition(*by).sortWithinPartitions(*by, *order), run, schema)
+    number = F.col(by[0]).cast("int")
+    dealt = rows.repartitionById(n_groups, number) if n_groups else rows.repartition(*by)
+    return map_batches(dealt.sortWithinPartitions(*by, *order), run, schema)
