@@ -5,64 +5,16 @@ and 8. Each piece is a sequence of its own, and sequences of equal length form a
 batches are drawn. So nothing is padded, and attention never crosses from one document to another.
 """
 
-import os
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from loadwright.functions.rows import columns
-from loadwright.llm.documents import texts
-from loadwright.llm.tasks import map_texts
-from loadwright.llm.token_ids import ID_BYTES, as_bytes
-from loadwright.llm.words import WordMemo
+from loadwright.llm.token_ids import ID_BYTES
 from loadwright.scratch import materialize
 
 SHARD_TOKENS = 100_000
 # What a row weighs besides its ids.
 _ROW_TOKENS = 256
-_STRINGS_PER_CALL = 256
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are just those of its words, one after another."""
-    probe = " One  two,\tthree\r\n4 five\v6\f"
-    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *probe.split()]]
-    return ids[0] == sum(ids[1:], [])
-
-
-def tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
-    """For every row: `doc_id` and its binary `ids`, followed by `end_id`. Null text is empty."""
-    if tokenizer.truncation or tokenizer.padding:
-        raise ValueError("the tokenizer must neither truncate nor pad")
-    by_word = _drops_white_space(tokenizer)
-    end = end_id.to_bytes(ID_BYTES, "little")
-
-    def encode(strings: list[str]) -> pa.ListArray:
-        ids = (
-            encoding.ids
-            for start in range(0, len(strings), _STRINGS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(
-                strings[start : start + _STRINGS_PER_CALL], add_special_tokens=False
-            )
-        )
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        memo = WordMemo(encode)
-        for block in blocks:
-            if by_word:
-                ids = memo.of_texts(pc.ascii_split_whitespace(block["text"]))
-            else:
-                ids = encode(block["text"].to_pylist())
-            yield block["doc_id"], pc.binary_join_element_wise(as_bytes(ids), end, b"")
-
-    return map_texts(texts(docs), run, "doc_id long, ids binary")
 
 
 def cut(tokens: DataFrame, max_length: int = 2048) -> DataFrame:

@@ -16,6 +16,7 @@ from loadwright.llm.embedding_dedup import near_duplicate_vectors
 from loadwright.llm.exact_dedup import duplicate_groups, normalised
 from loadwright.llm.minhash_dedup import near_duplicate_groups
 from loadwright.llm.token_counts import Unigram, count_tokens
+from loadwright.llm.tokenizing import tokenize
 from loadwright.llm.words import tokenizer_file
 from loadwright.scratch import new_folder
 from loadwright.targets.table import Table
@@ -38,7 +39,7 @@ def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
 def training_pieces(docs: DataFrame) -> DataFrame:
     """`docs`, tokenized by the word-level BPE vocabulary and cut up, with each piece's checksum."""
     tokenizer = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
-    pieces = packing.cut(packing.tokenize(docs, tokenizer, END_OF_DOCUMENT), SEQUENCE_LENGTH)
+    pieces = packing.cut(tokenize(docs, tokenizer, END_OF_DOCUMENT), SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 

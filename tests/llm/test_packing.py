@@ -6,10 +6,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from loadwright.llm import queries
-from loadwright.llm.packing import cut, number, tokenize
+from loadwright.llm.packing import cut, number
 from loadwright.llm.token_ids import from_bytes
+from loadwright.llm.tokenizing import tokenize
 from loadwright.llm.words import tokenizer_file
-from tests.llm.support import ODD_TEXTS, by_id
+from tests.llm.support import ODD_TEXTS, by_id, scrambles
 from tests.support import bag
 
 
@@ -42,6 +43,7 @@ def test_every_id_of_the_sample_lies_in_one_unpadded_sequence(spark, sample, sam
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_texts_get_the_ids_that_the_library_gives_them_whole(documents, name):
     tokenizer, texts = load(name), [*ODD_TEXTS, "long text " * 50_000]
+    texts += scrambles([*map(chr, range(0x180)), *"aeST.,!)' " * 40], 5000, longest=6)
     rows = by_id(tokenize(documents(*texts), tokenizer, end_id=7))
     for doc_id, text in enumerate(texts):
         whole = tokenizer.encode(text or "", add_special_tokens=False).ids
