@@ -71,7 +71,8 @@ class LanguageModel:
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """Each language's share of belief, which falls with the weighted loss of its codeword."""
         losses = (self.trust * np.logaddexp(0, -self.code * margins)).sum(axis=1)
-        belief = np.exp(losses.min() - losses)
+        # Two codewords differ in about half of their bits, which all weigh the same evidence.
+        belief = np.exp((losses.min() - losses) / max(len(margins) / 2, 1))
         return belief / belief.sum()
 
 
@@ -159,7 +160,7 @@ def train(labelled: DataFrame, per_language: int = 3000) -> LanguageModel:
     return replace(model, trust=_trust(sample.rows, model)) if code.size else model
 
 
-def identify(docs: DataFrame, model: LanguageModel, min_lead: float = 0.9) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, min_lead: float = 0.75) -> DataFrame:
     """For every row, repeated or without id too: `doc_id`, `lang_pred`, `score` and `ambiguous`.
 
     `score` is the winner's share of belief, and the text is ambiguous if that is less than

@@ -40,7 +40,8 @@ def test_many_languages_of_very_different_sizes_are_learned(frame, documents):
 
     found = by_id(identify(documents(*[babble(k, 5000) for k in range(12)], "zq"), model))
     assert [found[k].lang_pred for k in range(12)] == [f"l{k}" for k in range(12)]
-    assert [found[k].ambiguous for k in range(13)] == [False] * 12 + [True]
+    # Neither a language known from three texts nor a text of two letters is certain.
+    assert [found[k].ambiguous for k in range(13)] == [True, *[False] * 11, True]
 
 
 @pytest.mark.parametrize(("n_languages", "wrong_bits"), [(4, 1), (6, 7), (12, 6), (100, 9)])
