@@ -14,6 +14,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -55,14 +56,18 @@ class Unigram:
     def from_sentencepiece(cls, path: str | Path) -> "Unigram":
         """The ordinary pieces, their scores and the normaliser of a `.model` file.
 
-        A model that was trained for BPE can be read too. The counts are then those of the best
-        scoring cut into its pieces, which is not always the cut that its merges make.
+        A model that was trained for BPE has ranks in the place of scores. Its pieces get the log
+        probabilities of Zipf's law, and the counts are then close to those of its merges, but not
+        the same.
         """
         model = SentencePieceProcessor(model_file=str(path))
         special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         ids = range(model.get_piece_size())
         ordinary = [index for index in ids if not any(test(index) for test in special)]
         scores = {model.id_to_piece(index): model.get_score(index) for index in ordinary}
+        if all(score.is_integer() for score in scores.values()):
+            # Single precision, as in the files, keeps all sums exact.
+            scores = dict(zip(scores, (-np.log1p(ordinary)).astype(np.float32).tolist()))
         return cls(scores, lambda text: model.normalize(text), any(map(model.is_byte, ids)))
 
     def words(self, text: str) -> list[str]:

@@ -1,6 +1,8 @@
+import math
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
@@ -13,6 +15,7 @@ from tests.support import bag
 
 # A protobuf field that, appended to a model file, overrides its type with "unigram".
 AS_UNIGRAM = b"\x12\x02\x18\x01"
+ORDINARY_IDS = range(259, 32_000)
 
 
 @pytest.fixture(scope="module")
@@ -30,17 +33,21 @@ def library(scores: dict[str, float], byte_fallback: bool):
 
 def test_the_sample_is_counted_like_the_tokenizers_library(spark, sample, sample_texts, model_file):
     model = SentencePieceProcessor(model_file=str(model_file))
-    scores = {model.id_to_piece(n): model.get_score(n) for n in range(259, model.get_piece_size())}
+    scores = {model.id_to_piece(n): float(np.float32(-math.log(n + 1))) for n in ORDINARY_IDS}
     count = library(scores, byte_fallback=True)
-    expected = [(doc_id, count(model.normalize(text))) for doc_id, text in sample_texts.items()]
-    assert bag(queries.token_counts(spark, str(sample))) == bag(expected)
+    expected = {doc_id: count(model.normalize(text)) for doc_id, text in sample_texts.items()}
+    assert bag(queries.token_counts(spark, str(sample))) == bag(expected.items())
+    merged = sum(len(model.encode(text)) for text in sample_texts.values())
+    assert sum(expected.values()) == pytest.approx(merged, rel=0.02)
 
 
 def test_odd_texts_are_counted_like_sentencepiece(documents, model_file, sample_texts):
     # Its sums have single precision, so it is only asked about one word at a time.
     model = SentencePieceProcessor(model_proto=model_file.read_bytes() + AS_UNIGRAM)
+    scores = {model.id_to_piece(n): model.get_score(n) for n in ORDINARY_IDS}
     texts = [None, "", "\x00\U0001f600\n", "ab" * 700, *sample_texts[0].split()]
-    found = count_tokens(documents(*texts), Unigram.from_sentencepiece(model_file))
+    vocabulary = Unigram(scores, lambda text: model.normalize(text), byte_fallback=True)
+    found = count_tokens(documents(*texts), vocabulary)
     assert bag(found) == bag(enumerate(len(model.encode(text or "")) for text in texts))
 
 
