@@ -38,7 +38,7 @@ def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `doc_id` that `verdicts` has as `kept`.
 
-    Rows without an id go. Of rows that share an id, the one with the greatest text stays. Only rows
+    Rows without an id go. Of rows that share an id, one with the longest text stays. Only rows
     that may have to go are shuffled.
     """
     votes = verdicts.select("doc_id", "kept", F.lit(0).alias("n_rows")).union(
@@ -50,7 +50,8 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
     affected = materialize(tally.where(~F.col("kept") | (F.col("n_rows") > 1))).rows
     suspects, untouched = sift(docs, doc_id(), affected.select("doc_id"))
-    order = Window.partitionBy("doc_id").orderBy(F.col("row.text").desc(), F.to_json("row"))
+    longest_first = F.octet_length("row.text").desc(), F.xxhash64(F.to_json("row"))
+    order = Window.partitionBy("doc_id").orderBy(*longest_first)
     cleared = (
         suspects.select(doc_id().alias("doc_id"), F.struct(*columns(docs.columns)).alias("row"))
         .where(F.col("doc_id").isNotNull())
