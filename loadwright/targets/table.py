@@ -151,7 +151,7 @@ class Table:
         rows = self.read(base, parts) if dealt is None else dealt
         with self._written(rows, layout, deal=dealt is None) as (new, report):
             current = self.version() if layout.widths == base.layout.widths else base
-            if not set(parts) <= set(current.parts):
+            if current.layout.widths != base.layout.widths or set(parts) - set(current.parts):
                 raise ConflictError(f"another load has replaced parts of {self.path}")
             self._commit(current.swapped(parts, new).shaped(current.schema, layout), LoadReport(0))
         return report
@@ -182,9 +182,10 @@ class Table:
             def commit() -> LoadReport:
                 current = base or self.version()
                 current = current.shaped(current.schema or rows.schema, current.layout)
-                same_ranges = current.layout.widths == seen.layout.widths
-                if not (same_ranges and set(rows.dtypes) <= set(current.dtypes(rows.columns))):
-                    raise ColumnError(f"{self.path} changed its columns or layout during the load")
+                if not set(rows.dtypes) <= set(current.dtypes(rows.columns)):
+                    raise ColumnError(f"the columns of {self.path} changed during the load")
+                if current.layout.widths != seen.layout.widths:
+                    return self.append(self.read(current, parts), step)
                 return self._commit(current.swapped([], parts), report, step)
 
             return commit() if base else retry_conflicts(commit)

@@ -212,6 +212,15 @@ def test_rewriting_parts_conflicts_with_their_loss_but_not_with_an_append(frame,
     assert bag(target.read()) == bag([(1, 1, "old"), (2, 2, "meanwhile")])
 
 
+def test_an_append_follows_a_layout_that_changed_while_it_wrote(frame, table, monkeypatch):
+    target = table("t", frame(ROWS, (1, 1, "old")))
+    outdated, latest = iter([target.version()]), target.version
+    target.replace(target.read(), layout=Layout({"k1": 1}))
+    monkeypatch.setattr(target, "version", lambda: next(outdated, None) or latest())
+    assert target.append(frame(ROWS, (2, 2, "appended"))) == LoadReport(1)
+    assert target.upsert(frame(ROWS, (2, 2, "new")), KEYS) == LoadReport(1, 1)
+
+
 def test_a_stopped_upsert_resumes_from_staging(frame, table, monkeypatch):
     target, step = table("t", frame(ROWS, (1, 1, "old"))), Step("nightly", 1)
     batch = [(1, 1, "new"), (None, 1, "new")]
