@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadwright.llm import documents as reading
 from loadwright.llm import queries
+from loadwright.llm.minhash_dedup import near_duplicate_groups
+from loadwright.llm.packing import number
+from loadwright.llm.quality import classify
 from tests.llm.support import ODD_TEXTS, by_id
 from tests.support import bag
 
@@ -116,6 +120,22 @@ def test_the_whole_pipeline_packs_most_documents_and_no_copies(spark, data_dir):
     assert 140 < texts.count() == texts.distinct().count() < 190
 
 
+def test_lost_tasks_and_other_partitions_change_no_result(spark, data_dir):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of a task")
+
+    docs = queries.table(spark, str(data_dir / "sf0.001"))
+    shaky = docs.repartition(3).mapInArrow(lost_once, docs.schema)
+    for operator in (
+        lambda rows: classify(rows, trusted=rows),
+        lambda rows: number(queries.training_pieces(rows)),
+        near_duplicate_groups,
+    ):
+        assert bag(operator(shaky)) == bag(operator(docs))
+
+
 def test_chosen_documents_are_the_same_with_and_without_a_broadcast(documents, frame, monkeypatch):
     docs, chosen = documents("a", "b", None), frame("doc_id int", (1,), (1,), (2,), (None,), (9,))
     for limit in (0, reading.BROADCAST_IDS):
