@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While rows are stored, these hold unless the session sets them. Shuffle files would otherwise fill
+# the executors' disks until the next garbage collection, and Python would get 64 MB at a time.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def small_frame(
@@ -51,19 +56,15 @@ class Stored:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a query's shuffle files when it ends, unless the session has its own rule.
-
-    Otherwise they fill the executors' disks until Spark happens to collect its garbage.
-    """
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    unset = [name for name in _FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def store(rows: DataFrame, folder: str, **metrics: Column) -> Stored:
@@ -71,7 +72,7 @@ def store(rows: DataFrame, folder: str, **metrics: Column) -> Stored:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     observed = rows.observe(observation, F.count(F.lit(1)).alias("_count"), *named)
-    with _freeing_shuffles(rows.sparkSession):
+    with _frugal(rows.sparkSession):
         observed.write.parquet(folder, compression="zstd")
     measured = dict(observation.get)
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
