@@ -6,6 +6,7 @@ whole listing in one process, so they cannot take stock of a large share.
 
 from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -60,7 +61,8 @@ def _explorer(
     def explore(batches: Batches) -> Batches:
         for batch in batches:
             for start in batch["path"].to_pylist():
-                if found := list(visit(start)):
+                entries = visit(start)
+                while found := list(islice(entries, 10_000)):
                     yield pa.record_batch([list(values) for values in zip(*found)], schema=layout)
 
     return explore

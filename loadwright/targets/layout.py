@@ -6,28 +6,40 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StructType, TimestampNTZType
+from pyspark.sql import types as T
 
 from loadwright.functions.rows import column
 
 RANGE = "_range"
 MAX_FITTED_RANGES = 10_000
-_TIMES = (DateType, TimestampNTZType)
-_ORDERED = (IntegralType, DecimalType, *_TIMES)
+_TIMES = (T.DateType, T.TimestampNTZType)
 
 
-def _number(schema: StructType, name: str) -> Column:
+def _number(schema: T.StructType, name: str) -> Column:
     value = column(name)
     is_time = isinstance(schema[name].dataType, _TIMES)
     return (F.unix_date(value.cast("date")) if is_time else value).cast("double")
 
 
+def _span(schema: T.StructType, name: str) -> Column:
+    """Aggregates to the number of ranges into which a column could be cut at most."""
+    kind = schema[name].dataType
+    if isinstance(kind, T.StringType):
+        return F.approx_count_distinct(column(name))
+    if not isinstance(kind, (T.IntegralType, T.DecimalType, *_TIMES)):
+        return F.lit(0)
+    # Twice the middle half is the span of the values, untroubled by placeholders.
+    quartiles = F.percentile_approx(_number(schema, name), [0.25, 0.75])
+    return F.coalesce(2 * (quartiles[1] - quartiles[0]), F.lit(0))
+
+
 @dataclass(frozen=True)
 class Layout:
     """Cuts number, date or time columns into ranges of the given `widths`, the latter two in days.
 
-    Keys are mostly counters, so the rows that a batch changes lie in few ranges. Without widths a
-    table is one range. `fitted_to` is the number of rows for which `fit` chose them.
+    Keys are mostly counters, so the rows that a batch changes lie in few ranges. A text column is
+    hashed instead, into as many ranges as its width says, which helps only batches with fewer keys.
+    Without widths a table is one range. `fitted_to` is the number of rows that `fit` saw.
     """
 
     widths: Mapping[str, int] = field(default_factory=dict)
@@ -36,15 +48,13 @@ class Layout:
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], rows_per_range: int) -> "Layout":
         """Ranges of about `rows_per_range` rows. Earlier `keys` are cut up before later ones."""
-        names = [name for name in keys if isinstance(rows.schema[name].dataType, _ORDERED)]
-        middles = [F.percentile_approx(_number(rows.schema, name), [0.25, 0.75]) for name in names]
-        ((n_rows, *quartiles),) = rows.agg(F.count("*"), *middles).collect()
+        spans = [_span(rows.schema, name) for name in keys]
+        ((n_rows, *spans),) = rows.agg(F.count("*"), *spans).collect()
         wanted, widths = min(n_rows / rows_per_range, MAX_FITTED_RANGES), {}
-        for name, middle in zip(names, quartiles):
-            # Twice the middle half is the span of the values, untroubled by placeholders.
-            span = 2 * (middle[1] - middle[0]) if middle else 0
+        for name, span in zip(keys, spans):
             if (cuts := min(span, wanted)) > 1:
-                widths[name], wanted = math.ceil(span / cuts), wanted / cuts
+                is_text = isinstance(rows.schema[name].dataType, T.StringType)
+                widths[name], wanted = math.ceil(cuts if is_text else span / cuts), wanted / cuts
         return cls(widths, n_rows)
 
     def is_outgrown(self, n_rows: int, rows_per_range: int) -> bool:
@@ -53,10 +63,12 @@ class Layout:
             return False
         return n_rows > max(2 * rows_per_range, 4 * (self.fitted_to or 0))
 
-    def range_of(self, schema: StructType) -> Column:
+    def range_of(self, schema: T.StructType) -> Column:
         """The name of a row's range: where it starts in each column, such as `2024-03-01_40`."""
 
         def start(name: str, width: int) -> Column:
+            if isinstance(schema[name].dataType, T.StringType):
+                return F.pmod(F.xxhash64(column(name)), F.lit(width)).cast("string")
             low = F.floor(_number(schema, name) / float(width)) * float(width)
             if isinstance(schema[name].dataType, _TIMES):
                 return F.date_from_unix_date(low.cast("int")).cast("string")

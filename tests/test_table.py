@@ -171,6 +171,14 @@ def test_a_growing_table_lays_itself_out_by_its_key(spark, table, spread_out):
     assert len(before - data_files(target)) == 1 and bag(target.read()) == bag(spark.range(400))
 
 
+def test_text_keys_are_hashed_into_folders(frame, table, spread_out):
+    target = table("t", frame("k string, v int", *[(f"key {n}", 0) for n in range(400)]))
+    target.arrange(["k"])
+    before = data_files(target)
+    assert target.upsert(frame("k string, v int", ("key 7", 1)), ["k"]) == LoadReport(1, 1)
+    assert len(before) == 10 and len(before - data_files(target)) == 1
+
+
 def test_a_full_load_keeps_the_layout_unless_its_columns_are_gone(frame, table):
     target = table("t")
     target.create(frame(ROWS).schema, Layout({"k1": 1}))
