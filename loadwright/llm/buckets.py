@@ -27,20 +27,23 @@ def tiles(members: DataFrame, block_weight: int) -> DataFrame:
     other. It is put in a `block` of about `block_weight`, and returned once for each tile of that
     block. A tile, named by TILE, compares its `left` block with its `right` one, or with itself.
 
-    A unit that is too heavy for one block keeps its heaviest group in blocks of its own, which
-    never meet each other. So a huge group costs work in proportion to its size.
+    Unless a unit is small, its heaviest group gets blocks of its own, which never meet each other.
+    So a huge group costs work in proportion to its size. The fewer other members there are to copy
+    to those blocks, the more finely it is spread.
     """
     groups = members.groupBy("unit", "group").agg(F.sum("weight").alias("weight"))
     totals = groups.groupBy("unit").agg(
         F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("total")
     )
     total, n_outer, n_inner = F.col("total"), F.col("n_outer"), F.col("n_inner")
-    inner_weight = F.when(total > block_weight, F.col("main.weight")).otherwise(0)
+    finest = max(block_weight // 16, 1)
+    inner_weight = F.when(total > finest, F.col("main.weight")).otherwise(0)
+    inner_block = F.least(F.greatest(total - inner_weight, F.lit(finest)), F.lit(block_weight))
     units = totals.where(total > F.col("main.weight")).select(
         "unit",
         F.col("main.group").alias("main"),
         F.ceil((total - inner_weight) / block_weight).alias("n_outer"),
-        F.ceil(inner_weight / block_weight).alias("n_inner"),
+        F.ceil(inner_weight / inner_block).alias("n_inner"),
     )
     is_inner, draw = (n_inner > 0) & (F.col("group") == F.col("main")), F.xxhash64("id")
     block = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
