@@ -74,6 +74,9 @@ class ByteBpe:
         self.ranks, self.pattern = dict(ranks), pattern
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self._pairs = PairTable(ranks)
+        by_id = {rank: token for token, rank in ranks.items()}
+        # The last entry is null, and stands for all ids beyond the vocabulary.
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
@@ -148,13 +151,24 @@ class ByteBpe:
         in_order = np.concatenate(ids)[np.argsort(owner, kind="stable")]
         return lists(in_order, np.bincount(owner, minlength=len(pieces)))
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each binary value of `ids` stands for. An unknown id makes them null."""
 
-def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+        def spell(packed: bytes) -> bytes | None:
+            found = self._tokens.take(np.minimum(from_bytes(packed), len(self._tokens) - 1))
+            return pc.binary_join(lists(found, [len(found)]), b"")[0].as_py()
+
+        return pa.array((spell(one.as_py()) if one.is_valid else None for one in ids), pa.binary())
+
+
+def encode(docs: DataFrame, vocabulary: ByteBpe, round_trip: bool = False) -> DataFrame:
     """For every row, repeated or without id too: `doc_id`, `n_tokens` and `ids`.
 
     `ids` is binary, in the form that `token_ids` describes. A null or empty text has no ids. There
     are no special tokens: their strings are encoded like any other text. What counts as a letter
     follows the Unicode version of the `regex` package, which may be newer than tiktoken's.
+
+    `round_trip` adds the column `decoded`, which needs no second Python process in this way.
     """
 
     def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -162,9 +176,11 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
         for block in blocks:
             pieces = [pa.array(split(text), pa.string()) for text in block["text"].to_pylist()]
             ids = memo.of_texts(lists(pa.concat_arrays(pieces), list(map(len, pieces))))
-            yield block["doc_id"], ids.value_lengths(), as_bytes(ids)
+            found = [block["doc_id"], ids.value_lengths(), as_bytes(ids)]
+            yield [*found, vocabulary.decode(found[-1])] if round_trip else found
 
-    return map_texts(texts(docs), run, "doc_id long, n_tokens long, ids binary")
+    schema = "doc_id long, n_tokens long, ids binary"
+    return map_texts(texts(docs), run, f"{schema}, decoded binary" if round_trip else schema)
 
 
 def decoded(ids: Column, vocabulary: ByteBpe) -> Column:
@@ -172,17 +188,4 @@ def decoded(ids: Column, vocabulary: ByteBpe) -> Column:
 
     The result is binary because a part of a document's ids may end within a character.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
-
-    def spell(packed: bytes) -> bytes | None:
-        found = tokens.take(np.minimum(from_bytes(packed), unknown))
-        return pc.binary_join(lists(found, [len(found)]), b"")[0].as_py()
-
-    @F.arrow_udf("binary")
-    def decode(values: pa.Array) -> pa.Array:
-        spelled = (spell(value.as_py()) if value.is_valid else None for value in values)
-        return pa.array(spelled, pa.binary())
-
-    return decode(ids)
+    return F.arrow_udf(lambda values: vocabulary.decode(values), "binary")(ids)

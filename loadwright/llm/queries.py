@@ -86,11 +86,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary, and decode its ids again."""
     vocabulary = byte_bpe.ByteBpe.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return byte_bpe.encode(table(spark, folder), vocabulary).select(
+    return byte_bpe.encode(table(spark, folder), vocabulary, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
