@@ -17,6 +17,7 @@ from loadwright.frames import small_frame
 from loadwright.functions.rows import any_of, columns
 from loadwright.llm.documents import text_or_empty
 from loadwright.llm.sieve import mark
+from loadwright.operators.joins import lookup
 from loadwright.scratch import materialize
 from loadwright.targets.table import Table
 
@@ -125,7 +126,9 @@ def _catch_up(contents: DataFrame, places: DataFrame, ledger: Table, rules: Sequ
     marked, maybe_due = mark(contents, F.col("place_hash"), due.rows.select("place_hash"))
     due_text = F.when(maybe_due, F.col("text"))
     suspects = marked.where(any_of(due_text.rlike(rule.pattern) for rule in due_rules))
-    carriers = suspects.select("place_hash", _blob(), "text").join(due.rows, ["place_hash", "blob"])
+    # For a plain join, Spark would hash every text once more, only to test the key for null.
+    hashed = suspects.select("place_hash", _blob(), "text")
+    carriers = lookup(hashed, due.rows, ["place_hash", "blob"], "inner")
     entries = due.rows.join(_findings(carriers, due_rules), "blob", "left")
     ledger.append(entries.select("blob", "rules", F.col("findings").cast(_FINDINGS)))
     return sum(due.metrics.values())
