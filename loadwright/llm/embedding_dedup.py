@@ -3,19 +3,19 @@
 1. Identical vectors are represented by one of them.
 2. In each of several tables, a unit vector is projected on random Gaussian directions and the
    results are rounded to a grid (Datar et al., 2004). Vectors in the same cell share a bucket.
-3. Vectors within half the linking angle of a common anchor form a core. By the triangle inequality
+3. Vectors within half the linking angle of a common centre form a core. By the triangle inequality
    they are all linked with each other, so a huge group of near copies is only counted.
 4. All other vectors that share a bucket are compared in bounded blocks, by matrix products. A block
    returns counts and a spanning forest, never its pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.buckets import TILE, shared_buckets, tiles
@@ -27,6 +27,7 @@ from loadwright.scratch import materialize
 # A cell of the grid is this many times as wide as the greatest distance of linked unit vectors.
 _CELL_WIDTHS = 4
 _VECTORS_PER_PRODUCT = 1024
+_CENTRE_VECTORS = 64
 
 
 def _same_cell(distance: float, width: float) -> float:
@@ -75,11 +76,11 @@ def _packed(values: pa.ListScalar) -> bytes | None:
     return np.ldexp(vector, -math.frexp(largest)[1]).tobytes() if 0 < largest < math.inf else None
 
 
-def _matrix(vectors: list[bytes]) -> np.ndarray:
+def _matrix(vectors: Sequence[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
 
 
-def _cosines(left: list[bytes], right: list[bytes]) -> np.ndarray:
+def _cosines(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
     first, second = _matrix(left), _matrix(right)
     lengths = np.outer(np.linalg.norm(first, axis=1), np.linalg.norm(second, axis=1))
     return first @ second.T / lengths
@@ -111,28 +112,58 @@ def _entries(distinct: DataFrame, hashing: Hashing) -> DataFrame:
     return map_batches(distinct.select("id", "vector"), run, "id long, bucket long")
 
 
-def _candidates(distinct: DataFrame, hashing: Hashing, threshold: float) -> DataFrame:
-    """The vectors that share a bucket, with their core (`group`) and their `units`.
+def _neighbourhoods(distinct: DataFrame, hashing: Hashing) -> DataFrame:
+    """The vectors that share a bucket, each with its `anchor` and its `units`.
 
-    Buckets with the same lowest id form a unit, so a vector is shipped once for each of its few
-    neighbourhoods and not for each table. Its anchor is the id that is lowest most often.
+    Of the ids that are often lowest in a vector's buckets, the smallest is its anchor. Buckets
+    whose lowest ids have the same anchor form a unit. So a dense cluster is compared about once,
+    not once in each table.
+    """
+    met = shared_buckets(_entries(distinct, hashing)).groupBy("id", "lowest").count()
+    often = 4 * F.col("count") >= F.max("count").over(Window.partitionBy("id"))
+    per_vector = met.withColumn("frequent", F.when(often, F.col("lowest"))).groupBy("id")
+    anchored = materialize(
+        per_vector.agg(F.collect_set("lowest").alias("lowest"), F.min("frequent").alias("anchor"))
+    ).rows
+    return (
+        anchored.withColumn("lowest", F.explode("lowest"))
+        .join(anchored.select("id", "anchor").toDF("lowest", "unit"), "lowest")
+        .groupBy("id", "anchor")
+        .agg(F.collect_set("unit").alias("units"))
+        .join(distinct.drop("digest"), "id")
+    )
+
+
+def _with_cores(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Add `group`: the id of one member of a vector's core, or its own if it is in none.
+
+    Any centre gives a right result. The mean of a few vectors with one anchor gives a large core.
     """
     # The margin keeps rounding from putting a pair under the threshold into one core.
     half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
 
-    @F.arrow_udf("boolean")
-    def is_near(vectors: pa.Array, anchors: pa.Array) -> pa.Array:
-        pairs = zip(vectors.to_pylist(), anchors.to_pylist())
-        return pa.array([_cosines([one], [other]).item() >= half_angle for one, other in pairs])
+    def find_centre(rows: Iterator[dict]) -> Iterator[tuple]:
+        anchors, ids, vectors = zip(*[(row["anchor"], row["id"], row["vector"]) for row in rows])
+        matrix = _matrix(vectors)
+        centre = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).sum(axis=0).tobytes()
+        cosines = _cosines(vectors, [centre]).ravel()
+        if cosines.max() >= half_angle:
+            yield anchors[:1], [ids[cosines.argmax()]], [centre]
 
-    met = shared_buckets(_entries(distinct, hashing)).groupBy("id")
-    anchored = met.agg(
-        F.collect_set("lowest").alias("units"), F.mode("lowest", deterministic=True).alias("anchor")
+    @F.arrow_udf("boolean")
+    def is_near(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs = zip(vectors.to_pylist(), centres.to_pylist())
+        near = (centre and _cosines([one], [centre]).item() >= half_angle for one, centre in pairs)
+        return pa.array(near, pa.bool_())
+
+    rank = F.row_number().over(Window.partitionBy("anchor").orderBy("id")).alias("rank")
+    few = candidates.select("anchor", "id", "vector", rank).where(F.col("rank") <= _CENTRE_VECTORS)
+    schema = "anchor long, member long, centre binary"
+    centres = materialize(map_groups(few, ["anchor"], find_centre, schema, order=["id"])).rows
+    group = F.when(is_near("vector", "centre"), F.col("member")).otherwise(F.col("id"))
+    return candidates.join(centres, "anchor", "left").select(
+        "id", "vector", "copies", "units", group.alias("group")
     )
-    anchors = distinct.select(F.col("id").alias("anchor"), F.col("vector").alias("anchor_vector"))
-    group = F.when(is_near("vector", "anchor_vector"), F.col("anchor")).otherwise(F.col("id"))
-    both = anchored.join(distinct, "id").join(anchors, "anchor")
-    return both.select("id", "vector", "copies", "units", group.alias("group"))
 
 
 def _met_earlier(left: list[dict], right: list[dict], unit: int) -> np.ndarray:
@@ -204,7 +235,8 @@ def near_duplicate_vectors(
     identical = vectors.where(F.col("vector").isNotNull()).groupBy("digest", "vector")
     distinct = materialize(identical.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     hashing = Hashing.for_corpus(distinct.count, threshold, recall)
-    candidates = materialize(_candidates(distinct.rows, hashing, threshold)).rows
+    neighbours = materialize(_neighbourhoods(distinct.rows, hashing)).rows
+    candidates = materialize(_with_cores(neighbours, threshold)).rows
 
     members = candidates.select(
         F.explode("units").alias("unit"), "id", "group", F.lit(1).alias("weight")

@@ -38,6 +38,18 @@ def test_every_link_is_counted_once(spark, clustered, spread_out, block_vectors)
     assert_equals_sql(result, sql.NEAR_DUPLICATE_EMBEDDINGS, clustered)
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_pairs(frame, monkeypatch):
+    def refuse(rows, threshold):
+        raise AssertionError("a tile was compared")
+
+    # Any two of these have a cosine of about 0.99.
+    draw = np.random.default_rng(2)
+    vectors = draw.choice([-1, 1], 64) + 0.1 * draw.normal(size=(3000, 64))
+    rows = frame("vec_id int, embedding array<double>", *enumerate(vectors.tolist()))
+    monkeypatch.setattr("loadwright.llm.embedding_dedup._compare", refuse)
+    assert bag(near_duplicate_vectors(rows)) == bag((n, 2999, 0, n == 0) for n in range(3000))
+
+
 @pytest.mark.parametrize("n_vectors", [100, 10**6])
 def test_pairs_at_the_threshold_meet_as_often_as_promised(n_vectors):
     one, aside = np.random.default_rng(1).normal(size=(2, 2000, 64))
