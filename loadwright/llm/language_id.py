@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import Stored
@@ -77,7 +77,10 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> tuple[list[str], Stored]:
-    """The languages, and at most `per_language` rows of each, with its index and their `rank`."""
+    """The languages, and at most `per_language` texts of each.
+
+    A text comes with the index of its `language`, that language's `n_texts`, and its `rank` there.
+    """
     usable = texts(labelled, F.col("lang").cast("string")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
@@ -85,14 +88,17 @@ def _sample(labelled: DataFrame, per_language: int) -> tuple[list[str], Stored]:
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = sorted(sizes)
-    # A first draw of a few more than are needed keeps large languages out of the window.
+    # A first draw of a few more than are needed bounds what is gathered for a language.
     rates = F.lit([(1.2 * per_language + 20) / sizes[name] for name in languages])
     language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     drawn = usable.select(language.cast("int").alias("language"), draw.alias("draw"), "text")
-    few = drawn.where(F.col("draw") < rates.cast("array<double>")[F.col("language")]).distinct()
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw", "text"))
-    return languages, materialize(few.withColumn("rank", rank).where(F.col("rank") <= per_language))
+    few = drawn.where(F.col("draw") < rates.cast("array<double>")[F.col("language")])
+    few = materialize(few.distinct()).rows
+    lowest = F.slice(F.sort_array(F.collect_set("draw")), 1, per_language).alias("lowest")
+    ranked = F.size("lowest").alias("n_texts"), F.posexplode("lowest").alias("rank", "draw")
+    ranks = few.groupBy("language").agg(lowest).select("language", *ranked)
+    return languages, materialize(few.join(ranks, ["language", "draw"]))
 
 
 def _descend(examples: list[list[tuple]], code: np.ndarray) -> np.ndarray:
@@ -112,9 +118,8 @@ def _fit(sample: Stored, code: np.ndarray) -> np.ndarray:
     """The mean of the weights that tasks fit on parts of the sample."""
     n_parts = max(1, math.ceil(sample.count / DOCUMENTS_PER_TASK))
     # A language with fewer rows than there are parts is repeated, so that no part lacks it.
-    stride = F.count("*").over(Window.partitionBy("language"))
-    parts = F.sequence((F.col("rank") - 1) % n_parts, F.lit(n_parts - 1), "stride")
-    dealt = sample.rows.withColumn("stride", stride).withColumn("part", F.explode(parts))
+    parts = F.sequence(F.col("rank") % n_parts, F.lit(n_parts - 1), "n_texts")
+    dealt = sample.rows.withColumn("part", F.explode(parts))
 
     def fit_part(rows: Iterator[dict]) -> Iterator[tuple]:
         examples: list[list[tuple]] = [[] for _ in code]
