@@ -156,8 +156,9 @@ def _with_cores(candidates: DataFrame, threshold: float) -> DataFrame:
         near = (centre and _cosines([one], [centre]).item() >= half_angle for one, centre in pairs)
         return pa.array(near, pa.bool_())
 
-    rank = F.row_number().over(Window.partitionBy("anchor").orderBy("id")).alias("rank")
-    few = candidates.select("anchor", "id", "vector", rank).where(F.col("rank") <= _CENTRE_VECTORS)
+    one_in = candidates.groupBy("anchor").agg(F.ceil(F.count("*") / _CENTRE_VECTORS).alias("n"))
+    counted = lookup(candidates.select("anchor", "id", "vector"), one_in, ["anchor"], "inner")
+    few = counted.where(F.pmod(F.xxhash64("id"), "n") == 0)
     schema = "anchor long, member long, centre binary"
     centres = materialize(map_groups(few, ["anchor"], find_centre, schema, order=["id"])).rows
     group = F.when(is_near("vector", "centre"), F.col("member")).otherwise(F.col("id"))
