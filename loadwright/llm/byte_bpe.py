@@ -13,11 +13,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.documents import texts
+from loadwright.llm.splitting import Splitter
 from loadwright.llm.tasks import map_texts
 from loadwright.llm.token_ids import as_bytes, from_bytes
 from loadwright.llm.words import WordMemo, lists
@@ -165,17 +165,16 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, round_trip: bool = False) -> Da
     """For every row, repeated or without id too: `doc_id`, `n_tokens` and `ids`.
 
     `ids` is binary, in the form that `token_ids` describes. A null or empty text has no ids. There
-    are no special tokens: their strings are encoded like any other text. What counts as a letter
-    follows the Unicode version of the `regex` package, which may be newer than tiktoken's.
+    are no special tokens: their strings are encoded like any other text.
 
     `round_trip` adds the column `decoded`, which needs no second Python process in this way.
     """
+    splitter = Splitter(vocabulary.pattern)
 
     def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        split, memo = regex.compile(vocabulary.pattern).findall, WordMemo(vocabulary.encode_pieces)
+        memo = WordMemo(vocabulary.encode_pieces)
         for block in blocks:
-            pieces = [pa.array(split(text), pa.string()) for text in block["text"].to_pylist()]
-            ids = memo.of_texts(lists(pa.concat_arrays(pieces), list(map(len, pieces))))
+            ids = memo.of_texts(splitter.split(block["text"]))
             found = [block["doc_id"], ids.value_lengths(), as_bytes(ids)]
             yield [*found, vocabulary.decode(found[-1])] if round_trip else found
 

@@ -36,8 +36,7 @@ def test_the_sample_is_encoded_like_tiktoken_and_back(spark, sample, sample_text
 
 def test_odd_texts_are_encoded_like_tiktoken_and_back(documents, vocabulary, monkeypatch):
     monkeypatch.setattr(words, "MEMO_BYTES", 1000)
-    # The two libraries' Unicode versions may differ on characters that Python does not know yet.
-    characters = [it for it in map(chr, range(0x40000)) if category(it) not in ("Cs", "Cn")]
+    characters = [it for it in map(chr, range(0x40000)) if category(it) != "Cs"]
     texts = [*ODD_TEXTS, *scrambles([*" \n\t 'sé1!", "ll", "the"], 500), "z" * 30_000]
     texts += ["'s".join(characters), " \n\n".join(characters[:0x3100])]
     encoded = byte_bpe.encode(documents(*texts), vocabulary)
