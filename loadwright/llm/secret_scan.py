@@ -12,8 +12,9 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadwright.frames import small_frame
+from loadwright.frames import empty_frame
 from loadwright.functions.rows import any_of, columns
 from loadwright.llm.documents import text_or_empty
 from loadwright.llm.sieve import mark
@@ -104,7 +105,9 @@ def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _entries(ledger: Table) -> DataFrame:
-    return ledger.read() if ledger.exists() else small_frame(ledger.spark, [], _LEDGER)
+    if ledger.exists():
+        return ledger.read()
+    return empty_frame(ledger.spark, StructType.fromDDL(_LEDGER))
 
 
 def _catch_up(contents: DataFrame, places: DataFrame, ledger: Table, rules: Sequence[Rule]) -> int:
