@@ -13,6 +13,9 @@ from loadwright.files import FileSystem
 from loadwright.frames import Stored, store
 from loadwright.targets.versions import Step
 
+# For the folder of each step: the paths that this process has made there, and so may remove.
+_made_here: dict[str, list[str]] = {}
+
 
 class StagingArea:
     """A target's staging folder. Each load has a folder of its own in it and touches no other."""
@@ -33,26 +36,43 @@ class StagingArea:
 
     def keep(self, step: Step, rows: DataFrame) -> DataFrame:
         """Stage `rows` so that a restart of the same step finds them."""
-        attempt = uuid.uuid4().hex
-        staged = store(rows, f"{self._folder_of(step)}/{attempt}")
+        folder, attempt = self._folder_of(step), uuid.uuid4().hex
+        new = f"{folder}/{attempt}" if self._files.exists(folder) else folder
+        _made_here.setdefault(folder, []).append(new)
+        staged = store(rows, f"{folder}/{attempt}")
         note = {"attempt": attempt, "schema": rows.schema.jsonValue()}
         self._files.write_text(self._note_of(step), json.dumps(note))
         return staged.rows
 
     def kept(self, step: Step) -> DataFrame | None:
-        """The rows that `step` has staged, or None if it did not get that far."""
+        """The rows that `step` has staged, or None if it did not get that far or is released."""
+        note = self._read_note(step)
+        if note is None or self._files.exists(self._receipt_of(step, note)):
+            return None
+        reader = self._spark.read.schema(StructType.fromJson(note["schema"]))
+        return reader.parquet(f"{self._folder_of(step)}/{note['attempt']}")
+
+    def release(self, step: Step) -> None:
+        """Give up what `step` has staged, once it is published.
+
+        Only what this process has written is removed. A batch that an earlier process left stays
+        where it is, and gets a file `<its name>.released` beside it.
+        """
+        for path in _made_here.pop(self._folder_of(step), []):
+            self._files.remove(path)
+        if note := self._read_note(step):
+            self._files.write_text(self._receipt_of(step, note), "")
+
+    def _read_note(self, step: Step) -> dict | None:
         if not self._files.exists(self._note_of(step)):
             return None
         try:
-            note = json.loads(self._files.read_text(self._note_of(step)))
+            return json.loads(self._files.read_text(self._note_of(step)))
         except json.JSONDecodeError:
             return None
-        reader = self._spark.read.schema(StructType.fromJson(note["schema"]))
-        return reader.parquet(f"{self._folder_of(step)}/{note['attempt']}")
 
-    def release(self, step: Step) -> None:
-        """Remove what `step` has staged, once it is published."""
-        self._files.remove(self._folder_of(step))
+    def _receipt_of(self, step: Step, note: dict) -> str:
+        return f"{self._folder_of(step)}/{note['attempt']}.released"
 
     def _folder_of(self, step: Step) -> str:
         writer = hashlib.sha256(step.writer.encode()).hexdigest()[:16]

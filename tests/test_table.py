@@ -16,6 +16,7 @@ from loadwright import FolderWarehouse, Layout, LoadReport, RefusedError, Step,
 from loadwright.functions.rows import ColumnError
 from loadwright.scratch import new_folder
 from loadwright.session import in_parallel
+from loadwright.targets import staging
 from loadwright.targets.versions import ConflictError
 from tests.support import bag, data_files, failing, staged
 
@@ -246,6 +247,20 @@ def test_a_stopped_upsert_resumes_from_staging(frame, table, monkeypatch):
     assert staged(target) == [] and target.version().number == 2
 
 
+def test_a_batch_of_an_earlier_process_is_published_but_not_removed(frame, table, monkeypatch):
+    target, step = table("t", frame(ROWS, (1, 1, "old"))), Step("nightly", 1)
+    left_behind = target.staging.keep(step, frame(ROWS, (1, 1, "new")))
+    monkeypatch.setattr(staging, "_made_here", {})
+    assert target.resume_upsert(KEYS, step) == target.resume_upsert(KEYS, step) == LoadReport(1, 1)
+    assert bag(target.read()) == bag(left_behind) == bag([(1, 1, "new")])
+    assert target.staging.kept(step) is None
+
+    target.staging.keep(step, frame(ROWS, (2, 2, "own")))
+    assert bag(target.staging.kept(step)) == bag([(2, 2, "own")])
+    target.staging.release(step)
+    assert sum(path.is_dir() for path in staged(target)[0].iterdir()) == left_behind.count() == 1
+
+
 def test_a_load_leaves_the_staging_data_of_others_alone(frame, table):
     target, failed_run = table("t", frame(ROWS, (1, 1, "old"))), Step("nightly", 1)
     target.staging.keep(failed_run, frame(ROWS, (1, 1, "stale")))
