@@ -4,6 +4,7 @@ Spark's own file sources skip empty files and names that start with `_` or `.`,
 whole listing in one process, so they cannot take stock of a large share.
 """
 
+import os
 from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
 from itertools import islice
@@ -26,6 +27,27 @@ _FOUND = "path string, length bigint, modification_time timestamp_ntz, is_pendin
 Batches = Iterator[pa.RecordBatch]
 
 
+def _lister(files: arrow_fs.FileSystem) -> Callable[[str, bool], Iterator[arrow_fs.FileInfo]]:
+    """A function for tasks that yields the entries of a folder, which may or may not be `needed`.
+
+    A mounted folder is streamed, so it may hold any number of entries. The clients of other file
+    systems hand over each folder as one list.
+    """
+
+    def entries(folder: str, needed: bool) -> Iterator[arrow_fs.FileInfo]:
+        try:
+            if isinstance(files, arrow_fs.LocalFileSystem):
+                with os.scandir(folder) as found:
+                    yield from (files.get_file_info(entry.path) for entry in found)
+            else:
+                yield from files.get_file_info(arrow_fs.FileSelector(folder))
+        except FileNotFoundError:
+            if needed:
+                raise
+
+    return entries
+
+
 def _explorer(
     files: arrow_fs.FileSystem, root: str, pattern: str, recursive: bool, budget: int
 ) -> Callable[[Batches], Batches]:
@@ -33,7 +55,7 @@ def _explorer(
 
     It returns the matching files, and the folders it had no budget for as pending.
     """
-    prefix = root.rstrip("/") + "/"
+    prefix, entries_of = root.rstrip("/") + "/", _lister(files)
     layout = pa.schema(
         {
             "path": pa.string(),
@@ -50,8 +72,7 @@ def _explorer(
                 yield folder, None, None, True
                 continue
             # A subfolder may vanish while the tree is listed; only the root has to be there.
-            selector = arrow_fs.FileSelector(prefix + folder, allow_not_found=folder != "")
-            for entry in files.get_file_info(selector):
+            for entry in entries_of(prefix + folder, folder == ""):
                 path = f"{folder}/{entry.base_name}" if folder else entry.base_name
                 if entry.is_file and fnmatchcase(entry.base_name, pattern):
                     yield path, entry.size, entry.mtime_ns // 1000, False

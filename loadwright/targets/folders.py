@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -37,9 +38,14 @@ def file_writer(spark: SparkSession, root: str) -> Callable[[str, Iterable[bytes
             system.create_dir(parent)
             made.add(parent)
         draft = f"{parent}/.{uuid.uuid4().hex}.partial"
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-            stream.writelines(pieces)
-        system.move(draft, destination)
+        try:
+            with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+                stream.writelines(pieces)
+            system.move(draft, destination)
+        except Exception:
+            with suppress(OSError):
+                system.delete_file(draft)
+            raise
         return system.get_file_info(destination).size
 
     return write

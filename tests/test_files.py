@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyarrow import fs as arrow_fs
 from pyspark.sql import functions as F
 
 from loadwright.feeds.exports import export_csv
@@ -17,7 +18,7 @@ from loadwright.retail.data import Retail
 from loadwright.runs.alerts import alert_cards, queue_cards
 from loadwright.sources.listing import list_files
 from loadwright.sources.manifest_files import read_manifest_files
-from loadwright.targets.folders import copy_files, write_files
+from loadwright.targets.folders import copy_files, file_writer, write_files
 from tests.support import bag, tree
 
 YAML_MANIFEST = """
@@ -65,6 +66,25 @@ def test_a_flat_listing_stays_in_its_folder_which_has_to_exist(spark, tmp_path):
         list_files(spark, str(tmp_path / "gone"))
 
 
+def test_a_file_system_that_is_not_mounted_is_listed_alike(spark, tmp_path, monkeypatch):
+    make_tree(tmp_path, {"share/a.txt": "a", "share/below/b.txt": ""})
+    mounted = bag(list_files(spark, str(tmp_path / "share")))
+    remote = arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem())
+    monkeypatch.setattr("loadwright.sources.listing.for_tasks", lambda _, root: (remote, root))
+    assert bag(list_files(spark, "share")) == mounted and len(mounted) == 2
+
+
+def test_a_file_that_fails_midway_leaves_only_its_old_content(spark, tmp_path):
+    def pieces():
+        yield b"half"
+        raise ConnectionError("made-up failure")
+
+    make_tree(tmp_path, {"a.csv": "old"})
+    with pytest.raises(ConnectionError):
+        file_writer(spark, str(tmp_path))("a.csv", pieces())
+    assert tree(tmp_path) == {"a.csv": b"old"}
+
+
 def test_manifests_are_read_as_yaml_or_json_and_bad_files_are_set_aside(spark, tmp_path):
     # Made up for the test, and corrupted on purpose.
     bad = {
