@@ -1,16 +1,13 @@
 """List or run the retail jobs from the command line: `python -m loadwright.retail --help`."""
 
-import argparse
 import inspect
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from loadwright.commands import Job, run_job
 from loadwright.retail import audits, feeds, loads, manifests, recovery, runs, streams, sync
-from loadwright.session import command_line_session
 
 
-def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def jobs() -> dict[str, Job]:
     """Every retail job by its name."""
     return {
         name: function
@@ -21,23 +18,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    purposes = [f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items()]
-    parser = argparse.ArgumentParser(
-        prog="loadwright.retail",
-        description="Run one of the jobs below on a folder of the retailer's tables.",
-        epilog="\n".join(purposes),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=jobs(), metavar="job")
-    parser.add_argument("tables", help="the folder that holds <table>.parquet")
-    parser.add_argument("--output", help="a new folder for the whole result; default: show a few")
-    args = parser.parse_args(argv)
-
-    result = jobs()[args.job](command_line_session(args.job), args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    run_job(__package__, jobs(), argv)
 
 
 if __name__ == "__main__":
