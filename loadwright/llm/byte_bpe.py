@@ -165,7 +165,9 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, round_trip: bool = False) -> Da
     """For every row, repeated or without id too: `doc_id`, `n_tokens` and `ids`.
 
     `ids` is binary, in the form that `token_ids` describes. A null or empty text has no ids. There
-    are no special tokens: their strings are encoded like any other text.
+    are no special tokens: their strings are encoded like any other text. A text of any length is
+    encoded whole, and of equal pairs the leftmost merges first. Other columns are ignored, and an
+    empty table gives no rows.
 
     `round_trip` adds the column `decoded`, which needs no second Python process in this way.
     """

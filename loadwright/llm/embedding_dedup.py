@@ -228,7 +228,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite value, links with nothing, nor
     do vectors of different lengths. Rows without an id are left out. Rows that share an id are one
-    vector: the same one of them in every run, and a usable one if there is any.
+    vector: the same one of them in every run, and a usable one if there is any. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")

@@ -32,7 +32,8 @@ def duplicate_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     Texts are equal if they are identical once `normalised`, and a null text is the empty one.
     `keep_id` is the smallest id among a text's rows and `group_size` their number. A repeated row
     is counted and returned each time. A row without an id is kept only if no equal text has one.
-    `prefix_chars` decides how much work the second test saves, never the result.
+    `prefix_chars` decides how much work the second test saves, never the result: a text of any
+    length is compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = texts(docs)
 

@@ -171,6 +171,7 @@ def identify(docs: DataFrame, model: LanguageModel, min_lead: float = 0.75) -> D
     `score` is the winner's share of belief, and the text is ambiguous if that is less than
     `min_lead` ahead of the next. A tie goes to the first language in alphabetical order. A text
     that is null or has no letter is UNDETERMINED with score 0, as is any text for an empty model.
+    A text of any length is read whole. Other columns are ignored, and an empty table gives no rows.
     """
 
     def verdict(text: str) -> tuple[str, float, bool]:

@@ -196,7 +196,8 @@ def near_duplicate_groups(
     what one task compares and does not change the result.
 
     A text that is null or has no words links with nothing. Rows without an id are left out. Rows
-    that share an id are one document, with the largest of their sets.
+    that share an id are one document, with the largest of their sets. A text of any length is
+    compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")

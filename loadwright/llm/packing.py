@@ -22,7 +22,8 @@ def cut(tokens: DataFrame, max_length: int = 2048) -> DataFrame:
 
     Returns `doc_id`, `start`, `length`, `ids` and `doc_tokens` for each piece. `tokens` is computed
     once, however often the result is read. Repeated rows and rows without `doc_id` are cut like any
-    other. Null or empty `ids` give no piece.
+    other. Null or empty `ids` give no piece, and no id of a long document is left out. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")

@@ -194,7 +194,8 @@ def find_personal_data(
 ) -> DataFrame:
     """For every row, repeated or without id too: `doc_id` and its `spans`, as `spans_in` has them.
 
-    A null or empty text has no spans. A match that fails its test is dropped whole.
+    A null or empty text has no spans, and a long one is searched to its end. A match that fails its
+    test is dropped whole. Other columns are ignored, and an empty table gives no rows.
     """
 
     def find(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

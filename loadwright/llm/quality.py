@@ -33,7 +33,8 @@ def classify(
 
     A null `lang` is a language of its own. A text that is null or blank is rejected and counts for
     no threshold. Rows without an id are left out, and rows that share one are scored together
-    under the greatest of their languages.
+    under the greatest of their languages. A text of any length is scored whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     half = F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
     models = kneser_ney.train(trusted, half, n_models=2, vocabulary_size=vocabulary_size)

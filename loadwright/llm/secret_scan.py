@@ -151,7 +151,8 @@ def scan_versions(
 
     The findings have a row for every row of `versions`, repeated ones too: its `place` columns,
     which may be null, and `spans`. These hold `kind`, `start` and the exclusive `end` in code
-    points, ordered by start and then as `rules` are. A null text is empty and has no spans.
+    points, ordered by start and then as `rules` are. A null text is empty and has no spans, and a
+    long one is searched to its end. Other columns are ignored, and an empty table gives no rows.
 
     What a scan adds to the ledger is published at once or not at all, so a scan that fails can just
     be run again. Findings of rules that have since been edited or left out are not reported.

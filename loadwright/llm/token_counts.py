@@ -104,7 +104,11 @@ class Unigram:
 
 
 def count_tokens(docs: DataFrame, vocabulary: Unigram) -> DataFrame:
-    """For every row, repeated or without id too: `doc_id` and `n_tokens`, 0 without a text."""
+    """For every row, repeated or without id too: `doc_id` and `n_tokens`.
+
+    A null or empty text has 0 tokens, and a long one is counted whole. Ties are broken as `Unigram`
+    says. Other columns are ignored, and an empty table gives no rows.
+    """
 
     def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         memo = WordMemo(lambda words: pa.array(map(vocabulary.count, words), pa.int32()))
