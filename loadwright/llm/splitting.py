@@ -1,7 +1,6 @@
 """Splitting texts into the pieces that a byte-level vocabulary encodes one by one."""
 
 import sys
-from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +14,6 @@ _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 _STAND_IN = "\ufffd"
 
 
-@cache
 def _recent_characters() -> str:
     """The letters and digits of `regex` that tiktoken's Unicode version has not assigned yet."""
     letters = "".join(regex.findall(_LETTER_OR_DIGIT, "".join(map(chr, range(sys.maxunicode + 1)))))
@@ -34,9 +32,9 @@ class Splitter:
     """
 
     def __init__(self, pattern: str):
-        self._pattern = regex.compile(pattern)
-        self._recent = f"[{_STAND_IN}{_recent_characters()}]"
-        self._stand_ins = str.maketrans(dict.fromkeys(_recent_characters(), _STAND_IN))
+        self._pattern, recent = regex.compile(pattern), _recent_characters()
+        self._recent = f"[{_STAND_IN}{recent}]"
+        self._stand_ins = str.maketrans(dict.fromkeys(recent, _STAND_IN))
 
     def _pieces(self, text: str, has_recent: bool) -> pa.Array:
         if not has_recent:

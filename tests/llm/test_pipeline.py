@@ -1,9 +1,12 @@
 """The pipeline, and every query on tables that are empty or made up to be awkward."""
 
 import re
+import subprocess
+import sys
 
 import pytest
 from pyspark import TaskContext
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -12,7 +15,7 @@ from loadwright.llm import queries
 from loadwright.llm.minhash_dedup import near_duplicate_groups
 from loadwright.llm.packing import number
 from loadwright.llm.quality import classify
-from tests.llm.support import ODD_TEXTS, by_id
+from tests.llm.support import ODD_TEXTS, by_id, sha256
 from tests.support import bag
 
 # Names that the operators give to columns of their own.
@@ -60,8 +63,27 @@ def write_tables(frame, tmp_path):
     return write
 
 
+@pytest.fixture
+def portable_tasks(monkeypatch, tmp_path_factory):
+    """Fails unless all code that the test has sent to tasks loads where the library is missing."""
+    folder, dumps = tmp_path_factory.mktemp("tasks"), CloudPickleSerializer.dumps
+
+    def recorded(serializer, task) -> bytes:
+        pickled = dumps(serializer, task)
+        (folder / sha256(pickled)).write_bytes(pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recorded)
+    yield
+    load_all = (
+        "import os, pickle, sys; sys.modules['loadwright'] = None; "
+        "assert [pickle.load(open(name, 'rb')) for name in os.listdir()]"
+    )
+    subprocess.run([sys.executable, "-c", load_all], cwd=folder, check=True)
+
+
 @pytest.mark.parametrize("ids", [IDS, []], ids=["awkward", "empty"])
-def test_every_query_accounts_for_every_row(spark, write_tables, ids):
+def test_every_query_accounts_for_every_row(spark, write_tables, portable_tasks, ids):
     folder = write_tables(ids)
     for query in ONE_ROW_FOR_EACH_ROW:
         assert bag(row[:1] for row in query(spark, folder).collect()) == bag(zip(ids)), query
