@@ -5,7 +5,7 @@ import subprocess
 import sys
 
 import pytest
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
@@ -70,7 +70,9 @@ def portable_tasks(monkeypatch, tmp_path_factory):
 
     def recorded(serializer, task) -> bytes:
         pickled = dumps(serializer, task)
-        (folder / sha256(pickled)).write_bytes(pickled)
+        # A large task is pickled twice: itself, and then the broadcast that carries it.
+        if not isinstance(task, Broadcast):
+            (folder / sha256(pickled)).write_bytes(pickled)
         return pickled
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", recorded)
