@@ -23,15 +23,15 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(doc_id().alias("doc_id"), text_or_empty().alias("text"), *more)
 
 
-def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The texts of the documents whose `doc_id` is in `chosen`, cheap to read more than once.
+def among(docs: DataFrame, chosen: DataFrame, *more: Column) -> DataFrame:
+    """The texts and `more` of the documents whose `doc_id` is in `chosen`, cheap to read again.
 
     Up to BROADCAST_IDS ids are sent to the documents. Beyond that the join is shuffled and stored.
     """
     ids = materialize(chosen.select(doc_id().alias("doc_id")))
     if ids.count <= BROADCAST_IDS:
-        return texts(docs).join(F.broadcast(ids.rows), "doc_id", "left_semi")
-    likely, _ = sift(texts(docs), F.col("doc_id"), ids.rows)
+        return texts(docs, *more).join(F.broadcast(ids.rows), "doc_id", "left_semi")
+    likely, _ = sift(texts(docs, *more), F.col("doc_id"), ids.rows)
     return materialize(likely.join(ids.rows, "doc_id", "left_semi")).rows
 
 

@@ -1,14 +1,48 @@
 """Telling prose from junk by its perplexity under a model of trusted text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm import kneser_ney
-from loadwright.llm.documents import doc_id, text_or_empty
+from loadwright.llm.documents import among, doc_id, text_or_empty
+from loadwright.llm.minhash_dedup import near_duplicate_groups
 from loadwright.operators.joins import lookup
 from loadwright.scratch import materialize
 
 
+def _digest() -> Column:
+    return F.xxhash64(text_or_empty())
+
+
+def _half() -> Column:
+    return F.pmod(_digest(), F.lit(2))
+
+
+def _levels(docs: DataFrame, scores: DataFrame, *by: str) -> DataFrame:
+    """`by` and the mean log perplexity (`level`) of each group of near copies among `docs`."""
+    # In steps of a thousandth of a nat, perplexities take a bounded number of values. Quantiles
+    # then come from small histograms, however many documents a language has.
+    level = F.ceil(F.avg(F.ceil(F.log("perplexity") * 1000))).alias("level")
+    members = scores.where(F.col("n_tokens") > 0).join(near_duplicate_groups(docs), "doc_id")
+    return materialize(members.groupBy("component_id", *by).agg(level)).rows.drop("component_id")
+
+
+def _trusted_levels(
+    trusted: DataFrame, scores: DataFrame, models: kneser_ney.TrigramModels
+) -> DataFrame:
+    """`lang`, `has_lang` and held-out `level`. Texts that `scores` has are not scored again."""
+    name = _digest().alias("doc_id")
+    rows = trusted.select(name, "text")
+    scored = scores.withColumn("doc_id", F.col("digest")).where(F.col("doc_id").isNotNull())
+    known = scored.groupBy("doc_id").agg(*[F.min(c).alias(c) for c in ("n_tokens", "perplexity")])
+    missing = materialize(rows.select("doc_id").distinct().join(known, "doc_id", "left_anti"))
+    if missing.count:
+        known = known.union(kneser_ney.perplexities(among(rows, missing.rows), models, 1 - _half()))
+    named = trusted.select(name, "lang") if "lang" in map(str.lower, trusted.columns) else scored
+    languages = named.select("doc_id", F.col("lang").cast("string"), F.lit(True).alias("has_lang"))
+    return _levels(rows, known.join(languages.distinct(), "doc_id", "left"), "lang", "has_lang")
+
+
 def classify(
     docs: DataFrame,
     trusted: DataFrame,
@@ -23,32 +57,40 @@ def classify(
     by the model that cannot have seen it. So `trusted` may be a part of `docs` without being
     favoured, and equal texts get equal scores.
 
-    Each language has its own threshold: `tolerance` times the `quantile` of the perplexities of all
-    its texts, with exact copies counted once. A document at or under it is kept. The defaults keep
-    a clean corpus whole, and reject junk as long as it is less than a quarter of its language. A
-    tolerance of 1 keeps a fixed share instead.
+    Each language has its own threshold: `tolerance` times the `quantile` of the perplexities of its
+    trusted texts, with each group of copies or near copies counted once. A document at or under it
+    is kept, and no amount of junk in `docs` moves it. If `trusted` has no column `lang`, its texts
+    take the languages of the documents that equal them.
 
-    A flood of near copies of trusted text scores very low, and could pull a small language's
-    quantile under all its other texts. So none counts as less than the corpus's `floor_quantile`.
+    Only a language without trusted text takes the quantile of its own documents, again with each
+    group counted once. There, junk is rejected as long as it is under a quarter of the groups.
+
+    Near copies of trusted text score very low, and could pull a small language's quantile under
+    all its other texts. So none counts as less than the `floor_quantile` of all trusted groups.
 
     A null `lang` is a language of its own. A text that is null or blank is rejected and counts for
     no threshold. Rows without an id are left out, and rows that share one are scored together
     under the greatest of their languages. A text of any length is scored whole. Other columns are
     ignored, and an empty table gives no rows.
     """
-    half = F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
-    models = kneser_ney.train(trusted, half, n_models=2, vocabulary_size=vocabulary_size)
-    languages = docs.groupBy(doc_id().alias("doc_id")).agg(
-        F.max(F.col("lang").cast("string")).alias("lang")
+    models = kneser_ney.train(trusted, _half(), n_models=2, vocabulary_size=vocabulary_size)
+    hashed = docs.select(doc_id().alias("doc_id"), "lang", _digest().alias("digest"))
+    languages = hashed.groupBy("doc_id").agg(
+        F.max(F.col("lang").cast("string")).alias("lang"),
+        F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("digest"),
     )
-    scores = materialize(kneser_ney.perplexities(docs, models, 1 - half).join(languages, "doc_id"))
+    perplexities = kneser_ney.perplexities(docs, models, 1 - _half())
+    scores = materialize(perplexities.join(languages, "doc_id"))
 
-    # In steps of a thousandth of a nat, perplexities take a bounded number of values. Quantiles
-    # then come from small histograms, however many documents a language has.
-    level, has_text = F.ceil(F.log("perplexity") * 1000), F.col("n_tokens") > 0
-    distinct = scores.rows.where(has_text).drop("doc_id").distinct()
-    floor = distinct.agg(F.percentile(level, floor_quantile)).scalar()
-    typical = distinct.groupBy("lang").agg(F.percentile(level, quantile).alias("level"))
+    has_text = F.col("n_tokens") > 0
+    held_out = _trusted_levels(trusted, scores.rows, models)
+    levels = held_out.where("has_lang").select("lang", "level")
+    covered = materialize(levels.select("lang").distinct()).rows
+    others = materialize(lookup(scores.rows.where(has_text), covered, ["lang"], "left_anti"))
+    if others.count:
+        levels = levels.union(_levels(among(docs, others.rows), others.rows, "lang"))
+    floor = held_out.agg(F.percentile("level", floor_quantile)).scalar()
+    typical = levels.groupBy("lang").agg(F.percentile("level", quantile).alias("level"))
     threshold = tolerance * F.exp(F.greatest("level", floor) / 1000)
     limits = materialize(typical.select("lang", threshold.alias("threshold"))).rows
     return lookup(scores.rows, limits, ["lang"]).select(

@@ -30,10 +30,10 @@ def table(spark: SparkSession, folder: str, name: str = "documents") -> DataFram
 
 
 def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that are labelled as good and not as toxic."""
+    """The documents that are labelled as good and not as toxic, with their languages."""
     labels = table(spark, folder, "labels")
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return among(table(spark, folder), good)
+    return among(table(spark, folder), good, F.col("lang"))
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:

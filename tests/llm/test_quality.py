@@ -129,6 +129,33 @@ def test_floods_of_copies_move_no_threshold_over_other_documents(frame, document
     assert [found[n].kept for n in range(len(rows))] == [is_clean for *_, is_clean in rows]
 
 
+def test_junk_in_a_third_of_the_rows_moves_no_threshold_of_trusted_text(frame):
+    schema = "doc_id long, text string, lang string"
+    clean = [(n, prose(n), "plain") for n in range(400)]
+    # Made-up junk: near copies of one text, and unrelated texts from one source.
+    copies = [(n, f"{prose(1, 200)} {prose(n, 3)}".upper(), "plain") for n in range(400, 800)]
+    source = [(n, prose(n).upper(), "plain") for n in range(800, 1200)]
+    trusted = frame(schema, *clean[:200])
+    calm = by_id(classify(frame(schema, *clean), trusted))
+    flooded = classify(frame(schema, *clean[100:], *copies, *source), trusted).collect()
+    assert {row.doc_id for row in flooded if row.kept} == set(range(100, 400))
+    assert {row.threshold for row in flooded} == {calm[0].threshold}
+
+
+def test_near_copies_in_a_third_of_the_rows_count_once(frame):
+    schema = "doc_id long, text string, lang string"
+    plain = [(n, prose(n), "plain") for n in range(200)]
+    other = [(n, prose(n), "other") for n in range(200, 300)]
+    copies = [(n, f"{prose(-1000, 200)} {prose(n, 3)}", "plain") for n in range(300, 600)]
+    # Made-up junk, in the language that has no trusted text.
+    junk = [(n, f"{prose(1, 200).upper()} {prose(n, 3)}", "other") for n in range(600, 900)]
+    docs = frame(schema, *plain, *other, *copies, *junk)
+    found = by_id(classify(docs, frame(schema, *plain, *copies)))
+    assert [found[n].kept for n in range(900)] == [True] * 600 + [False] * 300
+    cut = np.quantile([found[n].perplexity for n in (*range(200), 300)], 0.75)
+    assert found[0].threshold == pytest.approx(8 * cut, rel=0.002)
+
+
 def test_without_trusted_text_nothing_is_rejected(frame, documents):
     docs = frame("doc_id long, text string, lang string", (1, "a b c", "x"), (2, "d!", "x"))
     assert [row.kept for row in classify(docs, documents()).collect()] == [True, True]
