@@ -3,41 +3,36 @@
 Every trigram of the training text is counted, and none is pruned. The counts grow with that text,
 so they stay in sharded tables. To score a corpus, its trigrams are sent to the shards that hold
 their contexts and joined with the counts there, and each shard returns its part of each document's
-cost. Only the unigram level and the discounts, which the vocabulary bounds, travel with the tasks.
+cost. The unigram count of a rare token is stored beside its id and comes along with it. Only those
+of the common tokens and the discounts travel with the tasks.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import union_all
 from loadwright.llm import ngram_shards as shards
 from loadwright.llm.documents import texts
-from loadwright.llm.ngram_shards import EARLIER, MODEL_SHIFT, PREVIOUS, TOKEN
-from loadwright.llm.tasks import each_row, map_batches, map_groups, map_texts
-from loadwright.llm.vocabulary import (
-    BOUNDARY,
-    ID_BITS,
-    MAX_TOKENS,
-    STUTTER,
-    Vocabulary,
-    learn_vocabulary,
-)
+from loadwright.llm.ngram_shards import BOUNDARY, ID, ID_BITS
+from loadwright.llm.tasks import each_row, map_batches, map_groups
+from loadwright.llm.vocabulary import COMMON_TOKENS, STUTTER, Vocabulary, learn_vocabulary
 from loadwright.scratch import materialize
 
 _MIN_SHARDS = 8
 _LOAD_SAMPLE = 0.01
+# A model scores a large corpus in this many passes, each of which frees its shuffle files.
+_PASSES = 3
 # Costs are added as whole numbers of this many to a nat, so that their order does not matter.
 _COST_UNITS = 1 << 20
-_COUNTS = "shard int, counts binary"
+_COUNTS = "model int, shard int, counts binary"
 # The order in which a shard's rows reach the task that scores with it.
 _BIGRAMS, _TRIGRAMS, _POSTINGS = range(3)
 
@@ -61,28 +56,45 @@ def _spectrum(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among the sorted `keys`, or -1."""
     if not len(keys):
-        return np.full(len(wanted), missing)
+        return np.full(len(wanted), -1)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+    return np.where(keys[at] == wanted, at, -1)
 
 
 class _Level:
     """The n-grams of one order for some contexts, each of which it has completely."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discount: np.ndarray):
-        firsts = shards.run_starts(keys >> ID_BITS)
+    def __init__(self, counted: shards.Counted, discount: np.ndarray):
+        contexts, tokens, counts = counted
+        firsts = shards.run_starts(contexts)
+        ranks = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(tokens)))
         taken = discount[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, firsts)
-        self._keys, self._contexts = keys, keys[firsts] >> ID_BITS
-        self._own = (counts - taken) / np.repeat(totals, np.diff(firsts, append=len(keys)))
-        self._spare = np.add.reduceat(taken, firsts) / totals
+        self._keys, self._contexts = ranks << ID_BITS | tokens, contexts[firsts]
+        # The last entries are for what is not found.
+        self._own = np.append((counts - taken) / totals[ranks], 0)
+        self._spare = np.append(np.add.reduceat(taken, firsts) / totals, 1)
 
-    def probability(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def probability(self, contexts: np.ndarray, ids: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The discounted share of each n-gram, plus its context's spare mass times `lower`."""
-        spare = _find(self._contexts, self._spare, keys >> ID_BITS, 1.0)
-        return _find(self._keys, self._own, keys, 0.0) + spare * lower
+        ranks = _find(self._contexts, contexts)
+        return self._own[_find(self._keys, ranks << ID_BITS | ids)] + self._spare[ranks] * lower
+
+
+class _Unigrams:
+    """The lowest order, from how many tokens have a count of 1 to 4 or more, and from its total."""
+
+    def __init__(self, spectrum: np.ndarray, total: int, n_ids: int):
+        self._discount, self._total = discounts(spectrum[:4]), max(total, 1)
+        spare = self._discount[[1, 2, 3, 3, 3]] @ spectrum / total if total else 1
+        self._share = spare / n_ids
+
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        """By the number of distinct tokens that each token follows, mixed with an even share."""
+        return (counts - self._discount[np.minimum(counts, 3)]) / self._total + self._share
 
 
 @dataclass(frozen=True)
@@ -90,133 +102,161 @@ class TrigramModels:
     """Models that share a vocabulary.
 
     `trigrams` holds plain counts and `bigrams` the numbers of distinct tokens before each pair,
-    one row for each shard of `starts`. The arrays after them have one row for each model.
+    one row for each model and shard of `starts`. `unigrams` is the vocabulary's table with those
+    numbers (`counts`) for each rare token. The fields after them have one entry for each model,
+    and `unigram_probabilities` covers the common ids.
     """
 
     vocabulary: Vocabulary
     starts: np.ndarray
     trigrams: DataFrame
     bigrams: DataFrame
+    unigrams: DataFrame
     trigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
+    unigram_levels: list[_Unigrams]
     unigram_probabilities: np.ndarray
 
 
-def _dealt(keys: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-    """`keys`, counted and packed into one row for each shard."""
-    distinct, counts = np.unique(keys, return_counts=True)
-    for shard, part in shards.by_shard(distinct, starts):
-        yield [shard], [shards.pack_counts(distinct[part], counts[part])]
+def _dealt(
+    contexts: np.ndarray, tokens: np.ndarray, starts: np.ndarray
+) -> Iterator[tuple[int, bytes, np.ndarray]]:
+    """Each shard with its n-grams, counted and packed, and the places that they came from."""
+    order, firsts = shards.sorted_runs(contexts, tokens)
+    edges = np.append(firsts, len(order))
+    contexts, tokens, counts = contexts[order[firsts]], tokens[order[firsts]], np.diff(edges)
+    for shard, part in shards.by_shard(contexts, starts):
+        packed = shards.pack_counts(contexts[part], tokens[part], counts[part])
+        yield shard, packed, order[edges[part.start] : edges[part.stop]]
 
 
-def _summed(partial: DataFrame, starts: np.ndarray, n_models: int) -> tuple[DataFrame, np.ndarray]:
+def _summed(partial: DataFrame, n_shards: int, n_models: int) -> tuple[DataFrame, np.ndarray]:
     """The stored sums of partial counts, and the discounts that they give for each model."""
 
     def add_up(rows: Iterator[dict]) -> Iterator[tuple]:
-        for shard, runs in groupby(rows, itemgetter("shard")):
-            keys, counts = shards.add_up(row["counts"] for row in runs)
-            model = starts[shard] >> MODEL_SHIFT
-            yield [shard], [shards.pack_counts(keys, counts)], [model], [_spectrum(counts)]
+        for (model, shard), runs in groupby(rows, itemgetter("model", "shard")):
+            *ngrams, counts = shards.add_up(row["counts"] for row in runs)
+            yield [model], [shard], [shards.pack_counts(*ngrams, counts)], [_spectrum(counts)]
 
-    schema = f"{_COUNTS}, model long, spectrum array<long>"
-    table = materialize(map_groups(partial, ["shard"], add_up, schema, n_groups=len(starts))).rows
+    schema, n_groups = f"{_COUNTS}, spectrum array<long>", n_models * n_shards
+    numbered = partial.withColumn("group", F.col("model") * n_shards + F.col("shard"))
+    table = materialize(map_groups(numbered, ["group"], add_up, schema, n_groups=n_groups)).rows
     totals = table.groupBy("model").agg(*[F.sum(F.col("spectrum")[index]) for index in range(4)])
     spectra = np.zeros((n_models, 4))
     for model, *spectrum in totals.collect():
         spectra[model] = spectrum
-    return table.select("shard", "counts"), np.array([discounts(row) for row in spectra])
+    return table.drop("spectrum"), np.array([discounts(row) for row in spectra])
 
 
-def _unigram_probabilities(bigrams: DataFrame, n_models: int, n_ids: int) -> np.ndarray:
-    """By the number of distinct tokens that each token follows, mixed with an even share."""
+def _unigrams(
+    bigrams: DataFrame, vocabulary: Vocabulary, n_models: int
+) -> tuple[DataFrame, list[_Unigrams], np.ndarray]:
+    """The rare tokens with their counts, each model's level, and the common ids' probabilities."""
 
     def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for row in each_row(batches):
-            keys, _ = shards.unpack_counts(row["counts"])
-            yield np.unique(keys & ~PREVIOUS, return_counts=True)
-
-    partial = map_batches(bigrams, followers, "key long, n long")
-    summed = partial.groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
-    keys, counts = summed["key"].to_numpy(), summed["n"].to_numpy()
-    rows = []
-    for model in range(n_models):
-        own = keys >> MODEL_SHIFT == model
-        level = _Level(keys[own], counts[own], discounts(_spectrum(counts[own])))
-        rows.append(level.probability(model << MODEL_SHIFT | np.arange(n_ids), 1 / n_ids))
-    return np.array(rows)
+            ids, counts = np.unique(shards.unpack_counts(row["counts"])[1], return_counts=True)
+            yield np.full(len(ids), row["model"]), ids, counts
+
+    partial = map_batches(bigrams, followers, "model long, code long, n long")
+    summed = materialize(partial.groupBy("model", "code").agg(F.sum("n").alias("n"))).rows
+    spectra, totals = np.zeros((2, n_models, 5), np.int64)
+    histogram = summed.groupBy("model", F.least("n", F.lit(5))).agg(F.count("*"), F.sum("n"))
+    for model, n, distinct, total in histogram.collect():
+        spectra[model, n - 1], totals[model, n - 1] = distinct, total
+    levels = [_Unigrams(*own, vocabulary.size) for own in zip(spectra, totals.sum(axis=1))]
+
+    common = np.zeros((n_models, len(vocabulary.common)), np.int64)
+    found = summed.where(F.col("code") < len(vocabulary.common)).toArrow()
+    common[found["model"].to_numpy(), found["code"].to_numpy()] = found["n"].to_numpy()
+    each = [F.sum(F.when(F.col("model") == model, F.col("n"))) for model in range(n_models)]
+    by_code = summed.groupBy("code").agg(F.array(*each).alias("counts"))
+    rare = materialize(vocabulary.rare.join(by_code, "code", "left")).rows
+    return rare, levels, np.array([level.probability(n) for level, n in zip(levels, common)])
 
 
 def train(
     trusted: DataFrame,
     model: Column | None = None,
     n_models: int = 1,
-    vocabulary_size: int = MAX_TOKENS,
+    common_tokens: int = COMMON_TOKENS,
     shard_tokens: int = 1_500_000,
 ) -> TrigramModels:
     """Count all texts of `trusted`, each for the `model` that it names, from 0 to `n_models` - 1.
 
-    A null text is empty, and a repeated one counts each time. A word that repeats the two before
-    it is not learned: an n-gram model is easily pleased by such runs, and so they stay an unseen
-    event. A model without text finds all tokens equally likely. `shard_tokens` sets how much text
-    one shard counts, and does not change any probability.
+    Every token that recurs has counts of its own, and the others count for their class. A null
+    text is empty, and a repeated one counts each time. A word that repeats the two before it is
+    not learned: an n-gram model is easily pleased by such runs, and so they stay an unseen event.
+    A model without text finds all tokens equally likely. `common_tokens` sets how many tokens tasks
+    know without a lookup, and `shard_tokens` how much text one shard counts. Neither changes any
+    probability.
     """
     rows = texts(trusted, (F.lit(0) if model is None else model).alias("model"))
-    vocabulary = learn_vocabulary(rows, vocabulary_size)
+    vocabulary = learn_vocabulary(rows, common_tokens)
     per_model = max(_MIN_SHARDS, math.ceil(vocabulary.counts.sum() / n_models / shard_tokens))
-    starts = shards.shard_starts(vocabulary.counts, n_models, per_model)
+    starts = shards.shard_starts(vocabulary.firsts, vocabulary.counts, per_model)
 
-    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for block, ids in vocabulary.encode(blocks):
-            keys, _ = shards.trigrams(ids, block["model"].to_numpy())
-            yield from _dealt(keys[keys & TOKEN != STUTTER], starts)
+    def count(block: pa.RecordBatch, _: int) -> Iterator[tuple]:
+        contexts, tokens, owners = shards.trigrams(block["codes"])
+        named = block["model"].to_numpy()
+        for which in np.unique(named).tolist():
+            own = (named == which)[owners] & (tokens != STUTTER)
+            for shard, counts, _ in _dealt(contexts[own], tokens[own], starts):
+                yield [which], [shard], [counts]
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for row in each_row(batches):
-            keys, _ = shards.unpack_counts(row["counts"])
-            yield from _dealt(keys & ~EARLIER, starts)
-
-    trigrams, trigram_discounts = _summed(map_texts(rows, count, _COUNTS), starts, n_models)
-    bigrams, bigram_discounts = _summed(map_batches(trigrams, shorten, _COUNTS), starts, n_models)
-    unigrams = _unigram_probabilities(bigrams, n_models, len(vocabulary.counts))
-    return TrigramModels(
-        vocabulary, starts, trigrams, bigrams, trigram_discounts, bigram_discounts, unigrams
-    )
+            contexts, tokens, _ = shards.unpack_counts(row["counts"])
+            for shard, counts, _ in _dealt(contexts & ~ID, tokens, starts):
+                yield [row["model"]], [shard], [counts]
+
+    layout = len(starts), n_models
+    trigrams, trigram_discounts = _summed(vocabulary.map_encoded(rows, count, _COUNTS), *layout)
+    bigrams, bigram_discounts = _summed(map_batches(trigrams, shorten, _COUNTS), *layout)
+    unigrams, *lowest = _unigrams(bigrams, vocabulary, n_models)
+    tables = trigrams, bigrams, unigrams
+    return TrigramModels(vocabulary, starts, *tables, trigram_discounts, bigram_discounts, *lowest)
 
 
-def _postings(rows: DataFrame, models: TrigramModels, lanes: np.ndarray) -> DataFrame:
+def _postings(rows: DataFrame, models: TrigramModels, which: int, lanes: np.ndarray) -> DataFrame:
     """The counted trigrams of each block of texts, by shard, and the documents that hold them."""
-    vocabulary, starts = models.vocabulary, models.starts
-
-    def post(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        # A task that is run again takes the same lanes, in whatever order its rows come.
-        lane = np.cumsum(lanes) - lanes + TaskContext.get().partitionId() % lanes
-        for block, ids in vocabulary.encode(blocks):
-            keys, owners = shards.trigrams(ids, block["model"].to_numpy())
-            order = np.argsort(keys)
-            keys, owners, doc_ids = keys[order], owners[order], block["doc_id"].to_numpy()
-            for shard, part in shards.by_shard(keys, starts):
-                firsts, size = shards.run_starts(keys[part]), part.stop - part.start
-                counts = shards.pack_counts(keys[part][firsts], np.diff(firsts, append=size))
-                present = np.bincount(owners[part], minlength=len(doc_ids)) > 0
-                places = shards.pack((np.cumsum(present) - 1)[owners[part]])
-                names = shards.pack(np.diff(doc_ids[present], prepend=0))
-                yield [shard], [lane[shard]], [size], [counts], [places], [names]
-
-    schema = "shard int, lane int, size long, counts binary, places binary, doc_ids binary"
-    return map_texts(rows, post, schema)
-
-
-def _lanes(rows: DataFrame, models: TrigramModels, task_tokens: int) -> np.ndarray:
-    """Over how many lanes, or tasks, to spread each shard's postings. A sample shows hot ones."""
-    lanes = np.ones(len(models.starts), np.int64)
-    sampled = _postings(rows.sample(_LOAD_SAMPLE, seed=0), models, lanes)
-    needed = F.ceil(F.sum("size") / (_LOAD_SAMPLE * task_tokens))
-    for shard, count in sampled.groupBy("shard").agg(needed).collect():
-        lanes[shard] = count
-    return lanes
-
-
-def _replicas(models: TrigramModels, lanes: np.ndarray) -> DataFrame:
+    starts = models.starts
+
+    def post(block: pa.RecordBatch, number: int) -> Iterator[tuple]:
+        lane = np.cumsum(lanes) - lanes + number % lanes
+        contexts, tokens, owners = shards.trigrams(block["codes"])
+        doc_ids = block["doc_id"].to_numpy()
+        for shard, counts, origins in _dealt(contexts, tokens, starts):
+            holders = owners[origins]
+            present = np.bincount(holders, minlength=len(doc_ids)) > 0
+            places = shards.pack((np.cumsum(present) - 1)[holders])
+            names = shards.pack(np.diff(doc_ids[present], prepend=0))
+            yield [lane[shard]], [counts], [places], [names]
+
+    count = F.shiftleft(F.coalesce(F.col("counts")[which], F.lit(0)), ID_BITS)
+    rare = models.unigrams.select("bucket", "token", (F.col("code") + count).alias("code"))
+    schema = "lane int, counts binary, places binary, doc_ids binary"
+    return replace(models.vocabulary, rare=rare).map_encoded(rows, post, schema)
+
+
+def _loads(rows: DataFrame, models: TrigramModels) -> np.ndarray:
+    """About how many tokens each shard of each model has to score. A sample shows hot ones."""
+    starts = models.starts
+
+    def measure(block: pa.RecordBatch, _: int) -> Iterator[tuple]:
+        contexts, _, owners = shards.trigrams(block["codes"])
+        first = block["model"].to_numpy()[owners] * len(starts)
+        yield np.unique(first + np.searchsorted(starts, contexts, "right") - 1, return_counts=True)
+
+    sample = rows.sample(_LOAD_SAMPLE, seed=0)
+    sizes = models.vocabulary.map_encoded(sample, measure, "place long, size long")
+    loads = np.ones((len(models.unigram_levels), len(starts)))
+    for place, size in sizes.groupBy("place").agg(F.sum("size")).collect():
+        loads.flat[place] = size / _LOAD_SAMPLE
+    return loads
+
+
+def _replicas(models: TrigramModels, which: int, lanes: np.ndarray) -> DataFrame:
     """The counts that each lane of each shard needs."""
     starts, ends = models.starts, np.cumsum(lanes)
 
@@ -225,66 +265,82 @@ def _replicas(models: TrigramModels, lanes: np.ndarray) -> DataFrame:
             copies = {row["shard"]: row["counts"]}
             if row["kind"] == _BIGRAMS:
                 # The shards that go on with this one's last token need its bigrams too.
-                keys, counts = shards.unpack_counts(row["counts"])
-                last = keys[-1] & ~TOKEN
-                tail = shards.pack_counts(keys[keys >= last], counts[keys >= last])
-                sharing = np.flatnonzero(starts & ~EARLIER == last).tolist()
+                contexts, tokens, counts = shards.unpack_counts(row["counts"])
+                last = contexts == contexts[-1]
+                tail = shards.pack_counts(contexts[last], tokens[last], counts[last])
+                sharing = np.flatnonzero(starts & ~ID == contexts[-1]).tolist()
                 copies = dict.fromkeys(sharing, tail) | copies
             for shard, packed in copies.items():
                 for lane in range(ends[shard] - lanes[shard], ends[shard]):
-                    yield [shard], [packed], [lane], [row["kind"]]
+                    yield [lane], [packed], [row["kind"]]
 
     tables = {_BIGRAMS: models.bigrams, _TRIGRAMS: models.trigrams}
     both = union_all(*[table.withColumn("kind", F.lit(kind)) for kind, table in tables.items()])
-    return map_batches(both, replicate, f"{_COUNTS}, lane int, kind int")
+    own = both.where(F.col("model") == which)
+    return map_batches(own, replicate, "lane int, counts binary, kind int")
 
 
-def perplexities(
-    docs: DataFrame,
-    models: TrigramModels,
-    model: Column | None = None,
-    task_tokens: int = 10_000_000,
-) -> DataFrame:
-    """`doc_id`, `n_tokens` and `perplexity` of each document under the `model` that it names.
-
-    The mean is over its tokens and its end, so an empty or null text has a perplexity too. A token
-    outside the vocabulary gets an even share of its class. Rows without an id are left out, and
-    rows that share one are scored together. `task_tokens` does not change the result.
-    """
-    rows = texts(docs, (F.lit(0) if model is None else model).alias("model"))
-    rows = rows.where(F.col("doc_id").isNotNull())
-    starts, spellings = models.starts, models.vocabulary.spellings
-    unigrams = models.unigram_probabilities
+def _costs(rows: DataFrame, models: TrigramModels, which: int, lanes: np.ndarray) -> DataFrame:
+    """For each `doc_id`: its `n` events, the `ends` among them, and their `cost` in one model."""
+    spellings, unigrams = models.vocabulary.spellings, models.unigram_levels[which]
+    common = models.unigram_probabilities[which]
     discount = {_BIGRAMS: models.bigram_discounts, _TRIGRAMS: models.trigram_discounts}
 
     def score(lane: Iterator[dict]) -> Iterator[tuple]:
-        levels = dict.fromkeys(discount, _Level(*shards.add_up([]), np.zeros(4)))
-        for (shard, kind), alike in groupby(lane, itemgetter("shard", "kind")):
-            which = starts[shard] >> MODEL_SHIFT
+        levels = dict.fromkeys(discount, _Level(shards.add_up([]), np.zeros(4)))
+        for kind, alike in groupby(lane, itemgetter("kind")):
             if kind != _POSTINGS:
-                keys, counts = shards.add_up(row["counts"] for row in alike)
-                levels[kind] = _Level(keys, counts, discount[kind][which])
+                counted = shards.add_up(row["counts"] for row in alike)
+                levels[kind] = _Level(counted, discount[kind][which])
                 continue
             for row in alike:
-                keys, counts = shards.unpack_counts(row["counts"])
-                tokens = keys & TOKEN
-                lower = levels[_BIGRAMS].probability(keys & ~EARLIER, unigrams[which][tokens])
-                chances = levels[_TRIGRAMS].probability(keys, lower) / spellings[tokens]
+                contexts, codes, counts = shards.unpack_counts(row["counts"])
+                ids, lower = codes & ID, unigrams.probability(codes >> ID_BITS)
+                is_common = ids < len(common)
+                lower = np.where(is_common, common.take(ids, mode="clip"), lower)
+                lower = levels[_BIGRAMS].probability(contexts & ~ID, ids, lower)
+                chances = levels[_TRIGRAMS].probability(contexts, ids, lower)
+                chances /= np.where(is_common, spellings.take(ids, mode="clip"), 1)
                 costs = np.repeat(np.rint(-np.log(chances) * _COST_UNITS), counts)
                 places = shards.unpack(row["places"])[0]
                 yield (
                     np.cumsum(shards.unpack(row["doc_ids"])[0]),
                     np.bincount(places),
-                    np.bincount(places, np.repeat(tokens == BOUNDARY, counts)).astype(np.int64),
+                    np.bincount(places, np.repeat(ids == BOUNDARY, counts)).astype(np.int64),
                     np.bincount(places, costs).astype(np.int64),
                 )
 
-    lanes = _lanes(rows, models, task_tokens)
-    postings = _postings(rows, models, lanes).withColumn("kind", F.lit(_POSTINGS))
-    joined = union_all(_replicas(models, lanes), postings)
+    postings = _postings(rows, models, which, lanes).withColumn("kind", F.lit(_POSTINGS))
+    joined = union_all(_replicas(models, which, lanes), postings)
     schema = "doc_id long, n long, ends long, cost long"
     parts = map_groups(joined, ["lane"], score, schema, order=["kind"], n_groups=int(lanes.sum()))
-    return parts.groupBy("doc_id").agg(
+    return parts.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+
+
+def perplexities(
+    docs: DataFrame,
+    models: TrigramModels,
+    model: Column | None = None,
+    task_tokens: int = 10_000_000,
+) -> DataFrame:
+    """`doc_id`, `n_tokens` and `perplexity` of each document under the `model` that it names.
+
+    The mean is over its tokens and its end, so an empty or null text has a perplexity too. A token
+    outside the vocabulary gets an even share of its class. Rows without an id are left out, and
+    rows that share one are scored together. `task_tokens` does not change the result.
+    """
+    rows = texts(docs, (F.lit(0) if model is None else model).alias("model"))
+    rows = rows.where(F.col("doc_id").isNotNull())
+    parts = []
+    for which, loads in enumerate(_loads(rows, models)):
+        n_passes = min(_PASSES, math.ceil(loads.sum() / task_tokens))
+        lanes = np.ceil(loads / (n_passes * task_tokens)).astype(np.int64)
+        own = rows.where(F.col("model") == which)
+        for turn in range(n_passes):
+            share = own.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_passes)) == turn)
+            parts.append(materialize(_costs(share, models, which, lanes)).rows)
+    by_id = union_all(*parts).groupBy("doc_id")
+    return by_id.agg(
         F.sum(F.col("n") - F.col("ends")).alias("n_tokens"),
         F.exp(F.sum("cost") / (F.sum("n") * _COST_UNITS)).alias("perplexity"),
     )

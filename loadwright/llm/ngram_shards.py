@@ -1,9 +1,9 @@
-"""N-grams as sorted 64-bit keys, dealt to shards in compressed runs.
+"""N-grams as sorted pairs of a context and a token, dealt to shards in compressed runs.
 
-A key holds, from its high bits down: the model, the previous token, the one before that, and the
-token itself. Lower orders have zeros for the tokens that they lack. So all n-grams with the same
-context lie together, and a shard is a range of contexts. One row carries all that a block of texts
-has for one shard, at two to three bytes for an n-gram where a row of its own would take twenty.
+A context holds the id of the previous token in its high half and that of the one before in its low
+half. Bigrams have zero there. So all n-grams with the same context lie together, and a shard is a
+range of one model's contexts. One row carries all that a block of texts has for one shard, at a few
+bytes for an n-gram where a row of its own would take twenty.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,35 +12,47 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from loadwright.llm.vocabulary import BOUNDARY, ID_BITS
+ID_BITS = 32
+ID = (1 << ID_BITS) - 1
+# The id of the start and end of a text.
+BOUNDARY = 0
 
-TOKEN = (1 << ID_BITS) - 1
-EARLIER, PREVIOUS, MODEL_SHIFT = TOKEN << ID_BITS, TOKEN << 2 * ID_BITS, 3 * ID_BITS
+# Contexts, tokens and counts.
+Counted = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def trigrams(ids: pa.ListArray, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every token and every end of the texts, and the index of each one's text."""
-    lengths = ids.value_lengths().to_numpy()
-    tokens = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), BOUNDARY).astype(np.int64)
-    previous = np.roll(tokens, 1)
-    earlier = np.where(previous == BOUNDARY, BOUNDARY, np.roll(tokens, 2))
-    owners = np.repeat(np.arange(len(lengths)), lengths + 1)
-    contexts = models.astype(np.int64)[owners] << 2 * ID_BITS | previous << ID_BITS | earlier
-    return contexts << ID_BITS | tokens, owners
+def trigrams(codes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token and every end of the texts: its context, its code and its text's index."""
+    lengths = codes.value_lengths().to_numpy()
+    tokens = np.insert(codes.flatten().to_numpy(), np.cumsum(lengths), BOUNDARY)
+    previous = np.roll(tokens & ID, 1)
+    earlier = np.where(previous == BOUNDARY, BOUNDARY, np.roll(previous, 1))
+    return previous << ID_BITS | earlier, tokens, np.repeat(np.arange(len(lengths)), lengths + 1)
 
 
-def shard_starts(counts: np.ndarray, n_models: int, per_model: int) -> np.ndarray:
-    """The first key of each shard, such that tokens with these `counts` fill them about evenly.
+def sorted_runs(
+    contexts: np.ndarray, tokens: np.ndarray, kind: str | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts some n-grams, and where each distinct one then begins."""
+    order = np.argsort(contexts, kind=kind)
+    ranks = np.cumsum(np.diff(contexts[order], prepend=-1) > 0)
+    keys = ranks << ID_BITS | tokens[order] & ID
+    within = np.argsort(keys, kind="stable")
+    return order[within], run_starts(keys[within])
 
-    The contexts that end in a frequent token are spread over as many shards as they need.
+
+def shard_starts(firsts: np.ndarray, counts: np.ndarray, n_shards: int) -> np.ndarray:
+    """The first context of each shard of a model, such that they fill about evenly.
+
+    `counts` holds the occurrences of the ranges of ids that begin at `firsts`. The contexts that
+    end in a frequent token are spread over as many shards as they need.
     """
     shares = (counts + 1) / (counts + 1).sum()
     before = np.cumsum(shares) - shares
-    marks = np.arange(per_model) / per_model
+    marks = np.arange(n_shards) / n_shards
     previous = np.searchsorted(before, marks, "right") - 1
     earlier = np.searchsorted(before, (marks - before[previous]) / shares[previous], "right") - 1
-    starts = previous << 2 * ID_BITS | earlier << ID_BITS
-    return np.unique(np.arange(n_models)[:, None] << MODEL_SHIFT | starts)
+    return np.unique(firsts[previous] << ID_BITS | firsts[earlier])
 
 
 def by_shard(keys: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -72,29 +84,34 @@ def unpack(packed: bytes, n_arrays: int = 1) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[..., 0]
 
 
-def pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted distinct keys with their counts."""
-    return pack(np.diff(keys >> ID_BITS, prepend=0), keys & TOKEN, counts)
+def pack_counts(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted distinct n-grams with their counts."""
+    steps, earlier = np.diff(contexts >> ID_BITS, prepend=0), contexts & ID
+    earlier[1:] -= np.where(steps[1:] == 0, earlier[:-1], 0)
+    return pack(steps << ID_BITS | earlier, tokens, counts)
 
 
-def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+def unpack_counts(packed: bytes) -> Counted:
     steps, tokens, counts = unpack(packed, 3)
-    return np.cumsum(steps) << ID_BITS | tokens, counts
+    running = np.cumsum(steps & ID)
+    restarts = np.maximum.accumulate(np.where(steps > ID, running - (steps & ID), 0))
+    return np.cumsum(steps & ~ID) | running - restarts, tokens, counts
 
 
-def add_up(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys and summed counts of many runs, in memory proportional to the result."""
+def add_up(packed: Iterable[bytes]) -> Counted:
+    """The sorted n-grams and summed counts of many runs, in memory proportional to the result."""
 
-    def merged(runs: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*runs))
-        order = np.argsort(keys, kind="stable")
-        firsts = run_starts(keys[order])
-        return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    def merged(runs: list[Counted]) -> Counted:
+        contexts, tokens, counts = map(np.concatenate, zip(*runs))
+        order, firsts = sorted_runs(contexts, tokens, "stable")
+        distinct = order[firsts]
+        return contexts[distinct], tokens[distinct], np.add.reduceat(counts[order], firsts)
 
-    runs, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
-    for run in map(unpack_counts, packed):
+    unpacked = map(unpack_counts, packed)
+    runs, waiting = [next(unpacked, (np.empty(0, np.int64),) * 3)], 0
+    for run in unpacked:
         runs.append(run)
         waiting += len(run[0])
         if waiting > 2 * len(runs[0][0]):
             runs, waiting = [merged(runs)], 0
-    return merged(runs)
+    return merged(runs) if waiting else runs[0]

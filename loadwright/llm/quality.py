@@ -49,7 +49,6 @@ def classify(
     quantile: float = 0.75,
     tolerance: float = 8.0,
     floor_quantile: float = 0.5,
-    vocabulary_size: int = 30_000,
 ) -> DataFrame:
     """For each document: `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold` and `kept`.
 
@@ -73,7 +72,7 @@ def classify(
     under the greatest of their languages. A text of any length is scored whole. Other columns are
     ignored, and an empty table gives no rows.
     """
-    models = kneser_ney.train(trusted, _half(), n_models=2, vocabulary_size=vocabulary_size)
+    models = kneser_ney.train(trusted, _half(), n_models=2)
     hashed = docs.select(doc_id().alias("doc_id"), "lang", _digest().alias("digest"))
     languages = hashed.groupBy("doc_id").agg(
         F.max(F.col("lang").cast("string")).alias("lang"),

@@ -1,6 +1,12 @@
-"""The closed vocabulary of an n-gram model: frequent tokens, and classes for all others."""
+"""The vocabulary of an n-gram model: all tokens that recur, and classes for the others.
 
-from collections.abc import Iterator
+It grows with the training text, so it is a stored table in buckets. Each block of texts asks the
+buckets for the ids of its distinct tokens. Tasks carry the most common ones and need not ask these.
+"""
+
+import math
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -8,21 +14,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.llm.tasks import map_texts
+from loadwright.llm.ngram_shards import by_shard, pack, unpack
+from loadwright.llm.tasks import Columns, map_batches, map_groups, map_texts
 from loadwright.llm.words import WordMemo, lists
 from loadwright.scratch import materialize
 
-ID_BITS = 16
-# The start and end of a text, and a word that repeats the two before it.
-BOUNDARY, STUTTER = 0, 1
+COMMON_TOKENS = 30_000
+# The id of a word that repeats the two before it.
+STUTTER = 1
 _LONG = 14
 _KINDS = ("lower", "title", "upper", "letters", "number", "symbols")
 _SHAPES = {shape: 2 + index for index, shape in enumerate(product(_KINDS, range(_LONG // 2 + 1)))}
 _FIRST_TOKEN = 2 + len(_SHAPES)
-MAX_TOKENS = (1 << ID_BITS) - _FIRST_TOKEN
 # A class also stands for tokens that the training text lacks, even if it has none of that class.
 UNSEEN_SPELLINGS = 1000
 
@@ -34,6 +42,11 @@ _TOKEN = regex.compile(
 # No word holds a space, so this cannot be mistaken for one.
 _STUTTERED = " "
 
+_BUCKET_TOKENS = 50_000
+_MESSAGES = "bucket int, kind int, block long, data array<binary>"
+# The order in which messages reach the task of a bucket or a block.
+_ENTRIES, _LOOKUP, _TEXTS = range(3)
+
 
 def _shape(token: str) -> int:
     """The id of the class that stands for a token outside the vocabulary."""
@@ -45,63 +58,160 @@ def _shape(token: str) -> int:
     return _SHAPES[kind, min(len(token), _LONG) // 2]
 
 
+def _tokens(words: list[str]) -> pa.ListArray:
+    """The runs of letters, digits or symbols in each word."""
+    found = ([w] if w.isascii() and w.isalpha() else _TOKEN.findall(w) for w in words)
+    return pa.array(found, pa.list_(pa.string()), size=len(words))
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, with a mark in the place of each stutter."""
+    split = pc.ascii_split_whitespace(texts)
+    words, owners = split.flatten(), split.value_parent_indices().to_numpy()
+    again = pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    again &= owners[1:] == owners[:-1]
+    stutters = np.zeros(len(words), bool)
+    stutters[2:] = again[1:] & again[:-1]
+    return lists(pc.if_else(stutters, _STUTTERED, words), split.value_lengths().to_numpy())
+
+
+def _utf8(tokens: pa.Array) -> np.ndarray:
+    return tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+
+def _by_bucket(tokens: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray, bytes]]:
+    """Each bucket with the places of its tokens, and these packed."""
+    order = np.argsort(buckets, kind="stable")
+    for bucket, part in by_shard(buckets[order], np.arange(buckets.max(initial=0) + 1)):
+        yield bucket, order[part], zstandard.compress(b" ".join(tokens[order[part]]), 1)
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        buckets, codes = batch["bucket"].to_numpy(), batch["code"].to_numpy()
+        for bucket, places, tokens in _by_bucket(_utf8(batch["token"]), buckets):
+            yield [bucket], [_ENTRIES], [0], [[tokens, pack(codes[places])]]
+
+
+def _answer(messages: Iterator[dict]) -> Iterator[tuple]:
+    """Replace the tokens that a bucket is asked for by their codes. Texts only pass through."""
+    codes = {}
+    for message in messages:
+        kind, data = message["kind"], message["data"]
+        if kind != _TEXTS:
+            tokens = zstandard.decompress(data[0]).decode().split(" ")
+            if kind == _ENTRIES:
+                codes.update(zip(tokens, unpack(data[1])[0].tolist()))
+                continue
+            data = [pack([codes.get(token) or _shape(token) for token in tokens])]
+        yield [message["bucket"]], [kind], [message["block"]], [data]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """`counts` and `spellings` hold, for each id, its occurrences and the tokens behind it."""
-
-    ids: dict[str, int]
+    """`size` ids. Those of the classes and the most frequent tokens are places in `common`.
+
+    `rare` has `bucket`, `token` and `code` for all the others. The low half of a code is the id,
+    and the high half is free for a number that is to go with the token. `counts` holds the
+    occurrences of the ranges of ids that begin at `firsts`, and `spellings` the number of tokens
+    behind each common id.
+    """
+
+    common: pa.Array
+    rare: DataFrame
+    n_buckets: int
+    size: int
+    firsts: np.ndarray
     counts: np.ndarray
     spellings: np.ndarray
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        def encode(word: str) -> list[int]:
-            if word == _STUTTERED:
-                return [STUTTER]
-            return [self.ids.get(token) or _shape(token) for token in _TOKEN.findall(word)]
-
-        return pa.array(map(encode, words), pa.list_(pa.uint16()))
-
-    def encode(
-        self, blocks: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-        """Each block with the ids of its texts. Tokens are runs of letters, digits or symbols."""
-        memo = WordMemo(self._encode_words)
-        for block in blocks:
-            split = pc.ascii_split_whitespace(block["text"])
-            words, owners = split.flatten(), split.value_parent_indices().to_numpy()
-            again = pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
-            again &= owners[1:] == owners[:-1]
-            stutters = np.zeros(len(words), bool)
-            stutters[2:] = again[1:] & again[:-1]
-            marked = pc.if_else(stutters, _STUTTERED, words)
-            yield block, memo.of_texts(lists(marked, split.value_lengths().to_numpy()))
+    def map_encoded(
+        self, rows: DataFrame, task: Callable[[pa.RecordBatch, int], Iterable[Columns]], schema: str
+    ) -> DataFrame:
+        """Give `task` each block of `rows` as `doc_id`, `model` and `codes`, and its number."""
+        common, n_buckets = self.common, self.n_buckets
+
+        def ask(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            memo, partition = WordMemo(_tokens), TaskContext.get().partitionId()
+            for index, block in enumerate(blocks):
+                name, tokens = partition << 32 | index, memo.of_texts(_words(block["text"]))
+                coded = pa.concat_arrays([common, tokens.flatten()]).dictionary_encode()
+                others = _utf8(coded.dictionary[len(common) :])
+                buckets = np.fromiter(map(zlib.crc32, others), np.int64) % n_buckets
+                for bucket, _, wanted in _by_bucket(others, buckets):
+                    yield [bucket], [_LOOKUP], [name], [[wanted]]
+                about = block["doc_id"].fill_null(0), block["model"], tokens.value_lengths()
+                places = coded.indices[len(common) :].to_numpy()
+                data = [pack(*[one.to_numpy() for one in about]), pack(places), pack(buckets)]
+                yield [(partition + index) % n_buckets], [_TEXTS], [name], [data]
+
+        def assemble(messages: Iterator[dict]) -> Iterable[Columns]:
+            *answers, texts = messages
+            about, places, buckets = texts["data"]
+            doc_ids, models, lengths = unpack(about, 3)
+            order = np.argsort(unpack(buckets)[0], kind="stable")
+            codes = np.arange(len(common) + len(order))
+            if answers:
+                codes[len(common) + order] = np.hstack([unpack(*one["data"])[0] for one in answers])
+            encoded = lists(codes[unpack(places)[0]], lengths)
+            block = pa.record_batch({"doc_id": doc_ids, "model": models, "codes": encoded})
+            return task(block, sum(divmod(texts["block"], 1 << 32)))
+
+        # A task that is run again makes the same blocks, in whatever order its rows come.
+        asked = map_texts(rows.sortWithinPartitions("doc_id", "model", "text"), ask, _MESSAGES)
+        messages = map_batches(self.rare, _entries, _MESSAGES).union(asked)
+        answered = map_groups(messages, ["bucket"], _answer, _MESSAGES, ["kind"], n_buckets)
+        return map_groups(answered, ["block"], assemble, schema, order=["kind", "bucket"])
 
 
 def _token_counts(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    memo = WordMemo(lambda words: pa.array(map(_TOKEN.findall, words), pa.list_(pa.string())))
+    memo = WordMemo(_tokens)
     for block in blocks:
         words, counts = pc.ascii_split_whitespace(block["text"]).flatten().value_counts().flatten()
         tokens = memo.of_words(words)
         yield tokens.flatten(), counts.take(tokens.value_parent_indices())
 
 
-def learn_vocabulary(rows: DataFrame, size: int = MAX_TOKENS) -> Vocabulary:
-    """Count the tokens of every `text`, and give ids to the `size` most frequent that recur."""
-    if not 0 <= size <= MAX_TOKENS:
-        raise ValueError(f"a vocabulary has at most {MAX_TOKENS} tokens")
+def learn_vocabulary(rows: DataFrame, common_tokens: int = COMMON_TOKENS) -> Vocabulary:
+    """Count the tokens of every `text`, and give an id to each one that recurs.
+
+    `common_tokens` sets how many of them tasks carry, and not which have an id.
+    """
     shape = F.arrow_udf(lambda tokens: pa.array(map(_shape, tokens.to_pylist()), pa.int32()), "int")
     partial = map_texts(rows.select("text"), _token_counts, "token string, n long")
-    summed = partial.groupBy("token").agg(F.sum("n").alias("n"))
-    tokens = materialize(summed.withColumn("shape", shape("token"))).rows
-    frequent = tokens.where(F.col("n") > 1).orderBy(F.desc("n"), "token").take(size)
-
-    counts, spellings = np.zeros((2, _FIRST_TOKEN + len(frequent)), np.int64)
-    for index, total, distinct in tokens.groupBy("shape").agg(F.sum("n"), F.count("*")).collect():
-        counts[index], spellings[index] = total, distinct
-    ids = {}
-    for index, (token, count, its_shape) in enumerate(frequent, _FIRST_TOKEN):
-        ids[token], counts[index] = index, count
-        counts[its_shape] -= count
-        spellings[its_shape] -= 1
+    recurs = F.col("n") > 1
+    summed = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")), n=F.count_if(recurs))
+    recurring, single = summed.rows.where(recurs), summed.rows.where(~recurs)
+    frequent = recurring.orderBy(F.desc("n"), "token").take(common_tokens)
+    # Runs of spaces are no tokens. They stand for the boundary, the stutter and the classes.
+    common = [_STUTTERED * index for index in range(_FIRST_TOKEN)] + [row.token for row in frequent]
+
+    counts, spellings = np.zeros((2, len(common)), np.int64)
+    counts[_FIRST_TOKEN:] = [row.n for row in frequent]
+    for index, count in single.groupBy(shape("token")).count().collect():
+        counts[index] = spellings[index] = count
     spellings[STUTTER:_FIRST_TOKEN] += UNSEEN_SPELLINGS
-    return Vocabulary(ids, counts, np.maximum(spellings, 1))
+
+    if frequent:
+        token, n = frequent[-1]
+        recurring = recurring.where((F.col("n") < n) | (F.col("n") == n) & (F.col("token") > token))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(cores, math.ceil(summed.metrics["n"] / _BUCKET_TOKENS))
+    dealt = recurring.withColumn("bucket", F.crc32(F.col("token").cast("binary")) % n_buckets)
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "token"))
+    code = len(common) + (rank.cast("long") - 1) * n_buckets + F.col("bucket")
+    rare = materialize(dealt.withColumn("code", code), last=F.max("code"))
+    if (rare.metrics["last"] or 0) > np.iinfo(np.int32).max:
+        raise OverflowError("the ids of the recurring tokens do not fit 32-bit integers")
+    # Each range is a thousandth longer than the one before, so there are few.
+    ranges = rare.rows.groupBy(F.floor(F.log("code") * 1000)).agg(F.min("code"), F.sum("n"))
+    _, firsts, totals = np.array(sorted(ranges.collect()), np.int64).reshape(-1, 3).T
+    return Vocabulary(
+        pa.array(common, pa.string()),
+        rare.rows.drop("n"),
+        n_buckets,
+        _FIRST_TOKEN + summed.metrics["n"],
+        np.append(np.arange(len(common)), firsts),
+        np.append(counts, totals),
+        np.maximum(spellings, 1),
+    )

@@ -2,7 +2,9 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import islice, product
 from statistics import mean
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -80,6 +82,21 @@ def test_sharded_joins_give_the_textbook_perplexities(documents, shard_tokens, t
         assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text), rel=1e-5)
 
 
+def test_every_recurring_token_of_a_large_vocabulary_has_its_own_counts(documents):
+    # Made-up words, more than 16 bits can number.
+    words = list(map("".join, islice(product(ascii_lowercase, repeat=4), 70_000)))
+    mixed = random.Random(0).sample(words, len(words))
+    stream = words + mixed + mixed[:40_000]
+    trusted = [" ".join(stream[start : start + 500]) for start in range(0, len(stream), 500)]
+    texts = [*map(" ".join, (mixed[:12], words[::-7000], words[-3:])), "zzzx zzzy zzzz", ""]
+    found = by_id(kneser_ney.perplexities(documents(*texts), kneser_ney.train(documents(*trusted))))
+
+    # The boundary, the stutter and 48 classes have ids too.
+    textbook = TextbookModel(trusted, len(words) + 50)
+    for doc_id, text in enumerate(texts):
+        assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text), rel=1e-5)
+
+
 def test_documents_whose_labels_were_held_out_are_told_apart(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     docs, labels = (queries.table(spark, folder, name) for name in ("documents", "labels"))
