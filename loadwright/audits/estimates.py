@@ -1,10 +1,13 @@
 """Cheap estimates from mergeable sketches, whose size does not grow with the table."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
@@ -19,6 +22,8 @@ from loadwright.session import task_count
 # 2 ** 14 registers give distinct counts a standard error of about 0.8%.
 HLL_LOG_REGISTERS = 14
 HLL_MARGIN = 0.04
+# The sketches that rule out keys err by about 0.6%, so the margin is seven standard errors.
+BOUND_REGISTERS = 2**15
 # More sketches than this are spread over several scans, to bound a task's memory.
 SKETCHES_PER_SCAN = 200
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
@@ -108,15 +113,61 @@ def hot_values(rows: DataFrame, names: Sequence[str], share: float) -> DataFrame
     )
 
 
-def _key_counts(hashes: DataFrame, sets: Sequence[tuple[int, ...]]) -> Iterator[tuple[int, int]]:
-    """For each set of hashed columns: the rows in which it is complete, and its distinct values."""
-    for start in range(0, len(sets), SKETCHES_PER_SCAN):
-        keys = [" ^ ".join(f"h{n}" for n in it) for it in sets[start : start + SKETCHES_PER_SCAN]]
-        counts = [
-            f"struct(count({key}), hll_sketch_estimate(hll_sketch_agg({key}, {HLL_LOG_REGISTERS})))"
-            for key in keys
-        ]
-        yield from hashes.selectExpr(*counts).collect()[0]
+def _key_bounds(hashes: DataFrame, sets: Sequence[tuple[int, ...]]) -> list[tuple[int, float]]:
+    """For each set of hashed columns: its complete rows, and an upper bound on its distinct values.
+
+    These HyperLogLog sketches take a whole batch at a time, where Spark's own take one value.
+    """
+    used = sorted(set().union(*sets))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest = np.full((len(sets), BOUND_REGISTERS), 2**31, np.uint32)
+        complete = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            slots, draws, filled = {}, {}, {}
+            for n, values in zip(used, batch.columns):
+                bits = values.fill_null(0).to_numpy().view(np.uint64)
+                slots[n] = (bits % BOUND_REGISTERS).astype(np.uint16)
+                draws[n] = (bits >> 33).astype(np.uint32)
+                filled[n] = values.is_valid().to_numpy(zero_copy_only=False)
+            for number, keys in enumerate(sets):
+                whole = reduce(np.logical_and, map(filled.get, keys))
+                slot, draw = (reduce(np.bitwise_xor, map(it.get, keys)) for it in (slots, draws))
+                np.minimum.at(lowest[number], slot, np.where(whole, draw, np.uint32(2**31)))
+                complete[number] += np.count_nonzero(whole)
+        ranks = [(32 - np.frexp(row)[1]).astype(np.uint8).tobytes() for row in lowest]
+        yield pa.record_batch({"set_no": range(len(sets)), "complete": complete, "ranks": ranks})
+
+    def merge(own: pa.Table) -> pa.Table:
+        ranks = reduce(np.maximum, (np.frombuffer(it.as_py(), np.uint8) for it in own["ranks"]))
+        distinct = 0.7213 * len(ranks) ** 2 / np.sum(0.5 ** ranks.astype(float))
+        if distinct <= 2.5 * len(ranks) and not ranks.all():
+            distinct = -len(ranks) * np.log(np.mean(ranks == 0))
+        # Among a handful of values, a few that share a register would outweigh the margin.
+        most = distinct * (1 + HLL_MARGIN) + 3
+        complete = own["complete"].to_numpy().sum()
+        return pa.table({"set_no": own["set_no"][:1], "complete": [complete], "most": [most]})
+
+    bounds = (
+        hashes.select(*[f"h{n}" for n in used])
+        .mapInArrow(sketch, "set_no bigint, complete bigint, ranks binary")
+        .groupBy("set_no")
+        .applyInArrow(merge, "set_no bigint, complete bigint, most double")
+    )
+    return [(complete, most) for _, complete, most in sorted(bounds.collect())]
+
+
+def _key_counts(hashes: DataFrame, sets: Sequence[tuple[int, ...]]) -> Sequence[int]:
+    """The estimated distinct complete values of each set of hashed columns."""
+    keys = [" ^ ".join(f"h{n}" for n in it) for it in sets]
+    counts = [f"hll_sketch_estimate(hll_sketch_agg({key}, {HLL_LOG_REGISTERS}))" for key in keys]
+    return hashes.selectExpr(*counts).collect()[0]
+
+
+def _in_scans(measure: Callable, hashes: DataFrame, sets: Sequence[tuple[int, ...]]) -> dict:
+    """What `measure` gives for each set of hashed columns."""
+    scans = [sets[at : at + SKETCHES_PER_SCAN] for at in range(0, len(sets), SKETCHES_PER_SCAN)]
+    return {keys: value for some in scans for keys, value in zip(some, measure(hashes, some))}
 
 
 def likely_keys(rows: DataFrame, min_share: float = 0.9) -> DataFrame:
@@ -128,7 +179,8 @@ def likely_keys(rows: DataFrame, min_share: float = 0.9) -> DataFrame:
 
     The table is read once, into a hash of each value. Sets then grow column by column until none is
     left that could still qualify: one that holds a key or has too many nulls is not extended, and
-    one whose parts have too few values is extended without being measured.
+    one whose parts have too few values is extended without being measured. The others get a cheap
+    upper bound from all rows, and only those that it does not rule out are counted.
     """
     names = rows.columns
     hashed = [
@@ -148,10 +200,16 @@ def likely_keys(rows: DataFrame, min_share: float = 0.9) -> DataFrame:
     while level:
         short |= {keys: bound(keys) for keys in level if bound(keys) < needed}
         doubtful = [keys for keys in level if keys not in short]
-        for keys, (complete, distinct) in zip(doubtful, _key_counts(hashes.rows, doubtful)):
-            if (estimate := min(distinct, complete)) >= needed:
-                found.append((",".join(names[index] for index in keys), estimate, hashes.count))
+        promising = {}
+        for keys, (complete, most) in _in_scans(_key_bounds, hashes.rows, doubtful).items():
+            if min(complete, most) >= needed:
+                promising[keys] = complete
             elif complete >= needed:
+                short[keys] = most
+        for keys, distinct in _in_scans(_key_counts, hashes.rows, list(promising)).items():
+            if (estimate := min(distinct, promising[keys])) >= needed:
+                found.append((",".join(names[index] for index in keys), estimate, hashes.count))
+            else:
                 short[keys] = estimate * (1 + HLL_MARGIN)
         longer = [(*keys, more) for keys in level for more in range(keys[-1] + 1, len(names))]
         level = [keys for keys in longer if short.keys() >= set(combinations(keys, len(keys) - 1))]

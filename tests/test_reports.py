@@ -6,6 +6,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from loadwright.audits import estimates
 from loadwright.audits.drift import value_drift
 from loadwright.audits.estimates import likely_keys
 from loadwright.audits.timeliness import Copy, begin_time_losses
@@ -107,6 +108,28 @@ def test_a_key_of_four_columns_is_found(frame):
     assert likely_keys(frame("a int, b int")).isEmpty()
 
 
+def test_only_sets_that_may_be_keys_are_counted_value_by_value(spark, monkeypatch):
+    counted, count = [], estimates._key_counts
+    monkeypatch.setattr(
+        estimates, "_key_counts", lambda hashes, sets: counted.extend(sets) or count(hashes, sets)
+    )
+    alike = [f"id div 2 + {n} AS c{n}" for n in range(4)]
+    rows = spark.range(5_000).selectExpr(*alike, "id % 2 AS half", "if(id < 4000, id, null) AS few")
+    found = [row.primary_key for row in likely_keys(rows).collect()]
+    assert found == [f"c{n},half" for n in range(4)]
+    assert counted == [(n, 4) for n in range(4)]
+
+
+def test_bounds_on_distinct_values_hold_at_every_size(spark):
+    sizes = [1, 3, 40, 5_000, 80_000, 100_000, 300_000]
+    values = [f"xxhash64({n}, id % {size}) AS h{n}" for n, size in enumerate(sizes)]
+    hashes = spark.range(300_000).selectExpr(*values, "if(id < 900, xxhash64(id), null) AS h7")
+    bounds = estimates._key_bounds(hashes, [*[(n,) for n in range(7)], (1, 2), (1, 7)])
+    assert [complete for complete, _ in bounds] == [300_000] * 8 + [900]
+    for (_, most), distinct in zip(bounds, [*sizes, 120, 900]):
+        assert distinct <= most <= 1.09 * distinct + 3
+
+
 def test_amounts_in_the_wrong_unit_show_as_drift(frame):
     def lines(factor: int, level: int):
         numbers = range(10, 210)
