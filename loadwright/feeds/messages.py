@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.feeds.objects import OBJECT, only_named
+from loadwright.feeds.objects import OBJECT, without_repeats
 from loadwright.frames import union_all
 from loadwright.functions import mime
 from loadwright.functions.text import file_name, or_empty
@@ -52,11 +52,16 @@ def _body() -> Column:
     return F.when(html == "", as_text).when(text == "", as_html).otherwise(F.concat(both, end))
 
 
-def compose(mails: DataFrame, objects: DataFrame, clock: datetime) -> DataFrame:
+def compose(
+    mails: DataFrame, objects: DataFrame, clock: datetime, senders: int | None = None
+) -> DataFrame:
     """The MIME messages of `mails`, none of which has an obstacle, for `sending.send_pending`.
 
     A message is the `payload` of its rows in the order of `piece_no`, and is never held whole. A
     request always gets the same Message-ID, so mailboxes can drop one that reaches them twice.
+
+    With `senders`, the messages are dealt to that many tasks before encoding makes their files a
+    third larger. `send_pending` sends them from there if it is given the same number.
     """
     host = F.regexp_extract("sender", r"@([^@>]+)>?$", 1)
     headers = {
@@ -69,21 +74,26 @@ def compose(mails: DataFrame, objects: DataFrame, clock: datetime) -> DataFrame:
         **mime.multipart("mixed"),
     }
     between, offset = mime.delimiter("mixed"), F.col("offset")
+    no_content = F.lit(None).cast("binary")
 
-    def piece(part_no: Column, at: Column, *texts: Column) -> list[Column]:
+    def piece(part_no: Column, at: Column, *texts: Column, content=no_content) -> list[Column]:
         place = F.struct(part_no.alias("part_no"), at.alias("offset")).alias("piece_no")
-        payload = F.concat_ws("", *texts).alias("payload")
-        return [F.col("request_id").alias("message_id"), place, payload]
+        text = F.concat_ws("", *texts).alias("text")
+        return [F.col("request_id").alias("message_id"), place, text, content.alias("content")]
 
     last = F.greatest(F.octet_length("content") - 1, F.lit(0))
-    cut = only_named(objects, _attachments(mails)).withColumn(
+    cut = without_repeats(objects, _attachments(mails)).withColumn(
         "offset", F.explode(F.sequence(F.lit(0), last, F.lit(_PIECE_BYTES)))
     )
     content = F.substring(F.col("content").cast("binary"), offset + 1, _PIECE_BYTES)
     attached = lookup(_attachments(mails), cut.withColumn("content", content), OBJECT, "inner")
     label = F.when(offset == 0, F.concat(between, mime.attachment_head(file_name(F.col("path")))))
-    return union_all(
+    pieces = union_all(
         mails.select(piece(F.lit(-1), F.lit(0), mime.head(headers), between, _body())),
-        attached.select(piece(F.col("key_no"), offset, label, mime.encoded(F.col("content")))),
+        attached.select(piece(F.col("key_no"), offset, label, content=F.col("content"))),
         mails.select(piece(F.size("attachment_keys"), F.lit(0), mime.delimiter("mixed", True))),
     )
+    if senders:
+        pieces = pieces.repartition(senders, "message_id")
+    payload = F.concat_ws("", "text", mime.encoded(F.col("content")))
+    return pieces.select("message_id", "piece_no", payload.alias("payload"))

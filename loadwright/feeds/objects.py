@@ -10,19 +10,28 @@ OBJECT = ["bucket_name", "path"]
 
 
 def with_stored_bytes(listing: DataFrame, stored: DataFrame) -> DataFrame:
-    """Objects with binary `content`: the listing's text, or else the `payload` in `stored`."""
+    """Objects with binary `content`: the listing's text, or else the `payload` in `stored`.
+
+    The stored objects to leave out are found by name, so no payload is shuffled while they are few.
+    """
     has_text = F.col("content").isNotNull()
-    fetched = lookup(stored, listing.where(~has_text).select(*OBJECT), OBJECT, "left_semi")
+    wanted = listing.where(~has_text).select(*OBJECT)
+    unwanted = materialize(lookup(stored.select(*OBJECT), wanted, OBJECT, "left_anti")).rows
+    fetched = lookup(stored, unwanted, OBJECT, "left_anti")
     texts = listing.where(has_text).select(*OBJECT, F.col("content").cast("binary"))
     return texts.union(fetched.select(*OBJECT, "payload"))
 
 
-def without_repeats(objects: DataFrame) -> DataFrame:
+def without_repeats(objects: DataFrame, named_by: DataFrame | None = None) -> DataFrame:
     """One row with `content` for each object.
 
     Listings repeat a few objects. Those are found by name, and only their content is shuffled.
+    With `named_by`, objects that none of its rows names keep their repeats, for a join to drop.
     """
-    counts = objects.groupBy(*OBJECT).count()
+    names = objects.select(*OBJECT)
+    if named_by is not None:
+        names = lookup(names, named_by.select(*OBJECT).distinct(), OBJECT, "left_semi")
+    counts = names.groupBy(*OBJECT).count()
     repeated = materialize(counts.where(F.col("count") > 1).select(*OBJECT)).rows
     once, more = (
         lookup(objects.select(*OBJECT, "content"), repeated, OBJECT, how)
@@ -31,11 +40,6 @@ def without_repeats(objects: DataFrame) -> DataFrame:
     return once.union(more.distinct())
 
 
-def only_named(objects: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row with `content` for each object that `rows` name."""
-    return without_repeats(lookup(objects, rows.select(*OBJECT).distinct(), OBJECT, "left_semi"))
-
-
 def with_content(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the `content` of the object that each row names; rows without an object are left out."""
-    return lookup(rows, only_named(objects, rows), OBJECT, "inner")
+    return lookup(rows, without_repeats(objects, rows), OBJECT, "inner")

@@ -15,7 +15,7 @@ from loadwright.frames import union_all
 from loadwright.functions.rows import LOAD_TIMESTAMP
 from loadwright.retail.data import CLOCK, Retail
 from loadwright.scratch import materialize, new_folder
-from loadwright.sending import send_pending, to_folder
+from loadwright.sending import send_pending, sender_count, to_folder
 
 FEED_FILE_SCHEMA = (
     "store_id bigint, business_date date, sku string, units int, amount decimal(12,2)"
@@ -63,10 +63,14 @@ def feed_mail_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = with_stored_bytes(listing, data["object_bytes"])
     mails = prepare_mails(data["feed_requests"], listing)
     outbox = materialize(mails.where(F.col("status") != "failed")).rows
-    checked = materialize(with_obstacle(outbox, objects)).rows
-
-    messages = compose(checked.where(F.isnull("obstacle")), objects, CLOCK)
-    send_pending(messages, receipts, to_folder(spark, new_folder(spark, "pickup"), "eml"), CLOCK)
+    goes_out = F.isnull("obstacle")
+    n_bytes = F.sum(F.when(goes_out, F.col("attached_bytes")))
+    stored = materialize(with_obstacle(outbox, objects), n_bytes=n_bytes)
+    checked, senders = stored.rows, sender_count(spark, stored.metrics["n_bytes"] or 0)
+
+    messages = compose(checked.where(goes_out), objects, CLOCK, senders)
+    drop = to_folder(spark, new_folder(spark, "pickup"), "eml")
+    send_pending(messages, receipts, drop, CLOCK, senders)
     attempts = receipts.read().select(
         F.col("message_id").alias("request_id"), F.coalesce("error", F.lit("sent")).alias("result")
     )

@@ -1,5 +1,6 @@
 """Handing mails and alert cards to the outside world, with a receipt for each."""
 
+import math
 import urllib.request
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import time_literal
+from loadwright.session import task_count
 from loadwright.targets.folders import file_writer, for_each_whole
 from loadwright.targets.table import Table
 
@@ -16,6 +18,8 @@ from loadwright.targets.table import Table
 Sender = Callable[[int, Iterable[bytes]], object]
 
 TIMEOUT_SECONDS = 30
+# A task sorts the pieces of its messages, and can hold this much without spilling.
+BYTES_PER_SENDER = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,11 @@ def to_webhook(url: str) -> Sender:
     return post
 
 
+def sender_count(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks should send messages that hold `n_bytes` in all, where no rate limit holds."""
+    return max(task_count(spark), math.ceil(n_bytes / BYTES_PER_SENDER))
+
+
 def send_pending(
     messages: DataFrame, receipts: Table, send: Sender, clock: datetime, senders: int | None = None
 ) -> SendReport:

@@ -4,10 +4,11 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import Table
@@ -91,6 +92,30 @@ def final_plan(rows: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffle_sizes() -> Iterator[list[int]]:
+    """The bytes, before compression, of each shuffle behind the frames that a block writes."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def visit(node) -> None:
+        if (name := node.nodeName()) == "Exchange":
+            sizes.append(node.metrics().apply("dataSize").value())
+        elif name == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            visit(node.plan())
+        for index in range(node.children().size()):
+            visit(node.children().apply(index))
+
+    def measured(writer: DataFrameWriter, *args, **kwargs) -> None:
+        final_plan(writer._df)
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", measured):
+        yield sizes
+
+
 def staged(target: Table) -> list[Path]:
     """Whatever lies in a table's staging folder."""
     return sorted(Path(target.staging.folder).glob("*"))

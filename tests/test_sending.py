@@ -14,11 +14,12 @@ from loadwright.feeds.mail import prepare_mails
 from loadwright.feeds.messages import compose, with_obstacle
 from loadwright.feeds.objects import with_stored_bytes
 from loadwright.feeds.presence import NO_DATA_NOTE
+from loadwright.retail import feeds
 from loadwright.retail.data import SCHEMAS
 from loadwright.runs.alerts import alert_cards, as_messages
 from loadwright.scratch import materialize
-from loadwright.sending import SendReport, send_pending, to_folder, to_webhook
-from tests.support import bag, tree
+from loadwright.sending import SendReport, send_pending, sender_count, to_folder, to_webhook
+from tests.support import bag, configured, shuffle_sizes, tree
 
 REQUESTS = (
     "request_id bigint, channel string, bucket_name string, object_keys array<string>, "
@@ -110,6 +111,30 @@ def test_a_mail_with_thirty_megabytes_of_files_is_delivered(frame, mails, object
     assert contents == [large, FILES["out/a.csv"].encode()]
 
 
+def test_attachments_are_shuffled_to_their_mail_and_their_sender_only(spark, frame, tmp_path):
+    draw = random.Random(0).randbytes
+    files = {f"out/{draw(20).hex()}": draw(20_000) for _ in range(400)}
+    requests = [(n, "mail", "b", [path], ANN, [ANN], "", "", "") for n, path in enumerate(files)]
+    listed = [(path, "b", 1, CLOCK, None) for path in files]
+    stored = [(path, "b", payload) for path, payload in {**files, "unlisted": b"x"}.items()]
+    tables = {
+        "feed_requests": frame(REQUESTS, *requests),
+        "bucket_objects": frame(SCHEMAS["bucket_objects"], *listed),
+        "object_bytes": frame(SCHEMAS["object_bytes"], *stored, stored[0]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    only_few_names = {"spark.sql.autoBroadcastJoinThreshold": "4kb"}
+    with configured(spark, only_few_names), shuffle_sizes() as sizes:
+        outcomes = feeds.feed_mail_dispatch(spark, str(tmp_path))
+    assert bag(outcomes) == bag((n, "sent", 1, 1, 20_000) for n in range(400))
+    assert 1 < sum(sizes) / sum(map(len, files.values())) < 2.35
+
+
+def test_more_bytes_get_more_senders(spark):
+    assert [sender_count(spark, n_bytes) for n_bytes in (0, 1 << 30, 10 << 30)] == [8, 16, 160]
+
+
 def test_a_mail_is_held_for_its_first_obstacle(mails, objects):
     cases = [
         (dict(sender=None, recipients=None), "bad_sender"),
