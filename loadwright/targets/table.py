@@ -17,6 +17,7 @@ from loadwright.operators.joins import lookup
 from loadwright.session import RANGE_ROWS, size_limit
 from loadwright.targets.base import LoadReport, conform
 from loadwright.targets.layout import RANGE, Layout
+from loadwright.targets.positions import MAX_BROADCAST_BLOCKS, positions_of, with_mark
 from loadwright.targets.staging import StagingArea
 from loadwright.targets.versions import ConflictError, Step, Version, VersionLog, retry_conflicts
 
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 HISTORY_SCHEMA = "number int, writer string, step bigint, rows_loaded bigint, rows_deleted bigint"
 _LOADED, _DELETED = "loaded", "deleted"
+# A rewrite merges a range's files below this size, so that they do not pile up load after load.
+SMALL_FILE_BYTES = 1 << 20
 
 
 class RefusedError(RuntimeError):
@@ -265,21 +268,50 @@ class Table:
         """Delete the stored rows that have one of the keys and add `rows`, as one change."""
         base = matches.base.shaped(matches.base.schema or rows.schema, matches.base.layout)
         added = empty_frame(self.spark, base.schema) if rows is None else conform(rows, base.schema)
-        old = None
-        if matches.parts:
-            doomed = matches.keys.withColumn("_fate", F.lit(_DELETED))
-            old = lookup(self.read(base, matches.parts), doomed, matches.keys.columns)
-        with self._written(added, base.layout, old) as (parts, report):
+        with (
+            self._judged(matches) as (old, placed),
+            self._written(added, base.layout, old, placed) as (parts, report),
+        ):
             replaced = [] if report == LoadReport(0) else matches.parts
             return self._commit(base.swapped(replaced, parts), report, step)
 
+    @contextmanager
+    def _judged(self, matches: Matches) -> Iterator[tuple[DataFrame | None, DataFrame | None]]:
+        """The matched parts' rows with their `_fate`: those to deal to tasks, and those in place.
+
+        In a table of several ranges only the key columns are joined, to find the positions of the
+        rows that go. The rows of a large file then reach their new part without any shuffle.
+        """
+        if not matches.parts:
+            yield None, None
+            return
+        stored, keys = self.read(matches.base, matches.parts), matches.keys
+        if not matches.base.layout.widths:
+            yield lookup(stored, keys.withColumn("_fate", F.lit(_DELETED)), keys.columns), None
+            return
+        with self.staging.temporary(positions_of(stored, keys)) as doomed:
+            if doomed.count > MAX_BROADCAST_BLOCKS:
+                yield with_mark(stored, doomed.rows, "_fate", _DELETED), None
+                return
+            is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+            yield tuple(
+                with_mark(stored.where(files), F.broadcast(doomed.rows), "_fate", _DELETED)
+                for files in (is_small, ~is_small)
+            )
+
     @contextmanager
     def _written(
-        self, rows: DataFrame, layout: Layout, old: DataFrame | None = None, deal: bool = True
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        old: DataFrame | None = None,
+        placed: DataFrame | None = None,
+        deal: bool = True,
     ) -> Iterator[tuple[list[str], LoadReport]]:
         """Write `rows`, and the `old` ones whose `_fate` is null. Yields the new parts and counts.
 
-        There are no new parts if no row comes or goes.
+        `placed` holds more old rows, which lie together by range and stay in their tasks. There are
+        no new parts if no row comes or goes.
         """
         load = uuid.uuid4().hex
         folder = f"{self.data_folder}/{load}"
@@ -289,6 +321,8 @@ class Table:
         if layout.widths and deal:
             # Each range goes to one task, or to several if it is large.
             content = content.hint("rebalance", RANGE)
+        if placed is not None:
+            content = content.unionByName(placed.withColumn(RANGE, layout.range_of(rows.schema)))
         seen, stays = Observation(), ~F.col("_fate").eqNullSafe(_DELETED)
         counts = [F.count_if(F.col("_fate") == fate).alias(fate) for fate in (_LOADED, _DELETED)]
         filled = F.collect_set(F.when(stays, F.col(RANGE))).alias("ranges")

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright import Layout
+from loadwright import Layout, LoadReport
 from loadwright.audits.reconcile import sampled_verdicts
 from loadwright.functions.rows import complete_keys
 from loadwright.operators.increments import changed_since, changed_since_local, stamp
@@ -15,7 +15,7 @@ from loadwright.operators.joins import lookup
 from loadwright.retail import audits, feeds, runs, sync
 from loadwright.retail.data import CLOCK, TILL_KEY, Retail
 from loadwright.scratch import new_folder
-from tests.support import configured, final_plan
+from tests.support import bag, configured, data_files, final_plan, shuffle_sizes, staged
 
 START = datetime(2024, 2, 26)
 SMALL_SKEW_LIMITS = {
@@ -72,6 +72,33 @@ def test_five_days_of_till_lines_touch_a_third_of_the_target_at_most(spark, data
     assert untouched < set(target.version().parts)
 
 
+def test_an_upsert_shuffles_only_the_keys_of_large_files(spark, table, spread_out):
+    text = F.concat(*[F.sha2(F.format_string(f"%s {n}", "id"), 512) for n in range(4)])
+    old, target = spark.range(20_000).withColumn("v", text), table("t")
+    target.replace(old, layout=Layout({"id": 10_000}))
+    batch = spark.range(0, 21_000, 7).withColumn("v", F.lit("new"))
+    with shuffle_sizes() as sizes:
+        assert target.upsert(batch, ["id"]) == LoadReport(3_000, 2_858)
+    assert bag(target.read()) == bag(old.where("id % 7 > 0").union(batch))
+    assert 0 < sum(sizes) < 20_000 * 512 / 5
+    assert staged(target) == []
+
+    n_files = len(data_files(target))
+    assert target.upsert(batch, ["id"]) == LoadReport(3_000, 3_000)
+    assert len(data_files(target)) <= n_files
+
+
+@pytest.mark.parametrize("max_blocks", [0, 100])
+def test_null_and_repeated_keys_are_deleted_from_ranges(
+    frame, table, spread_out, monkeypatch, max_blocks
+):
+    monkeypatch.setattr("loadwright.targets.table.MAX_BROADCAST_BLOCKS", max_blocks)
+    old, target = [(n % 20 or None, n) for n in range(400)], table("t")
+    target.replace(frame("k int, v int", *old), layout=Layout({"k": 10}))
+    assert target.replace_keys(frame("k int", (None,), (3,), (3,), (19,))) == LoadReport(0, 60)
+    assert bag(target.read()) == bag(row for row in old if row[0] not in (None, 3, 19))
+
+
 def test_a_fitted_layout_cuts_counters_once_every_store_has_its_own_folders(spark, data_dir):
     lines = Retail(spark, str(data_dir / "sf0.1"))["stg_till_lines"]
     small, middle, large = (Layout.fit(lines, TILL_KEY, n).widths for n in (10**6, 10**4, 100))
