@@ -88,13 +88,13 @@ def merge_newest(
     target.arrange(keys)
 
     def attempt() -> LoadReport:
-        matches = target.find(complete_keys(batch, keys))
-        rows = batch.unionByName(target.matching_rows(matches)) if matches.parts else batch
-        winners = (
-            newest(rows, keys, order)
-            .groupBy(*columns(payload(rows)))
-            .agg(F.min(LOAD_TIMESTAMP).alias(LOAD_TIMESTAMP))
-        )
-        return target.swap(matches, winners, step)
+        with target.fetched(target.find(complete_keys(batch, keys))) as matches:
+            rows = batch.unionByName(target.matching_rows(matches)) if matches.parts else batch
+            winners = (
+                newest(rows, keys, order)
+                .groupBy(*columns(payload(rows)))
+                .agg(F.min(LOAD_TIMESTAMP).alias(LOAD_TIMESTAMP))
+            )
+            return target.swap(matches, winners, step)
 
     return target.published(step) or retry_conflicts(attempt)

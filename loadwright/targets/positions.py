@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.rows import columns
 from loadwright.operators.joins import lookup
 
 # A block covers 4,096 rows of a file in about a kilobyte at most, so these take some 50 MB.
 MAX_BROADCAST_BLOCKS = 50_000
+PLACE = ["_at_file", "_at_row"]
 _BLOCK = ["_at_file", "_at_block"]
 
 
@@ -16,13 +16,20 @@ def _place() -> list[Column]:
     return [file.alias("_at_file"), F.col("_metadata.row_index").alias("_at_row")]
 
 
-def positions_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Where the rows of the Parquet scan `stored` lie that equal a row of `keys`. Nulls are equal.
+def located(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of the Parquet scan `stored` that have one of the distinct `keys`. Nulls are equal.
 
-    Each block with such rows has `_at_words`, a bit mask for every run of 64 rows that holds any.
+    The added columns `PLACE` tell where each lies.
     """
     # Spark would move a semi join ahead of this projection, and shuffle each row's whole path.
-    found = lookup(stored.select(*columns(keys.columns), *_place()), keys, keys.columns, "inner")
+    return lookup(stored.select("*", *_place()), keys, keys.columns, "inner")
+
+
+def positions_of(found: DataFrame) -> DataFrame:
+    """Where some `located` rows lie.
+
+    Each block with such rows has `_at_words`, a bit mask for every run of 64 rows that holds any.
+    """
     return (
         found.groupBy("_at_file", F.shiftright("_at_row", 6).alias("_word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(_at_row % 64)))").alias("_bits"))

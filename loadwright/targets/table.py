@@ -17,7 +17,13 @@ from loadwright.operators.joins import lookup
 from loadwright.session import RANGE_ROWS, size_limit
 from loadwright.targets.base import LoadReport, conform
 from loadwright.targets.layout import RANGE, Layout
-from loadwright.targets.positions import MAX_BROADCAST_BLOCKS, positions_of, with_mark
+from loadwright.targets.positions import (
+    MAX_BROADCAST_BLOCKS,
+    PLACE,
+    located,
+    positions_of,
+    with_mark,
+)
 from loadwright.targets.staging import StagingArea
 from loadwright.targets.versions import ConflictError, Step, Version, VersionLog, retry_conflicts
 
@@ -35,11 +41,15 @@ class RefusedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Matches:
-    """Some distinct `keys`, and the `parts` of one version of a table that may hold them."""
+    """Some distinct `keys`, and the `parts` of one version of a table that may hold them.
+
+    Within `Table.fetched`, `found` holds the stored rows that have those keys, with their places.
+    """
 
     base: Version
     keys: DataFrame
     parts: list[str]
+    found: DataFrame | None = None
 
 
 class Table:
@@ -257,8 +267,24 @@ class Table:
             parts = sorted(_values(holding.select("_part")))
         return Matches(base, keys.distinct(), parts)
 
+    @contextmanager
+    def fetched(self, matches: Matches) -> Iterator[Matches]:
+        """Stage the matching rows, for a load that both reads and replaces them.
+
+        The table is then joined to the keys once, for `matching_rows` and `swap` together. A table
+        of one range stages nothing, since there the two already share a shuffle of its rows.
+        """
+        if not (matches.parts and matches.base.layout.widths):
+            yield matches
+            return
+        stored = self.read(matches.base, matches.parts)
+        with self.staging.temporary(located(stored, matches.keys)) as found:
+            yield replace(matches, found=found.rows)
+
     def matching_rows(self, matches: Matches) -> DataFrame:
         """The stored rows that have one of the keys, read from their parts alone."""
+        if matches.found is not None:
+            return matches.found.drop(*PLACE)
         stored = self.read(matches.base, matches.parts)
         return lookup(stored, matches.keys, matches.keys.columns, "left_semi")
 
@@ -289,7 +315,8 @@ class Table:
         if not matches.base.layout.widths:
             yield lookup(stored, keys.withColumn("_fate", F.lit(_DELETED)), keys.columns), None
             return
-        with self.staging.temporary(positions_of(stored, keys)) as doomed:
+        found = located(stored, keys) if matches.found is None else matches.found
+        with self.staging.temporary(positions_of(found)) as doomed:
             if doomed.count > MAX_BROADCAST_BLOCKS:
                 yield with_mark(stored, doomed.rows, "_fate", _DELETED), None
                 return

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -93,13 +93,12 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def shuffle_sizes() -> Iterator[list[int]]:
-    """The bytes, before compression, of each shuffle behind the frames that a block writes."""
+def _sizes(operator: str, metric: str) -> Iterator[list[int]]:
     sizes, write = [], DataFrameWriter.parquet
 
     def visit(node) -> None:
-        if (name := node.nodeName()) == "Exchange":
-            sizes.append(node.metrics().apply("dataSize").value())
+        if (name := node.nodeName().strip()) == operator:
+            sizes.append(node.metrics().apply(metric).value())
         elif name == "AdaptiveSparkPlan":
             visit(node.executedPlan())
         elif name.endswith("QueryStage"):
@@ -116,6 +115,16 @@ def shuffle_sizes() -> Iterator[list[int]]:
         yield sizes
 
 
+def shuffle_sizes() -> AbstractContextManager[list[int]]:
+    """The bytes, before compression, of each shuffle behind the frames that a block writes."""
+    return _sizes("Exchange", "dataSize")
+
+
+def scan_sizes() -> AbstractContextManager[list[int]]:
+    """The rows of each Parquet scan behind the frames that a block writes."""
+    return _sizes("Scan parquet", "numOutputRows")
+
+
 def staged(target: Table) -> list[Path]:
     """Whatever lies in a table's staging folder."""
     return sorted(Path(target.staging.folder).glob("*"))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright import LoadReport, Table
+from loadwright import Layout, LoadReport, Table
 from loadwright.functions.rows import ColumnError
 from loadwright.loads.backfill import Backfill
 from loadwright.loads.backlog import publish_backlog
@@ -17,7 +17,7 @@ from loadwright.loads.changes import extend_history, repair_missed_changes, upse
 from loadwright.loads.deletes import sync_deletes, upsert_with_deletes
 from loadwright.loads.drift import upsert_with_drift
 from loadwright.loads.keyless import AppendReport, append_unseen, remove_rereads
-from loadwright.loads.newest import NewestReport, upsert_newest
+from loadwright.loads.newest import NewestReport, merge_newest, upsert_newest
 from loadwright.loads.slices import reload_unequal_slices
 from loadwright.loads.validated import Rules, ValidationReport, validated_upsert
 from loadwright.targets.compaction import compact_by_day, day_layout
@@ -263,3 +263,24 @@ def test_compaction_rewrites_only_the_days_that_loads_have_touched(frame, table)
         target.append(frame(TARGET, *rows))
         assert compact_by_day(target, "at") == LoadReport(n_rewritten)
     assert bag(target.read()) == bag(old + new) and len(data_files(target)) == 3
+
+
+@pytest.mark.parametrize("widths", [{}, {"k": 4}])
+def test_a_merge_keeps_ties_and_first_stamps_in_any_layout(frame, table, spread_out, widths):
+    left_alone = [(None, "a", D1, OLD), (6, "a", D1, OLD), (6, "a", D1, OLD), (6, "b", D2, OLD)]
+    winning = [(1, "a", D2, OLD), (2, None, None, OLD), (3, "a", D1, OLD)]
+    losing = [(3, "a", D1, OLD), (4, "a", None, OLD)]
+    target = table("t")
+    target.replace(frame(TARGET, *left_alone, *winning, *losing), layout=Layout(widths))
+
+    def merge(*rows: tuple) -> LoadReport:
+        return merge_newest(frame(TARGET, *rows), target, ["k"], ["at"])
+
+    stale = [(1, "b", D1, CLOCK), (1, "c", None, CLOCK), (2, None, None, CLOCK)]
+    fresh = [(2, "", None, CLOCK), (3, "A", D1, CLOCK), (4, "b", D1, CLOCK)]
+    unseen = (5, None, None, CLOCK)
+    assert merge(*stale, *fresh, *fresh) == LoadReport(6, 5)
+    assert merge(unseen, unseen) == LoadReport(1)
+    assert merge() == LoadReport(0)
+    assert bag(target.read()) == bag([*left_alone, *winning, *fresh, unseen])
+    assert staged(target) == []

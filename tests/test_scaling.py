@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from loadwright import Layout, LoadReport
 from loadwright.audits.reconcile import sampled_verdicts
 from loadwright.functions.rows import complete_keys
+from loadwright.loads.newest import merge_newest
 from loadwright.operators.increments import changed_since, changed_since_local, stamp
 from loadwright.operators.joins import lookup
 from loadwright.retail import audits, feeds, runs, sync
 from loadwright.retail.data import CLOCK, TILL_KEY, Retail
 from loadwright.scratch import new_folder
-from tests.support import bag, configured, data_files, final_plan, shuffle_sizes, staged
+from tests.support import bag, configured, data_files, final_plan, scan_sizes, shuffle_sizes, staged
 
 START = datetime(2024, 2, 26)
 SMALL_SKEW_LIMITS = {
@@ -88,6 +89,16 @@ def test_an_upsert_shuffles_only_the_keys_of_large_files(spark, table, spread_ou
     assert len(data_files(target)) <= n_files
 
 
+def test_a_merge_reads_the_target_once_to_match_and_once_to_rewrite(spark, table, spread_out):
+    old, target = stamp(spark.range(4_000).withColumn("at", F.lit(1)), START), table("t")
+    target.replace(old, layout=Layout({"id": 1_000}))
+    batch = stamp(spark.range(0, 4_000, 40).withColumn("at", F.lit(2)), CLOCK)
+    with scan_sizes() as sizes:
+        assert merge_newest(batch, target, ["id"], ["at"]) == LoadReport(100, 100)
+    assert [size for size in sizes if size > 100] == [4_000, 4_000]
+    assert bag(target.read()) == bag(old.where("id % 40 > 0").union(batch))
+
+
 @pytest.mark.parametrize("max_blocks", [0, 100])
 def test_null_and_repeated_keys_are_deleted_from_ranges(
     frame, table, spread_out, monkeypatch, max_blocks
