@@ -31,6 +31,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -1,8 +1,11 @@
 """Picking out stored rows by their place in their file, which takes a bit where a key is wide."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.frames import small_frame
 from loadwright.operators.joins import lookup
 
 # A block covers 4,096 rows of a file in about a kilobyte at most, so these take some 50 MB.
@@ -38,6 +41,15 @@ def positions_of(found: DataFrame) -> DataFrame:
     )
 
 
+def files_at(stored: DataFrame, hashes: Collection[int]) -> list[str]:
+    """The files of the scan `stored` with these `_at_file` values, or all if one is unknown."""
+    # Unlike `inputFiles`, `_metadata.file_path` leaves out an empty authority.
+    paths = [path.replace(":///", ":/", 1) for path in stored.inputFiles()]
+    files = small_frame(stored.sparkSession, zip(paths), "path string")
+    known = dict(files.select(F.xxhash64("path"), "path").collect())
+    return [known[value] for value in hashes] if set(hashes) <= set(known) else paths
+
+
 def with_mark(stored: DataFrame, positions: DataFrame, name: str, mark: str) -> DataFrame:
     """Add a column `name` to the scan `stored` that is `mark` at `positions` and null elsewhere."""
     row = F.col("_at_row")

@@ -20,6 +20,7 @@ from loadwright.targets.layout import RANGE, Layout
 from loadwright.targets.positions import (
     MAX_BROADCAST_BLOCKS,
     PLACE,
+    files_at,
     located,
     positions_of,
     with_mark,
@@ -33,6 +34,9 @@ HISTORY_SCHEMA = "number int, writer string, step bigint, rows_loaded bigint, ro
 _LOADED, _DELETED = "loaded", "deleted"
 # A rewrite merges a range's files below this size, so that they do not pile up load after load.
 SMALL_FILE_BYTES = 1 << 20
+# Ends the name of a part whose rows were carried over from large files. They lie apart from the
+# load's own rows, which a restart or an overlapping lookback is going to replace.
+_CARRIED = "c"
 
 
 class RefusedError(RuntimeError):
@@ -56,8 +60,8 @@ class Table:
     """A target under `path`, which holds the folders `data`, `staging` and `versions`.
 
     Each load writes a new folder, a part, for each range of the table's `Layout` that it touches.
-    One that deletes rows rewrites only the parts of its keys' ranges. Old parts are left to the
-    readers that still use them.
+    One that deletes rows rewrites only the parts of its keys' ranges, and spares a large part of
+    each range if that loses no row. Old parts are left to the readers that still use them.
 
     Methods that take a `step` do nothing if that step is published already. Methods that take a
     `base` raise `ConflictError` if the table has moved on from that version.
@@ -212,6 +216,8 @@ class Table:
         rows = conform(rows, self.version().schema or rows.schema)
         if step is None:
             with self.staging.temporary(rows) as batch:
+                if not batch.count:
+                    return self.append(batch.rows)
                 return self.upsert_staged(batch.rows, keys)
         if not self.published(step) and self.staging.kept(step) is None:
             self.staging.keep(step, rows)
@@ -295,36 +301,54 @@ class Table:
         base = matches.base.shaped(matches.base.schema or rows.schema, matches.base.layout)
         added = empty_frame(self.spark, base.schema) if rows is None else conform(rows, base.schema)
         with (
-            self._judged(matches) as (old, placed),
+            self._judged(matches) as (rewritten, old, placed),
             self._written(added, base.layout, old, placed) as (parts, report),
         ):
-            replaced = [] if report == LoadReport(0) else matches.parts
+            replaced = [] if report == LoadReport(0) else rewritten
             return self._commit(base.swapped(replaced, parts), report, step)
 
     @contextmanager
-    def _judged(self, matches: Matches) -> Iterator[tuple[DataFrame | None, DataFrame | None]]:
-        """The matched parts' rows with their `_fate`: those to deal to tasks, and those in place.
+    def _judged(
+        self, matches: Matches
+    ) -> Iterator[tuple[list[str], DataFrame | None, DataFrame | None]]:
+        """The parts to rewrite, and their rows with a `_fate`: those to deal, and those in place.
 
         In a table of several ranges only the key columns are joined, to find the positions of the
         rows that go. The rows of a large file then reach their new part without any shuffle.
         """
         if not matches.parts:
-            yield None, None
+            yield [], None, None
             return
         stored, keys = self.read(matches.base, matches.parts), matches.keys
         if not matches.base.layout.widths:
-            yield lookup(stored, keys.withColumn("_fate", F.lit(_DELETED)), keys.columns), None
+            old = lookup(stored, keys.withColumn("_fate", F.lit(_DELETED)), keys.columns)
+            yield matches.parts, old, None
             return
         found = located(stored, keys) if matches.found is None else matches.found
-        with self.staging.temporary(positions_of(found)) as doomed:
-            if doomed.count > MAX_BROADCAST_BLOCKS:
-                yield with_mark(stored, doomed.rows, "_fate", _DELETED), None
-                return
-            is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
-            yield tuple(
-                with_mark(stored.where(files), F.broadcast(doomed.rows), "_fate", _DELETED)
-                for files in (is_small, ~is_small)
-            )
+        with self.staging.temporary(positions_of(found), files=F.collect_set("_at_file")) as doomed:
+            parts = self._to_rewrite(matches.parts, files_at(stored, doomed.metrics["files"]))
+            stored = self.read(matches.base, parts)
+            if not parts:
+                yield [], None, None
+            elif doomed.count > MAX_BROADCAST_BLOCKS:
+                yield parts, with_mark(stored, doomed.rows, "_fate", _DELETED), None
+            else:
+                is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+                old, placed = (
+                    with_mark(stored.where(files), F.broadcast(doomed.rows), "_fate", _DELETED)
+                    for files in (is_small, ~is_small)
+                )
+                yield parts, old, placed
+
+    def _to_rewrite(self, parts: Sequence[str], losing_files: Sequence[str]) -> list[str]:
+        """`parts` without each range's largest one that loses no row, unless that is small.
+
+        The others are merged even if they lose nothing, so a range ends with three parts at most.
+        """
+        intact = set(parts) - {"/".join(path.split("/")[-3:-1]) for path in losing_files}
+        sizes = sorted((self._system.size(f"{self.data_folder}/{part}"), part) for part in intact)
+        largest = {range_of_part(part): part for size, part in sizes if size >= SMALL_FILE_BYTES}
+        return sorted(set(parts) - set(largest.values()))
 
     @contextmanager
     def _written(
@@ -337,8 +361,8 @@ class Table:
     ) -> Iterator[tuple[list[str], LoadReport]]:
         """Write `rows`, and the `old` ones whose `_fate` is null. Yields the new parts and counts.
 
-        `placed` holds more old rows, which lie together by range and stay in their tasks. There are
-        no new parts if no row comes or goes.
+        `placed` holds more old rows, which lie together by range, stay in their tasks and get parts
+        of their own. There are no new parts if no row comes or goes.
         """
         load = uuid.uuid4().hex
         folder = f"{self.data_folder}/{load}"
@@ -349,7 +373,8 @@ class Table:
             # Each range goes to one task, or to several if it is large.
             content = content.hint("rebalance", RANGE)
         if placed is not None:
-            content = content.unionByName(placed.withColumn(RANGE, layout.range_of(rows.schema)))
+            apart = F.concat(layout.range_of(rows.schema), F.lit(_CARRIED))
+            content = content.unionByName(placed.withColumn(RANGE, apart))
         seen, stays = Observation(), ~F.col("_fate").eqNullSafe(_DELETED)
         counts = [F.count_if(F.col("_fate") == fate).alias(fate) for fate in (_LOADED, _DELETED)]
         filled = F.collect_set(F.when(stays, F.col(RANGE))).alias("ranges")
@@ -395,7 +420,7 @@ class Table:
 
 
 def range_of_part(part: str) -> str:
-    return part.partition(f"/{RANGE}=")[2]
+    return part.partition(f"/{RANGE}=")[2].removesuffix(_CARRIED)
 
 
 def _values(rows: DataFrame) -> set[str]:

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright import Layout, LoadReport
+from loadwright import Layout, LoadReport, Table
 from loadwright.audits.reconcile import sampled_verdicts
 from loadwright.functions.rows import complete_keys
 from loadwright.loads.newest import merge_newest
@@ -16,6 +16,8 @@ from loadwright.operators.joins import lookup
 from loadwright.retail import audits, feeds, runs, sync
 from loadwright.retail.data import CLOCK, TILL_KEY, Retail
 from loadwright.scratch import new_folder
+from loadwright.targets.compaction import compact
+from loadwright.targets.positions import files_at
 from tests.support import bag, configured, data_files, final_plan, scan_sizes, shuffle_sizes, staged
 
 START = datetime(2024, 2, 26)
@@ -89,6 +91,54 @@ def test_an_upsert_shuffles_only_the_keys_of_large_files(spark, table, spread_ou
     assert len(data_files(target)) <= n_files
 
 
+@pytest.mark.parametrize("max_blocks", [0, 100])
+def test_a_repeated_upsert_leaves_the_older_rows_in_their_files(
+    spark, tmp_path, spread_out, monkeypatch, max_blocks
+):
+    text = F.concat(*[F.sha2(F.format_string(f"%s {n}", "id"), 512) for n in range(4)])
+    old, target = spark.range(8_000).withColumn("v", text), Table(spark, f"{tmp_path}/a b%20+é")
+    target.replace(old, layout=Layout({"id": 4_000}))
+    batch = spark.range(0, 8_000, 80).withColumn("v", F.lit("new"))
+    target.upsert(batch, ["id"])
+    before = data_files(target)
+
+    monkeypatch.setattr("loadwright.targets.table.MAX_BROADCAST_BLOCKS", max_blocks)
+    with scan_sizes() as sizes:
+        assert target.upsert(batch, ["id"]) == LoadReport(100, 100)
+    assert [size for size in sizes if size > 100] == [8_000]
+    assert len(before & data_files(target)) == 2
+    assert bag(target.read()) == bag(old.where("id % 80 > 0").union(batch))
+
+
+def test_an_empty_upsert_is_recorded_without_reading_the_target(spark, table):
+    target = table("t", spark.range(100))
+    with scan_sizes() as sizes:
+        assert target.upsert(spark.range(0), ["id"]) == LoadReport(0)
+    assert sum(sizes) == 0
+    assert target.version().number == 2 and bag(target.read()) == bag(spark.range(100))
+
+
+def test_spared_folders_neither_hide_keys_nor_pile_up(frame, table, spread_out, monkeypatch):
+    monkeypatch.setattr("loadwright.targets.table.SMALL_FILE_BYTES", 1)
+    rows, target = [(None, 0), (1, 0), (1, 0), (2, None), (3, 0)], table("t")
+    target.replace(frame("k int, v int", *rows), layout=Layout({"k": 10}))
+    for load, keys in enumerate([[1, 1], [1], [4], [5], [6], [2, None], [], [3, 4, 5, 6]], 1):
+        batch = [(key, load) for key in keys]
+        kept = [row for row in rows if row[0] is None or row[0] not in keys]
+        report = target.upsert(frame("k int, v int", *batch), ["k"])
+        assert report == LoadReport(len(batch), len(rows) - len(kept))
+        rows = kept + batch
+        assert bag(target.read()) == bag(rows) and target.count() == len(rows)
+        assert len(target.find(frame("k int", (1,))).parts) <= 3
+    compact(target)
+    assert bag(target.read()) == bag(rows) and len(target.version().parts) == 2
+
+
+def test_a_position_in_an_unknown_file_could_be_in_any(spark, table):
+    stored = table("t", spark.range(1), spark.range(2)).read()
+    assert files_at(stored, []) == [] and len(files_at(stored, [0])) == 2
+
+
 def test_a_merge_reads_the_target_once_to_match_and_once_to_rewrite(spark, table, spread_out):
     old, target = stamp(spark.range(4_000).withColumn("at", F.lit(1)), START), table("t")
     target.replace(old, layout=Layout({"id": 1_000}))
