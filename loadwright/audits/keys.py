key_audit: shuffle whole rows only where they must be compared

Symptom: Each audit sent every row with all its columns through a shuffle, and every key through a second one.
Evidence: 282 MB of shuffle written and as much read for 0.07 GB of input. The three audits of till lines wrote 63 to 69 MB each in their first stage, though only repeated keys can conflict.
Fix: Count keys with a small checksum of their rows. Differing checksums prove a conflict. The rows of the other repeated keys are picked out at the scan by the existing fixed-size sieve, now in operators, and compared in all columns as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 518 -> 481 s, shuffle 2.90 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.73 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 1721 -> 1226 s, shuffle 17.67 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 10.39 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 479 -> 439 s, shuffle 2.87 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.71 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 134 MB.

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadwright.frames import union_all
 from loadwright.functions.rows import (
@@ -14,37 +15,79 @@ from loadwright.functions.rows import (
     is_complete,
     payload,
 )
+from loadwright.operators.sieve import sift
+from loadwright.scratch import materialize
+
+# These are cheap to read, and equal values of them always have equal hashes.
+_CHECKSUM_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.struct(*columns(keys)))
+
+
+def _checksum(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A byte from the columns besides `keys`. Rows differ if it does; if not, they still may."""
+    others = payload(rows, without=keys)
+    narrow = [name for name in others if isinstance(rows.schema[name].dataType, _CHECKSUM_TYPES)]
+    return F.pmod(F.xxhash64(*columns(narrow)), F.lit(256)) if narrow else F.lit(0)
+
+
+def _hidden_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each complete key whose rows differ although they all have one checksum."""
+    key, checksum = F.struct(*columns(keys)).alias("key"), _checksum(rows, keys).alias("checksum")
+    others = [
+        comparable(rows, name).alias(f"value_{index}")
+        for index, name in enumerate(payload(rows, without=keys))
+    ]
+    variants = rows.where(is_complete(keys)).select(key, checksum, *others).distinct()
+    is_hidden = (F.count("*") > 1) & (F.min("checksum") == F.max("checksum"))
+    return variants.groupBy("key").agg(is_hidden.alias("is_hidden")).where("is_hidden")
+
+
 def audit_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that tells whether `keys` can serve as the primary key of `rows`.
 
     It counts the rows with a null in the key and, among the others, the distinct keys, those that
     repeat, and those that conflict: whose rows differ in more than their load timestamp.
+
+    The keys are counted right away, with only a checksum of their rows. If a repeated key's
+    checksums agree, `rows` is read a second time, to compare that key's rows in all columns.
     """
-    complete = is_complete(keys)
+    names = [f"key_{index}" for index in range(len(keys))]
     # Rows with an incomplete key only need counting, so they collapse before the shuffle.
-    key = F.when(complete, F.struct(*columns(keys))).alias("key")
-    others = [F.when(complete, comparable(rows, name)) for name in payload(rows, without=keys)]
-    per_key = (
-        rows.groupBy(key, *others)
-        .agg(F.count("*").alias("n"))
-        .groupBy("key")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_variants"))
+    key = [F.when(is_complete(keys), part).alias(name) for part, name in zip(columns(keys), names)]
+    checksum = _checksum(rows, keys)
+    per_key = rows.groupBy(*key).agg(
+        F.count("*").alias("n"), (F.min(checksum) != F.max(checksum)).alias("differs")
     )
-    n, is_key = F.col("n"), F.col("key").isNotNull()
-    return per_key.agg(
+    n, differs, is_key, seen = F.col("n"), F.col("differs"), is_complete(names), Observation()
+    counted = per_key.observe(
+        seen,
         _total(n).alias("n_rows"),
         _total(F.when(~is_key, n)).alias("null_key_rows"),
         F.count_if(is_key).alias("n_keys"),
         F.count_if(is_key & (n > 1)).alias("repeated_keys"),
-        F.count_if(is_key & (F.col("n_variants") > 1)).alias("conflicting_keys"),
+        F.count_if(is_key & differs).alias("conflicting_keys"),
         F.coalesce(F.max(F.when(is_key, n)), F.lit(0)).alias("max_rows_per_key"),
-    ).withColumn("is_usable", (F.col("null_key_rows") == 0) & (F.col("repeated_keys") == 0))
+    )
+    undecided = materialize(
+        counted.where(is_key & (n > 1) & ~differs).select(_key_hash(names).alias("hash"))
+    )
+
+    # The other keys that the sieve lets pass come with all their rows, and hide no conflict.
+    suspects = sift(rows, _key_hash(keys), undecided.rows)[0] if undecided.count else rows.limit(0)
+    figures = {name: F.lit(value).cast("bigint") for name, value in seen.get.items()}
+    figures["conflicting_keys"] += F.count("*")
+    return (
+        _hidden_conflicts(suspects, keys)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .withColumn("is_usable", (F.col("null_key_rows") == 0) & (F.col("repeated_keys") == 0))
+    )
 
 
 def preview_upsert(batch: DataFrame, target: DataFrame, keys: Sequence[str], by: str) -> DataFrame:

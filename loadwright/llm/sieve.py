@@ -1,40 +1,5 @@
-"""Telling where a row lies whether its key may be wanted, so that few texts are shuffled."""
+"""The bitmap filter by which the corpus operators keep most texts out of their shuffles."""
 
-import uuid
+from loadwright.operators.sieve import BITMAP_WORDS, mark, sift
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from loadwright.functions.rows import columns
-
-BITMAP_WORDS = 1 << 20
-
-
-def _place(key: Column) -> tuple[Column, Column]:
-    """The word of the bitmap that stands for `key`, and the mask of its bit there."""
-    slot = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS * 64))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    return F.shiftright(slot, 6), mask
-
-
-def mark(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, Column]:
-    """`rows` with two helper columns, and a test that holds wherever `key` is among `wanted`.
-
-    `wanted` has one column, of the key's type. The test is a lookup in a hashed bitmap, so it also
-    holds for other keys: for one in a hundred at 670,000 wanted keys, and for nearly all beyond 200
-    million. An exact join has to follow.
-    """
-    index, bits = (f"_{name}_{uuid.uuid4().hex}" for name in ("index", "bits"))
-    word, mask = _place(wanted[0])
-    bitmap = wanted.groupBy(word.alias(index)).agg(F.bit_or(mask).alias(bits))
-    word, mask = _place(key)
-    # The bitmap has at most BITMAP_WORDS rows of two numbers, however many keys are wanted.
-    marked = rows.join(F.broadcast(bitmap), word == F.col(index), "left")
-    return marked, F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(mask) != 0
-
-
-def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be among `wanted`, and those whose key is certainly not."""
-    marked, maybe = mark(rows, key, wanted)
-    own = columns(rows.columns)
-    return marked.where(maybe).select(*own), marked.where(~maybe).select(*own)
+__all__ = ["BITMAP_WORDS", "mark", "sift"]

@@ -2,8 +2,9 @@ import re
 
 import pytest
 
-from loadwright.llm import queries, sieve, sql
+from loadwright.llm import queries, sql
 from loadwright.llm.exact_dedup import duplicate_groups
+from loadwright.operators import sieve
 from tests.llm.support import assert_equals_sql
 from tests.support import bag, final_plan
 

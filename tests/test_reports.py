@@ -4,11 +4,13 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadwright.audits import estimates
 from loadwright.audits.drift import value_drift
 from loadwright.audits.estimates import likely_keys
+from loadwright.audits.keys import audit_key
 from loadwright.audits.timeliness import Copy, begin_time_losses
 from loadwright.audits.volume import forecast_volume
 from loadwright.retail.data import CORE_JOB, Retail
@@ -152,3 +154,40 @@ def test_the_oldest_days_shape_the_forecast_too(frame):
         return predicted.first().predicted_rows
 
     assert forecast(old_mondays=1) == 1 and forecast(old_mondays=5) > 2
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 20])
+def test_a_key_audit_tells_copies_from_conflicts(frame, spread_out, monkeypatch, bitmap_words):
+    monkeypatch.setattr("loadwright.operators.sieve.BITMAP_WORDS", bitmap_words)
+    long, nan = "x" * 100, float("nan")
+    copies = [({}, {}), ({"x": 0.0}, {"x": -0.0}), ({"x": nan}, {"x": nan}), ({"v": long},) * 2]
+    conflicts = [
+        ({"n": 1}, {"m": 1}),
+        ({"v": ""}, {}),
+        ({"v": "a"}, {"v": "A"}),
+        ({"v": f"{long}a"}, {"v": f"{long}b"}),
+        ({"tags": ["a", None]}, {"tags": [None, "a"]}),
+        # So many that the checksums of some agree.
+        *[({"n": n}, {"n": -n}) for n in range(1, 2_000)],
+    ]
+    rows = [
+        (k, "", *map(values.get, ("n", "m", "x", "v", "tags")), january(day))
+        for k, pair in enumerate([*copies, *conflicts, ({},)])
+        for day, values in enumerate(pair, 1)
+    ]
+    null_keys = [(*key, n, *[None] * 5) for key in [(None, ""), (0, None)] for n in (1, 1, 2)]
+    schema = (
+        "k int, key string, n int, m int, x double, v string, tags array<string>, "
+        "_load_timestamp timestamp_ntz"
+    )
+    for given, expected in [
+        (rows + null_keys, (4_023, 6, 2_009, 2_008, 2_004, 2, False)),
+        (null_keys, (6, 6, 0, 0, 0, 0, False)),
+        (rows[-1:], (1, 0, 1, 0, 0, 1, True)),
+        ([], (0, 0, 0, 0, 0, 0, True)),
+    ]:
+        assert bag(audit_key(frame(schema, *given), ["k", "key"])) == bag([expected])
+
+
+def test_a_key_of_all_columns_repeats_but_never_conflicts(frame):
+    assert bag(audit_key(frame("k int", (1,), (1,)), ["K"])) == bag([(2, 0, 1, 1, 0, 2, False)])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright import Layout, LoadReport, Table
+from loadwright.audits.keys import audit_key
 from loadwright.audits.reconcile import sampled_verdicts
 from loadwright.functions.rows import complete_keys
 from loadwright.loads.newest import merge_newest
@@ -167,6 +168,19 @@ def test_a_fitted_layout_cuts_counters_once_every_store_has_its_own_folders(spar
     assert large["store_id"] == 1 and 10 <= large["receipt_no"] <= 100 and len(large) == 2
 
 
+@pytest.mark.parametrize(
+    ("key", "figures"), [("id", (10_000, 100, 0, 2)), ("pair", (5_000, 5_000, 5_000, 3))]
+)
+def test_a_key_audit_shuffles_few_whole_rows(spark, spread_out, key, figures):
+    texts = {f"v{n}": F.sha2(F.format_string(f"%s {n}", "id"), 256) for n in range(8)}
+    rows = spark.range(10_000).withColumns({"pair": F.col("id") % 5_000, **texts})
+    folder = new_folder(spark, "audit")
+    with shuffle_sizes() as sizes:
+        audit_key(rows.union(rows.where("id < 100")), [key]).write.parquet(folder)
+    assert bag(spark.read.parquet(folder)) == bag([(10_100, 0, *figures, False)])
+    assert 0 < sum(sizes) < 10_000 * 512 / 5
+
+
 def test_keys_are_sampled_before_the_first_shuffle(data):
     plan = final_plan(sampled_verdicts(data["till_lines"], data["stg_till_lines"], TILL_KEY))
     assert plan.rindex("Exchange") < plan.index("xxhash64")
